@@ -51,6 +51,11 @@ class Days:
         """The distinct dates of a date or timestamp column."""
         return cls.of(rows.agg(F.collect_set(F.col(column).cast("date"))).first()[0])
 
+    @property
+    def span(self) -> Days:
+        """Every day from the first through the last."""
+        return Days(self.first, self.last)
+
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0) if self.only is None else len(self.only)
 

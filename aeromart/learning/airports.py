@@ -15,14 +15,15 @@ from aeromart.storage.scratch import materialize_measuring
 PATTERN_WEEKS = 20
 
 
-def forecast_departures(star: Star, days: Days, held_out: Days) -> DataFrame:
-    """Each airport's daily departures on ``held_out``, forecast from the earlier ones among ``days``.
+def forecast_departures(star: Star, held_out: Days) -> DataFrame:
+    """Each airport's daily departures on ``held_out``, which may lie in the future, forecast from earlier days.
 
     The forecast is the airport's mean level times the network's weekly pattern, moved toward the airport's
     own mean for the weekday as weeks of evidence accumulate.
     """
     flights = F.col("departure_flights")
     known = F.when(F.col("business_date") < held_out.first, flights)
+    days = Days(star.departure_days().first, held_out.last)
     history = daily_departures(star, days).withColumn("weekday", F.dayofweek("business_date"))
     history, network = materialize_measuring(history, level=F.avg(known))
     pattern = history.groupBy("weekday").agg(ratio(F.avg(known), F.lit(network["level"])).alias("pattern"))

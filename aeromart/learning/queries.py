@@ -17,26 +17,25 @@ def _held_out(days: Days) -> Days:
 def predict_flight_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each held-out flight's duration beside the one predicted from distance and airplane."""
     star = DerivedStar.of_files(spark, source_dir)
-    return flights.predict_duration(star, _held_out(star.source.departure_days()))
+    return flights.predict_duration(star, _held_out(star.departure_days()))
 
 
 def predict_mean_fare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each held-out flight's mean fare beside the one predicted from distance, airline and weekday."""
     star = DerivedStar.of_files(spark, source_dir)
-    return flights.predict_mean_fare(star, _held_out(star.source.departure_days()))
+    return flights.predict_mean_fare(star, _held_out(star.departure_days()))
 
 
 def predict_flight_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each held-out flight's bookings beside those predicted from capacity, airline, weekday and hour."""
     star = DerivedStar.of_files(spark, source_dir)
-    return flights.predict_bookings(star, _held_out(star.source.departure_days()))
+    return flights.predict_bookings(star, _held_out(star.departure_days()))
 
 
 def forecast_airport_departures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every airport's departures on each held-out day beside the forecast from its earlier traffic."""
     star = DerivedStar.of_files(spark, source_dir)
-    days = star.source.departure_days()
-    return airports.forecast_departures(star, days, _held_out(days))
+    return airports.forecast_departures(star, _held_out(star.departure_days()))
 
 
 def classify_weather_condition(spark: SparkSession, source_dir: str) -> DataFrame:

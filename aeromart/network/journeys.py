@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions.dates import MICROSECOND, local_time, ticks
+from aeromart.functions.dates import MICROSECOND, instant_at, local_time, ticks
 from aeromart.operators.graph import least_costs
 from aeromart.operators.ordered import in_overlapping_blocks, sum_ahead
 from aeromart.star.model import Star
@@ -70,7 +70,7 @@ def _departures_ahead(events: DataFrame, reach: int) -> DataFrame:
         .withColumn("connections", anywhere)
         .withColumn("connections", F.col("connections") - going_back)
         .withColumn("upcoming", F.last(F.when(leaves, F.struct("at", "far_end")), ignorenulls=True).over(later))
-        .withColumn("first_onward_departure", first_onward)
+        .withColumn("first_onward_departure", instant_at(first_onward, MICROSECOND))
         .where(~leaves)
     )
 

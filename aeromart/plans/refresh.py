@@ -107,7 +107,7 @@ def load_days(source: Source, warehouse: Warehouse, days: Days) -> RowCounts:
 
     def load_calendar() -> Days:
         touched = _with_arrival_days(source, warehouse, days)
-        loading.load_calendar(warehouse, Days(touched.first, touched.last))
+        loading.load_calendar(warehouse, touched.span)
         return touched
 
     touched, _ = concurrently(spark, load_calendar, lambda: loading.load_dimensions(source, warehouse, days))

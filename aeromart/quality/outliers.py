@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.days import Days
 from aeromart.functions.text import tidied
 from aeromart.reports.traffic import daily_departures
 from aeromart.star.model import Star
@@ -35,7 +34,7 @@ def overbooked_flights(star: Star, bookings: DataFrame) -> DataFrame:
     )
 
 
-def traffic_anomalies(star: Star, days: Days) -> DataFrame:
+def traffic_anomalies(star: Star) -> DataFrame:
     """Score each airport day by how far its departing bookings are from the median for that weekday.
 
     The score is null for an airport whose days do not vary. An airport has one row per day however busy it
@@ -45,7 +44,7 @@ def traffic_anomalies(star: Star, days: Days) -> DataFrame:
     same_weekday = Window.partitionBy("airport_id", F.dayofweek("business_date"))
     deviation = F.col("bookings") - F.col("expected")
     return (
-        daily_departures(star, days)
+        daily_departures(star, star.departure_days())
         .select("airport_id", "business_date", F.col("departure_bookings").alias("bookings"))
         .withColumn("expected", F.median("bookings").over(same_weekday))
         .withColumn("score", F.try_divide(MAD_TO_Z * deviation, F.median(F.abs(deviation)).over(airport)))

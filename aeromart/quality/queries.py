@@ -100,5 +100,4 @@ def overbooked_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def detect_traffic_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every airport day, flagged where its departing bookings are far from usual for the weekday."""
-    star = DerivedStar.of_files(spark, source_dir)
-    return outliers.traffic_anomalies(star, star.source.departure_days())
+    return outliers.traffic_anomalies(DerivedStar.of_files(spark, source_dir))

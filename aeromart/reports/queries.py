@@ -98,8 +98,7 @@ def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales with a seven-day total, the month to date and the change against a week before."""
-    star = DerivedStar.of_files(spark, source_dir)
-    return revenue.daily_revenue_trend(star, star.source.departure_days())
+    return revenue.daily_revenue_trend(DerivedStar.of_files(spark, source_dir))
 
 
 def route_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.days import Days
 from aeromart.functions.dates import day_of, is_weekend, month_start
 from aeromart.functions.money import MONEY, band_start, money_sum, ratio
 from aeromart.operators.ordered import exact_median
@@ -42,10 +41,11 @@ def headline_figures(star: Star) -> DataFrame:
     )
 
 
-def daily_revenue_trend(star: Star, days: Days) -> DataFrame:
+def daily_revenue_trend(star: Star) -> DataFrame:
     """Each day's sales with a seven-day total, the month to date and the change against a week before."""
     sales = star.flight_sales().groupBy(day_of("departure_datetime").alias("departure_date")).agg(*sales_totals())
-    every_day = days.to_frame(star.spark, "departure_date").join(sales, "departure_date", "left").fillna(0)
+    days = star.departure_days().to_frame(star.spark, "departure_date")
+    every_day = days.join(sales, "departure_date", "left").fillna(0)
     # These windows see one row per calendar day.
     by_date = Window.orderBy("departure_date")
     in_month = Window.partitionBy(month_start("departure_date")).orderBy("departure_date")

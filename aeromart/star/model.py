@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.days import Days
 from aeromart.functions.money import money_sum
 from aeromart.operators.joins import salted_join
 from aeromart.sources.readers import FileSource, Source
@@ -26,6 +27,10 @@ class Star(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def departure_days(self) -> Days:
+        """The first through the last departure date."""
+
     @abstractmethod
     def airports(self) -> DataFrame: ...
 
@@ -76,6 +81,9 @@ class DerivedStar(Star):
     def of_files(cls, spark: SparkSession, source_dir: str) -> "DerivedStar":
         return cls(FileSource(spark, source_dir))
 
+    def departure_days(self) -> Days:
+        return self.source.departure_days()
+
     def airports(self) -> DataFrame:
         return dimensions.airport_dimension(self.source.read(AIRPORT), self.source.read(AIRPORT_GEO))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.days import Days
 from aeromart.operators.merge import union_all
 from aeromart.schema import TableSchema
 from aeromart.star.model import Star
@@ -69,6 +70,9 @@ class Warehouse(Star):
         for callback in self._subscribers.values():
             callback()
 
+    def departure_days(self) -> Days:
+        return Days.of(self.table(FACT_FLIGHT).stored_days()).span
+
     def airports(self) -> DataFrame:
         return self.read(DIM_AIRPORT)
 

@@ -93,7 +93,8 @@ def apply_booking_corrections(corrections: DataFrame, bookings: DataFrame, folde
 
 
 def _flight_totals(state: DataFrame, bookings: DataFrame) -> DataFrame:
-    added = state.where(~is_deletion()).selectExpr("flight_id", "1 AS bookings", "price")
+    exists = (~is_deletion()).cast("int")
+    added = state.select("flight_id", exists.alias("bookings"), (exists * F.col("price")).alias("price"))
     removed = state.dropna(subset=["original_flight_id"]).selectExpr("original_flight_id", "-1", "-original_price")
     changes = materialize(
         added.union(removed)
