@@ -22,6 +22,7 @@ from aeromart.sources.dump import DumpImport
 from aeromart.sources.landing import LandingZone, land_events, land_master_data
 from aeromart.sources.readers import CatalogSource, FileSource, Source
 from aeromart.sources.tables import DUMP_LINE, FLIGHT
+from aeromart.star.tables import WAREHOUSE_TABLES
 from aeromart.star.warehouse import Warehouse
 from aeromart.streaming.warehouse import refresh_from_stream
 
@@ -38,6 +39,7 @@ _OPTIONS = {
     "--batch-days": dict(type=int, default=1, help="the most days that one refresh loads"),
     "--delay-hours": dict(type=int, default=SAFETY_DELAY_HOURS, help="hours from midnight until a day closes"),
     "--as-of": dict(type=datetime.fromisoformat, help="the clock (default: now, in UTC)"),
+    "--since": dict(type=datetime.fromisoformat, default=datetime.min, help="ignore earlier corrections"),
     "--first": dict(type=date.fromisoformat, help="the first business day"),
     "--last": dict(type=date.fromisoformat, help="the last business day (default: the first)"),
     "--state": dict(required=True, metavar="FOLDER", help="where the stream keeps its progress"),
@@ -105,15 +107,15 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 @_command("init", *_LOAD, "--months", *_SETTINGS)
 def _init(call: Invocation) -> None:
     """Empty the warehouse and load its first months."""
-    chosen = call.arguments
-    _print_run(refresh.initial_load(call.source(), call.warehouse(), chosen.months, chosen.batch_days, chosen.delay_hours))
+    settings = call.arguments.months, call.arguments.batch_days, call.arguments.delay_hours
+    _print_run(refresh.initial_load(call.source(), call.warehouse(), *settings))
 
 
 @_command("rebuild", *_LOAD, *_SETTINGS)
 def _rebuild(call: Invocation) -> None:
     """Empty the warehouse and load every source day."""
-    chosen = call.arguments
-    _print_run(refresh.full_rebuild(call.source(), call.warehouse(), chosen.batch_days, chosen.delay_hours))
+    settings = call.arguments.batch_days, call.arguments.delay_hours
+    _print_run(refresh.full_rebuild(call.source(), call.warehouse(), *settings))
 
 
 @_command("refresh", *_LOAD, "--as-of")
@@ -143,6 +145,15 @@ def _repair(call: Invocation) -> None:
         print("every loaded day is complete")
 
 
+@_command("correct", *_LOAD, "--since")
+def _correct(call: Invocation) -> None:
+    """Replay the loaded days that booking corrections affect."""
+    if run := repair.replay_corrected_days(call.source(), call.warehouse(), call.arguments.since):
+        _print_run(run)
+    else:
+        print("no correction affects a loaded day")
+
+
 @_command("stream", *_LOAD, "--state")
 def _stream(call: Invocation) -> None:
     """Take in new flight files and load the days that they close."""
@@ -183,6 +194,14 @@ def _export(call: Invocation) -> None:
     print(*export_flight_performance(call.warehouse(), call.arguments.to).folders())
 
 
+@_command("unused", "--warehouse")
+def _unused(call: Invocation) -> None:
+    """List the folders that later writes have superseded. They can go once no job or reader is running."""
+    for schema in WAREHOUSE_TABLES:
+        for folder in call.warehouse().table(schema).unused_folders():
+            print(folder)
+
+
 @_command("quarantine", *_SOURCE, "--to")
 def _quarantine(call: Invocation) -> None:
     """Set aside the flights and bookings that a load would drop."""

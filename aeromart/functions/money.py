@@ -13,13 +13,14 @@ def no_money() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of two-place amounts; null over no rows.
+def cents(amount: Column | str) -> Column:
+    """A two-place amount as a whole number, on which Spark computes several times faster than on decimals."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("long")
 
-    Adds whole cents, which is markedly faster than Spark's sum of decimals wider than 18 digits.
-    """
-    cents = ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("long")
-    return (F.sum(cents) * F.lit(Decimal("0.01"))).cast(MONEY)
+
+def money_sum(amount: Column | str) -> Column:
+    """The exact sum of two-place amounts; null over no rows."""
+    return (F.sum(cents(amount)) * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
@@ -44,6 +45,11 @@ def mean(value: Column) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
-def band_start(column: str, width: int) -> Column:
-    """The greatest multiple of ``width`` that is not above the column's value."""
-    return (F.col(column) - F.pmod(column, F.lit(width))).cast("long")
+def band_start(whole: Column, width: int) -> Column:
+    """The greatest multiple of ``width`` that is not above a whole number."""
+    return whole - F.pmod(whole, F.lit(width))
+
+
+def price_band(price: str, width: int) -> Column:
+    """The greatest multiple of ``width`` that is not above a price."""
+    return F.call_function("div", band_start(cents(price), 100 * width), F.lit(100))

@@ -49,11 +49,12 @@ def segment_airports(star: Star, segments: int = 5, seed: int = 0) -> DataFrame:
     measures = profiles.columns[1:]
     profiles, scale = materialize_measuring(
         profiles,
-        airports=F.count("*"),
         means=F.array(*(F.avg(F.log1p(name)) for name in measures)),
         spreads=F.array(*(F.stddev_pop(F.log1p(name)) for name in measures)),
     )
-    if not scale["airports"]:
+    # Spark's k-means fails when it is asked for more clusters than there are distinct points.
+    segments = profiles.select(*measures).distinct().limit(segments).count()
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     standardized = {
         f"{name}_score": (F.log1p(name) - mean) / (spread or 1.0)

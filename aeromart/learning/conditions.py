@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aeromart.days import Days
 from aeromart.functions.dates import date_of_key
 from aeromart.functions.text import tidied
+from aeromart.learning.cells import weighted_cells
 from aeromart.star.model import Star
 from aeromart.storage.scratch import materialize
 
@@ -16,7 +17,8 @@ CLEAR = "clear"
 # Observers type free text. The model chooses among this many of their most frequent conditions.
 MAX_CONDITIONS = 32
 
-_MEASUREMENTS = ["temperature", "humidity", "airpressure", "wind"]
+# The measurements, and the steps within which the model does not tell their values apart.
+_RESOLUTION = {"temperature": 1.0, "humidity": 2.0, "airpressure": 5.0, "wind": 2.0}
 _REPORTED = ["log_date", "log_time", "station", "observed"]
 
 
@@ -31,17 +33,19 @@ def classify_conditions(star: Star, held_out: Days) -> DataFrame:
             F.col("weather_time").alias("log_time"),
             "station",
             F.coalesce(tidied(F.substring_index("weather", ",", 1)), F.lit(CLEAR)).alias("observed"),
-            *(F.col(name).cast("double") for name in _MEASUREMENTS),
+            *(F.col(name).cast("double") for name in _RESOLUTION),
         )
     )
-    readings = VectorAssembler(inputCols=_MEASUREMENTS, outputCol="features").transform(readings)
-    earlier, later = readings.where(F.col("log_date") < held_out.first), readings.where(held_out.covers("log_date"))
-    frequent = earlier.groupBy("observed").count().orderBy(F.desc("count"), "observed").take(MAX_CONDITIONS)
+    later = readings.where(held_out.covers("log_date"))
+    cells = materialize(weighted_cells(readings.where(F.col("log_date") < held_out.first), ["observed"], _RESOLUTION))
+    frequencies = cells.groupBy("observed").agg(F.sum("weight").alias("readings"))
+    frequent = frequencies.orderBy(F.desc("readings"), "observed").take(MAX_CONDITIONS)
     conditions = [row.observed for row in frequent] or [CLEAR]
     if len(conditions) == 1:
         return later.select(*_REPORTED, F.lit(conditions[0]).alias("predicted"))
+    assembler = VectorAssembler(inputCols=list(_RESOLUTION), outputCol="features")
     label = F.array_position(F.lit(conditions), F.col("observed")) - 1
-    examples = earlier.where(F.col("observed").isin(conditions)).withColumn("label", label)
-    tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=0).fit(examples)
+    examples = assembler.transform(cells.where(F.col("observed").isin(conditions)).withColumn("label", label))
+    tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, weightCol="weight", seed=0)
     predicted = F.get(F.lit(conditions), F.col("prediction").cast("int"))
-    return tree.transform(later).select(*_REPORTED, predicted.alias("predicted"))
+    return tree.fit(examples).transform(assembler.transform(later)).select(*_REPORTED, predicted.alias("predicted"))

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
+from math import isclose
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -9,6 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.learning.cells import weighted_cells
+from aeromart.storage.scratch import materialize_measuring
+
+# Inputs are logarithms, so a cell holds rows within about a tenth of each other.
+CELL_WIDTH = 0.1
+
 # A training row that a first fit misses by more than this many typical errors is not learned from.
 OUTLIER_ERRORS = 2.5
 
@@ -31,23 +39,31 @@ class EffectsModel:
     ) -> "EffectsModel":
         """Learn from rows whose target is not negative; without any, the model predicts ``default``.
 
-        Each fit is one pass that sums the normal equations, so ``rows`` is read a fixed number of times.
+        ``rows`` is read once, to merge similar rows into weighted cells. Both fits, before and after
+        outliers are set aside, work on those.
         """
-        rows = _with_inputs(rows, numbers).where(F.col(target) >= 0).withColumn("label", F.log1p(target))
-        size, lowest, highest = rows.agg(F.count("*"), F.min(target), F.max(target)).first()
-        if not size:
+        labelled = _with_inputs(rows, numbers).where(F.col(target) >= 0).withColumn("label", F.log1p(target))
+        inputs = [f"{name}_{part}" for name in numbers for part in ("value", "missing")]
+        cells, seen = materialize_measuring(
+            weighted_cells(labelled, categories, dict.fromkeys([*inputs, "label"], CELL_WIDTH)),
+            size=F.sum("weight"),
+            lowest=F.expm1(F.min("label")),
+            highest=F.expm1(F.max("label")),
+            varies=F.array(*(F.min(name) < F.max(name) for name in inputs)),
+        )
+        if not seen["size"]:
             return cls(numbers, None, default, default)
-        if lowest == highest:
-            return cls(numbers, None, float(lowest), float(highest))
-        encoding = _encoding(numbers, categories).fit(rows)
-        examples = encoding.transform(rows)
+        if isclose(seen["lowest"], seen["highest"]):
+            return cls(numbers, None, seen["lowest"], seen["highest"])
+        encoding = _encoding(list(compress(inputs, seen["varies"])), categories).fit(cells)
+        examples = encoding.transform(cells)
         # Pulls each effect toward none with the weight of about one row.
-        regression = LinearRegression(regParam=1 / size, standardization=False)
+        regression = LinearRegression(regParam=1 / seen["size"], standardization=False, weightCol="weight")
         rough = regression.fit(examples)
         limit = OUTLIER_ERRORS * rough.summary.rootMeanSquaredError
         typical = rough.transform(examples).where(F.abs(F.col("label") - F.col("prediction")) <= limit)
         refined = regression.fit(typical.drop("prediction"))
-        return cls(numbers, PipelineModel([*encoding.stages, refined]), float(lowest), float(highest))
+        return cls(numbers, PipelineModel([*encoding.stages, refined]), seen["lowest"], seen["highest"])
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the prediction in one more column."""
@@ -59,13 +75,12 @@ class EffectsModel:
 
 def _with_inputs(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     values = {f"{name}_value": F.coalesce(name, F.lit(0.0)) for name in numbers}
-    return rows.withColumns(values | {f"{name}_missing": F.col(name).isNull() for name in numbers})
+    return rows.withColumns(values | {f"{name}_missing": F.col(name).isNull().cast("double") for name in numbers})
 
 
-def _encoding(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
+def _encoding(inputs: list[str], categories: Sequence[str]) -> Pipeline:
     indexes = [f"{name}_index" for name in categories]
     indicators = [f"{name}_indicator" for name in categories]
-    inputs = [f"{name}_{part}" for name in numbers for part in ("value", "missing")]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),

@@ -22,14 +22,11 @@ FIXED_COST_KM = 300
 
 
 def predict_duration(star: Star, held_out: Days) -> DataFrame:
-    """Minutes in the air from distance and airplane, for flights with coordinates and a plausible duration."""
-    flights = (
-        with_distance(star.flights(), star.airports())
-        .where(F.col("distance_km").isNotNull() & _has_plausible_duration())
-        .join(star.airplanes().select("airplane_id", "type_id"), "airplane_id")
-    )
+    """Minutes from distance, airplane size and airline, for flights with coordinates and a plausible duration."""
+    flights = with_distance(star.flights(), star.airports())
+    flights = flights.where(F.col("distance_km").isNotNull() & _has_plausible_duration())
     numbers = {"log_distance": _log_distance(), "log_capacity": _log_capacity()}
-    predicted = _learn_and_predict(flights, held_out, "duration_minutes", numbers, ["type_id"], default=90.0)
+    predicted = _learn_and_predict(flights, held_out, "duration_minutes", numbers, ["airline_id"], default=90.0)
     return predicted.select("flight_id", "duration_minutes", F.col("predicted").alias("predicted_minutes"))
 
 

@@ -1,5 +1,7 @@
 WITH RECURSIVE link AS (
-    SELECT from_airport AS a, to_airport AS b FROM loaded_flight UNION SELECT to_airport, from_airport FROM loaded_flight
+    SELECT from_airport AS a, to_airport AS b FROM loaded_flight
+    UNION
+    SELECT to_airport, from_airport FROM loaded_flight
 ),
 -- Only an airport without a smaller neighbour can be the smallest of its component.
 reach AS (

@@ -63,7 +63,7 @@ def _lot(node: str, draw: int) -> Column:
 
 def _merged_into(leaders: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     followed = rows.join(leaders.toDF(column, "leader"), column, "left")
-    return followed.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    return followed.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -115,7 +115,8 @@ def _step(scores: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """Add the next column of scores. The earlier ones stay with their node by way of its own link."""
     earlier = [F.max(F.when(F.col("own"), F.col(name))).alias(name) for name in scores.columns[1:]]
     inflow = F.sum(F.col("share") * F.col(f"x{step}"))
-    sent = links.join(scores.withColumnRenamed("node", "src"), "src")
+    # Scores leave the aggregation partitioned by node, so with this join a step costs a single shuffle.
+    sent = links.join(scores.withColumnRenamed("node", "src").hint("shuffle_hash"), "src")
     return sent.groupBy(F.col("dst").alias("node")).agg(*earlier, (1 + inflow).alias(f"x{step + 1}"))
 
 

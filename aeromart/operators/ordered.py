@@ -22,11 +22,11 @@ def with_previous(
     in_block = Window.partitionBy(*key, "block").orderBy(*order)
     at_edge = F.col("previous").isNull() | F.col("ends_block")
     among_edges = Window.partitionBy(*key, F.when(~at_edge, F.col("block"))).orderBy(*order)
+    # Without the repartition, rows that a join left partitioned by the key alone would stay that way.
     return (
         rows.withColumn("block", block)
-        .withColumns(
-            {"previous": F.lag(value).over(in_block), "ends_block": F.lead(F.lit(1)).over(in_block).isNull()}
-        )
+        .repartition(*key, "block")
+        .withColumns({"previous": F.lag(value).over(in_block), "ends_block": F.lead(F.lit(1)).over(in_block).isNull()})
         .withColumn("previous", F.coalesce("previous", F.lag(value).over(among_edges)))
         .drop("block", "ends_block")
     )

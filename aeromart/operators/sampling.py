@@ -4,18 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.ranking import top_rows_per_group
+from aeromart.storage.scratch import materialize_measuring
 
-SALTS = 64
+OVERSAMPLING = 4
 
 
-def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int, seed: int = 0) -> DataFrame:
+def sample_per_group(rows: DataFrame, sizes: DataFrame, group: str, row_id: str, size: int, seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows of each group, or all if it has no more, each row equally likely.
 
-    Rows are drawn by the smallest hash of their unique id, so the sample does not depend on row order. The
-    draw runs in salted heats first, which leaves the last step at most ``SALTS * size`` rows per group.
+    ``sizes`` has the exact ``group_size`` of every group, and the sample carries it too.
+
+    Each row draws a lot between 0 and 1 from the hash of its unique id, and the lowest lots win, so row
+    order plays no part. Only rows whose lot is low enough to have a real chance are shuffled and ranked, a
+    few times ``size`` per group. Should they ever be too few, the bar is raised: the result is always that
+    of ranking every row.
     """
-    order = [F.col("lot"), F.col(row_id)]
-    entrants = rows.withColumn("lot", F.xxhash64(row_id, F.lit(seed)))
-    entrants = entrants.withColumn("salt", F.pmod("lot", F.lit(SALTS)))
-    finalists = top_rows_per_group(entrants, size, [group, "salt"], order)
-    return top_rows_per_group(finalists, size, [group], order).select(*rows.columns)
+    group_size = F.col("group_size")
+    sizes, known = materialize_measuring(
+        sizes, smallest=F.min(group_size), largest=F.max(group_size), wanted=F.sum(F.least(group_size, F.lit(size)))
+    )
+    lot = F.xxhash64(row_id, F.lit(seed)) / 2.0**64 + 0.5
+    contenders = size
+    while True:
+        contenders *= OVERSAMPLING
+        # The loosest bar needs no group, so Spark applies it at the scan, ahead of any join.
+        hopeful = rows.where(lot <= contenders / (known["smallest"] or 1)).join(sizes, group)
+        winners = top_rows_per_group(hopeful.where(lot * group_size <= contenders), size, [group], [lot, F.col(row_id)])
+        sample, drawn = materialize_measuring(winners.select(*rows.columns, group_size), count=F.count("*"))
+        if drawn["count"] >= (known["wanted"] or 0) or contenders >= known["largest"]:
+            return sample

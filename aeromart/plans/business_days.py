@@ -17,8 +17,8 @@ from aeromart.star.warehouse import Warehouse
 
 def day_status(source: Source, as_of: datetime, delay_hours: int = SAFETY_DELAY_HOURS) -> DataFrame:
     """Each day with a departure, OPEN or CLOSED at ``as_of``, with its source row counts."""
-    flights = source.read(FLIGHT).groupBy(day_of("departure")).count().toDF("business_date", "source_flights")
-    readings = source.read(WEATHER).groupBy("log_date").count().toDF("business_date", "source_weather_rows")
+    flights = source.rows_per_day(FLIGHT).withColumnRenamed("count", "source_flights")
+    readings = source.rows_per_day(WEATHER).withColumnRenamed("count", "source_weather_rows")
     is_closed = F.col("business_date") <= last_closed_day(as_of, delay_hours)
     return flights.join(readings, "business_date", "left").select(
         "business_date",

@@ -12,14 +12,14 @@ from aeromart.plans import business_days, refresh, repair
 from aeromart.plans.control import Run, read_control
 from aeromart.quality.validation import booking_totals, daily_volumes
 from aeromart.sources.changes import (
-    OnTimeSource,
     after_airport_revisions,
     after_booking_corrections,
     after_flight_revisions,
+    without_late_rows,
 )
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import AIRPORT_REVISION, BOOKING, BOOKING_CORRECTION, FLIGHT, FLIGHT_REVISION
-from aeromart.star import loading
+from aeromart.star import loading, revisions
 from aeromart.star.model import DerivedStar
 from aeromart.star.queries import warehouse_with_flights
 from aeromart.star.tables import DAY_STATUS, DIM_AIRLINE, DIM_AIRPLANE, DIM_AIRPORT, DIM_ROUTE, RUN_LOG
@@ -142,7 +142,7 @@ def repair_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all days from the rows that came on time, then repair; one row per day with what it gained."""
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
     measures = ("flights", "bookings", "revenue", "weather_rows")
-    refresh.rebuild(OnTimeSource(source), warehouse, source.departure_days())
+    refresh.rebuild(without_late_rows(source), warehouse, source.departure_days())
     before = daily_volumes(warehouse).select("business_date", F.struct(*measures).alias("before"))
     repair.repair_late_rows(source, warehouse)
     after = daily_volumes(warehouse)
@@ -157,11 +157,19 @@ def repair_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def replay_corrected_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored traffic after loading all days and replaying those that booking corrections affect."""
+    source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
+    refresh.full_rebuild(source, warehouse)
+    repair.replay_corrected_days(source, warehouse)
+    return warehouse.traffic()
+
+
 def upsert_dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the airport dimension and merge the revisions; one row per airport with its outcome."""
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
     loading.load_airports(source, warehouse)
-    return repair.merge_airport_revisions(warehouse, source.read(AIRPORT_REVISION)).drop("airport_key")
+    return revisions.merge_airport_revisions(warehouse, source.read(AIRPORT_REVISION)).drop("airport_key")
 
 
 def insert_unseen_flights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +177,7 @@ def insert_unseen_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     source = FileSource(spark, source_dir)
     warehouse = warehouse_with_flights(source)
     first_load = warehouse.flights().select("flight_id", F.lit(FLIGHT.name).alias("taken_from"))
-    repair.add_unseen_flights(source, warehouse, source.read(FLIGHT_REVISION))
+    revisions.add_unseen_flights(source, warehouse, source.read(FLIGHT_REVISION))
     flights = warehouse.flights().join(first_load, "flight_id", "left")
     return flights.fillna({"taken_from": FLIGHT_REVISION.name}).selectExpr(
         "flight_id",
@@ -186,8 +194,8 @@ def insert_unseen_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_booking_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored booking table after late inserts, updates and deletes are applied."""
     source = FileSource(spark, source_dir)
-    table = Table(spark, scratch_folder(spark), repair.CORRECTED_BOOKING)
-    repair.merge_booking_corrections(table, source.read(BOOKING), source.read(BOOKING_CORRECTION))
+    table = Table(spark, scratch_folder(spark), revisions.CORRECTED_BOOKING)
+    revisions.merge_booking_corrections(table, source.read(BOOKING), source.read(BOOKING_CORRECTION))
     return table.read()
 
 
@@ -196,7 +204,7 @@ def upsert_booking_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     source = FileSource(spark, source_dir)
     warehouse = warehouse_with_flights(source)
     loading.load_bookings(source, warehouse)
-    return repair.replay_booking_measures(warehouse, after_booking_corrections(source).read(BOOKING))
+    return revisions.replay_booking_measures(warehouse, after_booking_corrections(source).read(BOOKING))
 
 
 def replace_traffic_range(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,24 +9,19 @@ from dataclasses import replace
 from datetime import datetime
 from textwrap import shorten
 
-from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
+from pyspark.sql import functions as F
+
+from aeromart.days import NO_DAYS, ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
+from aeromart.functions.dates import day_of
 from aeromart.plans.business_days import next_batch, pending_days, store_day_status
-from aeromart.plans.control import (
-    Control,
-    RowCounts,
-    Run,
-    Status,
-    new_run,
-    read_control,
-    record_run,
-    write_control,
-)
+from aeromart.plans.control import Control, RowCounts, Run, Status, new_run, read_control, record_run, write_control
 from aeromart.session import concurrently, default_settings
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import FLIGHT
 from aeromart.star import loading
-from aeromart.star.tables import FACT_TRAFFIC, RUN_LOG
+from aeromart.star.tables import FACT_FLIGHT, FACT_TRAFFIC, RUN_LOG
 from aeromart.star.warehouse import Warehouse
+from aeromart.storage.scratch import materialize_measuring
 from aeromart.storage.table import DAY_FOLDER_SETTINGS
 
 INITIAL_MONTHS = 3
@@ -76,7 +71,7 @@ def refresh(source: Source, warehouse: Warehouse, as_of: datetime) -> Run:
         lambda: pending_days(source, control.last_loaded_date, as_of, control.safety_delay_hours),
     )
     control = replace(control, as_of=as_of, closed_until_date=pending.last)
-    return _advance(source, warehouse, control, pending, next_batch(pending, control.batch_days))
+    return _advance(source, warehouse, control, pending, next_batch(pending, control.batch_days) if pending else None)
 
 
 def catch_up(
@@ -103,28 +98,30 @@ def backfill(source: Source, warehouse: Warehouse, days: Days) -> Run:
 
 def load_days(source: Source, warehouse: Warehouse, days: Days) -> RowCounts:
     """Write the five dimensions and then the four facts for ``days``."""
+    if not days:
+        return RowCounts()
     spark = warehouse.spark
-
-    def load_calendar() -> Days:
-        touched = _with_arrival_days(source, warehouse, days)
-        loading.load_calendar(warehouse, touched.span)
-        return touched
-
-    touched, _ = concurrently(spark, load_calendar, lambda: loading.load_dimensions(source, warehouse, days))
+    # Several steps need these flights. Copying them out once means one scan and the same rows for all.
+    flights, seen = materialize_measuring(source.read(FLIGHT, days), arrivals=F.collect_set(day_of("arrival")))
+    source = source.replacing({FLIGHT: flights})
+    touched = days.including([*seen["arrivals"], *_stored_arrival_days(warehouse, days)])
+    concurrently(
+        spark,
+        lambda: loading.load_calendar(warehouse, touched.span),
+        lambda: loading.load_dimensions(source, warehouse, days),
+    )
 
     def load_flight_facts() -> tuple[int, int, int]:
-        flights = loading.load_flights(source, warehouse, days)
-        bookings = loading.load_bookings(source, warehouse, days)
+        added = loading.load_flights(source, warehouse, days)
+        booked = loading.load_bookings(source, warehouse, days)
         traffic = loading.load_traffic(warehouse, touched)
         if touched.first < days.first:
             # An arrival dated before its departure amends an earlier day, which is not this run's volume.
             traffic = warehouse.read(FACT_TRAFFIC, {day for day in touched if day >= days.first}).count()
-        return flights, bookings, traffic
+        return added, booked, traffic
 
     with default_settings(spark, DAY_FOLDER_SETTINGS):
-        counts, weather = concurrently(
-            spark, load_flight_facts, lambda: loading.load_weather(source, warehouse, days)
-        )
+        counts, weather = concurrently(spark, load_flight_facts, lambda: loading.load_weather(source, warehouse, days))
     return RowCounts(*counts, weather)
 
 
@@ -135,18 +132,16 @@ def _source_days(source: Source) -> Days:
     return days
 
 
-def _with_arrival_days(source: Source, warehouse: Warehouse, days: Days) -> Days:
-    """``days`` and the days on which their flights arrive, as stored or as the source has them now."""
-    stored = warehouse.flights(days).select("arrival_datetime")
-    arrivals = source.read(FLIGHT, days).select("arrival").union(stored)
-    return days.including(Days.occurring(arrivals, "arrival"))
+def _stored_arrival_days(warehouse: Warehouse, days: Days) -> Days:
+    """Where the stored flights of ``days`` land. The source may have moved or dropped them since."""
+    if not warehouse.table(FACT_FLIGHT).folders(days):
+        return NO_DAYS
+    return Days.occurring(warehouse.flights(days), "arrival_datetime")
 
 
 def _start_over(
     source: Source, warehouse: Warehouse, window: Days, months: int, batch_days: int, delay_hours: int
 ) -> Run:
-    if not window:
-        raise ValueError("there are no days to load")
     control = Control(
         as_of=closing_time(window.last, delay_hours),
         closed_until_date=window.last,
@@ -161,13 +156,13 @@ def _start_over(
     return _advance(source, warehouse, control, window, window)
 
 
-def _advance(source: Source, warehouse: Warehouse, control: Control, requested: Days, batch: Days) -> Run:
-    """Rebuild the day status, load ``batch`` if it has days, and store the outcome in the control row."""
+def _advance(source: Source, warehouse: Warehouse, control: Control, requested: Days, batch: Days | None) -> Run:
+    """Rebuild the day status, load ``batch`` if there is one, and store the outcome in the control row."""
 
     def load_batch() -> Run:
-        if batch:
+        if batch is not None:
             return _logged_load(source, warehouse, requested, batch)
-        skipped = new_run(warehouse, requested, batch, NOTHING_DUE).ended(Status.SKIPPED, NOTHING_DUE)
+        skipped = new_run(warehouse, requested, NO_DAYS, NOTHING_DUE).ended(Status.SKIPPED, NOTHING_DUE)
         return record_run(warehouse, skipped)
 
     try:
@@ -179,7 +174,7 @@ def _advance(source: Source, warehouse: Warehouse, control: Control, requested:
     except Exception as error:
         write_control(warehouse, replace(control, last_status=Status.FAILED, last_message=_summary(error)))
         raise
-    mark = batch.last if batch else control.last_loaded_date
+    mark = control.last_loaded_date if batch is None else batch.last
     write_control(warehouse, replace(control, last_loaded_date=mark, last_status=run.status, last_message=run.message))
     warehouse.announce_run()
     return run

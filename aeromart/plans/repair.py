@@ -1,35 +1,31 @@
-"""Bringing changes into days that are already loaded. The daily refresh never looks back at those."""
+"""Bringing late rows and corrections into loaded days, which the daily refresh never looks at again."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
-from aeromart.functions.dates import date_key, date_of_key
-from aeromart.operators.merge import absent_from, first_per_key
+from aeromart.functions.dates import date_key, date_of_key, local_time
+from aeromart.operators.joins import narrowed_to
+from aeromart.operators.merge import absent_from
 from aeromart.plans.control import Run, read_control
 from aeromart.plans.refresh import backfill
-from aeromart.schema import Field
-from aeromart.sources.changes import corrected_bookings, latest_airport_revisions
+from aeromart.sources.changes import after_booking_corrections
 from aeromart.sources.readers import Source
-from aeromart.sources.tables import BOOKING, FLIGHT, WEATHER
-from aeromart.star import dimensions, facts, loading
-from aeromart.star.tables import DIM_AIRPORT, FACT_FLIGHT, FACT_WEATHER
+from aeromart.sources.tables import BOOKING, BOOKING_CORRECTION, FLIGHT, WEATHER
+from aeromart.star.loading import loadable_flights
+from aeromart.star.tables import FACT_WEATHER
 from aeromart.star.warehouse import Warehouse
-from aeromart.storage.scratch import materialize
-from aeromart.storage.table import Table
-
-CORRECTED_BOOKING = BOOKING.extended(Field("corrected", "boolean"), name="corrected_booking")
 
 
 def incomplete_days(source: Source, warehouse: Warehouse) -> Days:
     """The days through the mark on which the source has a valid flight or a reading that is not stored."""
     loaded = Days(source.departure_days().first, read_control(warehouse).last_loaded_date)
-    flights = loading.valid_flights(source.read(FLIGHT, loaded), source, warehouse)
-    readings = source.read(WEATHER, loaded).select(date_key("log_date"), "log_time", "station")
-    missing_flights = absent_from(flights, warehouse.flights(), FACT_FLIGHT.key)
+    missing_flights = loadable_flights(source.read(FLIGHT, loaded), source, warehouse)
+    readings = source.read(WEATHER, loaded).select(date_key("log_date"), "log_time", "station").distinct()
     missing_readings = absent_from(readings.toDF(*FACT_WEATHER.key), warehouse.weather(), FACT_WEATHER.key)
-    keys = missing_readings.select("date_key").union(missing_flights.select("departure_date_key"))
-    return Days.occurring(keys.select(date_of_key("date_key").alias("day")), "day")
+    return _days_named_by(missing_readings.select("date_key").union(missing_flights.select("departure_date_key")))
 
 
 def repair_late_rows(source: Source, warehouse: Warehouse) -> Run | None:
@@ -38,36 +34,21 @@ def repair_late_rows(source: Source, warehouse: Warehouse) -> Run | None:
     return backfill(source, warehouse, days) if days else None
 
 
-def merge_airport_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
-    """Upsert each airport's latest revision; returns the stored airports, each with its ``outcome``."""
-    revised = dimensions.labelled_airports(latest_airport_revisions(revisions))
-    changes = warehouse.table(DIM_AIRPORT).upsert(revised)
-    return _with_outcome(warehouse.airports(), changes.rows, "airport_id")
-
-
-def add_unseen_flights(source: Source, warehouse: Warehouse, revisions: DataFrame) -> int:
-    """Add re-sent flights whose id is not stored, each from its first valid revision."""
-    loading.load_routes(revisions, warehouse)
-    valid = loading.valid_flights(revisions, source, warehouse)
-    return loading.store_flights(warehouse, first_per_key(valid, FACT_FLIGHT.key, ["revision_id"]))
-
-
-def merge_booking_corrections(table: Table, bookings: DataFrame, corrections: DataFrame) -> int:
-    """Apply the corrections to the stored booking table, which starts out as ``bookings``."""
-    return table.replace(corrected_bookings(table.read() if table.exists() else bookings, corrections))
-
+def corrected_days(source: Source, warehouse: Warehouse, since: datetime = datetime.min) -> Days:
+    """The stored days with a flight on which a booking corrected at or after ``since`` is or ever was."""
+    corrections = source.read(BOOKING_CORRECTION)
+    corrected = corrections.where(F.col("changed_at") >= local_time(since)).select("booking_id").distinct()
+    originals = narrowed_to(source.read(BOOKING), corrected, "booking_id")
+    versions = originals.unionByName(corrections.select(*BOOKING.columns)).join(corrected, "booking_id", "left_semi")
+    flights = warehouse.flights().join(versions.select("flight_id").distinct(), "flight_id")
+    return _days_named_by(flights.select("departure_date_key"))
 
-def replay_booking_measures(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
-    """Recompute the booking fact from ``bookings``; returns the stored measures with their ``outcome``.
 
-    A flight that has no booking any more keeps its row, and shows as ``stale``.
-    """
-    measures = materialize(facts.booking_measures(bookings))
-    changes = loading.store_booking_measures(warehouse, measures).rows.select("flight_id", "outcome")
-    stored = warehouse.booking_measures()
-    stale = absent_from(stored, measures, ["flight_id"]).select("flight_id", F.lit("stale").alias("outcome"))
-    return _with_outcome(stored, changes.unionByName(stale), "flight_id")
+def replay_corrected_days(source: Source, warehouse: Warehouse, since: datetime = datetime.min) -> Run | None:
+    """Carry booking corrections into the booking and traffic facts by replaying only the days they affect."""
+    days = corrected_days(source, warehouse, since)
+    return backfill(after_booking_corrections(source), warehouse, days) if days else None
 
 
-def _with_outcome(stored: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
-    return stored.join(outcomes.select(key, "outcome"), key, "left").fillna({"outcome": "unchanged"})
+def _days_named_by(date_keys: DataFrame) -> Days:
+    return Days.occurring(date_keys.toDF("key").distinct().select(date_of_key("key").alias("day")), "day")

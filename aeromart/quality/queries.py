@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.plans.refresh import full_rebuild, initial_load
 from aeromart.quality import feeds, outliers, rules, validation
 from aeromart.quality.quarantine import Quarantine
-from aeromart.sources.changes import OnTimeSource
+from aeromart.sources.changes import without_late_rows
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import BOOKING, FLIGHT_REVISION, WEATHER
 from aeromart.star import loading
@@ -15,17 +15,45 @@ from aeromart.star.warehouse import Warehouse
 from aeromart.storage.scratch import scratch_folder
 
 
-def validate_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the first three months and check the stored flights and bookings against the source."""
+def _after_initial_load(spark: SparkSession, source_dir: str) -> tuple[FileSource, Warehouse]:
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
     initial_load(source, warehouse)
-    return validation.validate_load(source, warehouse)
+    return source, warehouse
+
+
+def validate_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the first three months and check the stored flights and bookings against the source."""
+    return validation.validate_load(*_after_initial_load(spark, source_dir))
+
+
+def loaded_flight_extent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After the initial load, the number of stored flights and their first and last departure."""
+    _, warehouse = _after_initial_load(spark, source_dir)
+    return validation.loaded_flight_extent(warehouse)
+
+
+def source_flights_in_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After the initial load, the number of source flights through the stored mark."""
+    completeness = validation.window_completeness(*_after_initial_load(spark, source_dir))
+    return completeness.select("source_flights_loaded_window")
+
+
+def missing_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After the initial load, the number of source flights through the stored mark that are not stored."""
+    completeness = validation.window_completeness(*_after_initial_load(spark, source_dir))
+    return completeness.select("missing_flights_in_loaded_window")
+
+
+def booking_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After the initial load, the stored booked flights with their bookings and revenue."""
+    _, warehouse = _after_initial_load(spark, source_dir)
+    return validation.booking_totals(warehouse)
 
 
 def missing_flights_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the flights that came on time and count, per day, the source flights that are not stored."""
     source = FileSource(spark, source_dir)
-    warehouse = warehouse_with_flights(OnTimeSource(source))
+    warehouse = warehouse_with_flights(without_late_rows(source))
     return validation.missing_flights_by_date(source, warehouse, through=source.departure_days().last)
 
 

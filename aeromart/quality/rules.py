@@ -1,12 +1,15 @@
-"""Audits of the rules declared in the table schemas, which files do not enforce."""
+"""Audits of the rules declared in the table schemas, which files do not enforce.
 
-from collections.abc import Callable, Collection, Iterator
-from typing import NamedTuple
+A rule's kind is ``required``, ``length``, ``unsigned``, ``domain``, ``parent`` or ``unique``.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.keys import ForeignKey, flag_missing_parents
 from aeromart.operators.merge import side_by_side, union_all
 from aeromart.schema import Field, TableSchema
 from aeromart.sources.readers import Source
@@ -14,129 +17,113 @@ from aeromart.sources.tables import OPERATIONAL_TABLES, WEATHER
 from aeromart.star.tables import STAR_TABLES, WAREHOUSE_TABLES
 from aeromart.star.warehouse import Warehouse
 
-ROW_RULE_KINDS = ("required", "length", "unsigned", "domain", "parent")
-
 Reader = Callable[[TableSchema], DataFrame]
 
 
-class Rule(NamedTuple):
-    """A rule that a single row can break."""
-
-    kind: str
-    field: Field
-
-    @property
-    def flag(self) -> str:
-        return f"breaks_{self.kind}_{self.field.name}"
-
-
 def audit_source(source: Source) -> DataFrame:
     """Per warehouse rule, the source rows that would break it. The source itself enforces ids and nulls."""
-    kinds = ("length", "unsigned", "parent")
-    audits = [_violations_per_rule(source.read, table, kinds) for table in OPERATIONAL_TABLES]
-    return union_all([*audits, _uniqueness(source.read, WEATHER)])
+    findings = [_repeated_keys(source.read, WEATHER)]
+    for table in OPERATIONAL_TABLES:
+        findings += [*_bad_values(source.read, table, ["length", "unsigned"]), *_missing_parents(source.read, table)]
+    return union_all(findings)
 
 
 def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     """Per declared rule of the twelve tables, the stored rows that break it."""
-    return union_all(
-        audit
-        for table in WAREHOUSE_TABLES
-        for audit in (_violations_per_rule(warehouse.read, table, ROW_RULE_KINDS), _uniqueness(warehouse.read, table))
-    )
+    read = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}.get
+    findings = []
+    for table in WAREHOUSE_TABLES:
+        findings += _bad_values(read, table, ["required", "length", "unsigned", "domain"])
+        findings += [*_missing_parents(read, table), _repeated_keys(read, table)]
+    return union_all(findings)
 
 
 def constraint_summary(warehouse: Warehouse) -> DataFrame:
     """Per dimension and fact, the rows that break at least one rule of each kind."""
-    columns = {
-        "parent": "orphan_rows",
-        "required": "null_rows",
-        "unsigned": "negative_capacity",
-        "length": "overlong_rows",
-    }
+    read = {table: warehouse.read(table) for table in STAR_TABLES}.get
+    counted_as = {"required": "null_rows", "unsigned": "negative_capacity", "length": "overlong_rows"}
     parts = []
     for table in STAR_TABLES:
-        rules = list(_rules(table, columns))
         table_name = F.lit(table.name).alias("table_name")
-        counts = [
-            _rows_breaking([rule for rule in rules if rule.kind == kind]).alias(name)
-            for kind, name in columns.items()
+        bad_rows = [
+            F.count_if(reduce(or_, _faults(table, kind).values(), F.lit(False))).alias(name)
+            for kind, name in counted_as.items()
         ]
-        keys = _uniqueness(warehouse.read, table)
-        parts.append(keys.select(table_name, "rows_checked", F.col("violations").alias("duplicate_keys")))
-        parts.append(_flagged(warehouse.read, table, rules).agg(table_name, *counts))
-    return side_by_side(parts, ["table_name"])
+        parts.append(read(table).agg(table_name, *bad_rows))
+        parts.append(_repeated_keys(read, table).select(table_name, "rows_checked", "violations"))
+        if _foreign_keys(table):
+            parts.append(_with_all_parents(read, table).agg(table_name, F.count("*").alias("with_parents")))
+    return side_by_side(parts, ["table_name"]).select(
+        "table_name",
+        "rows_checked",
+        F.col("violations").alias("duplicate_keys"),
+        F.coalesce(F.col("rows_checked") - F.col("with_parents"), F.lit(0)).alias("orphan_rows"),
+        *counted_as.values(),
+    )
 
 
-def _rules(table: TableSchema, kinds: Collection[str]) -> Iterator[Rule]:
+def _faults(table: TableSchema, kind: str) -> dict[str, Column]:
+    """For each column with a rule of this kind, whether a row breaks it."""
+    faults = {}
     for field in table.fields:
-        declared = {
-            "required": not field.nullable,
-            "length": field.max_length,
-            "unsigned": field.unsigned,
-            "domain": field.allowed,
-            "parent": field.parent,
-        }
-        yield from (Rule(kind, field) for kind in kinds if declared[kind])
-
-
-def _breaks(rule: Rule) -> Column:
-    value = F.col(rule.field.name)
-    if rule.kind == "required":
-        return value.isNull()
-    if rule.kind == "length":
-        return F.length(value) > rule.field.max_length
-    if rule.kind == "unsigned":
-        return value < 0
-    return ~value.isin(*rule.field.allowed)
-
-
-def _flagged(read: Reader, table: TableSchema, rules: list[Rule]) -> DataFrame:
-    """The table reduced to a flag per rule and the ``count`` of rows that share those flags.
-
-    Rows are counted before parents are looked up, so a very common parent is looked up only once.
-    """
-    own = [_breaks(rule).alias(rule.flag) for rule in rules if rule.kind != "parent"]
-    foreign_keys = [
-        ForeignKey(field.name, read(field.parent).select(field.parent.primary_key).distinct(), Rule(kind, field).flag)
-        for kind, field in rules
-        if kind == "parent"
+        value = F.col(field.name)
+        if kind == "required" and not field.nullable:
+            faults[field.name] = value.isNull()
+        elif kind == "length" and field.max_length:
+            faults[field.name] = F.length(value) > field.max_length
+        elif kind == "unsigned" and field.unsigned:
+            faults[field.name] = value < 0
+        elif kind == "domain" and field.allowed:
+            faults[field.name] = ~value.isin(*field.allowed)
+    return faults
+
+
+def _finding(kind: str, subject: str, rows_checked: Column, violations: Column) -> list[Column]:
+    return [
+        F.lit(kind).alias("kind"),
+        F.lit(subject).alias("subject"),
+        F.coalesce(rows_checked, F.lit(0)).alias("rows_checked"),
+        F.coalesce(violations, F.lit(0)).alias("violations"),
     ]
-    counted = read(table).groupBy(*own, *(key.column for key in foreign_keys)).count()
-    return flag_missing_parents(counted, foreign_keys)
-
-
-def _rows_breaking(rules: list[Rule]) -> Column:
-    if not rules:
-        return F.lit(0).cast("long")
-    return _row_count(F.array_contains(F.array(*(rule.flag for rule in rules)), True))
-
 
-def _row_count(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-
-def _violations_per_rule(read: Reader, table: TableSchema, kinds: Collection[str]) -> DataFrame:
-    rules = list(_rules(table, kinds))
+def _bad_values(read: Reader, table: TableSchema, kinds: Sequence[str]) -> Iterator[DataFrame]:
+    """Checks all rules on single values in one scan."""
     findings = [
-        F.struct(
-            F.lit(rule.kind).alias("kind"),
-            F.lit(f"{table.name}.{rule.field.name}").alias("subject"),
-            _row_count(F.lit(True)).alias("rows_checked"),
-            _rows_breaking([rule]).alias("violations"),
-        )
-        for rule in rules
+        F.struct(*_finding(kind, f"{table.name}.{column}", F.count("*"), F.count_if(fault)))
+        for kind in kinds
+        for column, fault in _faults(table, kind).items()
     ]
-    return _flagged(read, table, rules).agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    if findings:
+        yield read(table).agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def _missing_parents(read: Reader, table: TableSchema) -> Iterator[DataFrame]:
+    """Counts rows per parent id first, so that a very common parent is looked up only once."""
+    for field in _foreign_keys(table):
+        parents = _parent_keys(read, field).distinct().withColumn("found", F.lit(True))
+        counts = read(table).groupBy(field.name).count().join(parents, field.name, "left")
+        orphans = F.sum(F.when(F.col("found").isNull(), F.col("count")))
+        yield counts.agg(*_finding("parent", f"{table.name}.{field.name}", F.sum("count"), orphans))
 
 
-def _uniqueness(read: Reader, table: TableSchema) -> DataFrame:
-    """The rows beyond the first per natural key or, if they are more, per surrogate key."""
+def _repeated_keys(read: Reader, table: TableSchema) -> DataFrame:
+    """The rows beyond the first per natural key or, if those are more, per surrogate key."""
     keys = [table.key, (table.surrogate_key,)] if table.surrogate_key else [table.key]
     distinct = F.array_min(F.array(*(F.count_distinct(F.struct(*key)) for key in keys)))
-    return read(table).agg(
-        F.lit("unique").alias("kind"),
-        F.lit(table.name).alias("subject"),
-        F.count("*").alias("rows_checked"),
-        (F.count("*") - distinct).alias("violations"),
-    )
+    return read(table).agg(*_finding("unique", table.name, F.count("*"), F.count("*") - distinct))
+
+
+def _with_all_parents(read: Reader, table: TableSchema) -> DataFrame:
+    rows = read(table)
+    for field in _foreign_keys(table):
+        rows = rows.join(_parent_keys(read, field), field.name, "left_semi")
+    return rows
+
+
+def _foreign_keys(table: TableSchema) -> list[Field]:
+    return [field for field in table.fields if field.parent]
+
+
+def _parent_keys(read: Reader, field: Field) -> DataFrame:
+    return read(field.parent).select(F.col(field.parent.primary_key).alias(field.name))

@@ -18,7 +18,9 @@ WITH checked AS (
         greatest(length(a.airport_label), length(b.airport_label)) > 120
         OR greatest(length(a.city), length(a.country), length(b.city), length(b.country)) > 50
     )
-    FROM route JOIN described_airport a ON a.airport_id = from_airport JOIN described_airport b ON b.airport_id = to_airport
+    FROM route
+    JOIN described_airport a ON a.airport_id = from_airport
+    JOIN described_airport b ON b.airport_id = to_airport
     UNION ALL
     SELECT 'fact_flight', count(*), count(*) FILTER (capacity < 0), count(*) FILTER (length(flightno) > 8)
     FROM loaded_flight

@@ -1,7 +1,8 @@
 WITH timed AS (
     SELECT 'flight' AS feed, departure::DATE AS day, received_at AS instant FROM flight
     UNION ALL SELECT 'weatherdata', log_date, received_at FROM weatherdata
-    UNION ALL SELECT 'booking_correction', departure::DATE, changed_at FROM booking_correction JOIN flight USING (flight_id)
+    UNION ALL SELECT 'booking_correction', departure::DATE, changed_at
+              FROM booking_correction JOIN flight USING (flight_id)
 ),
 choice AS (
     SELECT feed, unnest(range(25))::INT AS delay_hours

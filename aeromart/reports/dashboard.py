@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import date_of_key
-from aeromart.functions.money import band_start, money_sum, rounded_ratio
+from aeromart.functions.money import money_sum, price_band, rounded_ratio
 from aeromart.operators.ranking import group_any_spelling, top_rows
 from aeromart.star.model import Star
 
@@ -77,7 +77,7 @@ def price_range_distribution(star: Star, width: int = PRICE_BAND) -> DataFrame:
     end = start + (width - 1)
     return (
         star.flight_fares()
-        .withColumn("price_range_start", band_start("average_price", width))
+        .withColumn("price_range_start", price_band("average_price", width))
         .groupBy(start)
         .agg(
             end.alias("price_range_end"),

@@ -14,7 +14,7 @@ def flight_duration_distribution(star: Star, band_minutes: int = 30) -> DataFram
     overnight = F.col("arrival_date_key") > F.col("departure_date_key")
     return (
         star.flight_sales()
-        .groupBy(band_start("duration_minutes", band_minutes).cast("int").alias("band_start_minutes"))
+        .groupBy(band_start(F.col("duration_minutes"), band_minutes).alias("band_start_minutes"))
         .agg(*sales_totals(), F.count_if(overnight).alias("overnight_flights"))
         .select("band_start_minutes", "flights", "overnight_flights", "bookings", "revenue")
     )

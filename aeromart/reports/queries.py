@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, closing_time
 from aeromart.functions.money import MONEY
 from aeromart.operators.merge import union_all
-from aeromart.plans.refresh import full_rebuild, initial_load, refresh
+from aeromart.plans.refresh import backfill, full_rebuild, initial_load, refresh
 from aeromart.reports import dashboard, export, fleet, health, revenue, tickets, traffic, views, weather
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import AIRPORT_GEO, BOOKING
@@ -74,6 +74,13 @@ def etl_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return health.etl_run_history(warehouse)
 
 
+def run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The row counts logged by a full load and by a replay of the same days, which must add nothing."""
+    source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
+    backfill(source, warehouse, full_rebuild(source, warehouse).loaded)
+    return health.run_audit(warehouse)
+
+
 def publish_dashboard_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all days, publish the eight views, and read each one's row count and revenue back by name."""
     warehouse = Warehouse.in_scratch(spark)

@@ -1,4 +1,5 @@
-SELECT flight_id, departure_date, airlinename AS airline_name, a.airport_label || ' -> ' || b.airport_label AS route_label,
+SELECT flight_id, departure_date, airlinename AS airline_name,
+       a.airport_label || ' -> ' || b.airport_label AS route_label,
        type_identifier, capacity, duration_minutes, bookings, revenue::DECIMAL(18, 2) AS revenue,
        if(capacity > 0, 100 * bookings / capacity, NULL) AS load_factor_pct,
        2 * 6371 * asin(sqrt(

@@ -38,8 +38,8 @@ def fare_percentiles(star: Star, bookings: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile ticket price per airline and month."""
     quantiles = F.percentile_approx("price", list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        star.tickets(bookings)
-        .groupBy("airline_id", month_start("departure_datetime").alias("month_start"))
+        star.tickets(bookings, "airline_id", month_start("departure_datetime").alias("month_start"))
+        .groupBy("airline_id", "month_start")
         .agg(
             F.count("*").alias("bookings"),
             *(quantiles[position].alias(name) for position, name in enumerate(FARE_QUANTILES)),
@@ -49,7 +49,7 @@ def fare_percentiles(star: Star, bookings: DataFrame) -> DataFrame:
 
 def store_passenger_sketches(star: Star, bookings: DataFrame, table: Table, days: Days | None = None) -> int:
     """Store a HyperLogLog sketch of the known passengers per airline and day, replacing those of ``days``."""
-    tickets = star.tickets(bookings).where(F.col("passenger_id").isNotNull())
+    tickets = star.tickets(bookings, *PASSENGER_SKETCH.key).where(F.col("passenger_id").isNotNull())
     if days is not None:
         tickets = tickets.where(days.covers_key("departure_date_key"))
     sketches = tickets.groupBy(*PASSENGER_SKETCH.key).agg(
@@ -84,11 +84,8 @@ def busiest_routes(star: Star, min_share: float = 0.0015) -> DataFrame:
 
 def booking_sample(star: Star, bookings: DataFrame, per_airline: int = 200) -> DataFrame:
     """A repeatable sample of each airline's bookings; ``weight`` scales it back up to the airline."""
-    sizes = star.booked_flights().groupBy("airline_id").agg(F.sum("booking_count").alias("airline_bookings"))
-    size = F.col("airline_bookings")
-    return (
-        sample_per_group(star.tickets(bookings), "airline_id", "booking_id", per_airline)
-        .join(sizes, "airline_id")
-        .select("booking_id", "airline_id", "flight_id", "price", size)
-        .withColumn("weight", ratio(size, F.least(size, F.lit(per_airline))))
-    )
+    sizes = star.booked_flights().groupBy("airline_id").agg(F.sum("booking_count").alias("group_size"))
+    drawn = sample_per_group(star.tickets(bookings, "airline_id"), sizes, "airline_id", "booking_id", per_airline)
+    size = F.col("group_size")
+    weight = ratio(size, F.least(size, F.lit(per_airline))).alias("weight")
+    return drawn.select("booking_id", "airline_id", "flight_id", "price", size.alias("airline_bookings"), weight)

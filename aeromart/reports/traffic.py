@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
-from aeromart.functions.dates import HOUR, MICROSECOND, date_key, instant_at, ticks
+from aeromart.functions.dates import HOUR, MICROSECOND, date_of_key, instant_at, ticks
 from aeromart.functions.money import ratio
 from aeromart.functions.text import any_spelling
 from aeromart.operators.ordered import in_overlapping_blocks, sum_ahead
@@ -15,6 +15,7 @@ from aeromart.star.dimensions import with_airport_details
 from aeromart.star.facts import SIDES, movements
 from aeromart.star.model import Star, sales_totals
 from aeromart.star.tables import ROUTE
+from aeromart.storage.scratch import materialize
 
 _SPANS_PER_BLOCK = 6
 
@@ -83,16 +84,8 @@ def airport_peak_hour(star: Star, span: timedelta = HOUR) -> DataFrame:
 def daily_departures(star: Star, days: Days) -> DataFrame:
     """Departing flights and bookings of every airport with a departure, for each of ``days``, zeros included."""
     measures = ("departure_flights", "departure_bookings")
-    # An airport's history holds at most one entry per calendar day.
-    history = F.map_from_entries(F.collect_list(F.struct("date_key", F.struct(*measures))))
-    return (
-        star.traffic()
-        .where(days.covers_key("date_key") & (F.col("departure_flights") > 0))
-        .groupBy("airport_id")
-        .agg(history.alias("history"))
-        .withColumn("business_date", F.explode(F.sequence(F.lit(days.first), F.lit(days.last))))
-        .where(days.covers("business_date"))
-        .select("airport_id", "business_date", F.try_element_at("history", date_key("business_date")).alias("day"))
-        .select("airport_id", "business_date", "day.*")
-        .fillna(0, measures)
-    )
+    active = star.traffic().where(days.covers_key("date_key") & (F.col("departure_flights") > 0))
+    active = materialize(active.select("airport_id", date_of_key("date_key").alias("business_date"), *measures))
+    every_day = F.explode(F.sequence(F.lit(days.first), F.lit(days.last))).alias("business_date")
+    airport_days = active.select("airport_id").distinct().select("*", every_day).where(days.covers("business_date"))
+    return airport_days.join(active, ["airport_id", "business_date"], "left").fillna(0, measures)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import date_of_key
-from aeromart.functions.money import mean
+from aeromart.functions.money import mean, ratio
 from aeromart.functions.text import tidied
 from aeromart.operators.merge import side_by_side
 from aeromart.star.model import Star, sales_totals
@@ -22,19 +22,29 @@ def measured_temperature() -> Column:
 def daily_weather_summary(star: Star) -> DataFrame:
     """Per station and day: temperatures, humidity, wind and the most often reported weather."""
     temperature = measured_temperature()
-    return (
+    per_condition = (
         star.weather()
-        .groupBy("station", date_of_key("date_key").alias("log_date"))
+        .groupBy("station", "date_key", tidied("weather").alias("condition"))
         .agg(
             F.count("*").alias("readings"),
+            F.count(temperature).alias("temperatures"),
             F.min(temperature).alias("min_temp_c"),
             F.max(temperature).alias("max_temp_c"),
-            mean(temperature).alias("mean_temp_c"),
-            mean(F.col("humidity")).alias("mean_humidity"),
+            F.sum(temperature).alias("temperature_sum"),
+            F.sum("humidity").alias("humidity_sum"),
             F.max("wind").alias("max_wind"),
-            F.mode(tidied("weather"), deterministic=True).alias("main_weather"),
         )
     )
+    rarity = F.when(F.col("condition").isNotNull(), F.struct(-F.col("readings"), "condition"))
+    return per_condition.groupBy("station", date_of_key("date_key").alias("log_date")).agg(
+        F.sum("readings").alias("readings"),
+        F.min("min_temp_c").alias("min_temp_c"),
+        F.max("max_temp_c").alias("max_temp_c"),
+        ratio(F.sum("temperature_sum"), F.sum("temperatures")).alias("mean_temp_c"),
+        ratio(F.sum("humidity_sum"), F.sum("readings")).alias("mean_humidity"),
+        F.max("max_wind").alias("max_wind"),
+        F.min_by("condition", rarity).alias("main_weather"),
+    )
 
 
 def daily_traffic_and_weather(star: Star) -> DataFrame:

@@ -3,13 +3,14 @@
 The feeds deliver whole rows, out of order and sometimes twice. For each record the latest change decides.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.days import SAFETY_DELAY_HOURS, Days
+from aeromart.days import SAFETY_DELAY_HOURS
 from aeromart.functions.dates import received_late
 from aeromart.operators.merge import absent_from, last_per_key, replace_by_key
-from aeromart.schema import TableSchema
 from aeromart.sources.readers import DATED_BY, Source
 from aeromart.sources.tables import (
     AIRPORT,
@@ -52,31 +53,23 @@ def corrected_bookings(bookings: DataFrame, corrections: DataFrame) -> DataFrame
 
 
 def after_airport_revisions(source: Source) -> Source:
-    latest = latest_airport_revisions(source.read(AIRPORT_REVISION))
-    revised = {table: replace_by_key(source.read(table), latest, table.key) for table in (AIRPORT, AIRPORT_GEO)}
-    return source.replacing(revised)
+    revise = partial(replace_by_key, rows=latest_airport_revisions(source.read(AIRPORT_REVISION)), key=AIRPORT.key)
+    return source.adjusting({AIRPORT: revise, AIRPORT_GEO: revise})
 
 
 def after_flight_revisions(source: Source) -> Source:
-    latest = latest_flight_revisions(source.read(FLIGHT_REVISION))
-    return source.replacing({FLIGHT: replace_by_key(source.read(FLIGHT), latest, FLIGHT.key)})
+    revise = partial(replace_by_key, rows=latest_flight_revisions(source.read(FLIGHT_REVISION)), key=FLIGHT.key)
+    return source.adjusting({FLIGHT: revise})
 
 
 def after_booking_corrections(source: Source) -> Source:
-    return source.replacing({BOOKING: corrected_bookings(source.read(BOOKING), source.read(BOOKING_CORRECTION))})
+    return source.adjusting({BOOKING: partial(corrected_bookings, corrections=source.read(BOOKING_CORRECTION))})
 
 
-class OnTimeSource(Source):
+def without_late_rows(source: Source, delay_hours: int = SAFETY_DELAY_HOURS) -> Source:
     """The source as each day's load saw it: without flights and readings received once their day closed."""
 
-    def __init__(self, base: Source, delay_hours: int = SAFETY_DELAY_HOURS):
-        super().__init__(base.spark)
-        self.base = base
-        self.delay_hours = delay_hours
-
-    def read(self, table: TableSchema, days: Days | None = None) -> DataFrame:
-        rows = self.base.read(table, days)
-        return rows.where(~received_late(DATED_BY[table], self.delay_hours)) if table in DATED_BY else rows
+    def on_time(rows: DataFrame, dated_by: str) -> DataFrame:
+        return rows.where(~received_late(dated_by, delay_hours))
 
-    def verify_table(self, table: TableSchema) -> None:
-        self.base.verify_table(table)
+    return source.adjusting({table: partial(on_time, dated_by=column) for table, column in DATED_BY.items()})

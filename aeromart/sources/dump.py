@@ -1,7 +1,7 @@
 """Importing a text export of the source: one record per line, tabs between fields, ``\\N`` for null.
 
-Spark's CSV reader trims, rounds and guesses, and cannot tell which field it gave up on. So lines are
-split and checked with column expressions that follow from the declared schemas.
+Spark's CSV reader forgives padding and surplus digits, and cannot tell which field it gave up on. So lines
+are split and checked with column expressions that follow from the declared schemas.
 """
 
 from functools import partial

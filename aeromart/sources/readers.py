@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
+from aeromart.functions.dates import day_of
 from aeromart.schema import TableSchema
 from aeromart.session import concurrently
 from aeromart.sources.tables import FLIGHT, OPERATIONAL_TABLES, WEATHER
@@ -65,6 +66,10 @@ class Source(ABC):
     def verify_table(self, table: TableSchema) -> None:
         require_columns(self.read(table), table)
 
+    def rows_per_day(self, table: TableSchema) -> DataFrame:
+        """The ``count`` of flights or readings per ``business_date``."""
+        return self.read(table).groupBy(day_of(DATED_BY[table]).alias("business_date")).count()
+
     def departure_days(self) -> Days:
         """The first through the last departure date; empty if there is no flight."""
         return Days.spanning(self.read(FLIGHT), "departure")
@@ -76,6 +81,10 @@ class Source(ABC):
         """This source with other rows in the place of some tables."""
         return _ReplacedSource(self, tables)
 
+    def adjusting(self, adjustments: Mapping[TableSchema, Callable[[DataFrame], DataFrame]]) -> Source:
+        """This source with a function applied to whatever is read of some tables."""
+        return _AdjustedSource(self, adjustments)
+
 
 class FileSource(Source):
     """One file or folder per table, named ``<table>.<format>``: Parquet, ORC, CSV or JSON."""
@@ -143,3 +152,17 @@ class _ReplacedSource(Source):
             require_columns(self.tables[table], table)
         else:
             self.base.verify_table(table)
+
+
+class _AdjustedSource(Source):
+    def __init__(self, base: Source, adjustments: Mapping[TableSchema, Callable[[DataFrame], DataFrame]]):
+        super().__init__(base.spark)
+        self.base = base
+        self.adjustments = dict(adjustments)
+
+    def read(self, table: TableSchema, days: Days | None = None) -> DataFrame:
+        rows = self.base.read(table, days)
+        return on_days(self.adjustments[table](rows), table, days) if table in self.adjustments else rows
+
+    def verify_table(self, table: TableSchema) -> None:
+        self.base.verify_table(table)

@@ -8,11 +8,13 @@ from aeromart.functions.money import PRICE, money_sum, rounded_ratio
 from aeromart.operators.merge import first_per_key
 from aeromart.star.tables import BOOKING_MEASURES, FACT_WEATHER
 
-SIDES = {"departure": "from_airport_id", "arrival": "to_airport_id"}
+SIDES = ("departure", "arrival")
 
 
-def flight_facts(flights: DataFrame, airlines: DataFrame, airplanes: DataFrame, airports: DataFrame) -> DataFrame:
-    """The flights whose airline, airplane and both airports exist. Also works on a stream of flights."""
+def flight_facts(
+    flights: DataFrame, airlines: DataFrame, airplanes: DataFrame, airports: DataFrame, *carried: str
+) -> DataFrame:
+    """The flights whose airline, airplane and both airports exist, with any ``carried`` columns kept."""
     known = (
         flights.join(airlines.select("airline_id"), "airline_id", "left_semi")
         .join(airports.selectExpr("airport_id AS from_airport"), "from_airport", "left_semi")
@@ -33,7 +35,7 @@ def flight_facts(flights: DataFrame, airlines: DataFrame, airplanes: DataFrame,
         elapsed("departure", "arrival", MINUTE).cast("int").alias("duration_minutes"),
         "capacity",
         F.lit(1).alias("flight_count"),
-        *(["revision_id"] if "revision_id" in flights.columns else []),
+        *carried,
     )
 
 
@@ -64,17 +66,18 @@ def with_sales(flights: DataFrame, measures: DataFrame) -> DataFrame:
 
 
 def movements(flights: DataFrame) -> DataFrame:
-    """Each flight twice, as its departure and its arrival: ``side``, ``airport_id``, ``date_key``, ``instant``."""
-    both_ends = [
-        F.struct(
-            F.lit(side).alias("side"),
-            F.col(airport).alias("airport_id"),
-            F.col(f"{side}_date_key").alias("date_key"),
-        )
-        for side, airport in SIDES.items()
-    ]
-    instant = F.when(F.col("side") == "departure", F.col("departure_datetime")).otherwise(F.col("arrival_datetime"))
-    return flights.select("*", F.inline(F.array(*both_ends))).withColumn("instant", instant)
+    """Each flight twice, leaving and landing, with ``side``, ``airport_id``, ``date_key`` and ``instant``."""
+
+    def at_side(departure: str, arrival: str) -> Column:
+        return F.when(F.col("side") == "departure", F.col(departure)).otherwise(F.col(arrival))
+
+    return flights.withColumn("side", F.explode(F.lit(list(SIDES)))).withColumns(
+        {
+            "airport_id": at_side("from_airport_id", "to_airport_id"),
+            "date_key": at_side("departure_date_key", "arrival_date_key"),
+            "instant": at_side("departure_datetime", "arrival_datetime"),
+        }
+    )
 
 
 def traffic_facts(flight_sales: DataFrame) -> DataFrame:

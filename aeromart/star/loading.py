@@ -48,7 +48,6 @@ def load_calendar(warehouse: Warehouse, days: Days) -> int:
 
 def load_dimensions(source: Source, warehouse: Warehouse, days: Days | None = None) -> None:
     """Bring airports, airlines and airplanes up to date, and add the routes flown on ``days``."""
-    derived = DerivedStar(source)
 
     def load_airlines() -> None:
         airlines = dimensions.airline_dimension(source.read(AIRLINE), warehouse.airports())
@@ -61,7 +60,7 @@ def load_dimensions(source: Source, warehouse: Warehouse, days: Days | None = No
     concurrently(
         source.spark,
         load_airports_then_dependents,
-        lambda: warehouse.table(DIM_AIRPLANE).upsert(derived.airplanes()),
+        lambda: warehouse.table(DIM_AIRPLANE).upsert(DerivedStar(source).airplanes()),
     )
 
 
@@ -79,21 +78,23 @@ def load_routes(flights: DataFrame, warehouse: Warehouse) -> int:
 
 def load_flights(source: Source, warehouse: Warehouse, days: Days | None = None) -> int:
     """Add the valid, unseen flights departing on ``days``."""
-    return store_flights(warehouse, valid_flights(source.read(FLIGHT, days), source, warehouse))
+    return store_flights(warehouse, loadable_flights(source.read(FLIGHT, days), source, warehouse))
 
 
-def valid_flights(flights: DataFrame, source: Source, warehouse: Warehouse) -> DataFrame:
-    """Fact rows for the flights with a stored airline and airports, and an airplane in the source."""
-    return facts.flight_facts(flights, warehouse.airlines(), source.read(AIRPLANE), warehouse.airports())
+def loadable_flights(flights: DataFrame, source: Source, warehouse: Warehouse, *carried: str) -> DataFrame:
+    """Fact rows for the flights that are valid and are stored on no day at all, so a moved one is not doubled.
+
+    A valid flight has a stored airline, two stored airports and an airplane in the source.
+    """
+    if warehouse.table(FACT_FLIGHT).folders():
+        flights = absent_from(flights, narrowed_to(warehouse.flights(), flights, "flight_id"), FACT_FLIGHT.key)
+    return facts.flight_facts(flights, warehouse.airlines(), source.read(AIRPLANE), warehouse.airports(), *carried)
 
 
 def store_flights(warehouse: Warehouse, flights: DataFrame) -> int:
-    """Add fact rows whose ``flight_id`` is stored on no day at all, so a moved flight is not doubled."""
-    table = warehouse.table(FACT_FLIGHT)
-    if table.folders():
-        flights = absent_from(flights, narrowed_to(table.read(), flights, "flight_id"), FACT_FLIGHT.key)
+    """Append rows from :func:`loadable_flights`, whose routes must be stored already."""
     routed = flights.join(warehouse.read(DIM_ROUTE).select(*ROUTE, "route_key"), ROUTE)
-    return table.append(routed.withColumnsRenamed(KEY_OF_ID))
+    return warehouse.table(FACT_FLIGHT).append(routed.withColumnsRenamed(KEY_OF_ID))
 
 
 def load_bookings(source: Source, warehouse: Warehouse, days: Days | None = None) -> int:

@@ -65,9 +65,9 @@ class Star(ABC):
         """All flights, booked or not, with the measures ``flights`` (1), ``bookings`` and ``revenue``."""
         return facts.with_sales(self.flights(), self.booking_measures())
 
-    def tickets(self, bookings: DataFrame) -> DataFrame:
-        """Single source bookings, each with the columns of its flight. Other bookings are left out."""
-        return salted_join(bookings, self.flights(), "flight_id", "booking_id")
+    def tickets(self, bookings: DataFrame, *flight_columns: Column | str) -> DataFrame:
+        """The single source bookings of the star's flights, each with some columns of its flight."""
+        return salted_join(bookings, self.flights().select("flight_id", *flight_columns), "flight_id", "booking_id")
 
 
 class DerivedStar(Star):

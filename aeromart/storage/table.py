@@ -79,6 +79,18 @@ class Table:
         """The plain Parquet folders that hold the stored rows."""
         return [f"{self.path}/{folder}" for folder in self._current().folders if _falls_on(folder, days)]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and unfinished writes, for whoever expires old files."""
+        live = set(self._current().folders)
+        live_writes = {folder.partition("/")[0] for folder in live}
+        unused = []
+        for write in _partition_folders(self.spark, self.path):
+            if write not in live_writes:
+                unused.append(write)
+            elif self.schema.day_column:
+                unused += [f"{write}/{day}" for day in _partition_folders(self.spark, f"{self.path}/{write}")]
+        return [f"{self.path}/{folder}" for folder in unused if folder not in live]
+
     def stored_days(self) -> set[date | None]:
         return {_day_in(folder) for folder in self._current().folders}
 
@@ -161,8 +173,7 @@ class Table:
         row_count = written.get["rows"]
         if not day:
             return [name] if row_count else [], row_count
-        children = list_folder(self.spark, f"{self.path}/{name}")
-        return [f"{name}/{child}" for child in children if child.startswith(f"{day}=")], row_count
+        return [f"{name}/{child}" for child in _partition_folders(self.spark, f"{self.path}/{name}")], row_count
 
     def _current(self) -> _Version:
         names = [name for name in list_folder(self.spark, f"{self.path}/_versions") if name.endswith(".json")]
@@ -175,6 +186,10 @@ class Table:
         create_text(self.spark, f"{self.path}/_versions/{version.number:010}.json", json.dumps(asdict(version)))
 
 
+def _partition_folders(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_folder(spark, folder) if "=" in name]
+
+
 def _parse_day(text: str) -> date | None:
     """A partition value, either a date or a ``yyyyMMdd`` key."""
     return None if text == _NULL_DAY else date.fromisoformat(text.zfill(8))

@@ -10,8 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.session import default_settings
 from aeromart.storage.files import list_folder
 
+# A task writes to one or two partitions of a sink; keeping their files open saves it sorting its rows.
+_SINK_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def drain(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append all that the stream has to offer now to ``folder``; returns everything ever appended there.
@@ -19,7 +23,9 @@ def drain(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> D
     Spark's file sink logs the files of each finished batch, so those of a stopped one are never read.
     """
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{folder}/rows").awaitTermination()
+    with default_settings(stream.sparkSession, _SINK_SETTINGS):
+        query = writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{folder}/rows")
+    query.awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows").select(*stream.columns)
 
 
@@ -37,12 +43,12 @@ class Inbox(NamedTuple):
         return self.rows.where(F.col("delivery") <= delivery).drop("delivery")
 
 
-def receive(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Inbox:
+def receive(stream: DataFrame, folder: str) -> Inbox:
     """Add the stream's new rows to the inbox in ``folder`` as one more delivery."""
 
     def last_delivery() -> int:
         names = list_folder(stream.sparkSession, f"{folder}/rows")
         return max((int(name.partition("=")[2]) for name in names if name.startswith("delivery=")), default=0)
 
-    rows = drain(stream.withColumn("delivery", F.lit(last_delivery() + 1)), folder, ["delivery", *partition_by])
+    rows = drain(stream.withColumn("delivery", F.lit(last_delivery() + 1)), folder, ["delivery"])
     return Inbox(rows, last_delivery())

@@ -8,7 +8,8 @@ LARGEST_ID = 2**63 - 1
 
 
 def flight(flight_id, origin, destination, departure, arrival, airline=1, airplane=10, received_at=None):
-    return flight_id, f"F{flight_id}", origin, destination, departure, arrival, airline, airplane, received_at or departure
+    received_at = received_at or departure
+    return flight_id, f"F{flight_id}", origin, destination, departure, arrival, airline, airplane, received_at
 
 
 def reading(day, time="00:00:00", station=1, temperature="20.5", weather=None, received_at=None):
@@ -23,7 +24,7 @@ def five_flights():
         "airplane_type": [(1, "Jet", "twin engine")],
         "airplane": [(10, 160, 1, 1), (20, 0, 9, 2)],
         "flight": [
-            # Its mean fare of 24.995 rounds into the next price band.
+            # Its mean fare of 24.995 becomes 25.00, which is in the next price band.
             flight(100, 1, 2, "2015-06-02 08:00", "2015-06-02 09:30"),
             # Lands overnight, beyond the first month, in an airplane without seats.
             flight(101, 2, 3, "2015-07-01 23:00", "2015-07-02 01:00", airline=2, airplane=20),
@@ -81,11 +82,13 @@ def _awkward_master_data(draw):
     ids = [*range(1, 25), -1, LARGEST_ID, -LARGEST_ID, 2**32 + 1, *range(100, 115)]
     codes = ["ABC", "", None, "TOOLONG", "😀😀😀"]
     airports = [(1, "HUB", "KHUB", "Hüb"), (2, "hub", "KHUB", "HUB")]
-    airports += [(number, draw.choice(codes), "KXYZ", f" Port {number} " * draw.choice([1, 1, 14])) for number in ids[2:]]
+    airports += [
+        (number, draw.choice(codes), "KXYZ", f" Port {number} " * draw.choice([1, 1, 14])) for number in ids[2:]
+    ]
     geography = [(1, "Avon", "Élan", "1.5", "2.5"), (2, "AVON", "ELAN", "1.5", "2.5"), (999, None, "ZED", None, None)]
     geography += [
-        (number, draw.choice(["Brill", None]), draw.choice(_COUNTRIES), draw.choice([None, -90, *range(9)]), 179 - place)
-        for place, number in enumerate(ids[3:])
+        (number, draw.choice(["Brill", None]), draw.choice(_COUNTRIES), draw.choice([None, -90, *range(9)]), 179 - n)
+        for n, number in enumerate(ids[3:])
     ]
     airlines = [(1, "NA", "Nörth", 1), (2, "na", "NORTH", 2), (3, "X", None, 404), (4, "X", None, 3)]
     airlines += [(6, "CH", "Chain", 100), *((number, "ABC", f"Line {number}" * 5, number) for number in range(7, 18))]
@@ -152,16 +155,20 @@ def _awkward_changes(draw, tables):
         + (None, draw.choice(_COUNTRIES), draw.choice([None, "3"]), "4", draw.choice(times))
         for number in range(1, 30)
     ]
-    flight_revisions = [(0, *tables["flight"][-1])] + [
-        (number, *_awkward_flight(draw, draw.choice([*range(90), *range(5000, 5009)]), airports)[:-1], draw.choice(times))
-        for number in range(1, 200)
-    ]
+    flight_revisions = [(0, *tables["flight"][-1])]
+    for number in range(1, 200):
+        revised = _awkward_flight(draw, draw.choice([*range(90), *range(5000, 5009)]), airports)
+        flight_revisions.append((number, *revised[:-1], draw.choice(times)))
     corrections = []
     for number in range(1200):
         booking_id, *values = _awkward_booking(draw, draw.randrange(1700, 2600), flight_ids)
         change = draw.choice(["INSERT", "UPDATE", "DELETE", "DELETE", "delete"])
         corrections.append((number, booking_id, change, *values, draw.choice(times)))
-    feeds = {"airport_revision": airport_revisions, "flight_revision": flight_revisions, "booking_correction": corrections}
+    feeds = {
+        "airport_revision": airport_revisions,
+        "flight_revision": flight_revisions,
+        "booking_correction": corrections,
+    }
     return {name: draw.sample(rows + rows[::7], len(rows + rows[::7])) for name, rows in feeds.items()}
 
 

@@ -35,8 +35,8 @@ def test_a_warehouse_is_landed_loaded_refreshed_and_checked(spark, aeromart, sou
     assert "passed: True" in aeromart(f"validate {where}")
     assert "run 2 SKIPPED" in aeromart(f"refresh {where} --as-of 2015-07-03T02:30")
     assert "run 3 SUCCESS: Loaded through 2015-07-03" in aeromart(f"catch-up {where}")
-    assert "run 4 SUCCESS" in aeromart(f"backfill {where} --first 2015-07-02 --publish-to nightly")
-    assert spark.table("nightly.vw_etl_run_history").count() == 4
+    assert "run 5 SUCCESS" in aeromart(f"backfill {where} --first 2015-07-02 --publish-to nightly")
+    assert spark.table("nightly.vw_etl_run_history").count() == 5
     assert "complete" in aeromart(f"repair {where}")
     with pytest.raises(SystemExit) as failure:
         aeromart(f"validate {where}")
@@ -57,7 +57,10 @@ def test_results_can_be_written_out(spark, aeromart, warehouse_dir, tmp_path):
 def test_side_jobs_report_what_they_did(aeromart, source_dir, tmp_path):
     assert "rejected_flight: 1 rows" in aeromart(f"quarantine --source {source_dir} --to {tmp_path}")
     assert "field_count" in aeromart(f"import-dump --source {source_dir} --to {tmp_path}")
-    assert "through 2015-07-02" in aeromart(f"stream --source {source_dir} --warehouse {tmp_path}/w --state {tmp_path}/s")
+    streamed = aeromart(f"stream --source {source_dir} --warehouse {tmp_path}/warehouse --state {tmp_path}/state")
+    assert "Loaded through 2015-07-02" in streamed
+    assert "no correction" in aeromart(f"correct --source {source_dir} --warehouse {tmp_path}/warehouse")
+    assert "etl_control/write=v1-" in aeromart(f"unused --warehouse {tmp_path}/warehouse")
 
 
 def test_incomplete_commands_are_refused(aeromart, source_dir, warehouse_dir):

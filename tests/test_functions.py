@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import dates
 from aeromart.functions.geo import great_circle_km
-from aeromart.functions.money import band_start, money_sum, rounded_ratio
+from aeromart.functions.money import money_sum, price_band, rounded_ratio
 from tests.support import rows_of
 
 
@@ -38,7 +38,7 @@ def test_money_sums_keep_every_cent(spark):
 def test_bands_round_down_also_below_zero(spark):
     prices = ["-25.01", "-25.00", "-0.01", "0.00", "24.99", "25.00"]
     frame = spark.createDataFrame([(Decimal(price),) for price in prices], "price decimal(10,2)")
-    assert rows_of(frame.select(band_start("price", 25))) == [(-50,), (-25,), (-25,), (0,), (0,), (25,)]
+    assert rows_of(frame.select(price_band("price", 25))) == [(-50,), (-25,), (-25,), (0,), (0,), (25,)]
 
 
 def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
@@ -55,7 +55,12 @@ def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
 
 
 def test_great_circle_distances(spark):
-    points = [(1, 12.5, 7.0, 12.5, 7.0), (2, 0.0, 179.5, 0.0, -179.5), (3, 30.0, 0.0, -30.0, 180.0), (4, None, 0.0, 0.0, 0.0)]
+    points = [
+        (1, 12.5, 7.0, 12.5, 7.0),
+        (2, 0.0, 179.5, 0.0, -179.5),
+        (3, 30.0, 0.0, -30.0, 180.0),
+        (4, None, 0.0, 0.0, 0.0),
+    ]
     frame = spark.createDataFrame(points, "n int, a double, b double, c double, d double")
     distances = [km for _, km in rows_of(frame.select("n", great_circle_km("a", "b", "c", "d")))]
     assert distances == [0.0, pytest.approx(6371 * math.pi / 180), pytest.approx(6371 * math.pi), None]

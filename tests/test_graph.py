@@ -18,7 +18,7 @@ def solved_pagerank(edges, damping=0.85):
         moves[place[source], place[target]] = weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    jumps = np.full(len(nodes), (1 - damping) / len(nodes))
+    jumps = np.full(len(nodes), 1 - damping) / len(nodes)
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, jumps)))
 
 
@@ -44,9 +44,8 @@ def test_pagerank_reaches_the_limit(spark, edges):
 
 
 def test_airport_importance_matches_the_solved_chain(spark, awkward_dir):
-    edges = sql_rows(
-        awkward_dir, "SELECT from_airport, to_airport, count(*) FROM loaded_flight WHERE from_airport <> to_airport GROUP BY ALL"
-    )
+    routes = "SELECT from_airport, to_airport, count(*) FROM loaded_flight GROUP BY ALL"
+    edges = [route for route in sql_rows(awkward_dir, routes) if route[0] != route[1]]
     result = rows_of(queries.airport_importance(spark, awkward_dir))
     assert total_error({airport: score for airport, _, score in result}, edges) <= 1e-9
     for airport, departures, _ in result:
@@ -66,7 +65,8 @@ def test_components_follow_long_chains_in_either_direction(spark):
 
 
 def test_least_costs_prefer_a_cheap_detour_and_stop_on_cycles(spark):
-    edges = spark.createDataFrame([(0, 3, 10), (0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 0), (4, 0, 0), (8, 9, 1)], "node int, to int, toll int")
+    tolls = [(0, 3, 10), (0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 0), (4, 0, 0), (8, 9, 1)]
+    edges = spark.createDataFrame(tolls, "node int, to int, toll int")
     start = spark.createDataFrame([(0, 0)], "node int, cost int")
 
     def expand(reached):

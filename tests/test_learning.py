@@ -34,14 +34,16 @@ FLIGHT_MODELS = {
 def checked_predictions(spark, source_dir, name):
     relation, columns, _ = FLIGHT_MODELS[name]
     result = rows_of(getattr(queries, name)(spark, source_dir))
-    assert [row[:-1] for row in result] == sorted(sql_rows(source_dir, f"SELECT {columns} FROM {relation} AND {HELD_OUT}"))
+    held_out = sql_rows(source_dir, f"SELECT {columns} FROM {relation} AND {HELD_OUT}")
+    assert [row[:-1] for row in result] == sorted(held_out)
     actual, predicted = np.array([row[-2:] for row in result], float).T
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
     return actual, predicted
 
 
 @pytest.mark.parametrize(
-    ("name", "allowed"), [("predict_flight_duration", 0.4), ("predict_mean_fare", 0.7), ("predict_flight_bookings", 0.9)]
+    ("name", "allowed"),
+    [("predict_flight_duration", 0.4), ("predict_mean_fare", 0.7), ("predict_flight_bookings", 0.9)],
 )
 def test_flight_models_beat_the_training_median(spark, sample_dir, name, allowed):
     relation, columns, scale = FLIGHT_MODELS[name]
@@ -118,7 +120,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
 def checked_conditions(spark, source_dir):
     readings = sql_rows(
         source_dir,
-        """SELECT log_date, log_time, station, coalesce(nullif(lower(trim(split_part(weather, ',', 1), ' ')), ''), 'clear'),
+        """SELECT log_date, log_time, station,
+                  coalesce(nullif(lower(trim(split_part(weather, ',', 1), ' ')), ''), 'clear'),
                   log_date > max(log_date) OVER () - 14 FROM reading""",
     )
     result = rows_of(queries.classify_weather_condition(spark, source_dir))

@@ -13,7 +13,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptiv
 
 
 def test_one_row_per_key_is_taken_whole_with_nulls_first(spark):
-    rows = spark.createDataFrame([(1, 2, None), (1, 2, "a"), (1, 3, "0"), (2, 9, "z"), (2, 9, "z")], "k int, n int, s string")
+    values = [(1, 2, None), (1, 2, "a"), (1, 3, "0"), (2, 9, "z"), (2, 9, "z")]
+    rows = spark.createDataFrame(values, "k int, n int, s string")
     assert rows_of(merge.first_per_key(rows, ["k"])) == [(1, 2, None), (2, 9, "z")]
     assert rows_of(merge.last_per_key(rows, ["k"], ["s"])) == [(1, 2, "a"), (2, 9, "z")]
 
@@ -85,7 +86,8 @@ def test_top_rows_break_ties_by_code_point_with_nulls_last(spark):
 def test_spellings_merge_across_case_and_accents_but_not_white_space(spark):
     names = ["Zürich", "ZURICH", "Zürich", "Zürich ", None, None]
     rows = spark.createDataFrame([(name,) for name in names], "name string")
-    assert rows_of(ranking.group_any_spelling(rows, ["name"], F.count("*"))) == [(None, 2), ("ZURICH", 3), ("Zürich ", 1)]
+    counts = ranking.group_any_spelling(rows, ["name"], F.count("*"))
+    assert rows_of(counts) == [(None, 2), ("ZURICH", 3), ("Zürich ", 1)]
 
 
 def skewed_pairs(count):
@@ -104,7 +106,7 @@ def test_previous_rows_are_found_across_blocks(spark):
     pairs = set(skewed_pairs(900))
     rows = spark.createDataFrame(sorted(pairs), "k int, v int")
     result = ordered.with_previous(rows, ["k"], ["v"], F.floor(rows.v / 7), ["v"])
-    expected = [(k, v, before) for k, values in values_per_key(pairs).items() for v, before in zip(values, [None, *values])]
+    expected = [(key, *pair) for key, values in values_per_key(pairs).items() for pair in zip(values, [None, *values])]
     assert rows_of(result, "k", "v", "previous.v") == expected
 
 
@@ -128,7 +130,14 @@ def test_medians_are_exact(spark):
 
 def test_samples_have_the_exact_size_and_ignore_row_order(spark):
     rows = spark.range(9000).selectExpr("id", "CASE WHEN id < 5 THEN 0 WHEN id < 55 THEN 1 ELSE 2 END AS g")
-    sample = rows_of(sample_per_group(rows, "g", "id", 50))
-    assert Counter(group for _, group in set(sample)) == {0: 5, 1: 50, 2: 50}
-    assert sample == rows_of(sample_per_group(rows.orderBy(F.desc("id")).repartition(5), "g", "id", 50))
-    assert sample != rows_of(sample_per_group(rows, "g", "id", 50, seed=1))
+    sizes = rows.groupBy("g").agg(F.count("*").alias("group_size"))
+    sample = rows_of(sample_per_group(rows, sizes, "g", "id", 50))
+    assert Counter(row[1:] for row in set(sample)) == {(0, 5): 5, (1, 50): 50, (2, 8945): 50}
+    assert sample == rows_of(sample_per_group(rows.orderBy(F.desc("id")).repartition(5), sizes, "g", "id", 50))
+    assert sample != rows_of(sample_per_group(rows, sizes, "g", "id", 50, seed=1))
+
+
+def test_a_sample_is_complete_even_where_the_first_bar_lets_too_few_rows_through(spark):
+    rows = spark.range(60_000).selectExpr("id", "id % 600 AS g")
+    sample = sample_per_group(rows, rows.groupBy("g").agg(F.count("*").alias("group_size")), "g", "id", 1)
+    assert rows_of(sample, "g", "id") == rows_of(rows.groupBy("g").agg(F.min_by("id", F.xxhash64("id", F.lit(0)))))

@@ -5,6 +5,7 @@ from dataclasses import astuple
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeromart.days import Days
 from aeromart.plans import refresh, repair
@@ -114,7 +115,10 @@ def test_dashboard_reports_over_the_stored_warehouse(loaded):
         "1 North N1 2 3.0 149.99 50.0 75.0 0.94",
         "2 South S2 1 1.0 24.99 24.99 120.0 None",
     ]
-    assert texts_of(dashboard.top_airline_revenue_share(loaded)) == ["1 North N1 149.99 85.72", "2 South S2 24.99 14.28"]
+    assert texts_of(dashboard.top_airline_revenue_share(loaded)) == [
+        "1 North N1 149.99 85.72",
+        "2 South S2 24.99 14.28",
+    ]
     assert texts_of(dashboard.monthly_revenue_trend(loaded)) == [
         "2015 6 June 2015-06-02 1 2.0 49.99 25.0 90.0",
         "2015 7 July 2015-07-01 2 2.0 124.99 62.5 90.0",
@@ -139,7 +143,8 @@ def test_validation_ignores_days_after_the_mark(source, initialized):
 
 def test_daily_refreshes_equal_one_load_and_nothing_survives_a_rebuild(source, source_of, loaded):
     expected = contents(loaded)
-    refresh.backfill(source_of({**five_flights(), "flight": [flight(9, 2, 2, "2016-01-01", "2016-01-01")]}), loaded, Days.of([date(2016, 1, 1)]))
+    stray = source_of({**five_flights(), "flight": [flight(9, 2, 2, "2015-07-20", "2015-07-20")]})
+    refresh.backfill(stray, loaded, july(20))
     assert contents(loaded) != expected
     assert refresh.full_rebuild(source, loaded).run_id == 1
     assert contents(loaded) == expected and loaded.read(tables.RUN_LOG).count() == 1
@@ -174,7 +179,8 @@ def test_changed_airports_reach_airports_and_airlines_but_not_stored_routes(sour
     routes = rows_of(loaded.read(tables.DIM_ROUTE))
     changed = source_of({**five_flights(), "airport": [(1, "AAA", "KAAA", "Omega")], "airport_geo": []})
     refresh.backfill(changed, loaded, july(3))
-    assert texts_of(loaded.airports(), "airport_label", "city") == ["AAA - Omega None", "CCC - Charlie None", "KBBB - Bravo Brill"]
+    airports = texts_of(loaded.airports(), "airport_label", "city")
+    assert airports == ["AAA - Omega None", "CCC - Charlie None", "KBBB - Bravo Brill"]
     assert texts_of(loaded.airlines(), "base_airport_label") == ["None", "AAA - Omega"]
     assert rows_of(loaded.read(tables.DIM_ROUTE)) == routes
 
@@ -198,6 +204,18 @@ def test_repair_replays_exactly_the_days_with_late_rows(source_of, loaded):
     assert repair.repair_late_rows(late, loaded) is None and read_control(loaded) == mark
 
 
+def test_corrections_replay_every_day_that_their_booking_was_ever_on(source_of, loaded):
+    moves = [
+        (1, 4, "UPDATE", 102, None, None, "90.00", "2015-07-06"),
+        (2, 4, "UPDATE", 101, None, None, "5.00", "2015-07-07"),
+    ]
+    repair.replay_corrected_days(source_of({**five_flights(), "booking_correction": moves[:1]}), loaded)
+    assert "20150702 3 1 1 1 1 90.00 24.99" in texts_of(loaded.traffic())
+    both = source_of({**five_flights(), "booking_correction": moves})
+    assert [day.day for day in repair.corrected_days(both, loaded, since=july(7, 0))] == [1, 2, 3]
+    assert repair.replay_corrected_days(both, loaded, since=july(7, 1)) is None
+
+
 @pytest.mark.parametrize("step", ["load_routes", "load_bookings", "load_traffic", "load_weather"])
 def test_a_failed_run_leaves_the_mark_and_its_retry_converges(source, initialized, loaded, monkeypatch, step):
     def fail(*_):
@@ -246,14 +264,15 @@ def test_published_views_follow_later_refreshes(spark, source, initialized, data
     publish_views(initialized, database)
     assert [spark.table(prefix + name).count() for name in VIEWS] == [2, 2, 1, 2, 2, 2, 1, 1]
     refresh.backfill(source, initialized, july(3))
-    assert texts_of(spark.sql(f"SELECT month, revenue FROM {prefix}vw_monthly_revenue_trend")) == ["6 49.99", "7 124.99"]
+    trend = spark.sql(f"SELECT month, revenue FROM {prefix}vw_monthly_revenue_trend")
+    assert texts_of(trend) == ["6 49.99", "7 124.99"]
 
 
 def test_audits_pass_a_right_load_and_find_planted_faults(loaded):
     assert rules.audit_warehouse(loaded).where("violations > 0").isEmpty()
     faulty = loaded.read(tables.FACT_FLIGHT).where("flight_id = 100")
-    faulty = faulty.selectExpr("* EXCEPT (flightno, capacity, route_key, airline_key)", "NULL AS flightno", "-1 AS capacity", "-1 AS route_key", "-1 AS airline_key")
-    loaded.table(tables.FACT_FLIGHT).append(faulty)
+    faults = {"flightno": F.lit(None), "capacity": F.lit(-1), "route_key": F.lit(-1), "airline_key": F.lit(-1)}
+    loaded.table(tables.FACT_FLIGHT).append(faulty.withColumns(faults))
     loaded.table(tables.DAY_STATUS).replace(loaded.read(tables.DAY_STATUS).replace("CLOSED", "SHUT"))
     audit = rules.audit_warehouse(loaded)
     assert texts_of(audit.where("violations > 0")) == [

@@ -43,7 +43,8 @@ def test_catalog_tables_are_read_by_business_day(spark, source):
 def test_missing_and_mistyped_columns_are_refused(spark, source, landing, tmp_path):
     for table in (FLIGHT, WEATHER):
         source.read(table).write.parquet(f"{tmp_path}/{table.name}.parquet")
-    source.read(BOOKING).selectExpr("* EXCEPT (seat, price)", "double(price)").write.parquet(f"{tmp_path}/booking.parquet")
+    damaged = source.read(BOOKING).selectExpr("* EXCEPT (seat, price)", "double(price)")
+    damaged.write.parquet(f"{tmp_path}/booking.parquet")
     with pytest.raises(SchemaMismatch, match=r"seat should be string but is missing; price .* but is double"):
         land_events(FileSource(spark, tmp_path), landing)
     with pytest.raises(FileNotFoundError):
@@ -106,7 +107,8 @@ def url(source, tmp_path):
 
 
 def test_an_extract_leaves_out_rows_added_while_it_runs(spark, source, source_of, url, landing, monkeypatch):
-    added = source_of({"flight": [flight(105, 1, 2, "2015-07-04", "2015-07-04")], "booking": [(6, 105, None, None, "1")]})
+    new_flight = flight(105, 1, 2, "2015-07-04", "2015-07-04")
+    added = source_of({"flight": [new_flight], "booking": [(6, 105, None, None, "1.00")]})
     concurrently = database.concurrently
 
     def add_rows_first(*arguments):

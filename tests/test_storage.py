@@ -43,6 +43,14 @@ def test_replacing_a_range_drops_emptied_days_and_leaves_the_others(spark, table
     assert table.read({date(2024, 1, 1)}).inputFiles() == untouched
 
 
+def test_unused_folders_hold_no_stored_row(spark, table):
+    table.replace(notes(spark, (SECOND, 8, "old")), {date(2024, 1, 2)})
+    table.replace(notes(spark, (SECOND, 9, "new")), {date(2024, 1, 2)})
+    unused = table.unused_folders()
+    assert len(unused) == 2
+    assert not any(folder.startswith(tuple(unused)) for folder in table.folders())
+
+
 def test_a_stored_row_wins_even_from_another_day(spark, table):
     offered = notes(spark, (THIRD, 1, "moved"), (THIRD, 4, "d"))
     assert [table.insert_absent(offered), table.insert_absent(offered)] == [1, 0]

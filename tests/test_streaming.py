@@ -24,6 +24,14 @@ class Stopped(Exception):
     pass
 
 
+def six_parts(rows, order):
+    """Splits rows at random or, given ``order``, into consecutive parts that keep equal values together."""
+    if order is None:
+        return [random.Random(0).sample(rows, len(rows))[part::6] for part in range(6)]
+    values = sorted({order(row) for row in rows})
+    return [[row for row in rows if 6 * values.index(order(row)) // len(values) == part] for part in range(6)]
+
+
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
     """Delivers one table of the awkward network in parts, and starts a job after each.
@@ -34,11 +42,7 @@ def feed(spark, tmp_path, monkeypatch):
 
     def run(table, job, order=None, stop_at=None):
         tables = datasets.awkward()
-        rows = tables.pop(table.name)
-        parts = [[] for _ in range(6)]
-        places = sorted({order(row) for row in rows}) if order else None
-        for number, row in enumerate(rows):
-            parts[6 * places.index(order(row)) // len(places) if order else random.Random(number).randrange(6)].append(row)
+        parts = six_parts(tables.pop(table.name), order)
         source = FileSource(spark, write_tables(tmp_path / "source", tables))
         replace = Table.replace
 
@@ -67,7 +71,10 @@ def feed(spark, tmp_path, monkeypatch):
 
 
 def test_closed_days_are_counted_once(feed):
-    counts, source = feed(FLIGHT, lambda flights, _, folder: count_closed_days(flights, folder), order=lambda row: str(row[4]))
+    def job(flights, _, folder):
+        return count_closed_days(flights, folder)
+
+    counts, source = feed(FLIGHT, job, order=lambda row: str(row[4]))
     assert_matches_sql(counts, source.folder, statement("streaming", "stream_closed_day_counts"))
 
 
@@ -92,10 +99,10 @@ def test_hourly_traffic_counts_each_flight_once(feed):
 
 def test_the_rollup_counts_each_booking_once(feed):
     def job(bookings, source, folder):
-        return update_booking_rollup(bookings, DerivedStar(source), folder)
+        return update_booking_rollup(bookings, DerivedStar(source), folder).drop("departure_date_key")
 
     rollup, source = feed(BOOKING, job, stop_at="booking_rollup")
-    assert_matches_sql(rollup.drop("departure_date_key"), source.folder, statement("streaming", "stream_booking_rollup"))
+    assert_matches_sql(rollup, source.folder, statement("streaming", "stream_booking_rollup"))
 
 
 @pytest.mark.parametrize("stop_at", ["corrected_booking_state", "corrected_flight_totals"])

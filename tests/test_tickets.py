@@ -22,8 +22,8 @@ def source_dir(request):
 
 
 def test_fare_percentiles_are_real_prices_of_nearly_the_right_rank(spark, source_dir):
-    groups = sql_rows(source_dir, "SELECT airline_id, date_trunc('month', departure)::DATE, list(price) FROM ticket GROUP BY ALL")
-    prices_of = {(airline, month): prices for airline, month, prices in groups}
+    groups = "SELECT airline_id, date_trunc('month', departure)::DATE, list(price) FROM ticket GROUP BY ALL"
+    prices_of = {(airline, month): prices for airline, month, prices in sql_rows(source_dir, groups)}
     result = rows_of(queries.approx_fare_percentiles(spark, source_dir))
     assert [row[:2] for row in result] == sorted(prices_of)
     for airline, month, bookings, *estimates in result:
@@ -52,14 +52,15 @@ def test_passenger_sketches_can_be_extended_and_redone_by_day(spark, source_of,
     rows["booking"].append((6, 103, None, 1, "5.00"))
     star, table = DerivedStar(source_of(rows)), Table(spark, str(tmp_path), tickets.PASSENGER_SKETCH)
     for month in (6, 7, 7):
-        tickets.store_passenger_sketches(star, star.source.read(BOOKING), table, Days.months_from(date(2015, month, 1), 1))
+        days = Days.months_from(date(2015, month, 1), 1)
+        tickets.store_passenger_sketches(star, star.source.read(BOOKING), table, days)
     north = tickets.distinct_passengers(table.read()).where("airline_id = 1")
     assert rows_of(north) == [(1, "2015-06", 2, 2), (1, "2015-07", 1, 1), (1, "all", 3, 2)]
 
 
 def largest_gap(sample, population):
     """The greatest difference between the two cumulative distributions."""
-    shares = (np.searchsorted(sorted(values), population, side="right") / len(values) for values in (sample, population))
+    shares = (np.searchsorted(sorted(some), population, side="right") / len(some) for some in (sample, population))
     return np.abs(np.subtract(*shares)).max()
 
 
