@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from aeromart.learning import airports, conditions, flights
+from aeromart.learning.holdout import last_two_weeks, next_two_weeks
 from aeromart.network import journeys, routes
 from aeromart.quality import feeds, outliers, rules, validation
 from aeromart.reports import dashboard, fleet, health, revenue, tickets, traffic, weather
@@ -35,6 +37,12 @@ WAREHOUSE_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "fewest_legs_from_base": routes.fewest_legs_from_base,
     "earliest_arrival_from_hub": journeys.earliest_arrival_from_hub,
     "onward_connections": journeys.onward_connections,
+    "predicted_durations": lambda star: flights.predict_duration(star, last_two_weeks(star.departure_days())),
+    "predicted_fares": lambda star: flights.predict_mean_fare(star, last_two_weeks(star.departure_days())),
+    "predicted_bookings": lambda star: flights.predict_bookings(star, last_two_weeks(star.departure_days())),
+    "predicted_conditions": lambda star: conditions.classify_conditions(star, last_two_weeks(star.departure_days())),
+    "departure_forecast": lambda star: airports.forecast_departures(star, next_two_weeks(star.departure_days())),
+    "airport_segments": airports.segment_airports,
     "etl_current_status": health.etl_current_status,
     "etl_run_history": health.etl_run_history,
     "run_audit": health.run_audit,

@@ -21,7 +21,7 @@ from aeromart.sources.database import DatabaseSource, extract_snapshot
 from aeromart.sources.dump import DumpImport
 from aeromart.sources.landing import LandingZone, land_events, land_master_data
 from aeromart.sources.readers import CatalogSource, FileSource, Source
-from aeromart.sources.tables import DUMP_LINE, FLIGHT
+from aeromart.sources.tables import DUMP_LINE, FLIGHT, OPERATIONAL_TABLES
 from aeromart.star.tables import WAREHOUSE_TABLES
 from aeromart.star.warehouse import Warehouse
 from aeromart.streaming.warehouse import refresh_from_stream
@@ -46,6 +46,7 @@ _OPTIONS = {
     "--output": dict(metavar="FOLDER", help="write the result to this new Parquet folder instead of showing it"),
     "--rows": dict(type=int, default=40, help="how many rows to show"),
     "name": dict(choices=sorted(WAREHOUSE_REPORTS | SOURCE_REPORTS), metavar="NAME", help="one of %(choices)s"),
+    "statement": dict(help="a Spark SQL query"),
     "database": dict(help="the catalog database for the views"),
 }
 _SOURCE = ("--source", "--source-kind", "--source-options")
@@ -182,6 +183,19 @@ def _report(call: Invocation) -> None:
         _deliver(SOURCE_REPORTS[name](call.source(), call.warehouse()), call.arguments)
 
 
+@_command("sql", "statement", "--warehouse", *_SOURCE, "--output", "--rows")
+def _sql(call: Invocation) -> None:
+    """Run Spark SQL over the warehouse's tables, the dashboard views and, if given, the source's tables."""
+    warehouse = call.warehouse()
+    publish_views(warehouse)
+    for table in WAREHOUSE_TABLES:
+        warehouse.read(table).createOrReplaceTempView(table.name)
+    if call.arguments.source:
+        for table in OPERATIONAL_TABLES:
+            call.source().read(table).createOrReplaceTempView(table.name)
+    _deliver(call.spark.sql(call.arguments.statement), call.arguments)
+
+
 @_command("publish", "database", "--warehouse")
 def _publish(call: Invocation) -> None:
     """Publish the dashboard views in a catalog database."""

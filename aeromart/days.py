@@ -69,6 +69,10 @@ class Days:
             return day in self.only
         return day is not None and self.first <= day <= self.last
 
+    def head(self, count: int) -> Days:
+        """The first ``count`` days of a range, or all if it has no more."""
+        return Days(self.first, self.first + (min(count, len(self)) - 1) * ONE_DAY)
+
     def including(self, dates: Iterable[date]) -> Days:
         """These days and ``dates``. A range stays a range, stretched as far as needed."""
         if self.only is not None:

@@ -1,4 +1,4 @@
-"""Exact sums, ratios and bands. Money never passes through a floating-point number."""
+"""Exact sums, ratios and bands. They work on whole cents, which Spark adds much faster than wide decimals."""
 
 from decimal import Decimal
 
@@ -13,14 +13,28 @@ def no_money() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def cents(amount: Column | str) -> Column:
-    """A two-place amount as a whole number, on which Spark computes several times faster than on decimals."""
-    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("long")
+def price_cents(price: str) -> Column:
+    """A single price in whole cents.
+
+    Going through a double avoids a decimal multiplication per booking. It is exact because a price has ten
+    digits and a double keeps fifteen.
+    """
+    return F.rint(F.col(price).cast("double") * 100).cast("long")
+
+
+def price_sum(price: str) -> Column:
+    """The exact sum of single prices; null over no rows."""
+    return _as_money(F.sum(price_cents(price)))
 
 
 def money_sum(amount: Column | str) -> Column:
-    """The exact sum of two-place amounts; null over no rows."""
-    return (F.sum(cents(amount)) * F.lit(Decimal("0.01"))).cast(MONEY)
+    """The exact sum of two-place amounts of any size; null over no rows."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return _as_money(F.sum((amount * 100).cast("long")))
+
+
+def _as_money(cents: Column) -> Column:
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
@@ -52,4 +66,4 @@ def band_start(whole: Column, width: int) -> Column:
 
 def price_band(price: str, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above a price."""
-    return F.call_function("div", band_start(cents(price), 100 * width), F.lit(100))
+    return F.call_function("div", band_start(price_cents(price), 100 * width), F.lit(100))

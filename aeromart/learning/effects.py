@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
-from math import isclose
+from math import expm1, isclose
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -25,7 +25,7 @@ OUTLIER_ERRORS = 2.5
 class EffectsModel:
     """A ridge regression of ``log(1 + target)`` on numbers, which may be null, and on categories.
 
-    An unseen category has no effect, and predictions stay within the range of the training targets.
+    An unseen category has no effect, and predictions stay close to the range of the training targets.
     """
 
     numbers: Sequence[str]
@@ -47,14 +47,14 @@ class EffectsModel:
         cells, seen = materialize_measuring(
             weighted_cells(labelled, categories, dict.fromkeys([*inputs, "label"], CELL_WIDTH)),
             size=F.sum("weight"),
-            lowest=F.expm1(F.min("label")),
-            highest=F.expm1(F.max("label")),
+            lowest=F.min("label"),
+            highest=F.max("label"),
             varies=F.array(*(F.min(name) < F.max(name) for name in inputs)),
         )
         if not seen["size"]:
             return cls(numbers, None, default, default)
         if isclose(seen["lowest"], seen["highest"]):
-            return cls(numbers, None, seen["lowest"], seen["highest"])
+            return cls(numbers, None, expm1(seen["lowest"]), expm1(seen["highest"]))
         encoding = _encoding(list(compress(inputs, seen["varies"])), categories).fit(cells)
         examples = encoding.transform(cells)
         # Pulls each effect toward none with the weight of about one row.
@@ -63,7 +63,9 @@ class EffectsModel:
         limit = OUTLIER_ERRORS * rough.summary.rootMeanSquaredError
         typical = rough.transform(examples).where(F.abs(F.col("label") - F.col("prediction")) <= limit)
         refined = regression.fit(typical.drop("prediction"))
-        return cls(numbers, PipelineModel([*encoding.stages, refined]), seen["lowest"], seen["highest"])
+        # A cell's rows lie up to its width away from its mean.
+        lowest, highest = expm1(max(seen["lowest"] - CELL_WIDTH, 0)), expm1(seen["highest"] + CELL_WIDTH)
+        return cls(numbers, PipelineModel([*encoding.stages, refined]), lowest, highest)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the prediction in one more column."""

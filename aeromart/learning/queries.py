@@ -2,46 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.days import ONE_DAY, Days
+from aeromart.days import Days
 from aeromart.learning import airports, conditions, flights
+from aeromart.learning.holdout import last_two_weeks
 from aeromart.sources.tables import WEATHER
 from aeromart.star.model import DerivedStar
 
-HELD_OUT_DAYS = 14
-
-
-def _held_out(days: Days) -> Days:
-    return Days(days.last - (HELD_OUT_DAYS - 1) * ONE_DAY, days.last)
-
 
 def predict_flight_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each held-out flight's duration beside the one predicted from distance and airplane."""
     star = DerivedStar.of_files(spark, source_dir)
-    return flights.predict_duration(star, _held_out(star.departure_days()))
+    return flights.predict_duration(star, last_two_weeks(star.departure_days()))
 
 
 def predict_mean_fare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each held-out flight's mean fare beside the one predicted from distance, airline and weekday."""
     star = DerivedStar.of_files(spark, source_dir)
-    return flights.predict_mean_fare(star, _held_out(star.departure_days()))
+    return flights.predict_mean_fare(star, last_two_weeks(star.departure_days()))
 
 
 def predict_flight_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each held-out flight's bookings beside those predicted from capacity, airline, weekday and hour."""
     star = DerivedStar.of_files(spark, source_dir)
-    return flights.predict_bookings(star, _held_out(star.departure_days()))
+    return flights.predict_bookings(star, last_two_weeks(star.departure_days()))
 
 
 def forecast_airport_departures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every airport's departures on each held-out day beside the forecast from its earlier traffic."""
     star = DerivedStar.of_files(spark, source_dir)
-    return airports.forecast_departures(star, _held_out(star.departure_days()))
+    return airports.forecast_departures(star, last_two_weeks(star.departure_days()))
 
 
 def classify_weather_condition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each held-out reading's reported condition beside the one predicted from its measurements."""
     star = DerivedStar.of_files(spark, source_dir)
-    return conditions.classify_conditions(star, _held_out(Days.spanning(star.source.read(WEATHER), "log_date")))
+    return conditions.classify_conditions(star, last_two_weeks(Days.spanning(star.source.read(WEATHER), "log_date")))
 
 
 def cluster_airports(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,9 +49,15 @@ def replace_by_key(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Da
     return absent_from(stored, rows, key).unionByName(rows.select(*stored.columns))
 
 
-def changed_rows(
-    stored: DataFrame, rows: DataFrame, key: Sequence[str], columns: Sequence[str] = ()
-) -> DataFrame:
+def changed_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``rows`` that are new or whose values differ. Shuffles a fingerprint instead of the values."""
+    # Spark's hash skips nulls, so they are hashed as flags of their own.
+    parts = [part for name in stored.columns for part in (F.col(name), F.col(name).isNull())]
+    fingerprinted = [*key, F.xxhash64(*parts).alias("fingerprint")]
+    return absent_from(rows.select(*fingerprinted), stored.select(*fingerprinted), [*key, "fingerprint"]).select(*key)
+
+
+def changed_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """The rows that an upsert has to write, each with the ``outcome`` inserted or updated.
 
     On a matching key only ``columns`` (default: all) take the new values, nulls included. Values compare
@@ -67,9 +73,8 @@ def changed_rows(
         for name in values
         if name not in overwritten
     }
-    # Repeated long texts make a table look small on disk, so its size cannot justify a broadcast.
     return (
-        rows.join(before.hint("merge"), list(key), "left")
+        rows.join(before, list(key), "left")
         .where(is_new | differs)
         .withColumns(preserved)
         .select(*stored.columns, F.when(is_new, "inserted").otherwise("updated").alias("outcome"))

@@ -47,11 +47,6 @@ def pending_days(source: Source, last_loaded: date, as_of: datetime, delay_hours
     return Days(last_loaded + ONE_DAY, min(last_closed_day(as_of, delay_hours), source_days.last))
 
 
-def next_batch(pending: Days, batch_days: int) -> Days:
-    """The earliest ``batch_days`` of the pending days."""
-    return Days(pending.first, pending.first + (min(batch_days, len(pending)) - 1) * ONE_DAY)
-
-
 def planned_batches(source: Source, pending: Days, batch_days: int) -> DataFrame:
     """The batches in which refreshes would load ``pending``, with the source volume of each."""
 

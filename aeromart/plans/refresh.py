@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aeromart.days import NO_DAYS, ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
 from aeromart.functions.dates import day_of
-from aeromart.plans.business_days import next_batch, pending_days, store_day_status
+from aeromart.plans.business_days import pending_days, store_day_status
 from aeromart.plans.control import Control, RowCounts, Run, Status, new_run, read_control, record_run, write_control
 from aeromart.session import concurrently, default_settings
 from aeromart.sources.readers import Source
@@ -71,7 +71,7 @@ def refresh(source: Source, warehouse: Warehouse, as_of: datetime) -> Run:
         lambda: pending_days(source, control.last_loaded_date, as_of, control.safety_delay_hours),
     )
     control = replace(control, as_of=as_of, closed_until_date=pending.last)
-    return _advance(source, warehouse, control, pending, next_batch(pending, control.batch_days) if pending else None)
+    return _advance(source, warehouse, control, pending, pending.head(control.batch_days) if pending else None)
 
 
 def catch_up(

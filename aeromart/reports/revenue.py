@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import day_of, is_weekend, month_start
-from aeromart.functions.money import MONEY, cents, money_sum, price_band, ratio
+from aeromart.functions.money import MONEY, money_sum, price_band, price_cents, price_sum, ratio
 from aeromart.operators.ordered import exact_median
 from aeromart.reports.dashboard import PRICE_BAND
 from aeromart.star.model import Star, sales_totals
@@ -66,7 +66,7 @@ def route_summary(star: Star, bookings: DataFrame) -> DataFrame:
         F.sum("seats").alias("seats"),
         F.min_by("airline_id", F.struct(-F.col("revenue"), "airline_id")).alias("top_airline_id"),
     )
-    tickets = star.tickets(bookings.withColumn("cents", cents("price")), *ROUTE)
+    tickets = star.tickets(bookings.withColumn("cents", price_cents("price")), *ROUTE)
     medians = exact_median(tickets, ROUTE, "cents", block_width=500)
     return per_route.join(medians, ROUTE, "left").select(
         *ROUTE,
@@ -96,7 +96,7 @@ def airline_month_cube(star: Star) -> DataFrame:
 def ticket_price_distribution(star: Star, bookings: DataFrame, width: int = PRICE_BAND) -> DataFrame:
     """A histogram of single bookings by price, with the share of bookings up to each band."""
     per_flight = bookings.groupBy("flight_id", price_band("price", width).alias("price_range_start")).agg(
-        F.count("*").alias("bookings"), money_sum("price").alias("revenue")
+        F.count("*").alias("bookings"), price_sum("price").alias("revenue")
     )
     bands = (
         per_flight.join(star.flights().selectExpr("flight_id", "flight_count AS flights"), "flight_id")

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Sketches are grouped by airline and period; at the default of 128 groups a task would sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A refresh repeats the same few hundred generated classes for every batch.

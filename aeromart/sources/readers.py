@@ -38,7 +38,10 @@ def require_columns(rows: DataFrame, table: TableSchema) -> None:
 
 
 def on_days(rows: DataFrame, table: TableSchema, days: Days | None) -> DataFrame:
-    """The table's declared columns, for ``days`` only if its rows tell their business day."""
+    """The table's declared columns, for ``days`` only if its rows tell their business day.
+
+    An extra column ``business_date``, by which a source may be partitioned, tells it for any table.
+    """
     dated_by = "business_date" if "business_date" in rows.columns else DATED_BY.get(table)
     if days is not None and dated_by:
         rows = rows.where(days.covers(dated_by))

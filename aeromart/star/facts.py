@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import MINUTE, date_key, elapsed
-from aeromart.functions.money import PRICE, money_sum, rounded_ratio
+from aeromart.functions.money import PRICE, money_sum, price_sum, rounded_ratio
 from aeromart.operators.merge import first_per_key
 from aeromart.star.tables import BOOKING_MEASURES, FACT_WEATHER
 
@@ -47,7 +47,7 @@ def booking_measures(bookings: DataFrame) -> DataFrame:
     totals = bookings.groupBy("flight_id").agg(
         F.count("*").alias("booking_count"),
         F.count("seat").alias("booked_seat_count"),
-        money_sum("price").alias("total_revenue"),
+        price_sum("price").alias("total_revenue"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aeromart.days import Days
 from aeromart.functions.dates import date_of_key
 from aeromart.operators.joins import narrowed_to
-from aeromart.operators.merge import absent_from
+from aeromart.operators.merge import absent_from, changed_keys
 from aeromart.session import concurrently
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import AIRLINE, AIRPLANE, BOOKING, FLIGHT, WEATHER
@@ -49,23 +49,31 @@ def load_calendar(warehouse: Warehouse, days: Days) -> int:
 def load_dimensions(source: Source, warehouse: Warehouse, days: Days | None = None) -> None:
     """Bring airports, airlines and airplanes up to date, and add the routes flown on ``days``."""
 
-    def load_airlines() -> None:
-        airlines = dimensions.airline_dimension(source.read(AIRLINE), warehouse.airports())
-        warehouse.table(DIM_AIRLINE).upsert(airlines)
-
     def load_airports_then_dependents() -> None:
         load_airports(source, warehouse)
-        concurrently(source.spark, load_airlines, lambda: load_routes(source.read(FLIGHT, days), warehouse))
+        flights = source.read(FLIGHT, days)
+        concurrently(source.spark, lambda: load_airlines(source, warehouse), lambda: load_routes(flights, warehouse))
+
+    concurrently(source.spark, load_airports_then_dependents, lambda: load_airplanes(source, warehouse))
+
+
+def load_airports(source: Source, warehouse: Warehouse) -> int:
+    return warehouse.table(DIM_AIRPORT).upsert(DerivedStar(source).airports()).row_count
+
 
-    concurrently(
-        source.spark,
-        load_airports_then_dependents,
-        lambda: warehouse.table(DIM_AIRPLANE).upsert(DerivedStar(source).airplanes()),
-    )
+def load_airlines(source: Source, warehouse: Warehouse) -> int:
+    """Upsert the airlines, labelled with the stored airports."""
+    airlines = dimensions.airline_dimension(source.read(AIRLINE), warehouse.airports())
+    return warehouse.table(DIM_AIRLINE).upsert(airlines).row_count
 
 
-def load_airports(source: Source, warehouse: Warehouse) -> Changes:
-    return warehouse.table(DIM_AIRPORT).upsert(DerivedStar(source).airports())
+def load_airplanes(source: Source, warehouse: Warehouse) -> int:
+    """Upsert the airplanes. There are many and their descriptions are long, so those are never shuffled to compare."""
+    table, airplanes = warehouse.table(DIM_AIRPLANE), DerivedStar(source).airplanes()
+    if not table.folders():
+        return table.append(airplanes)
+    changed = changed_keys(table.read(), airplanes, DIM_AIRPLANE.key)
+    return table.put(airplanes.join(changed, "airplane_id", "left_semi")).row_count
 
 
 def load_routes(flights: DataFrame, warehouse: Warehouse) -> int:

@@ -33,7 +33,8 @@ def refresh_from_stream(
     a flight of a day that is already loaded has that day replayed. ``batch_days`` and ``delay_hours`` are
     stored by the first start.
     """
-    inbox = receive(flights, folder)
+    # Parquet's statistics on a date column let each load skip the files of other days.
+    inbox = receive(flights.withColumn("business_date", day_of("departure")), folder)
     source = source.replacing({FLIGHT: inbox.rows})
     clock = source.latest_departure()
     if clock is None:

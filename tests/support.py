@@ -23,6 +23,9 @@ SOURCE_TABLES = (
     tables.DUMP_LINE,
 )
 
+# Jobs as short as these finish before the JVM's optimizing compiler would pay off.
+_QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 _ARROW_TYPES = {
     "bigint": (pa.int64(), int),
     "int": (pa.int32(), int),
@@ -38,7 +41,7 @@ def start_session(folder):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JIT} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": f"{folder}/catalog",

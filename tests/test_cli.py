@@ -48,6 +48,13 @@ def test_every_report_runs_on_a_stored_warehouse(aeromart, source_dir, warehouse
     assert "+--" in aeromart(f"report {name} --warehouse {warehouse_dir} --source {source_dir}")
 
 
+def test_sql_sees_tables_views_and_the_source(capsys, source_dir, warehouse_dir):
+    query = """SELECT flightno, (SELECT last_status FROM vw_etl_current_status)
+               FROM flight ANTI JOIN fact_flight USING (flight_id)"""
+    main(["sql", query, "--warehouse", warehouse_dir, "--source", source_dir])
+    assert "|F104    |SUCCESS" in capsys.readouterr().out
+
+
 def test_results_can_be_written_out(spark, aeromart, warehouse_dir, tmp_path):
     aeromart(f"report top_airlines_by_revenue --warehouse {warehouse_dir} --output {tmp_path}/top")
     assert rows_of(spark.read.parquet(f"{tmp_path}/top"), "airline_name") == [("North",), ("South",)]

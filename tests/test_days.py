@@ -3,7 +3,6 @@ from datetime import date, datetime
 import pytest
 
 from aeromart.days import NO_DAYS, Days, closing_time, last_closed_day
-from aeromart.plans.business_days import next_batch
 from tests.support import texts_of
 
 
@@ -36,8 +35,8 @@ def test_a_range_stretches_and_a_selection_stays_sparse():
 
 def test_a_batch_never_exceeds_what_is_pending():
     pending = Days(date(2024, 1, 1), date(2024, 1, 5))
-    assert [len(next_batch(pending, size)) for size in (1, 5, 9)] == [1, 5, 5]
-    assert not next_batch(Days(pending.last, pending.first), 3)
+    assert [len(pending.head(size)) for size in (1, 5, 9)] == [1, 5, 5]
+    assert not Days(pending.last, pending.first).head(3)
 
 
 def test_days_as_rows_and_as_filters(spark):

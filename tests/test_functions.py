@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import dates
 from aeromart.functions.geo import great_circle_km
-from aeromart.functions.money import money_sum, price_band, rounded_ratio
+from aeromart.functions.money import money_sum, price_band, price_cents, rounded_ratio
 from tests.support import rows_of
 
 
@@ -35,6 +35,13 @@ def test_money_sums_keep_every_cent(spark):
     assert frame.limit(0).agg(money_sum("amount")).first()[0] is None
 
 
+def test_prices_turn_into_exact_cents_over_their_whole_range(spark):
+    largest = 10**10 - 1
+    cents = spark.range(-largest, largest, 9973).union(spark.range(largest - 100_000, largest + 1))
+    prices = cents.selectExpr("id", "CAST(id * 0.01 AS decimal(10,2)) AS price")
+    assert prices.where(price_cents("price") != F.col("id")).isEmpty()
+
+
 def test_bands_round_down_also_below_zero(spark):
     prices = ["-25.01", "-25.00", "-0.01", "0.00", "24.99", "25.00"]
     frame = spark.createDataFrame([(Decimal(price),) for price in prices], "price decimal(10,2)")

@@ -34,6 +34,13 @@ def test_an_upsert_overwrites_only_listed_columns_even_with_null(spark):
     assert rows_of(merged, "k", "value") == [(1, None), (2, "B"), (3, None), (4, "d"), (5, "e"), (6, "f")]
 
 
+def test_changed_keys_notice_a_value_that_moves_into_a_null_column(spark):
+    ddl = "k int, a string, b string"
+    stored = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "x", ""), (4, "x", "y")], ddl)
+    rows = spark.createDataFrame([(1, "x", None), (2, None, "x"), (3, "", "x"), (5, "x", "y")], ddl)
+    assert rows_of(merge.changed_keys(stored, rows, ["k"])) == [(2,), (3,), (5,)]
+
+
 def test_side_by_side_keeps_keys_that_only_one_frame_has(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, l string")
     right = spark.createDataFrame([(2, -1), (3, -2)], "k int, r int")

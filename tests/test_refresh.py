@@ -185,6 +185,17 @@ def test_changed_airports_reach_airports_and_airlines_but_not_stored_routes(sour
     assert rows_of(loaded.read(tables.DIM_ROUTE)) == routes
 
 
+def test_changed_airplanes_are_overwritten_and_retired_ones_stay(source, source_of, loaded):
+    assert loading.load_airplanes(source, loaded) == 0
+    changes = {"airplane": [(10, 160, 1, 1), (30, 9, 1, 5)], "airplane_type": [(1, "Jet", None)]}
+    assert loading.load_airplanes(source_of({**five_flights(), **changes}), loaded) == 2
+    assert texts_of(loaded.airplanes()) == [
+        "10 10 160 1 Jet None 1 North",
+        "20 20 0 9 None None 2 South",
+        "30 30 9 1 Jet None 5 None",
+    ]
+
+
 def test_a_rescheduled_flight_is_not_loaded_twice(source_of, loaded):
     before = contents(loaded)
     moved = source_of({**five_flights(), "flight": [flight(100, 1, 2, "2015-07-03 08:00", "2015-07-03 09:30")]})
