@@ -1,5 +1,7 @@
 """Forecasting and segmenting airports."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from aeromart.days import Days
 from aeromart.functions.money import ratio
 from aeromart.reports.traffic import daily_departures
+from aeromart.session import concurrently
 from aeromart.star.model import Star, sales_totals
 from aeromart.storage.scratch import materialize_measuring
 
@@ -40,7 +43,7 @@ def forecast_departures(star: Star, held_out: Days) -> DataFrame:
     )
 
 
-def segment_airports(star: Star, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_airports(star: Star, segments: int = 5) -> DataFrame:
     """Group airports with departures by flights, destinations, bookings per flight and fare level.
 
     Runs k-means on the logarithms of the four measures, standardized so that none outweighs the others.
@@ -62,8 +65,11 @@ def segment_airports(star: Star, segments: int = 5, seed: int = 0) -> DataFrame:
     }
     assembler = VectorAssembler(inputCols=list(standardized), outputCol="features")
     points = assembler.transform(profiles.withColumns(standardized))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).select(*profiles.columns, "segment")
+    # Where k-means ends depends on where it starts, so the tightest of a few attempts is kept.
+    attempts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment") for seed in range(3)]
+    models = concurrently(star.spark, *(partial(attempt.fit, points) for attempt in attempts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).select(*profiles.columns, "segment")
 
 
 def _airport_profiles(star: Star) -> DataFrame:

@@ -15,6 +15,7 @@ from aeromart.functions.dates import (
     ticks,
 )
 from aeromart.schema import Field, TableSchema
+from aeromart.session import default_settings
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import AIRLINE, AIRPLANE, AIRPORT
 from aeromart.star.facts import SIDES, flight_facts, movements
@@ -50,7 +51,9 @@ def count_closed_days(flights: DataFrame, folder: str, delay_hours: int = SAFETY
         .groupBy(F.window("event_time", "1 day"), "business_date")
         .agg(closed_at("business_date", delay_hours).alias("closed_at"), F.count("*").alias("source_flights"))
     )
-    return drain(counts.drop("window"), folder)
+    # Every shuffle partition gets a state store of its own, and a few counters do not need 200 of them.
+    with default_settings(flights.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return drain(counts.drop("window"), folder)
 
 
 def route_late_flights(
@@ -77,13 +80,14 @@ def update_hourly_traffic(flights: DataFrame, source: Source, folder: str) -> Da
     No flight is too late to count. Only the days that the new flights touch are rewritten.
     """
     table = Table(source.spark, folder, HOURLY_TRAFFIC)
-    inbox = receive(flights, folder)
+    valid = flight_facts(flights, *map(source.read, (AIRLINE, AIRPLANE, AIRPORT)))
     counts = {f"{side}_flights": (F.col("side") == side).cast("long") for side in SIDES}
+    single = movements(valid).withColumns({"hour_start": hour_start("instant"), **counts})
+    inbox = receive(single.select(*HOURLY_TRAFFIC.columns), folder)
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*HOURLY_TRAFFIC.key).agg(*(F.sum(name).alias(name) for name in counts))
 
-    valid = flight_facts(inbox.after(table.last_delivery()), *map(source.read, (AIRLINE, AIRPLANE, AIRPORT)))
-    hourly = summed(movements(valid).withColumns({"hour_start": hour_start("instant"), **counts}))
+    hourly = summed(inbox.after(table.last_delivery()))
     table.merge(hourly, lambda stored, new: summed(stored.unionByName(new)), inbox.last_delivery)
     return table.read()

@@ -36,10 +36,10 @@ _ARROW_TYPES = {
 
 
 def start_session(folder):
-    """A local session in a zone with daylight saving, which must not show in any result."""
+    """A local session that retries a failed task once. Its zone has daylight saving, which no result may show."""
     spark = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{_QUICK_JIT} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",

@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import astuple
 from datetime import date, datetime
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from aeromart.quality import rules, validation
 from aeromart.reports import dashboard, health
 from aeromart.reports.views import VIEWS, publish_views
 from aeromart.sources.readers import FileSource
+from aeromart.sources.tables import BOOKING, FLIGHT, WEATHER
 from aeromart.star import loading, tables
 from aeromart.star.warehouse import Warehouse
 from tests.datasets import five_flights, flight, reading
@@ -244,6 +246,23 @@ def test_a_failed_run_leaves_the_mark_and_its_retry_converges(source, initialize
     assert contents(initialized) == contents(loaded)
 
 
+def test_retried_tasks_neither_double_rows_nor_their_counts(source, loaded, warehouse):
+    def failing_once(rows, column, value):
+        # The property outlives the task, so only the first attempt to pass this row finds it unset.
+        earlier = F.java_method(*map(F.lit, ("java.lang.System", "setProperty", uuid4().hex, "seen")))
+        return rows.where(F.when((F.col(column) == value) & (earlier != "seen"), F.raise_error("lost")).isNull())
+
+    flaky = source.adjusting(
+        {
+            FLIGHT: lambda rows: failing_once(rows, "flight_id", 103),
+            BOOKING: lambda rows: failing_once(rows, "booking_id", 4),
+            WEATHER: lambda rows: failing_once(rows, "log_date", date(2015, 7, 2)),
+        }
+    )
+    assert astuple(refresh.full_rebuild(flaky, warehouse).counts) == (4, 3, 7, 3)
+    assert contents(warehouse) == contents(loaded)
+
+
 def test_a_killed_run_is_marked_failed_by_the_next_one(source, loaded):
     record_run(loaded, new_run(loaded, july(4), july(4), "never finishes"))
     assert texts_of(health.etl_run_history(loaded), "run_id", "status", "duration_seconds")[-1] == "5 RUNNING None"
