@@ -1,4 +1,4 @@
-"""Every report and check that can be run by name against a stored warehouse."""
+"""Every report and check that can be run by name."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from aeromart.learning import airports, conditions, flights
 from aeromart.learning.holdout import last_two_weeks, next_two_weeks
 from aeromart.network import journeys, routes
+from aeromart.plans.business_days import arrival_horizon
 from aeromart.quality import feeds, outliers, rules, validation
 from aeromart.reports import dashboard, fleet, health, revenue, tickets, traffic, weather
 from aeromart.sources.readers import Source
@@ -55,14 +56,10 @@ WAREHOUSE_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 # These also read the source, for example for single bookings, which the warehouse does not keep.
-SOURCE_REPORTS: dict[str, Callable[[Source, Warehouse], DataFrame]] = {
+JOINT_REPORTS: dict[str, Callable[[Source, Warehouse], DataFrame]] = {
     "missing_flights_by_date": validation.missing_flights_by_date,
     "revenue_reconciliation": validation.revenue_reconciliation,
     "stale_flight_facts": lambda source, star: validation.stale_flights(star, source.read(FLIGHT_REVISION)),
-    "source_rule_audit": lambda source, _: rules.audit_source(source),
-    "safety_delay_coverage": lambda source, _: feeds.safety_delay_coverage(source),
-    "weather_key_conflicts": lambda source, _: feeds.weather_key_conflicts(source.read(WEATHER)),
-    "weather_station_gaps": lambda source, _: feeds.weather_station_gaps(source.read(WEATHER)),
     "overbooked_flights": lambda source, star: outliers.overbooked_flights(star, source.read(BOOKING)),
     "route_summary": lambda source, star: revenue.route_summary(star, source.read(BOOKING)),
     "ticket_prices": lambda source, star: revenue.ticket_price_distribution(star, source.read(BOOKING)),
@@ -71,3 +68,11 @@ SOURCE_REPORTS: dict[str, Callable[[Source, Warehouse], DataFrame]] = {
     "country_pair_traffic": lambda source, star: traffic.country_pair_traffic(star, source.read(AIRPORT_GEO)),
     "top_airports_per_country": lambda source, star: traffic.top_airports_per_country(star, source.read(AIRPORT_GEO)),
 }
+
+SOURCE_CHECKS: dict[str, Callable[[Source], DataFrame]] = {
+    "source_rule_audit": rules.audit_source,
+    "safety_delay_coverage": feeds.safety_delay_coverage,
+    "arrival_horizon": lambda source: arrival_horizon(source, source.departure_days()),
+    "weather_key_conflicts": lambda source: feeds.weather_key_conflicts(source.read(WEATHER)),
+    "weather_station_gaps": lambda source: feeds.weather_station_gaps(source.read(WEATHER)),
+}

@@ -8,10 +8,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.catalog import SOURCE_REPORTS, WAREHOUSE_REPORTS
+from aeromart.catalog import JOINT_REPORTS, SOURCE_CHECKS, WAREHOUSE_REPORTS
 from aeromart.days import SAFETY_DELAY_HOURS, Days
 from aeromart.plans import refresh, repair
-from aeromart.plans.control import Run
+from aeromart.plans.control import NotInitialized, Run
 from aeromart.quality.quarantine import Quarantine
 from aeromart.quality.validation import validate_load
 from aeromart.reports.export import export_flight_performance
@@ -20,7 +20,7 @@ from aeromart.session import build_session
 from aeromart.sources.database import DatabaseSource, extract_snapshot
 from aeromart.sources.dump import DumpImport
 from aeromart.sources.landing import LandingZone, land_events, land_master_data
-from aeromart.sources.readers import CatalogSource, FileSource, Source
+from aeromart.sources.readers import CatalogSource, FileSource, SchemaMismatch, Source
 from aeromart.sources.tables import DUMP_LINE, FLIGHT, OPERATIONAL_TABLES
 from aeromart.star.tables import WAREHOUSE_TABLES
 from aeromart.star.warehouse import Warehouse
@@ -45,7 +45,8 @@ _OPTIONS = {
     "--state": dict(required=True, metavar="FOLDER", help="where the stream keeps its progress"),
     "--output": dict(metavar="FOLDER", help="write the result to this new Parquet folder instead of showing it"),
     "--rows": dict(type=int, default=40, help="how many rows to show"),
-    "name": dict(choices=sorted(WAREHOUSE_REPORTS | SOURCE_REPORTS), metavar="NAME", help="one of %(choices)s"),
+    "name": dict(choices=sorted(WAREHOUSE_REPORTS | JOINT_REPORTS), metavar="NAME", help="one of %(choices)s"),
+    "check": dict(choices=sorted(SOURCE_CHECKS)),
     "statement": dict(help="a Spark SQL query"),
     "database": dict(help="the catalog database for the views"),
 }
@@ -78,9 +79,17 @@ class Invocation:
         return FileSource(self.spark, location, kind, options)
 
     def warehouse(self) -> Warehouse:
+        """The warehouse to load into."""
         warehouse = Warehouse(self.spark, self.arguments.warehouse)
-        if database := getattr(self.arguments, "publish_to", None):
-            keep_views_current(warehouse, database)
+        if self.arguments.publish_to:
+            keep_views_current(warehouse, self.arguments.publish_to)
+        return warehouse
+
+    def loaded_warehouse(self) -> Warehouse:
+        """The warehouse to read from. A mistyped folder must not pass for one without flights."""
+        warehouse = Warehouse(self.spark, self.arguments.warehouse)
+        if not warehouse.exists():
+            raise SystemExit(f"there is no warehouse in {warehouse.folder}")
         return warehouse
 
     def clock(self) -> datetime:
@@ -166,7 +175,7 @@ def _stream(call: Invocation) -> None:
 @_command("validate", *_SOURCE, "--warehouse")
 def _validate(call: Invocation) -> None:
     """Check the warehouse against the source; exits with status 1 if flights are missing."""
-    result = validate_load(call.source(), call.warehouse()).first()
+    result = validate_load(call.source(), call.loaded_warehouse()).first()
     for name, value in result.asDict().items():
         print(f"{name}: {value}")
     if not result.passed:
@@ -178,15 +187,22 @@ def _report(call: Invocation) -> None:
     """Run a report or check against the warehouse."""
     name = call.arguments.name
     if name in WAREHOUSE_REPORTS:
-        _deliver(WAREHOUSE_REPORTS[name](call.warehouse()), call.arguments)
+        result = WAREHOUSE_REPORTS[name](call.loaded_warehouse())
     else:
-        _deliver(SOURCE_REPORTS[name](call.source(), call.warehouse()), call.arguments)
+        result = JOINT_REPORTS[name](call.source(), call.loaded_warehouse())
+    _deliver(result, call.arguments)
+
+
+@_command("inspect", "check", *_SOURCE, "--output", "--rows")
+def _inspect(call: Invocation) -> None:
+    """Check the source on its own, before anything is loaded."""
+    _deliver(SOURCE_CHECKS[call.arguments.check](call.source()), call.arguments)
 
 
 @_command("sql", "statement", "--warehouse", *_SOURCE, "--output", "--rows")
 def _sql(call: Invocation) -> None:
     """Run Spark SQL over the warehouse's tables, the dashboard views and, if given, the source's tables."""
-    warehouse = call.warehouse()
+    warehouse = call.loaded_warehouse()
     publish_views(warehouse)
     for table in WAREHOUSE_TABLES:
         warehouse.read(table).createOrReplaceTempView(table.name)
@@ -199,20 +215,21 @@ def _sql(call: Invocation) -> None:
 @_command("publish", "database", "--warehouse")
 def _publish(call: Invocation) -> None:
     """Publish the dashboard views in a catalog database."""
-    publish_views(call.warehouse(), call.arguments.database)
+    publish_views(call.loaded_warehouse(), call.arguments.database)
 
 
 @_command("export", "--warehouse", "--to")
 def _export(call: Invocation) -> None:
     """Export one wide row per flight and print the folder that holds them."""
-    print(*export_flight_performance(call.warehouse(), call.arguments.to).folders())
+    print(*export_flight_performance(call.loaded_warehouse(), call.arguments.to).folders())
 
 
 @_command("unused", "--warehouse")
 def _unused(call: Invocation) -> None:
     """List the folders that later writes have superseded. They can go once no job or reader is running."""
+    warehouse = call.loaded_warehouse()
     for schema in WAREHOUSE_TABLES:
-        for folder in call.warehouse().table(schema).unused_folders():
+        for folder in warehouse.table(schema).unused_folders():
             print(folder)
 
 
@@ -269,4 +286,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     arguments = parser.parse_args(argv)
-    arguments.run(Invocation(SparkSession.getActiveSession() or build_session(), arguments))
+    try:
+        arguments.run(Invocation(SparkSession.getActiveSession() or build_session(), arguments))
+    except (NotInitialized, SchemaMismatch, FileNotFoundError) as refusal:
+        raise SystemExit(str(refusal)) from refusal

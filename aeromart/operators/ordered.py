@@ -10,22 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 
-def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row; null on its first row.
 
-    ``order`` is unique within a key and ``block`` never decreases along it. Rows look back within their
-    block first. Then only the first and last row of each block meet those of the key's other blocks.
+    ``order`` is unique within a key. Range partitioning makes blocks of even size, even where a key's rows
+    crowd into one instant. Rows look back within their block first; then only the first and last row of
+    each block meet those of the key's other blocks.
     """
     value = F.struct(*columns)
     in_block = Window.partitionBy(*key, "block").orderBy(*order)
     at_edge = F.col("previous").isNull() | F.col("ends_block")
     among_edges = Window.partitionBy(*key, F.when(~at_edge, F.col("block"))).orderBy(*order)
-    # Without the repartition, rows that a join left partitioned by the key alone would stay that way.
     return (
-        rows.withColumn("block", block)
-        .repartition(*key, "block")
+        rows.repartitionByRange(*key, *order)
+        .withColumn("block", F.spark_partition_id())
         .withColumns({"previous": F.lag(value).over(in_block), "ends_block": F.lead(F.lit(1)).over(in_block).isNull()})
         .withColumn("previous", F.coalesce("previous", F.lag(value).over(among_edges)))
         .drop("block", "ends_block")

@@ -39,11 +39,8 @@ def store_day_status(
     table.put(changes.withColumn("updated_at", F.current_timestamp()))
 
 
-def pending_days(source: Source, last_loaded: date, as_of: datetime, delay_hours: int) -> Days:
+def pending_days(source_days: Days, last_loaded: date, as_of: datetime, delay_hours: int = SAFETY_DELAY_HOURS) -> Days:
     """The closed days after the mark, never past the source's last departure date. May be empty."""
-    source_days = source.departure_days()
-    if not source_days:
-        raise ValueError("the source has no flights")
     return Days(last_loaded + ONE_DAY, min(last_closed_day(as_of, delay_hours), source_days.last))
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time, last_closed_day
+from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
 from aeromart.functions.money import no_money
 from aeromart.operators.merge import union_all
 from aeromart.plans import business_days, refresh, repair
@@ -132,9 +132,8 @@ def arrival_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
 def next_closed_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The weekly batches due for an empty warehouse at the latest departure, with their source volumes."""
     source = FileSource(spark, source_dir)
-    pending = source.departure_days()
-    if pending:
-        pending = Days(pending.first, last_closed_day(source.latest_departure(), SAFETY_DELAY_HOURS))
+    days, clock = source.departure_days(), source.latest_departure()
+    pending = business_days.pending_days(days, days.first - ONE_DAY, clock) if clock else days
     return business_days.planned_batches(source, pending, batch_days=7)
 
 
@@ -142,7 +141,7 @@ def repair_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all days from the rows that came on time, then repair; one row per day with what it gained."""
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
     measures = ("flights", "bookings", "revenue", "weather_rows")
-    refresh.rebuild(without_late_rows(source), warehouse, source.departure_days())
+    refresh.full_rebuild(without_late_rows(source), warehouse, window=source.departure_days())
     before = daily_volumes(warehouse).select("business_date", F.struct(*measures).alias("before"))
     repair.repair_late_rows(source, warehouse)
     after = daily_volumes(warehouse)

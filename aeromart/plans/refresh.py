@@ -48,16 +48,17 @@ def initial_load(
 
 
 def full_rebuild(
-    source: Source, warehouse: Warehouse, batch_days: int = 1, delay_hours: int = SAFETY_DELAY_HOURS
-) -> Run:
-    """Empty the warehouse and load every source day in one run."""
-    return rebuild(source, warehouse, _source_days(source), batch_days, delay_hours)
-
-
-def rebuild(
-    source: Source, warehouse: Warehouse, window: Days, batch_days: int = 1, delay_hours: int = SAFETY_DELAY_HOURS
+    source: Source,
+    warehouse: Warehouse,
+    batch_days: int = 1,
+    delay_hours: int = SAFETY_DELAY_HOURS,
+    window: Days | None = None,
 ) -> Run:
-    """Empty the warehouse and load ``window`` in one run."""
+    """Empty the warehouse and load every source day, or just ``window``, in one run."""
+    if window is None:
+        window = _source_days(source)
+    else:
+        source.verify()
     months = len({(day.year, day.month) for day in window})
     return _start_over(source, warehouse, window, months, batch_days, delay_hours)
 
@@ -65,11 +66,7 @@ def rebuild(
 def refresh(source: Source, warehouse: Warehouse, as_of: datetime) -> Run:
     """Load the next batch of days that are closed at ``as_of``, or log that none is due."""
     control = read_control(warehouse)
-    _, pending = concurrently(
-        source.spark,
-        source.verify,
-        lambda: pending_days(source, control.last_loaded_date, as_of, control.safety_delay_hours),
-    )
+    pending = pending_days(_source_days(source), control.last_loaded_date, as_of, control.safety_delay_hours)
     control = replace(control, as_of=as_of, closed_until_date=pending.last)
     return _advance(source, warehouse, control, pending, pending.head(control.batch_days) if pending else None)
 
@@ -126,7 +123,8 @@ def load_days(source: Source, warehouse: Warehouse, days: Days) -> RowCounts:
 
 
 def _source_days(source: Source) -> Days:
-    days = source.departure_days()
+    """The source's departure days, after making sure that it is fit to load from."""
+    _, days = concurrently(source.spark, source.verify, source.departure_days)
     if not days:
         raise ValueError("the source has no flights")
     return days
@@ -150,7 +148,6 @@ def _start_over(
         batch_days=batch_days,
         safety_delay_hours=delay_hours,
     )
-    source.verify()
     warehouse.reset()
     write_control(warehouse, control)
     return _advance(source, warehouse, control, window, window)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions.dates import HOUR, MINUTE, elapsed, ticks
+from aeromart.functions.dates import MINUTE, elapsed
 from aeromart.functions.money import band_start
 from aeromart.operators.ordered import with_previous
 from aeromart.star.model import Star, sales_totals
@@ -66,7 +66,6 @@ def airplane_turnarounds(star: Star) -> DataFrame:
         star.flights(),
         key=["airplane_id"],
         order=["departure_datetime", "flight_id"],
-        block=ticks(departure, HOUR),
         columns=["flight_id", "arrival_datetime", "to_airport_id"],
     )
     return chained.where(F.col("previous").isNotNull()).select(

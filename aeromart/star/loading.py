@@ -2,14 +2,6 @@
 
 Every step can be repeated: run again on the same source it changes nothing, and run again after a stop it
 completes the table. ``days=None`` means all days.
-
-==========================  ==================================================================
-calendar, routes            new keys are added; stored rows never change
-airports, airlines, planes  upserted; nothing is removed
-flights, weather            new keys are added; a stored row always wins
-bookings per flight         the measures are upserted; a flight that loses all keeps its row
-daily airport traffic       the affected days are replaced
-==========================  ==================================================================
 """
 
 from pyspark.sql import DataFrame

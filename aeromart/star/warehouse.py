@@ -47,6 +47,9 @@ class Warehouse(Star):
     def read(self, schema: TableSchema, days: SomeDays | None = None) -> DataFrame:
         return self.table(schema).read(days)
 
+    def exists(self) -> bool:
+        return any(self.table(schema).exists() for schema in WAREHOUSE_TABLES)
+
     def reset(self) -> None:
         """Create the twelve tables, or empty them, run log included."""
         # The control row goes before the facts: if this stops halfway, no refresh will build on the rest.
@@ -54,13 +57,10 @@ class Warehouse(Star):
             self.table(schema).clear()
 
     def row_counts(self) -> DataFrame:
-        names = [schema.name for schema in WAREHOUSE_TABLES]
-        no_rows = self.spark.range(1).select(F.explode(F.lit(names)).alias("table_name"), F.lit(0).alias("rows"))
-        stored = (
-            self.read(schema).select(F.lit(schema.name).alias("table_name"), F.lit(1).alias("rows"))
+        return union_all(
+            self.read(schema).agg(F.lit(schema.name).alias("table_name"), F.count("*").alias("row_count"))
             for schema in WAREHOUSE_TABLES
         )
-        return union_all([no_rows, *stored]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
     def subscribe(self, name: str, callback: Callable[[], None]) -> None:
         """Call ``callback`` after every run that is completed through this handle, once per ``name``."""

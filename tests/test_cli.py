@@ -1,6 +1,6 @@
 import pytest
 
-from aeromart.catalog import SOURCE_REPORTS, WAREHOUSE_REPORTS
+from aeromart.catalog import JOINT_REPORTS, SOURCE_CHECKS, WAREHOUSE_REPORTS
 from aeromart.cli import main
 from tests.datasets import five_flights
 from tests.support import rows_of, write_tables
@@ -43,11 +43,16 @@ def test_a_warehouse_is_landed_loaded_refreshed_and_checked(spark, aeromart, sou
     assert failure.value.code == 1
 
 
-@pytest.mark.parametrize("name", [*WAREHOUSE_REPORTS, *SOURCE_REPORTS])
+@pytest.mark.parametrize("name", [*WAREHOUSE_REPORTS, *JOINT_REPORTS])
 def test_every_report_runs_on_a_stored_warehouse(aeromart, source_dir, warehouse_dir, name):
     assert "+--" in aeromart(f"report {name} --warehouse {warehouse_dir} --source {source_dir}")
 
 
+@pytest.mark.parametrize("check", SOURCE_CHECKS)
+def test_every_source_check_runs_without_a_warehouse(aeromart, source_dir, check):
+    assert "+--" in aeromart(f"inspect {check} --source {source_dir}")
+
+
 def test_sql_sees_tables_views_and_the_source(capsys, source_dir, warehouse_dir):
     query = """SELECT flightno, (SELECT last_status FROM vw_etl_current_status)
                FROM flight ANTI JOIN fact_flight USING (flight_id)"""
@@ -75,3 +80,10 @@ def test_incomplete_commands_are_refused(aeromart, source_dir, warehouse_dir):
         aeromart(f"report route_summary --warehouse {warehouse_dir}")
     with pytest.raises(SystemExit, match="--first"):
         aeromart(f"backfill --source {source_dir} --warehouse {warehouse_dir}")
+
+
+def test_a_folder_without_a_warehouse_is_refused(aeromart, source_dir, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        aeromart(f"report dashboard_kpis --warehouse {tmp_path}")
+    with pytest.raises(SystemExit, match="initial load"):
+        aeromart(f"refresh --source {source_dir} --warehouse {tmp_path}")

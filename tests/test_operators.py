@@ -112,9 +112,10 @@ def values_per_key(pairs):
 def test_previous_rows_are_found_across_blocks(spark):
     pairs = set(skewed_pairs(900))
     rows = spark.createDataFrame(sorted(pairs), "k int, v int")
-    result = ordered.with_previous(rows, ["k"], ["v"], F.floor(rows.v / 7), ["v"])
+    result = ordered.with_previous(rows, ["k"], ["v"], ["v"])
     expected = [(key, *pair) for key, values in values_per_key(pairs).items() for pair in zip(values, [None, *values])]
-    assert rows_of(result, "k", "v", "previous.v") == expected
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "60"}):
+        assert rows_of(result, "k", "v", "previous.v") == expected
 
 
 def test_sums_ahead_reach_into_later_blocks(spark):

@@ -99,12 +99,13 @@ def test_type_descriptions_are_not_shuffled_to_find_changed_airplanes(star, ware
     assert outermost_join == "BroadcastHashJoin [type_id"
 
 
-def test_one_airplanes_turnarounds_are_spread_over_the_tasks(one_busy_airplane):
-    turnarounds = fleet.airplane_turnarounds(one_busy_airplane)
+@pytest.mark.parametrize("departure", ["departure", "TIMESTAMP_NTZ '2024-01-01'"], ids=["in turn", "all at once"])
+def test_one_airplanes_turnarounds_are_spread_over_the_tasks(one_busy_airplane, departure):
+    source = one_busy_airplane.source.adjusting({FLIGHT: lambda rows: rows.withColumn("departure", F.expr(departure))})
+    turnarounds = fleet.airplane_turnarounds(DerivedStar(source))
     task_sizes = [size for _, size in turnarounds.groupBy(F.spark_partition_id()).count().collect()]
-    # One task also gets the first and last flight of each hour, a number that more flights do not raise.
-    even_share, hours = 40_000 / 32, 2000
-    assert sum(task_sizes) == 39_999 and max(task_sizes) < 1.5 * even_share + 2 * hours
+    # Each block holds a 32nd of the rows, and hashing may put a few blocks into one task.
+    assert sum(task_sizes) == 39_999 and max(task_sizes) < 5 * 40_000 / 32
     plan = final_plan(turnarounds)
     assert "skew=true" in plan and re.search(r"hashpartitioning\(airplane_id#\w+, block#", plan)
 
