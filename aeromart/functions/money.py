@@ -9,10 +9,6 @@ PRICE = "decimal(10,2)"
 MONEY = "decimal(18,2)"
 
 
-def no_money() -> Column:
-    return F.lit(0).cast(MONEY)
-
-
 def price_cents(price: str) -> Column:
     """A single price in whole cents.
 
@@ -33,8 +29,14 @@ def money_sum(amount: Column | str) -> Column:
     return _as_money(F.sum((amount * 100).cast("long")))
 
 
-def _as_money(cents: Column) -> Column:
-    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+def mean_price(total: str, count: str) -> Column:
+    """A sum of prices over their number, to the cent with halves away from zero.
+
+    Gives the same as :func:`rounded_ratio` in integer arithmetic, since it runs once per flight.
+    """
+    cents, prices = (F.col(total) * 100).cast("long"), F.col(count)
+    half_up = F.when(cents < 0, -prices).otherwise(prices)
+    return _as_money(F.call_function("div", 2 * cents + half_up, 2 * prices)).cast(PRICE)
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
@@ -67,3 +69,7 @@ def band_start(whole: Column, width: int) -> Column:
 def price_band(price: str, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above a price."""
     return F.call_function("div", band_start(price_cents(price), 100 * width), F.lit(100))
+
+
+def _as_money(cents: Column) -> Column:
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)

@@ -76,7 +76,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     several steps and goes on from their best blend (reduced rank extrapolation), for as long as that
     beats what plain steps guarantee.
     """
-    links = _links(materialize(edges), damping)
+    links = _links(edges, damping)
     scores = links.where("own").select(F.col("src").alias("node"), F.lit(1.0).alias("x0"))
     steps = [F.col(f"x{step}") for step in range(STEPS_PER_PASS + 1)]
     moves = [after - before for before, after in zip(steps, steps[1:])]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
-from aeromart.functions.money import no_money
 from aeromart.operators.merge import union_all
 from aeromart.plans import business_days, refresh, repair
 from aeromart.plans.control import Run, read_control
@@ -71,10 +70,10 @@ def catch_up_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
         state = booking_totals(warehouse).select(
             F.lit(run.run_id).alias("run_id"),
             F.lit((control.closed_until_date - control.last_loaded_date).days).alias("closed_days_waiting"),
-            F.coalesce("dw_total_bookings", F.lit(0)).alias("stored_bookings"),
-            F.coalesce("dw_total_revenue", no_money()).alias("stored_revenue"),
+            F.col("dw_total_bookings").alias("stored_bookings"),
+            F.col("dw_total_revenue").alias("stored_revenue"),
         )
-        states.append(state)
+        states.append(state.fillna(0))
 
     note_state(refresh.initial_load(source, warehouse, months=1, batch_days=30))
     refresh.catch_up(source, warehouse, closing_time(source.departure_days().last, SAFETY_DELAY_HOURS), note_state)

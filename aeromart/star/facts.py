@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import MINUTE, date_key, elapsed
-from aeromart.functions.money import PRICE, money_sum, price_sum, rounded_ratio
+from aeromart.functions.money import mean_price, money_sum, price_sum
 from aeromart.operators.merge import first_per_key
 from aeromart.star.tables import BOOKING_MEASURES, FACT_WEATHER
 
@@ -55,7 +55,7 @@ def booking_measures(bookings: DataFrame) -> DataFrame:
 
 
 def average_price() -> Column:
-    return rounded_ratio(F.col("total_revenue"), F.col("booking_count")).cast(PRICE)
+    return mean_price("total_revenue", "booking_count")
 
 
 def with_sales(flights: DataFrame, measures: DataFrame) -> DataFrame:

@@ -147,7 +147,13 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         delivery: int | None = None,
     ) -> Changes:
-        """Rewrite the days on which ``rows`` fall, and no others, as ``combine(stored, rows)``."""
+        """Rewrite the days on which ``rows`` fall, and no others, as ``combine(stored, rows)``.
+
+        An empty table takes ``rows`` as they are.
+        """
+        if not self.folders():
+            row_count = self.append(rows, delivery)
+            return Changes(self.read(), row_count)
         day = self.schema.day_column
         measures = {"row_count": F.count("*")}
         if day:

@@ -50,8 +50,8 @@ def update_booking_rollup(bookings: DataFrame, star: Star, folder: str) -> DataF
     All six measures can be combined, so old bookings are never read again.
     """
     table = Table(star.spark, folder, BOOKING_ROLLUP)
-    inbox = receive(bookings.select("flight_id", "seat", "price"), folder)
-    measures = booking_measures(inbox.after(table.last_delivery()))
+    inbox = receive(bookings.select("flight_id", "seat", "price"), folder, table)
+    measures = booking_measures(inbox.pending)
     dated = star.flights().select("flight_id", "departure_date_key").join(measures, "flight_id")
     table.merge(dated, _combined_measures, inbox.last_delivery)
     return table.read()
@@ -79,9 +79,9 @@ def apply_booking_corrections(corrections: DataFrame, bookings: DataFrame, folde
     """
     state = Table(bookings.sparkSession, folder, CORRECTED_BOOKING_STATE)
     totals = Table(bookings.sparkSession, folder, CORRECTED_FLIGHT_TOTALS)
-    inbox = receive(corrections, folder)
+    inbox = receive(corrections, folder, state)
     if state.last_delivery() < inbox.last_delivery:
-        new = materialize(latest_booking_corrections(inbox.after(state.last_delivery())))
+        new = materialize(latest_booking_corrections(inbox.pending))
         originals = narrowed_to(bookings, new, "booking_id").selectExpr(
             "booking_id", "flight_id AS original_flight_id", "price AS original_price"
         )

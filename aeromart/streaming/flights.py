@@ -83,11 +83,10 @@ def update_hourly_traffic(flights: DataFrame, source: Source, folder: str) -> Da
     valid = flight_facts(flights, *map(source.read, (AIRLINE, AIRPLANE, AIRPORT)))
     counts = {f"{side}_flights": (F.col("side") == side).cast("long") for side in SIDES}
     single = movements(valid).withColumns({"hour_start": hour_start("instant"), **counts})
-    inbox = receive(single.select(*HOURLY_TRAFFIC.columns), folder)
+    inbox = receive(single.select(*HOURLY_TRAFFIC.columns), folder, table)
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*HOURLY_TRAFFIC.key).agg(*(F.sum(name).alias(name) for name in counts))
 
-    hourly = summed(inbox.after(table.last_delivery()))
-    table.merge(hourly, lambda stored, new: summed(stored.unionByName(new)), inbox.last_delivery)
+    table.merge(summed(inbox.pending), lambda stored, new: summed(stored.unionByName(new)), inbox.last_delivery)
     return table.read()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aeromart.session import default_settings
 from aeromart.storage.files import list_folder
+from aeromart.storage.table import Table
 
 # A task writes to one or two partitions of a sink; keeping their files open saves it sorting its rows.
 _SINK_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
@@ -24,31 +25,29 @@ def drain(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> D
     """
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
     with default_settings(stream.sparkSession, _SINK_SETTINGS):
-        query = writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{folder}/rows")
-    query.awaitTermination()
+        writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{folder}/rows").awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows").select(*stream.columns)
 
 
 class Inbox(NamedTuple):
-    """All rows received so far, each with the number of the ``delivery``, or start, that brought it."""
+    """The rows received so far: those that the target table has taken in, and those it has not."""
 
-    rows: DataFrame
+    handled: DataFrame
+    pending: DataFrame
     last_delivery: int
 
-    def after(self, delivery: int) -> DataFrame:
-        """The rows of later deliveries. Files of the earlier ones are not opened."""
-        return self.rows.where(F.col("delivery") > delivery).drop("delivery")
 
-    def through(self, delivery: int) -> DataFrame:
-        return self.rows.where(F.col("delivery") <= delivery).drop("delivery")
+def receive(stream: DataFrame, folder: str, target: Table) -> Inbox:
+    """Add the stream's new rows to the inbox in ``folder`` as one more numbered delivery.
 
-
-def receive(stream: DataFrame, folder: str) -> Inbox:
-    """Add the stream's new rows to the inbox in ``folder`` as one more delivery."""
+    The caller merges the pending rows into ``target`` and saves ``last_delivery`` in that same write.
+    """
+    handled = target.last_delivery()
 
     def last_delivery() -> int:
         names = list_folder(stream.sparkSession, f"{folder}/rows")
-        return max((int(name.partition("=")[2]) for name in names if name.startswith("delivery=")), default=0)
+        return max([handled, *(int(name.partition("=")[2]) for name in names if name.startswith("delivery="))])
 
     rows = drain(stream.withColumn("delivery", F.lit(last_delivery() + 1)), folder, ["delivery"])
-    return Inbox(rows, last_delivery())
+    is_pending = F.col("delivery") > handled
+    return Inbox(rows.where(~is_pending).drop("delivery"), rows.where(is_pending).drop("delivery"), last_delivery())

@@ -1,8 +1,9 @@
 """Feeding the warehouse from streams."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, last_closed_day
 from aeromart.functions.dates import day_of
@@ -33,17 +34,16 @@ def refresh_from_stream(
     a flight of a day that is already loaded has that day replayed. ``batch_days`` and ``delay_hours`` are
     stored by the first start.
     """
+    fact_flight = warehouse.table(FACT_FLIGHT)
     # Parquet's statistics on a date column let each load skip the files of other days.
-    inbox = receive(flights.withColumn("business_date", day_of("departure")), folder)
-    source = source.replacing({FLIGHT: inbox.rows})
+    inbox = receive(flights.withColumn("business_date", day_of("departure")), folder, fact_flight)
+    source = source.replacing({FLIGHT: inbox.handled.unionByName(inbox.pending)})
     clock = source.latest_departure()
     if clock is None:
         return []
     control = _control_row(source, warehouse, clock, batch_days, delay_hours)
-    runs = []
-    fact_flight = warehouse.table(FACT_FLIGHT)
-    if reopened := _reopened_days(inbox, fact_flight.last_delivery(), control):
-        runs.append(backfill(source, warehouse, reopened))
+    reopened = _reopened_days(inbox, control.last_loaded_date)
+    runs = [backfill(source, warehouse, reopened)] if reopened else []
     fact_flight.record_delivery(inbox.last_delivery)
     while True:
         runs.append(refresh(source, warehouse, clock))
@@ -63,17 +63,16 @@ def _control_row(source: Source, warehouse: Warehouse, clock: datetime, batch_da
         return control
 
 
-def _reopened_days(inbox: Inbox, handled: int, control: Control) -> Days:
-    """The days behind the mark that the unhandled deliveries add to.
+def _reopened_days(inbox: Inbox, mark: date) -> Days:
+    """The days through the mark that the pending flights add to.
 
-    Those are the days of their flights and, if these reach back before all earlier flights, the days between.
+    Those are their own days and, if they reach back before all earlier flights, the days between.
     """
-    behind_mark = inbox.after(handled).where(day_of("departure") <= control.last_loaded_date)
-    days = Days.occurring(behind_mark, "departure")
+    days = Days.occurring(inbox.pending.where(F.col("business_date") <= mark), "business_date")
     if not days:
         return days
-    known = Days.spanning(inbox.through(handled), "departure")
-    return days.including(Days(days.first, min(known.first - ONE_DAY, control.last_loaded_date)))
+    known = Days.spanning(inbox.handled, "business_date")
+    return days.including(Days(days.first, min(known.first - ONE_DAY, mark))) if known else days
 
 
 def load_streamed_weather(readings: DataFrame, warehouse: Warehouse, folder: str) -> int:
@@ -82,10 +81,9 @@ def load_streamed_weather(readings: DataFrame, warehouse: Warehouse, folder: str
     The reading received first wins, and a stored one is never replaced.
     """
     table = warehouse.table(FACT_WEATHER)
-    inbox = receive(readings, folder)
-    new = inbox.after(table.last_delivery())
-    days = Days.occurring(new, "log_date")
+    inbox = receive(readings, folder, table)
+    days = Days.occurring(inbox.pending, "log_date")
     if not days:
         return 0
     load_calendar(warehouse, days)
-    return table.insert_absent(weather_facts(new, first_received_wins=True), days, inbox.last_delivery)
+    return table.insert_absent(weather_facts(inbox.pending, first_received_wins=True), days, inbox.last_delivery)

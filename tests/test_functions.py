@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import dates
 from aeromart.functions.geo import great_circle_km
-from aeromart.functions.money import money_sum, price_band, price_cents, rounded_ratio
+from aeromart.functions.money import mean_price, money_sum, price_band, price_cents, rounded_ratio
 from tests.support import rows_of
 
 
@@ -23,6 +23,11 @@ def test_ratios_are_rounded_exactly_with_halves_away_from_zero(spark):
         assert result * 100 == math.copysign(math.floor(abs(hundredths) + Fraction(1, 2)), hundredths)
 
 
+def test_mean_prices_agree_with_the_exact_ratio(spark):
+    totals = spark.range(-4000, 4000).selectExpr("id div 8 * 0.01 AS total", "1 + pmod(id, 8) AS n")
+    assert totals.where(mean_price("total", "n") != rounded_ratio(totals.total, totals.n)).isEmpty()
+
+
 def test_a_ratio_over_zero_or_null_is_null(spark):
     ratios = [rounded_ratio(F.lit(1), F.lit(divisor)) for divisor in (0, None)]
     assert rows_of(spark.range(1).select(*ratios)) == [(None, None)]

@@ -1,16 +1,19 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from aeromart.days import Days
-from aeromart.plans.refresh import backfill
+from aeromart.plain_sql import statement
+from aeromart.plans.business_days import day_status
+from aeromart.plans.refresh import backfill, initial_load, refresh
 from aeromart.sources import database
 from aeromart.sources.dump import DumpImport
 from aeromart.sources.landing import LandingZone, land_events, land_master_data
 from aeromart.sources.readers import CatalogSource, FileSource, SchemaMismatch
 from aeromart.sources.tables import BOOKING, DUMP_LINE, FLIGHT, OPERATIONAL_TABLES, WEATHER
+from aeromart.star.tables import DAY_STATUS
 from tests.datasets import five_flights, flight
-from tests.support import rows_of, texts_of
+from tests.support import assert_matches_sql, rows_of, texts_of
 
 JULY_THIRD = Days(date(2015, 7, 3), date(2015, 7, 3))
 
@@ -60,6 +63,16 @@ def test_landing_is_an_exact_copy(spark, awkward_dir, landing):
         assert rows_of(landing.read(table)) == rows_of(source.read(table))
 
 
+def test_a_warehouse_loaded_from_the_landing_zone_has_the_same_traffic(spark, awkward_dir, landing, warehouse):
+    source = FileSource(spark, awkward_dir)
+    land_events(source, landing)
+    land_master_data(source, landing)
+    initial_load(landing, warehouse, months=2, batch_days=90)
+    refresh(landing, warehouse, datetime(2025, 1, 1))
+    assert_matches_sql(warehouse.traffic(), awkward_dir, statement("star", "fact_daily_airport_traffic"))
+    assert rows_of(warehouse.read(DAY_STATUS).drop("updated_at")) == rows_of(day_status(source, datetime(2025, 1, 1)))
+
+
 def test_landing_a_day_again_replaces_it(source, source_of, landing):
     land_events(source, landing)
     land_events(source_of({**five_flights(), "booking": [(6, 104, None, None, "1.00")]}), landing, JULY_THIRD)

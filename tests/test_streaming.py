@@ -123,6 +123,12 @@ def test_the_first_reading_received_wins(feed, warehouse):
     assert_matches_sql(warehouse.weather(), source.folder, statement("streaming", "stream_weather_load"))
 
 
+def test_a_stream_restarted_without_its_folder_still_adds_new_readings(source_of, warehouse, tmp_path):
+    for day, folder in (("2015-06-01", "lost"), ("2015-06-02", "new")):
+        readings = source_of({"weatherdata": [datasets.reading(day)]}).stream(WEATHER)
+        assert load_streamed_weather(readings, warehouse, f"{tmp_path}/{folder}") == 1
+
+
 def test_the_streamed_refresh_loads_closed_days_in_any_row_order(feed, warehouse):
     def job(flights, source, folder):
         return refresh_from_stream(flights, source, warehouse, folder)
