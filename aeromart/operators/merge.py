@@ -26,13 +26,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
     This is an aggregate rather than a window, so repeats shrink to one row before the shuffle.
     """
     winners = rows.groupBy(*key).agg(F.min(F.struct(*_ranked_by(rows, key, order))).alias("winner"))
-    return winners.select(*key, "winner.*").select(*rows.columns)
+    return winners.selectExpr(*key, "winner.*").selectExpr(*rows.columns)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by ``order`` and then by its other columns."""
     winners = rows.groupBy(*key).agg(F.max(F.struct(*_ranked_by(rows, key, order))).alias("winner"))
-    return winners.select(*key, "winner.*").select(*rows.columns)
+    return winners.selectExpr(*key, "winner.*").selectExpr(*rows.columns)
 
 
 def _ranked_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
@@ -41,7 +41,7 @@ def _ranked_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> lis
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return rows.join(others.select(*key), list(key), "left_anti").select(*rows.columns)
+    return rows.join(others.select(*key), list(key), "left_anti").selectExpr(*rows.columns)
 
 
 def replace_by_key(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

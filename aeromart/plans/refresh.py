@@ -101,12 +101,13 @@ def load_days(source: Source, warehouse: Warehouse, days: Days) -> RowCounts:
     # Several steps need these flights. Copying them out once means one scan and the same rows for all.
     flights, seen = materialize_measuring(source.read(FLIGHT, days), arrivals=F.collect_set(day_of("arrival")))
     source = source.replacing({FLIGHT: flights})
-    touched = days.including([*seen["arrivals"], *_stored_arrival_days(warehouse, days)])
-    concurrently(
-        spark,
-        lambda: loading.load_calendar(warehouse, touched.span),
-        lambda: loading.load_dimensions(source, warehouse, days),
-    )
+
+    def load_calendar() -> Days:
+        with_arrivals = days.including([*seen["arrivals"], *_stored_arrival_days(warehouse, days)])
+        loading.load_calendar(warehouse, with_arrivals.span)
+        return with_arrivals
+
+    touched, _ = concurrently(spark, load_calendar, lambda: loading.load_dimensions(source, warehouse, days))
 
     def load_flight_facts() -> tuple[int, int, int]:
         added = loading.load_flights(source, warehouse, days)

@@ -45,7 +45,7 @@ def on_days(rows: DataFrame, table: TableSchema, days: Days | None) -> DataFrame
     dated_by = "business_date" if "business_date" in rows.columns else DATED_BY.get(table)
     if days is not None and dated_by:
         rows = rows.where(days.covers(dated_by))
-    return rows.select(*table.columns)
+    return rows if rows.columns == table.columns else rows.select(*table.columns)
 
 
 class Source(ABC):

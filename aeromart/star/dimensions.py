@@ -36,7 +36,7 @@ def airport_dimension(airports: DataFrame, geography: DataFrame) -> DataFrame:
 def labelled_airports(airports: DataFrame) -> DataFrame:
     """Dimension rows for airports that already carry their geography, as revisions do."""
     labelled = airports.withColumns({"airport_key": F.col("airport_id"), "airport_label": airport_label()})
-    return labelled.select(*DIM_AIRPORT.columns)
+    return labelled.selectExpr(*DIM_AIRPORT.columns)
 
 
 def airline_dimension(airlines: DataFrame, airports: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def airline_dimension(airlines: DataFrame, airports: DataFrame) -> DataFrame:
         airlines.withColumnsRenamed({"airlinename": "airline_name", "base_airport": "base_airport_id"})
         .withColumn("airline_key", F.col("airline_id"))
         .join(bases, "base_airport_id", "left")
-        .select(*DIM_AIRLINE.columns)
+        .selectExpr(*DIM_AIRLINE.columns)
     )
 
 
@@ -57,7 +57,7 @@ def airplane_dimension(airplanes: DataFrame, types: DataFrame, airlines: DataFra
         airplanes.withColumn("airplane_key", F.col("airplane_id"))
         .join(airlines.selectExpr("airline_id", "airlinename AS airline_name"), "airline_id", "left")
         .join(types, "type_id", "left")
-        .select(*DIM_AIRPLANE.columns)
+        .selectExpr(*DIM_AIRPLANE.columns)
     )
 
 
@@ -72,7 +72,7 @@ def route_dimension(pairs: DataFrame, dim_airport: DataFrame, last_key: int = 0)
     return (
         with_airport_details(keyed, dim_airport, "airport_label", "city", "country")
         .withColumn("route_label", route_label("from_airport_label", "to_airport_label"))
-        .select(*DIM_ROUTE.columns)
+        .selectExpr(*DIM_ROUTE.columns)
     )
 
 

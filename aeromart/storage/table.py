@@ -16,7 +16,7 @@ import json
 from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -68,12 +68,7 @@ class Table:
 
     def read(self, days: SomeDays | None = None) -> DataFrame:
         """The stored rows. Folders of other days are not even listed."""
-        folders = self.folders(days)
-        if not folders:
-            return self.schema.no_rows(self.spark)
-        with default_settings(self.spark, DAY_FOLDER_SETTINGS):
-            rows = self.spark.read.schema(self.schema.ddl).option("basePath", self.path).parquet(*folders)
-        return rows.select(*self.schema.columns)
+        return _scan(self.spark, self.schema, self.path, tuple(self.folders(days)))
 
     def folders(self, days: SomeDays | None = None) -> list[str]:
         """The plain Parquet folders that hold the stored rows."""
@@ -192,6 +187,15 @@ class Table:
         create_text(self.spark, f"{self.path}/_versions/{version.number:010}.json", json.dumps(asdict(version)))
 
 
+@lru_cache(maxsize=32)
+def _scan(spark: SparkSession, schema: TableSchema, path: str, folders: tuple[str, ...]) -> DataFrame:
+    """Folders never change once written, so the steps of a load can share one listing of their files."""
+    if not folders:
+        return schema.no_rows(spark)
+    with default_settings(spark, DAY_FOLDER_SETTINGS):
+        return spark.read.schema(schema.ddl).option("basePath", path).parquet(*folders).selectExpr(*schema.columns)
+
+
 def _partition_folders(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_folder(spark, folder) if "=" in name]
 

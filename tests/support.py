@@ -23,9 +23,6 @@ SOURCE_TABLES = (
     tables.DUMP_LINE,
 )
 
-# Jobs as short as these finish before the JVM's optimizing compiler would pay off.
-_QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 _ARROW_TYPES = {
     "bigint": (pa.int64(), int),
     "int": (pa.int32(), int),
@@ -37,11 +34,12 @@ _ARROW_TYPES = {
 
 def start_session(folder):
     """A local session that retries a failed task once. Its zone has daylight saving, which no result may show."""
+    java_options = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     spark = build_session(
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{_QUICK_JIT} -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": f"{folder}/catalog",
