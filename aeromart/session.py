@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Sketches are grouped by airline and period; at the default of 128 groups a task would sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task mostly writes to one or two day folders; keeping their files open saves it sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A refresh repeats the same few hundred generated classes for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,7 +44,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those tuning settings that the session does not set itself."""
+    """Apply, for the length of a block, those tuning settings that the session does not set itself.
+
+    Other threads see them come and go, so this is only for settings that a query may read at any moment.
+    """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

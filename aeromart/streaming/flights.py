@@ -15,7 +15,6 @@ from aeromart.functions.dates import (
     ticks,
 )
 from aeromart.schema import Field, TableSchema
-from aeromart.session import default_settings
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import AIRLINE, AIRPLANE, AIRPORT
 from aeromart.star.facts import SIDES, flight_facts, movements
@@ -52,8 +51,7 @@ def count_closed_days(flights: DataFrame, folder: str, delay_hours: int = SAFETY
         .agg(closed_at("business_date", delay_hours).alias("closed_at"), F.count("*").alias("source_flights"))
     )
     # Every shuffle partition gets a state store of its own, and a few counters do not need 200 of them.
-    with default_settings(flights.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
-        return drain(counts.drop("window"), folder)
+    return drain(counts.drop("window"), folder, settings={"spark.sql.shuffle.partitions": "4"})
 
 
 def route_late_flights(
