@@ -1,3 +1,4 @@
+from contextlib import closing
 from datetime import date, datetime
 
 import pytest
@@ -141,3 +142,21 @@ def test_an_extract_leaves_out_rows_added_while_it_runs(spark, source, source_of
 def test_an_extract_of_one_day_takes_its_flights_and_their_bookings(spark, url, landing):
     database.extract_snapshot(database.DatabaseSource(spark, url), landing, JULY_THIRD)
     assert texts_of(landing.daily_volumes()) == ["booking 2015-07-03 2 170.00", "flight 2015-07-03 2 None"]
+
+
+def test_a_database_with_narrow_types_and_no_receipt_times_is_extracted(spark, url, landing):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for command in (
+            "ALTER TABLE flight DROP COLUMN received_at",
+            "DROP TABLE weatherdata",
+            """CREATE TABLE weatherdata (log_date DATE, time TIME, station INT, temp DECIMAL(3, 1),
+               humidity DECIMAL(4, 1), airpressure DECIMAL(10, 2), wind DECIMAL(5, 2), weather VARCHAR(40),
+               winddirection SMALLINT)""",
+            "INSERT INTO weatherdata VALUES ('2015-07-02', '23:05:09', 4, -1.5, 80, 1000, 3, 'fog', 90)",
+        ):
+            connection.createStatement().execute(command)
+    database.extract_snapshot(database.DatabaseSource(spark, url), landing)
+    assert texts_of(landing.read(WEATHER)) == [
+        "2015-07-02 23:05:09 4 -1.5 80.0 1000.00 3.00 fog 90 2015-07-02 00:00:00"
+    ]
+    assert landing.read(FLIGHT).where("received_at = departure").count() == 5
