@@ -29,6 +29,7 @@ from aeromart.streaming.warehouse import refresh_from_stream
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
 _OPTIONS = {
+    "--conf": dict(action="append", default=[], metavar="NAME=VALUE", help="a Spark setting; may be repeated"),
     "--source": dict(help="the source's folder, catalog database or JDBC URL"),
     "--source-kind": dict(choices=(*FILE_FORMATS, "landed", "catalog", "jdbc"), default="parquet"),
     "--source-options": dict(type=Path, help="a JSON file of reader options, such as JDBC credentials"),
@@ -283,10 +284,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
+        for option in (*options, "--conf"):
             command.add_argument(option, **_OPTIONS[option])
     arguments = parser.parse_args(argv)
+    settings = {name: value for name, _, value in (setting.partition("=") for setting in arguments.conf)}
     try:
-        arguments.run(Invocation(SparkSession.getActiveSession() or build_session(), arguments))
+        arguments.run(Invocation(SparkSession.getActiveSession() or build_session(settings), arguments))
     except (NotInitialized, SchemaMismatch, FileNotFoundError) as refusal:
         raise SystemExit(str(refusal)) from refusal
