@@ -3,17 +3,17 @@
 import re
 from dataclasses import dataclass
 from operator import itemgetter
-from zlib import crc32
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from xxhash import xxh3_64_intdigest
 
 from aeromart.llm.training import Adam, sigmoid
 
 EMBEDDING_ROWS, DIMENSIONS = 1 << 20, 8
 WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
-STEM_BYTES = 4
-DOCUMENTS_PER_STEP = 32
+STEM_LETTERS = 5
+DOCUMENTS_PER_STEP, MIN_STEPS = 32, 100
 WORDS_AT_ONCE = 4096
 
 _SPAN = max(WIDTHS)
@@ -21,7 +21,7 @@ _SPAN = max(WIDTHS)
 _VISIBLE = (np.arange(_SPAN) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
 _ASCII_MARKS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # Latin-1, general and CJK punctuation.
-_OTHER_MARKS = re.compile("[ -¿ -⁯　-〿]")
+_OTHER_MARKS = re.compile(r"[ -¿ -⁯　-〿]")
 
 
 def hashed_words(text: bytes) -> np.ndarray:
@@ -29,11 +29,11 @@ def hashed_words(text: bytes) -> np.ndarray:
 
     The stem carries what is learned over to unseen inflections. Row zero, which stays zero, pads the end.
     """
-    folded = text.lower() if text.isascii() else _OTHER_MARKS.sub(" ", text.decode(errors="replace")).casefold().encode()
-    words = folded.translate(_ASCII_MARKS).split()
+    letters = text.translate(_ASCII_MARKS).decode(errors="replace").casefold()
+    words = (letters if letters.isascii() else _OTHER_MARKS.sub(" ", letters)).split()
     rows = np.zeros((len(words) + _SPAN, 2), np.int32)
-    for column, keys in enumerate((words, map(itemgetter(slice(STEM_BYTES)), words))):
-        hashes = np.fromiter(map(crc32, keys), np.int64, len(words))
+    for column, keys in enumerate((words, map(itemgetter(slice(STEM_LETTERS)), words))):
+        hashes = np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(words))
         rows[: len(words), column] = 1 + (hashes + column) % (EMBEDDING_ROWS - 1)
     return rows
 
@@ -47,7 +47,7 @@ class TextCnn:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, documents: list[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> "TextCnn":
+    def fit(cls, documents: list[np.ndarray], labels: np.ndarray, epochs: int, seed: int) -> "TextCnn":
         """Minimize the cross-entropy of 0/1 ``labels``, given each document's :func:`hashed_words`.
 
         Max pooling passes a gradient to one window per filter, which in a long text is rarely the telling one
@@ -60,6 +60,7 @@ class TextCnn:
         embeddings[:, 0] = _evidence(documents, labels)
         dense = [filters * _VISIBLE, np.zeros(len(filters)), np.full(len(filters), 1 / len(filters)), np.array([-3.0])]
         dense = [values.astype(np.float32) for values in dense]
+        steps = max(epochs * len(documents) // DOCUMENTS_PER_STEP, MIN_STEPS)
         network, optimizer = cls(embeddings, *dense), Adam(dense, 0.005, steps)
         for _ in range(steps if documents else 0):
             shown = generator.integers(len(documents), size=DOCUMENTS_PER_STEP)

@@ -40,7 +40,7 @@ def detect_toxicity(docs: DataFrame, labels: DataFrame, default_threshold: float
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    steps: int = 600,
+    epochs: int = 4,
     max_documents: int = 12_000,
     max_bytes: int = 40_000_000,
     seed: int = 0,
@@ -49,7 +49,7 @@ def fit_toxicity_model(
     classes = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("label"))
     sample = training_sample(docs, classes, max_documents, max_bytes, seed)
     documents = [hashed_words(text.as_py()) for text in sample["text"]]
-    return TextCnn.fit(documents, sample["label"].to_numpy(), steps, seed)
+    return TextCnn.fit(documents, sample["label"].to_numpy(), epochs, seed)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
