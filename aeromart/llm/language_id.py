@@ -15,7 +15,7 @@ UNDETERMINED = "und"
 
 WINDOW_BYTES = 64
 WINDOWS_PER_STEP = 64
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 1536
 
 _LETTER = regex.compile(r"\p{L}")
 
@@ -28,6 +28,9 @@ class LanguageModel:
     def pooled(self, texts: list[bytes]) -> np.ndarray:
         """For each text and language, the mean probability over all its bytes."""
         windows, owners = _windows(texts)
+        # Matrix products round differently at a ragged edge, which would tie a score to the text's place in a batch.
+        filler = -len(windows) % WINDOWS_AT_ONCE
+        windows, owners = np.pad(windows, ((0, filler), (0, 0)), constant_values=PADDING), np.pad(owners, (0, filler))
         totals = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(windows) if self.languages else 0, WINDOWS_AT_ONCE):
             some = slice(start, start + WINDOWS_AT_ONCE)
