@@ -1,31 +1,32 @@
 """Telling the weather condition from a reading's measurements, to check or fill in what observers type."""
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
 from aeromart.functions.dates import date_of_key
 from aeromart.functions.text import tidied
-from aeromart.learning.cells import weighted_cells
 from aeromart.star.model import Star
 from aeromart.storage.scratch import materialize
 
 CLEAR = "clear"
 
-# Observers type free text. The model chooses among this many of their most frequent conditions.
-MAX_CONDITIONS = 32
-
 # The measurements, and the steps within which the model does not tell their values apart.
 _RESOLUTION = {"temperature": 1.0, "humidity": 2.0, "airpressure": 5.0, "wind": 2.0}
+
+# A grid merges one, two or four steps of some measurements into a cell, and ignores the others (zero).
+_GRIDS = sorted({steps for size in (1, 2, 4) for steps in product((0, size), repeat=len(_RESOLUTION))})
+
 _REPORTED = ["log_date", "log_time", "station", "observed"]
 
 
 def classify_conditions(star: Star, held_out: Days) -> DataFrame:
     """The readings of ``held_out`` with the condition observed and the one learned from earlier readings.
 
-    Conditions change at thresholds, such as the freezing point, which a decision tree finds directly.
+    Earlier readings are counted in the cells of many grids, fine and coarse. A reading gets the most frequent
+    condition of whichever of its cells is surest of it. Observers type free text, and all of it counts.
     """
     readings = materialize(
         star.weather().select(
@@ -33,19 +34,37 @@ def classify_conditions(star: Star, held_out: Days) -> DataFrame:
             F.col("weather_time").alias("log_time"),
             "station",
             F.coalesce(tidied(F.substring_index("weather", ",", 1)), F.lit(CLEAR)).alias("observed"),
-            *(F.col(name).cast("double") for name in _RESOLUTION),
+            *(F.floor(F.col(name).cast("double") / step).alias(name) for name, step in _RESOLUTION.items()),
         )
     )
+    earlier = readings.where(F.col("log_date") < held_out.first).groupBy("observed", *_RESOLUTION).count()
+    verdicts = (
+        _in_every_grid(earlier)
+        .groupBy("cell", "observed")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("cell")
+        .agg(_with_greatest("observed", "count"), _sure_share(F.max("count"), F.sum("count")).alias("sureness"))
+    )
     later = readings.where(held_out.covers("log_date"))
-    cells = materialize(weighted_cells(readings.where(F.col("log_date") < held_out.first), ["observed"], _RESOLUTION))
-    frequencies = cells.groupBy("observed").agg(F.sum("weight").alias("readings"))
-    frequent = frequencies.orderBy(F.desc("readings"), "observed").take(MAX_CONDITIONS)
-    conditions = [row.observed for row in frequent] or [CLEAR]
-    if len(conditions) == 1:
-        return later.select(*_REPORTED, F.lit(conditions[0]).alias("predicted"))
-    assembler = VectorAssembler(inputCols=list(_RESOLUTION), outputCol="features")
-    label = F.array_position(F.lit(conditions), F.col("observed")) - 1
-    examples = assembler.transform(cells.where(F.col("observed").isin(conditions)).withColumn("label", label))
-    tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, weightCol="weight", seed=0)
-    predicted = F.get(F.lit(conditions), F.col("prediction").cast("int"))
-    return tree.fit(examples).transform(assembler.transform(later)).select(*_REPORTED, predicted.alias("predicted"))
+    predictions = (
+        _in_every_grid(later.select(*_RESOLUTION).distinct())
+        .join(verdicts, "cell")
+        .groupBy(*_RESOLUTION)
+        .agg(_with_greatest("predicted", "sureness"))
+    )
+    return later.join(predictions, list(_RESOLUTION), "left").fillna({"predicted": CLEAR}).select(*_REPORTED, "predicted")
+
+
+def _in_every_grid(points: DataFrame) -> DataFrame:
+    coordinates = [F.floor(F.try_divide(name, F.col("steps")[axis])).alias(name) for axis, name in enumerate(_RESOLUTION)]
+    grids = F.expr(f"array({', '.join(f'array{steps}' for steps in _GRIDS)})")
+    return points.select("*", F.posexplode(grids).alias("grid", "steps")).withColumn("cell", F.struct("grid", *coordinates))
+
+
+def _with_greatest(condition: str, measure: str) -> Column:
+    return F.min_by(condition, F.struct(-F.col(measure), condition)).alias("predicted")
+
+
+def _sure_share(agreeing: Column, readings: Column) -> Column:
+    """The lower end of Wilson's interval, one standard error wide, so that a cell of few readings is trusted less."""
+    return (agreeing + 0.5 - F.sqrt(agreeing * (1 - agreeing / readings) + 0.25)) / (readings + 1)
