@@ -27,7 +27,8 @@ def forecast_departures(star: Star, held_out: Days) -> DataFrame:
     flights = F.col("departure_flights")
     known = F.when(F.col("business_date") < held_out.first, flights)
     days = Days(star.departure_days().first, held_out.last)
-    history = daily_departures(star, days).withColumn("weekday", F.dayofweek("business_date"))
+    history = daily_departures(star.flights(), days, departure_flights=F.count("*"))
+    history = history.withColumn("weekday", F.dayofweek("business_date"))
     history, network = materialize_measuring(history, level=F.avg(known))
     pattern = history.groupBy("weekday").agg(ratio(F.avg(known), F.lit(network["level"])).alias("pattern"))
     levels = history.groupBy("airport_id").agg(F.avg(known).alias("level")).where(F.col("level") > 0)

@@ -51,13 +51,15 @@ def sum_ahead(column: str, window: WindowSpec, reach: int) -> Column:
     return through_end - F.coalesce(before_start, F.lit(0))
 
 
-def exact_median(rows: DataFrame, key: Sequence[str], value: str, block_width: int) -> DataFrame:
+def exact_median(rows: DataFrame, key: Sequence[str], value: str, block_width: int, weight: Column | int = 1) -> DataFrame:
     """The ``median`` of ``value`` per key; of an even count, the mean of the two middle values.
 
+    A row stands for ``weight`` equal ones.
+
     Spark's own median holds all of a key's distinct values in memory. This one counts values per block of
     ``block_width``, finds the block or two that hold the middle, and orders only the values in them.
     """
-    counts = rows.dropna(subset=[*key, value]).groupBy(*key, value).count()
+    counts = rows.dropna(subset=[*key, value]).groupBy(*key, value).agg(F.sum(F.lit(weight)).alias("count"))
     counts = counts.withColumn("block", F.coalesce(F.floor(F.col(value) / block_width), F.lit(0)))
 
     def running_count(partition: Sequence[str], order: str) -> Column:

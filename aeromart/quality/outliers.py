@@ -44,8 +44,7 @@ def traffic_anomalies(star: Star) -> DataFrame:
     same_weekday = Window.partitionBy("airport_id", F.dayofweek("business_date"))
     deviation = F.col("bookings") - F.col("expected")
     return (
-        daily_departures(star, star.departure_days())
-        .select("airport_id", "business_date", F.col("departure_bookings").alias("bookings"))
+        daily_departures(star.flight_sales(), star.departure_days(), bookings=F.sum("bookings"))
         .withColumn("expected", F.median("bookings").over(same_weekday))
         .withColumn("score", F.try_divide(MAD_TO_Z * deviation, F.median(F.abs(deviation)).over(airport)))
         .withColumn("anomalous", F.coalesce(F.abs("score") > ANOMALY_SCORE, F.lit(False)))

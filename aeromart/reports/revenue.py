@@ -7,8 +7,10 @@ from aeromart.functions.dates import day_of, is_weekend, month_start
 from aeromart.functions.money import MONEY, money_sum, price_band, price_cents, price_sum, ratio
 from aeromart.operators.ordered import exact_median
 from aeromart.reports.dashboard import PRICE_BAND
+from aeromart.star.facts import with_sales
 from aeromart.star.model import Star, sales_totals
 from aeromart.star.tables import ROUTE
+from aeromart.storage.scratch import materialize
 
 
 def headline_figures(star: Star) -> DataFrame:
@@ -58,16 +60,25 @@ def daily_revenue_trend(star: Star) -> DataFrame:
 
 
 def route_summary(star: Star, bookings: DataFrame) -> DataFrame:
-    """Per route: traffic, sales, load factor, the exact median fare and the airline that earns most."""
-    per_airline = star.flight_sales().groupBy(*ROUTE, "airline_id").agg(*sales_totals(), _offered_seats())
+    """Per route: traffic, sales, load factor, the exact median fare and the airline that earns most.
+
+    Bookings are read once and counted per flight and price, which also shrinks a hot flight to its few prices.
+    """
+    flights = materialize(star.flights().select("flight_id", *ROUTE, "airline_id", "capacity"))
+    fares = materialize(bookings.groupBy("flight_id", "price").count())
+    measures = fares.groupBy("flight_id").agg(
+        F.sum("count").alias("booking_count"),
+        money_sum((F.col("price") * F.col("count")).cast(MONEY)).alias("total_revenue"),
+    )
+    per_airline = with_sales(flights, measures).groupBy(*ROUTE, "airline_id").agg(*sales_totals(), _offered_seats())
     per_route = per_airline.groupBy(*ROUTE).agg(
         *sales_totals(),
         F.count("*").alias("airlines"),
         F.sum("seats").alias("seats"),
         F.min_by("airline_id", F.struct(-F.col("revenue"), "airline_id")).alias("top_airline_id"),
     )
-    tickets = star.tickets(bookings.withColumn("cents", price_cents("price")), *ROUTE)
-    medians = exact_median(tickets, ROUTE, "cents", block_width=500)
+    tickets = fares.withColumn("cents", price_cents("price")).join(flights, "flight_id")
+    medians = exact_median(tickets, ROUTE, "cents", block_width=500, weight=F.col("count"))
     return per_route.join(medians, ROUTE, "left").select(
         *ROUTE,
         "flights",

@@ -1,16 +1,19 @@
 """Summaries of single bookings that stay small however many there are: sketches, heavy hitters, samples."""
 
+from math import sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
 from aeromart.functions.dates import date_of_key, month_start
 from aeromart.functions.money import ratio
-from aeromart.operators.sampling import sample_per_group
+from aeromart.operators.joins import narrowed_to, salted_join
+from aeromart.operators.sampling import OVERSAMPLING, sample_per_group
 from aeromart.schema import Field, TableSchema
 from aeromart.star.model import Star
 from aeromart.star.tables import ROUTE
-from aeromart.storage.scratch import materialize_measuring
+from aeromart.storage.scratch import materialize, materialize_measuring
 from aeromart.storage.table import Table
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -83,9 +86,23 @@ def busiest_routes(star: Star, min_share: float = 0.0015) -> DataFrame:
 
 
 def booking_sample(star: Star, bookings: DataFrame, per_airline: int = 200) -> DataFrame:
-    """A repeatable sample of each airline's bookings; ``weight`` scales it back up to the airline."""
-    sizes = star.booked_flights().groupBy("airline_id").agg(F.sum("booking_count").alias("group_size"))
-    drawn = sample_per_group(star.tickets(bookings, "airline_id"), sizes, "airline_id", "booking_id", per_airline)
+    """A repeatable sample of each airline's bookings; ``weight`` scales it back up to the airline.
+
+    Few bookings reach a join: those of large airlines are thinned out at the scan, and those of small ones are
+    fetched by their flights. Large and small part at the size at which both ways let equally many rows through.
+    """
+    flights = materialize(star.booked_flights().select("flight_id", "airline_id", "booking_count"))
+    sizes = flights.groupBy("airline_id").agg(F.sum("booking_count").alias("group_size"))
+    sizes, measured = materialize_measuring(sizes, mean=F.avg("group_size"))
+    is_small = F.col("group_size") < sqrt(OVERSAMPLING * per_airline * (measured["mean"] or 0))
+
+    def draw(candidates: DataFrame, airlines: DataFrame) -> DataFrame:
+        tickets = salted_join(candidates, flights.drop("booking_count"), "flight_id", "booking_id")
+        return sample_per_group(tickets, airlines, "airline_id", "booking_id", per_airline)
+
+    bookings = bookings.select("booking_id", "flight_id", "price")
+    of_small = narrowed_to(bookings, flights.join(sizes.where(is_small), "airline_id", "left_semi"), "flight_id")
+    drawn = draw(bookings, sizes.where(~is_small)).unionByName(draw(of_small, sizes.where(is_small)))
     size = F.col("group_size")
     weight = ratio(size, F.least(size, F.lit(per_airline))).alias("weight")
     return drawn.select("booking_id", "airline_id", "flight_id", "price", size.alias("airline_bookings"), weight)

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
-from aeromart.functions.dates import HOUR, MICROSECOND, date_of_key, instant_at, ticks
+from aeromart.functions.dates import HOUR, MICROSECOND, day_of, instant_at, ticks
 from aeromart.functions.money import ratio
 from aeromart.functions.text import any_spelling
 from aeromart.operators.ordered import in_overlapping_blocks, sum_ahead
@@ -81,11 +81,12 @@ def airport_peak_hour(star: Star, span: timedelta = HOUR) -> DataFrame:
     )
 
 
-def daily_departures(star: Star, days: Days) -> DataFrame:
-    """Departing flights and bookings of every airport with a departure, for each of ``days``, zeros included."""
-    measures = ("departure_flights", "departure_bookings")
-    active = star.traffic().where(days.covers_key("date_key") & (F.col("departure_flights") > 0))
-    active = materialize(active.select("airport_id", date_of_key("date_key").alias("business_date"), *measures))
+def daily_departures(flights: DataFrame, days: Days, **measures: Column) -> DataFrame:
+    """Aggregates of the flights leaving every airport with a departure, for each of ``days``, zeros included."""
+    departing = flights.where(days.covers_key("departure_date_key")).groupBy(
+        F.col("from_airport_id").alias("airport_id"), day_of("departure_datetime").alias("business_date")
+    )
+    active = materialize(departing.agg(*(measure.alias(name) for name, measure in measures.items())))
     every_day = F.explode(F.sequence(F.lit(days.first), F.lit(days.last))).alias("business_date")
     airport_days = active.select("airport_id").distinct().select("*", every_day).where(days.covers("business_date"))
-    return airport_days.join(active, ["airport_id", "business_date"], "left").fillna(0, measures)
+    return airport_days.join(active, ["airport_id", "business_date"], "left").fillna(0, list(measures))

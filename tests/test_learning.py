@@ -12,7 +12,7 @@ from aeromart.learning.effects import EffectsModel
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import BOOKING, FLIGHT, WEATHER
 from aeromart.star.model import DerivedStar
-from tests.datasets import five_flights
+from tests.datasets import five_flights, reading
 from tests.support import rows_of, sql_rows
 
 HELD_OUT = "departure_date > (SELECT last_day - 14 FROM source_span)"
@@ -136,6 +136,23 @@ def test_conditions_beat_always_saying_clear(spark, sample_dir, awkward_dir):
     assert sum(row[3] != row[4] for row in result) <= 0.6 * sum(row[3] != "clear" for row in result)
 
 
+@pytest.mark.parametrize("labels", [2, 100])
+def test_any_number_of_separable_conditions_is_learned(spark, source_of, labels):
+    readings = [
+        reading(day, station=station, temperature=station % labels - 50, weather=f"kind {station % labels}")
+        for day, stations in (("2015-06-01", 3200), ("2015-07-01", 200))
+        for station in range(stations)
+    ]
+    result = queries.classify_weather_condition(spark, source_of({"weatherdata": readings}).folder)
+    assert result.where("observed = predicted").count() == 200
+
+
+def test_the_forecast_needs_no_bookings(spark, sample_dir, tmp_path):
+    for name in ("flight", "airline", "airplane", "airport"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    assert not queries.forecast_airport_departures(spark, str(tmp_path)).isEmpty()
+
+
 def test_segments_are_tight_and_all_used(spark, sample_dir):
     result = np.array(rows_of(queries.cluster_airports(spark, sample_dir)))
     profiles = sql_rows(

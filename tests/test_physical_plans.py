@@ -4,11 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
 from aeromart.network.journeys import onward_connections
-from aeromart.reports import dashboard, fleet, revenue, traffic
+from aeromart.reports import dashboard, fleet, revenue, tickets, traffic
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import AIRPLANE, BOOKING, FLIGHT, WEATHER
 from aeromart.star import loading
@@ -35,6 +36,14 @@ def star(spark, sample_dir):
         yield DerivedStar.of_files(spark, sample_dir)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all intermediate results that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: plans.append(final_plan(w._df)) or write(w, path))
+    return plans
+
+
 @pytest.fixture
 def one_busy_airplane(spark, source_of):
     """A star in which all flights belong to one airplane, airline and pair of airports."""
@@ -76,6 +85,20 @@ def test_connections_and_medians_need_no_broadcast_pairing_or_single_task(star):
         assert not re.search("Broadcast|Cartesian|NestedLoop|SinglePartition", final_plan(result))
 
 
+def test_the_route_summary_scans_bookings_and_flights_once(star, written_plans):
+    last_plan = final_plan(revenue.route_summary(star, star.source.read(BOOKING)))
+    plans = "".join([*written_plans, last_plan])
+    assert plans.count("/booking.parquet") == plans.count("/flight.parquet") == 1
+
+
+def test_a_tiny_airline_does_not_send_all_bookings_into_the_samples_join(star, written_plans):
+    sample = tickets.booking_sample(star, star.source.read(BOOKING), per_airline=20)
+    assert sample.agg(F.min("airline_bookings")).first()[0] < 80
+    scans = [line for plan in written_plans for line in plan.splitlines() if "/booking.parquet" in line]
+    [bar] = [found[1] for line in scans if (found := re.search(r"0\.5\) <= ([\d.]+)", line)) and ">=" not in line]
+    assert float(bar) < 0.5
+
+
 def test_a_date_slice_reaches_the_scan(star):
     plan = final_plan(star.source.read(WEATHER, Days(date(2024, 1, 1), date(2024, 1, 2))))
     assert "GreaterThanOrEqual(log_date,2024-01-01), LessThanOrEqual(log_date,2024-01-02)" in plan
