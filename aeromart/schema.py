@@ -25,13 +25,18 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's columns, its natural key and, if it is stored by day, the column holding the day."""
+    """A table's columns, its natural key and, if it is stored by day or in buckets, the column that tells which."""
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     surrogate_key: str | None = None
     day_column: str | None = None
+    bucket_column: str | None = None
+
+    @property
+    def partition_column(self) -> str | None:
+        return self.day_column or self.bucket_column
 
     @property
     def columns(self) -> list[str]:

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, through Hadoop's FileSystem."""
 
+from collections.abc import Callable
 from contextlib import closing
 from uuid import uuid4
 
@@ -20,6 +21,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_finder(spark: SparkSession, folder: str) -> Callable[[str], bool]:
+    """A test of whether the folder holds a given name."""
+    file_system, location = _locate(spark, folder)
+    return lambda name: file_system.exists(location.suffix(f"/{name}"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:

@@ -12,7 +12,6 @@ A write therefore takes effect entirely or not at all, and a DataFrame keeps ret
 table held when it was read. Nothing is ever deleted. A table has one writer at a time.
 """
 
-import json
 from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 from aeromart.operators.merge import absent_from, changed_rows, replace_by_key
 from aeromart.schema import TableSchema
 from aeromart.session import default_settings
-from aeromart.storage.files import create_text, list_folder, read_text
+from aeromart.storage.files import list_folder
+from aeromart.storage.journal import Journal
 from aeromart.storage.scratch import materialize_measuring
 
 DAY_FOLDER_SETTINGS = {
@@ -37,7 +37,7 @@ DAY_FOLDER_SETTINGS = {
 }
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-SomeDays = Container[date | None]
+SomeDays = Container[date | int | None]
 
 
 class Changes(NamedTuple):
@@ -58,13 +58,16 @@ class Table:
     """The table ``schema.name`` in ``folder``, with one sub-folder per day if it has a day column.
 
     Where a method takes ``days``, None means the whole table. Where it takes ``delivery``, that number is
-    saved together with the rows, which lets a stream apply each delivery exactly once.
+    saved together with the rows, which lets a stream apply each delivery exactly once. In a table with a
+    bucket column, bucket numbers take the place of days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: TableSchema):
         self.spark = spark
         self.schema = schema
-        self.path = f"{folder.rstrip('/')}/{schema.name}"
+        self.folder = folder.rstrip("/")
+        self.path = f"{self.folder}/{schema.name}"
+        self._versions = Journal(spark, f"{self.path}/_versions")
 
     def read(self, days: SomeDays | None = None) -> DataFrame:
         """The stored rows. Folders of other days are not even listed."""
@@ -72,7 +75,11 @@ class Table:
 
     def folders(self, days: SomeDays | None = None) -> list[str]:
         """The plain Parquet folders that hold the stored rows."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders if _falls_on(folder, days)]
+        return [f"{self.path}/{folder}" for folder in self._current().folders if self._falls_on(folder, days)]
+
+    def partition_of(self, folder: str) -> date | int | None:
+        """The day or bucket that one of the table's folders holds."""
+        return self._parse(folder.rpartition("=")[2]) if self.schema.partition_column else None
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and unfinished writes, for whoever expires old files."""
@@ -82,12 +89,12 @@ class Table:
         for write in _partition_folders(self.spark, self.path):
             if write not in live_writes:
                 unused.append(write)
-            elif self.schema.day_column:
+            elif self.schema.partition_column:
                 unused += [f"{write}/{day}" for day in _partition_folders(self.spark, f"{self.path}/{write}")]
         return [f"{self.path}/{folder}" for folder in unused if folder not in live]
 
     def stored_days(self) -> set[date | None]:
-        return {_day_in(folder) for folder in self._current().folders}
+        return {self.partition_of(folder) for folder in self._current().folders}
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -114,7 +121,7 @@ class Table:
         """
         current = self._current()
         written, row_count = self._write(rows, f"write=v{current.number + 1}-{uuid4().hex[:8]}")
-        kept = [folder for folder in current.folders if not _falls_on(folder, days)]
+        kept = [folder for folder in current.folders if not self._falls_on(folder, days)]
         self._publish(current, kept + written, delivery)
         return row_count
 
@@ -149,20 +156,20 @@ class Table:
         if not self.folders():
             row_count = self.append(rows, delivery)
             return Changes(self.read(), row_count)
-        day = self.schema.day_column
+        day = self.schema.partition_column
         measures = {"row_count": F.count("*")}
         if day:
             measures["days"] = F.collect_set(F.coalesce(F.col(day).cast("string"), F.lit(_NULL_DAY)))
         rows, measured = materialize_measuring(rows, **measures)
         if measured["row_count"]:
-            days = {_parse_day(text) for text in measured["days"]} if day else None
+            days = {self._parse(text) for text in measured["days"]} if day else None
             self.replace(combine(self.read(days), rows), days, delivery)
         elif delivery is not None:
             self.record_delivery(delivery)
         return Changes(rows, measured["row_count"])
 
     def _write(self, rows: DataFrame, name: str) -> tuple[list[str], int]:
-        day = self.schema.day_column
+        day = self.schema.partition_column
         rows = self.schema.conform(rows)
         if day:
             # Brings each day's rows together, yet spreads a day that is too large for one task.
@@ -176,15 +183,21 @@ class Table:
             return [name] if row_count else [], row_count
         return [f"{name}/{child}" for child in _partition_folders(self.spark, f"{self.path}/{name}")], row_count
 
+    def _parse(self, text: str) -> date | int | None:
+        """A partition value: a bucket number, a date or a ``yyyyMMdd`` key."""
+        if text == _NULL_DAY:
+            return None
+        return int(text) if self.schema.bucket_column else date.fromisoformat(text.zfill(8))
+
+    def _falls_on(self, folder: str, days: SomeDays | None) -> bool:
+        return days is None or self.partition_of(folder) in days
+
     def _current(self) -> _Version:
-        names = [name for name in list_folder(self.spark, f"{self.path}/_versions") if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        return _Version(**self._versions.read())
 
     def _publish(self, previous: _Version, folders: list[str], delivery: int | None) -> None:
         version = _Version(previous.number + 1, folders, previous.delivery if delivery is None else delivery)
-        create_text(self.spark, f"{self.path}/_versions/{version.number:010}.json", json.dumps(asdict(version)))
+        self._versions.write(asdict(version))
 
 
 @lru_cache(maxsize=32)
@@ -198,16 +211,3 @@ def _scan(spark: SparkSession, schema: TableSchema, path: str, folders: tuple[st
 
 def _partition_folders(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_folder(spark, folder) if "=" in name]
-
-
-def _parse_day(text: str) -> date | None:
-    """A partition value, either a date or a ``yyyyMMdd`` key."""
-    return None if text == _NULL_DAY else date.fromisoformat(text.zfill(8))
-
-
-def _day_in(folder: str) -> date | None:
-    return _parse_day(folder.rpartition("=")[2]) if "/" in folder else None
-
-
-def _falls_on(folder: str, days: SomeDays | None) -> bool:
-    return days is None or _day_in(folder) in days

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from aeromart.days import Days
 from aeromart.schema import Field, TableSchema
 from aeromart.session import concurrently, default_settings
+from aeromart.storage import journal
 from aeromart.storage.files import create_text, read_text
 from aeromart.storage.scratch import scratch_folder
 from aeromart.storage.table import Table
@@ -89,6 +90,16 @@ def test_a_delivery_number_is_kept_until_the_table_is_cleared(spark, table):
     assert table.last_delivery() == 0
 
 
+def test_the_latest_version_is_found_in_few_probes(spark, tmp_path, monkeypatch):
+    probes = []
+    monkeypatch.setattr(journal, "file_finder", lambda *_: lambda name: probes.append(name) or (tmp_path / name).exists())
+    for number in range(1, 2001):
+        (tmp_path / f"{number:010}.json").write_text(f'{{"number": {number}}}')
+        if number in (1, 2, 3, 1023, 1024, 2000):
+            probes.clear()
+            assert journal.Journal(spark, str(tmp_path)).read() == {"number": number} and len(probes) <= 22
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     create_text(spark, f"{tmp_path}/one", "first")
     with pytest.raises(FileExistsError):
