@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.catalog import JOINT_REPORTS, SOURCE_CHECKS, WAREHOUSE_REPORTS
 from aeromart.days import SAFETY_DELAY_HOURS, Days
-from aeromart.plans import refresh, repair
+from aeromart.plans import refresh, repair, restate
 from aeromart.plans.control import NotInitialized, Run
 from aeromart.quality.quarantine import Quarantine
 from aeromart.quality.validation import validate_load
+from aeromart.reports import views
 from aeromart.reports.export import export_flight_performance
-from aeromart.reports.views import keep_views_current, publish_views
 from aeromart.session import build_session
 from aeromart.sources.database import DatabaseSource, extract_snapshot
 from aeromart.sources.dump import DumpImport
 from aeromart.sources.landing import LandingZone, land_events, land_master_data
 from aeromart.sources.readers import CatalogSource, FileSource, SchemaMismatch, Source
 from aeromart.sources.tables import DUMP_LINE, FLIGHT, OPERATIONAL_TABLES
-from aeromart.star.tables import WAREHOUSE_TABLES
 from aeromart.star.warehouse import Warehouse
 from aeromart.streaming.warehouse import refresh_from_stream
 
@@ -34,7 +33,8 @@ _OPTIONS = {
     "--source-kind": dict(choices=(*FILE_FORMATS, "landed", "catalog", "jdbc"), default="parquet"),
     "--source-options": dict(type=Path, help="a JSON file of reader options, such as JDBC credentials"),
     "--warehouse": dict(required=True, help="the warehouse's folder"),
-    "--publish-to": dict(metavar="DATABASE", help="refresh the dashboard views in this catalog database"),
+    "--publish-to": dict(metavar="DATABASE", help="from now on, publish tables and views in this catalog database"),
+    "--database": dict(default="default", help="the catalog database in which the export gets its name"),
     "--to": dict(required=True, metavar="FOLDER", help="where to write"),
     "--months": dict(type=int, default=refresh.INITIAL_MONTHS),
     "--batch-days": dict(type=int, default=1, help="the most days that one refresh loads"),
@@ -49,7 +49,7 @@ _OPTIONS = {
     "name": dict(choices=sorted(WAREHOUSE_REPORTS | JOINT_REPORTS), metavar="NAME", help="one of %(choices)s"),
     "check": dict(choices=sorted(SOURCE_CHECKS)),
     "statement": dict(help="a Spark SQL query"),
-    "database": dict(help="the catalog database for the views"),
+    "database": dict(help="the catalog database for the tables and views"),
 }
 _SOURCE = ("--source", "--source-kind", "--source-options")
 _LOAD = (*_SOURCE, "--warehouse", "--publish-to")
@@ -83,7 +83,8 @@ class Invocation:
         """The warehouse to load into."""
         warehouse = Warehouse(self.spark, self.arguments.warehouse)
         if self.arguments.publish_to:
-            keep_views_current(warehouse, self.arguments.publish_to)
+            for kind in ("tables", "views"):
+                views.keep_current(warehouse, kind, self.arguments.publish_to)
         return warehouse
 
     def loaded_warehouse(self) -> Warehouse:
@@ -165,6 +166,15 @@ def _correct(call: Invocation) -> None:
         print("no correction affects a loaded day")
 
 
+@_command("restate", *_LOAD)
+def _restate(call: Invocation) -> None:
+    """Carry revised flights into the flight, booking and traffic facts."""
+    if run := restate.restate_flights(call.source(), call.warehouse()):
+        _print_run(run)
+    else:
+        print("no revision changes a loaded day")
+
+
 @_command("stream", *_LOAD, "--state")
 def _stream(call: Invocation) -> None:
     """Take in new flight files and load the days that they close."""
@@ -176,7 +186,8 @@ def _stream(call: Invocation) -> None:
 @_command("validate", *_SOURCE, "--warehouse")
 def _validate(call: Invocation) -> None:
     """Check the warehouse against the source; exits with status 1 if flights are missing."""
-    result = validate_load(call.source(), call.loaded_warehouse()).first()
+    warehouse = call.loaded_warehouse()
+    result = validate_load(warehouse.amend(call.source()), warehouse).first()
     for name, value in result.asDict().items():
         print(f"{name}: {value}")
     if not result.passed:
@@ -186,11 +197,11 @@ def _validate(call: Invocation) -> None:
 @_command("report", "name", "--warehouse", *_SOURCE, "--output", "--rows")
 def _report(call: Invocation) -> None:
     """Run a report or check against the warehouse."""
-    name = call.arguments.name
+    name, warehouse = call.arguments.name, call.loaded_warehouse()
     if name in WAREHOUSE_REPORTS:
-        result = WAREHOUSE_REPORTS[name](call.loaded_warehouse())
+        result = WAREHOUSE_REPORTS[name](warehouse)
     else:
-        result = JOINT_REPORTS[name](call.source(), call.loaded_warehouse())
+        result = JOINT_REPORTS[name](warehouse.amend(call.source()), warehouse)
     _deliver(result, call.arguments)
 
 
@@ -204,9 +215,8 @@ def _inspect(call: Invocation) -> None:
 def _sql(call: Invocation) -> None:
     """Run Spark SQL over the warehouse's tables, the dashboard views and, if given, the source's tables."""
     warehouse = call.loaded_warehouse()
-    publish_views(warehouse)
-    for table in WAREHOUSE_TABLES:
-        warehouse.read(table).createOrReplaceTempView(table.name)
+    views.name_tables(warehouse)
+    views.name_views(warehouse)
     if call.arguments.source:
         for table in OPERATIONAL_TABLES:
             call.source().read(table).createOrReplaceTempView(table.name)
@@ -215,14 +225,21 @@ def _sql(call: Invocation) -> None:
 
 @_command("publish", "database", "--warehouse")
 def _publish(call: Invocation) -> None:
-    """Publish the dashboard views in a catalog database."""
-    publish_views(call.loaded_warehouse(), call.arguments.database)
+    """Publish the tables and the dashboard views in a catalog database, now and after every later load."""
+    views.publish_tables(call.loaded_warehouse(), call.arguments.database)
+    views.publish_views(call.loaded_warehouse(), call.arguments.database)
+
+
+@_command("unpublish", "database", "--warehouse")
+def _unpublish(call: Invocation) -> None:
+    """Stop renewing the names in a catalog database."""
+    views.stop_publishing(call.loaded_warehouse(), call.arguments.database)
 
 
-@_command("export", "--warehouse", "--to")
+@_command("export", "--warehouse", "--to", "--database")
 def _export(call: Invocation) -> None:
-    """Export one wide row per flight and print the folder that holds them."""
-    print(*export_flight_performance(call.loaded_warehouse(), call.arguments.to).folders())
+    """Export one wide row per flight under the name flight_performance, and print the folder that holds them."""
+    print(*export_flight_performance(call.loaded_warehouse(), call.arguments.to, call.arguments.database).folders())
 
 
 @_command("unused", "--warehouse")

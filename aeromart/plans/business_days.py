@@ -15,26 +15,31 @@ from aeromart.star.tables import DAY_STATUS
 from aeromart.star.warehouse import Warehouse
 
 
-def day_status(source: Source, as_of: datetime, delay_hours: int = SAFETY_DELAY_HOURS) -> DataFrame:
-    """Each day with a departure, OPEN or CLOSED at ``as_of``, with its source row counts."""
+def source_volumes(source: Source) -> DataFrame:
+    """Each ``business_date`` with a departure, and its numbers of source flights and readings."""
     flights = source.rows_per_day(FLIGHT).withColumnRenamed("count", "source_flights")
     readings = source.rows_per_day(WEATHER).withColumnRenamed("count", "source_weather_rows")
+    return flights.join(readings, "business_date", "left").fillna(0)
+
+
+def day_status(volumes: DataFrame, as_of: datetime, delay_hours: int = SAFETY_DELAY_HOURS) -> DataFrame:
+    """The rows of :func:`source_volumes`, each OPEN or CLOSED at ``as_of``."""
     is_closed = F.col("business_date") <= last_closed_day(as_of, delay_hours)
-    return flights.join(readings, "business_date", "left").select(
+    return volumes.select(
         "business_date",
         F.when(is_closed, "CLOSED").otherwise("OPEN").alias("status"),
         F.when(is_closed, closed_at("business_date", delay_hours)).alias("closed_at"),
         "source_flights",
-        F.coalesce("source_weather_rows", F.lit(0)).alias("source_weather_rows"),
+        "source_weather_rows",
     )
 
 
 def store_day_status(
-    source: Source, warehouse: Warehouse, as_of: datetime, delay_hours: int = SAFETY_DELAY_HOURS
+    volumes: DataFrame, warehouse: Warehouse, as_of: datetime, delay_hours: int = SAFETY_DELAY_HOURS
 ) -> None:
     """Upsert the stored day status. A day's ``updated_at`` moves only when something about it changes."""
     table = warehouse.table(DAY_STATUS)
-    current = day_status(source, as_of, delay_hours)
+    current = day_status(volumes, as_of, delay_hours)
     changes = changed_rows(table.read().drop("updated_at"), current, DAY_STATUS.key)
     table.put(changes.withColumn("updated_at", F.current_timestamp()))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
 from aeromart.operators.merge import union_all
-from aeromart.plans import business_days, refresh, repair
+from aeromart.plans import business_days, refresh, repair, restate
 from aeromart.plans.control import Run, read_control
 from aeromart.quality.validation import booking_totals, daily_volumes
 from aeromart.sources.changes import (
@@ -21,7 +21,7 @@ from aeromart.sources.tables import AIRPORT_REVISION, BOOKING, BOOKING_CORRECTIO
 from aeromart.star import loading, revisions
 from aeromart.star.model import DerivedStar
 from aeromart.star.queries import warehouse_with_flights
-from aeromart.star.tables import DAY_STATUS, DIM_AIRLINE, DIM_AIRPLANE, DIM_AIRPORT, DIM_ROUTE, RUN_LOG
+from aeromart.star.tables import DAY_STATUS, DIM_AIRLINE, DIM_AIRPLANE, DIM_AIRPORT, DIM_ROUTE, FACT_BOOKING, ROUTE, RUN_LOG
 from aeromart.star.warehouse import Warehouse
 from aeromart.storage.scratch import scratch_folder
 from aeromart.storage.table import Table
@@ -114,11 +114,33 @@ def refresh_reference_dimensions(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def catch_up_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all but the last day, revise the airports and refresh; one row per route with the run that added it."""
+    source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
+    days = source.departure_days()
+    refresh.full_rebuild(source, warehouse, window=Days(days.first, days.last - ONE_DAY))
+    first_keys = warehouse.read(DIM_ROUTE).select(*ROUTE, F.col("route_key").alias("key_after_first"))
+    refresh.refresh(after_airport_revisions(source), warehouse, closing_time(days.last, SAFETY_DELAY_HOURS))
+    return (
+        warehouse.read(DIM_ROUTE)
+        .join(first_keys, ROUTE, "left")
+        .join(warehouse.flights().groupBy("route_key").count(), "route_key", "left")
+        .select(
+            *ROUTE,
+            (1 + F.col("key_after_first").isNull().cast("long")).alias("added_by_run"),
+            "route_label",
+            F.coalesce("count", F.lit(0)).alias("stored_flights"),
+            "key_after_first",
+            "route_key",
+        )
+    )
+
+
 def business_day_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each business day, OPEN or CLOSED at the latest departure, with its source row counts."""
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
     if clock := source.latest_departure():
-        business_days.store_day_status(source, warehouse, clock)
+        business_days.store_day_status(business_days.source_volumes(source), warehouse, clock)
     return warehouse.read(DAY_STATUS).drop("updated_at")
 
 
@@ -163,6 +185,28 @@ def replay_corrected_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.traffic()
 
 
+def restate_revised_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all days and carry the flight revisions into the facts; one row per stored flight with its outcome."""
+    source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
+    times = {"departure_datetime": "departure", "arrival_datetime": "arrival"}
+    values = ["flightno", *ROUTE, *times.values(), "airline_id", "airplane_id"]
+    refresh.full_rebuild(source, warehouse)
+    before = warehouse.flights().withColumnsRenamed(times).select("flight_id", F.struct(*values).alias("before"))
+    restate.restate_flights(source, warehouse)
+    outcome = F.when(F.col("before") == F.struct(*values), "unchanged").when(F.col("before").isNull(), "inserted")
+    sales = warehouse.read(FACT_BOOKING).selectExpr(
+        "flight_id", "booking_count AS bookings", "total_revenue AS revenue", "departure_date_key AS booking_date_key"
+    )
+    return (
+        warehouse.flights()
+        .withColumnsRenamed(times)
+        .join(before, "flight_id", "left")
+        .select("flight_id", *values, outcome.otherwise("updated").alias("outcome"), "capacity")
+        .join(sales, "flight_id", "left")
+        .fillna(0, ["bookings", "revenue"])
+    )
+
+
 def upsert_dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the airport dimension and merge the revisions; one row per airport with its outcome."""
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)

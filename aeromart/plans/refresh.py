@@ -4,17 +4,19 @@ The mark in the control row moves only after all facts of a batch are written, a
 repeated. So whatever stops a run, starting it again ends in the same warehouse as an undisturbed run.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime
 from textwrap import shorten
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.days import NO_DAYS, ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
 from aeromart.functions.dates import day_of
-from aeromart.plans.business_days import pending_days, store_day_status
+from aeromart.plans.business_days import pending_days, source_volumes, store_day_status
 from aeromart.plans.control import Control, RowCounts, Run, Status, new_run, read_control, record_run, write_control
+from aeromart.reports.views import republish
 from aeromart.session import concurrently, default_settings
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import FLIGHT
@@ -43,8 +45,8 @@ def initial_load(
     ``batch_days`` and ``delay_hours`` are stored for the refreshes that follow.
     """
     months = max(months, 1)
-    window = Days.months_from(_source_days(source).first, months)
-    return _start_over(source, warehouse, window, months, batch_days, delay_hours)
+    volumes, days = _count_days(source)
+    return _start_over(source, warehouse, volumes, Days.months_from(days.first, months), months, batch_days, delay_hours)
 
 
 def full_rebuild(
@@ -56,19 +58,33 @@ def full_rebuild(
 ) -> Run:
     """Empty the warehouse and load every source day, or just ``window``, in one run."""
     if window is None:
-        window = _source_days(source)
+        volumes, window = _count_days(source)
     else:
         source.verify()
+        volumes = source_volumes(source)
     months = len({(day.year, day.month) for day in window})
-    return _start_over(source, warehouse, window, months, batch_days, delay_hours)
+    return _start_over(source, warehouse, volumes, window, months, batch_days, delay_hours)
 
 
 def refresh(source: Source, warehouse: Warehouse, as_of: datetime) -> Run:
     """Load the next batch of days that are closed at ``as_of``, or log that none is due."""
+    return next(refreshes(source, warehouse, as_of))
+
+
+def refreshes(source: Source, warehouse: Warehouse, as_of: datetime) -> Iterator[Run]:
+    """One refresh after another, for as long as the caller asks.
+
+    What does not depend on the batch is done by the first alone: counting the source's days, storing their
+    status and bringing the master data up to date.
+    """
     control = read_control(warehouse)
-    pending = pending_days(_source_days(source), control.last_loaded_date, as_of, control.safety_delay_hours)
-    control = replace(control, as_of=as_of, closed_until_date=pending.last)
-    return _advance(source, warehouse, control, pending, pending.head(control.batch_days) if pending else None)
+    volumes, source_days = _count_days(source)
+    while True:
+        pending = pending_days(source_days, control.last_loaded_date, as_of, control.safety_delay_hours)
+        control = replace(control, as_of=as_of, closed_until_date=pending.last)
+        batch = pending.head(control.batch_days) if pending else None
+        yield _advance(source, warehouse, control, volumes, pending, batch)
+        control, volumes = read_control(warehouse), None
 
 
 def catch_up(
@@ -76,10 +92,12 @@ def catch_up(
 ) -> list[Run]:
     """Refresh batch after batch until a run finds no closed day waiting."""
     runs: list[Run] = []
-    while not runs or runs[-1].status != Status.SKIPPED:
-        runs.append(refresh(source, warehouse, as_of))
+    for run in refreshes(source, warehouse, as_of):
+        runs.append(run)
         if after_run:
-            after_run(runs[-1])
+            after_run(run)
+        if run.status == Status.SKIPPED:
+            break
     return runs
 
 
@@ -88,16 +106,16 @@ def backfill(source: Source, warehouse: Warehouse, days: Days) -> Run:
     if not days:
         raise ValueError("there are no days to backfill")
     source.verify()
-    run = _logged_load(source, warehouse, days, days)
-    warehouse.announce_run()
+    run = logged_run(warehouse, days, days, lambda: load_days(source, warehouse, days))
+    republish(warehouse)
     return run
 
 
-def load_days(source: Source, warehouse: Warehouse, days: Days) -> RowCounts:
-    """Write the five dimensions and then the four facts for ``days``."""
+def load_days(source: Source, warehouse: Warehouse, days: Days, master_data: bool = True) -> RowCounts:
+    """Write the five dimensions, or without ``master_data`` just calendar and routes, and then the four facts."""
     if not days:
         return RowCounts()
-    spark = warehouse.spark
+    spark, source = warehouse.spark, warehouse.amend(source)
     # Several steps need these flights. Copying them out once means one scan and the same rows for all.
     flights, seen = materialize_measuring(source.read(FLIGHT, days), arrivals=F.collect_set(day_of("arrival")))
     source = source.replacing({FLIGHT: flights})
@@ -107,7 +125,13 @@ def load_days(source: Source, warehouse: Warehouse, days: Days) -> RowCounts:
         loading.load_calendar(warehouse, with_arrivals.span)
         return with_arrivals
 
-    touched, _ = concurrently(spark, load_calendar, lambda: loading.load_dimensions(source, warehouse, days))
+    def load_other_dimensions() -> None:
+        if master_data:
+            loading.load_dimensions(source, warehouse, days)
+        else:
+            loading.load_routes(flights, warehouse, days)
+
+    touched, _ = concurrently(spark, load_calendar, load_other_dimensions)
 
     def load_flight_facts() -> tuple[int, int, int]:
         added = loading.load_flights(source, warehouse, days)
@@ -123,12 +147,31 @@ def load_days(source: Source, warehouse: Warehouse, days: Days) -> RowCounts:
     return RowCounts(*counts, weather)
 
 
-def _source_days(source: Source) -> Days:
-    """The source's departure days, after making sure that it is fit to load from."""
-    _, days = concurrently(source.spark, source.verify, source.departure_days)
-    if not days:
+def logged_run(warehouse: Warehouse, requested: Days, days: Days | None, work: Callable[[], RowCounts]) -> Run:
+    """Do ``work`` as a run that loads ``days``, or is skipped if they are None. Any error is logged and passed on."""
+    if days is None:
+        run, outcome = new_run(warehouse, requested, NO_DAYS, NOTHING_DUE), (Status.SKIPPED, NOTHING_DUE)
+    else:
+        run = record_run(warehouse, new_run(warehouse, requested, days, f"Loading {len(days)} business day(s)"))
+        outcome = Status.SUCCESS, LOADED_THROUGH.format(day=days.last)
+    try:
+        counts = work()
+    except Exception as error:
+        record_run(warehouse, run.ended(Status.FAILED, _summary(error)))
+        raise
+    return record_run(warehouse, replace(run, counts=counts).ended(*outcome))
+
+
+def _count_days(source: Source) -> tuple[DataFrame, Days]:
+    """The source's rows per day and the span of those days, after making sure that it is fit to load from."""
+
+    def count() -> tuple[DataFrame, dict]:
+        return materialize_measuring(source_volumes(source), first=F.min("business_date"), last=F.max("business_date"))
+
+    _, (volumes, span) = concurrently(source.spark, source.verify, count)
+    if span["first"] is None:
         raise ValueError("the source has no flights")
-    return days
+    return volumes, Days(**span)
 
 
 def _stored_arrival_days(warehouse: Warehouse, days: Days) -> Days:
@@ -139,7 +182,13 @@ def _stored_arrival_days(warehouse: Warehouse, days: Days) -> Days:
 
 
 def _start_over(
-    source: Source, warehouse: Warehouse, window: Days, months: int, batch_days: int, delay_hours: int
+    source: Source,
+    warehouse: Warehouse,
+    volumes: DataFrame,
+    window: Days,
+    months: int,
+    batch_days: int,
+    delay_hours: int,
 ) -> Run:
     control = Control(
         as_of=closing_time(window.last, delay_hours),
@@ -151,42 +200,41 @@ def _start_over(
     )
     warehouse.reset()
     write_control(warehouse, control)
-    return _advance(source, warehouse, control, window, window)
+    return _advance(source, warehouse, control, volumes, window, window)
 
 
-def _advance(source: Source, warehouse: Warehouse, control: Control, requested: Days, batch: Days | None) -> Run:
-    """Rebuild the day status, load ``batch`` if there is one, and store the outcome in the control row."""
+def _advance(
+    source: Source,
+    warehouse: Warehouse,
+    control: Control,
+    volumes: DataFrame | None,
+    requested: Days,
+    batch: Days | None,
+) -> Run:
+    """Load ``batch`` if there is one, and store the outcome in the log and the control row alike.
 
-    def load_batch() -> Run:
-        if batch is not None:
-            return _logged_load(source, warehouse, requested, batch)
-        skipped = new_run(warehouse, requested, NO_DAYS, NOTHING_DUE).ended(Status.SKIPPED, NOTHING_DUE)
-        return record_run(warehouse, skipped)
+    ``volumes`` is None if an earlier run of the same call has stored the day status and the master data.
+    """
 
-    try:
-        run, _ = concurrently(
-            warehouse.spark,
-            load_batch,
-            lambda: store_day_status(source, warehouse, control.as_of, control.safety_delay_hours),
-        )
-    except Exception as error:
-        write_control(warehouse, replace(control, last_status=Status.FAILED, last_message=_summary(error)))
-        raise
-    mark = control.last_loaded_date if batch is None else batch.last
-    write_control(warehouse, replace(control, last_loaded_date=mark, last_status=run.status, last_message=run.message))
-    warehouse.announce_run()
-    return run
+    def store_status() -> None:
+        if volumes is not None:
+            store_day_status(volumes, warehouse, control.as_of, control.safety_delay_hours)
 
+    def load_batch() -> RowCounts:
+        return load_days(source, warehouse, batch or NO_DAYS, master_data=volumes is not None)
 
-def _logged_load(source: Source, warehouse: Warehouse, requested: Days, days: Days) -> Run:
-    run = record_run(warehouse, new_run(warehouse, requested, days, f"Loading {len(days)} business day(s)"))
+    run = None
     try:
-        counts = load_days(source, warehouse, days)
+        run = logged_run(warehouse, requested, batch, lambda: concurrently(source.spark, load_batch, store_status)[0])
+        outcome = replace(control, last_status=run.status, last_message=run.message)
+        write_control(warehouse, outcome if batch is None else replace(outcome, last_loaded_date=batch.last))
     except Exception as error:
-        record_run(warehouse, run.ended(Status.FAILED, _summary(error)))
+        if run:
+            record_run(warehouse, run.ended(Status.FAILED, _summary(error)))
+        write_control(warehouse, replace(control, last_status=Status.FAILED, last_message=_summary(error)))
         raise
-    message = LOADED_THROUGH.format(day=days.last)
-    return record_run(warehouse, replace(run, counts=counts).ended(Status.SUCCESS, message))
+    republish(warehouse)
+    return run
 
 
 def _summary(error: Exception) -> str:

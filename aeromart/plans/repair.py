@@ -1,6 +1,6 @@
 """Bringing late rows and corrections into loaded days, which the daily refresh never looks at again."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,18 @@ from aeromart.operators.joins import narrowed_to
 from aeromart.operators.merge import absent_from
 from aeromart.plans.control import Run, read_control
 from aeromart.plans.refresh import backfill
-from aeromart.sources.changes import after_booking_corrections
+from aeromart.sources.changes import latest_booking_corrections
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import BOOKING, BOOKING_CORRECTION, FLIGHT, WEATHER
 from aeromart.star.loading import loadable_flights
-from aeromart.star.tables import FACT_WEATHER
+from aeromart.star.tables import APPLIED_BOOKING_CORRECTION, FACT_WEATHER
 from aeromart.star.warehouse import Warehouse
 
 
 def incomplete_days(source: Source, warehouse: Warehouse) -> Days:
     """The days through the mark on which the source has a valid flight or a reading that is not stored."""
     loaded = Days(source.departure_days().first, read_control(warehouse).last_loaded_date)
-    missing_flights = loadable_flights(source.read(FLIGHT, loaded), source, warehouse)
+    missing_flights = loadable_flights(warehouse.amend(source).read(FLIGHT, loaded), source, warehouse)
     readings = source.read(WEATHER, loaded).select(date_key("log_date"), "log_time", "station").distinct()
     missing_readings = absent_from(readings.toDF(*FACT_WEATHER.key), warehouse.weather(), FACT_WEATHER.key)
     return _days_named_by(missing_readings.select("date_key").union(missing_flights.select("departure_date_key")))
@@ -39,15 +39,27 @@ def corrected_days(source: Source, warehouse: Warehouse, since: datetime = datet
     corrections = source.read(BOOKING_CORRECTION)
     corrected = corrections.where(F.col("changed_at") >= local_time(since)).select("booking_id").distinct()
     originals = narrowed_to(source.read(BOOKING), corrected, "booking_id")
-    versions = originals.unionByName(corrections.select(*BOOKING.columns)).join(corrected, "booking_id", "left_semi")
+    changes = corrections.unionByName(warehouse.read(APPLIED_BOOKING_CORRECTION)).select(*BOOKING.columns)
+    versions = originals.unionByName(changes).join(corrected, "booking_id", "left_semi")
     flights = warehouse.flights().join(versions.select("flight_id").distinct(), "flight_id")
     return _days_named_by(flights.select("departure_date_key"))
 
 
 def replay_corrected_days(source: Source, warehouse: Warehouse, since: datetime = datetime.min) -> Run | None:
-    """Carry booking corrections into the booking and traffic facts by replaying only the days they affect."""
-    days = corrected_days(source, warehouse, since)
-    return backfill(after_booking_corrections(source), warehouse, days) if days else None
+    """Carry booking corrections into the booking and traffic facts by replaying only the days they affect.
+
+    The warehouse keeps each booking's deciding correction, so later loads follow it even if the feed forgets it.
+    The days to replay are noted first, so that a restart finishes a stopped run.
+    """
+    unfinished = map(date.fromisoformat, warehouse.notes.read().get("correcting", ()))
+    days = Days.of([*corrected_days(source, warehouse, since), *unfinished])
+    warehouse.notes.update(correcting=[*map(str, days)])
+    applied = warehouse.table(APPLIED_BOOKING_CORRECTION)
+    recent = source.read(BOOKING_CORRECTION).where(F.col("changed_at") >= local_time(since))
+    applied.replace(latest_booking_corrections(applied.read().unionByName(recent)))
+    run = backfill(source, warehouse, days) if days else None
+    warehouse.notes.update(correcting=[])
+    return run
 
 
 def _days_named_by(date_keys: DataFrame) -> Days:

@@ -1,10 +1,9 @@
--- A flight that loses all its bookings keeps the measures it was loaded with.
 WITH corrected AS (
     SELECT flight_id, count(*) AS bookings, sum(price) AS revenue FROM corrected_booking GROUP BY flight_id
 ),
 replayed AS (
     SELECT side = 'departure' AS departs, airport_id, instant,
-           coalesce(c.bookings, m.bookings) AS bookings, coalesce(c.revenue, m.revenue) AS revenue
+           coalesce(c.bookings, 0) AS bookings, coalesce(c.revenue, 0) AS revenue
     FROM movement m LEFT JOIN corrected c USING (flight_id)
 )
 SELECT strftime(instant, '%Y%m%d')::INT AS date_key, airport_id,

@@ -9,6 +9,7 @@ from aeromart.functions.text import route_label
 from aeromart.schema import Field, TableSchema
 from aeromart.star.dimensions import with_distance
 from aeromart.star.model import Star
+from aeromart.storage.names import create_database, name_table
 from aeromart.storage.table import Table
 
 FLIGHT_PERFORMANCE = TableSchema(
@@ -48,11 +49,14 @@ def flight_performance(star: Star) -> DataFrame:
     )
 
 
-def export_flight_performance(star: Star, folder: str) -> Table:
+def export_flight_performance(star: Star, folder: str, database: str = "default") -> Table:
     """Write the export into ``folder`` in the place of any earlier one.
 
-    The returned table's ``folders()`` names the one plain Parquet folder to hand to the dashboard tool.
+    Dashboards bind to ``flight_performance`` in the catalog ``database``, which always shows the latest export.
+    For a tool without the catalog, the returned table's ``folders()`` names the one plain Parquet folder.
     """
     table = Table(star.spark, folder, FLIGHT_PERFORMANCE)
     table.replace(flight_performance(star))
+    create_database(star.spark, database)
+    name_table(table, database)
     return table

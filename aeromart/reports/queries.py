@@ -4,18 +4,20 @@ Business reports derive the star on the fly. Reports on the load itself work on
 """
 
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, closing_time
-from aeromart.functions.money import MONEY
+from aeromart.functions.money import MONEY, money_sum
 from aeromart.operators.merge import union_all
 from aeromart.plans.refresh import backfill, full_rebuild, initial_load, refresh
 from aeromart.reports import dashboard, export, fleet, health, revenue, tickets, traffic, views, weather
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import AIRPORT_GEO, BOOKING
 from aeromart.star.model import DerivedStar
+from aeromart.star.tables import FACT_BOOKING, FACT_TRAFFIC, WAREHOUSE_TABLES
 from aeromart.star.warehouse import Warehouse
 from aeromart.storage.scratch import scratch_folder
 from aeromart.storage.table import Table
@@ -98,6 +100,32 @@ def _view_totals(name: str, view: DataFrame) -> DataFrame:
     )
 
 
+def publish_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load one month, publish the twelve tables and refresh; each table's totals, read by name after both runs."""
+    source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
+    database = f"warehouse_{uuid4().hex}"
+    first = initial_load(source, warehouse, months=1)
+    views.publish_tables(warehouse, database)
+    after_first = _published_totals(spark, database, first.run_id)
+    next_close = closing_time(first.loaded.last + ONE_DAY, SAFETY_DELAY_HOURS)
+    second = refresh(source, Warehouse(spark, warehouse.folder), next_close)
+    return after_first.unionByName(_published_totals(spark, database, second.run_id))
+
+
+def _published_totals(spark: SparkSession, database: str, run_id: int) -> DataFrame:
+    amounts = {FACT_BOOKING: "total_revenue", FACT_TRAFFIC: "departure_revenue"}
+    revenues = {schema: F.coalesce(money_sum(amount), F.lit(0)) for schema, amount in amounts.items()}
+    return union_all(
+        spark.table(f"{database}.{schema.name}").agg(
+            F.lit(run_id).cast("long").alias("run_id"),
+            F.lit(schema.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            revenues.get(schema, F.lit(None)).cast(MONEY).alias("revenue"),
+        )
+        for schema in WAREHOUSE_TABLES
+    )
+
+
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures: flights, bookings, revenue, network size and load factor."""
     return revenue.headline_figures(DerivedStar.of_files(spark, source_dir))

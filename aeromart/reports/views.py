@@ -1,4 +1,10 @@
-"""Making the dashboard's eight reports available by name to SQL and BI clients."""
+"""Making the dashboard's eight reports and the twelve tables available by name to SQL and BI clients.
+
+The warehouse remembers what was published where, and every later run renews those names, whichever process
+starts it. While a run is under way they go on showing the previous one, never a half-loaded day.
+
+Without ``database`` the names are temporary views of the session. With it any client of the catalog sees them.
+"""
 
 from functools import partial
 from uuid import uuid4
@@ -7,11 +13,13 @@ from pyspark.sql import DataFrame
 
 from aeromart.reports import dashboard, health
 from aeromart.session import concurrently
+from aeromart.star.tables import WAREHOUSE_TABLES
 from aeromart.star.warehouse import Warehouse
+from aeromart.storage.names import create_database, name_table
 
 VIEWS = {
-    "vw_top_airport_map_traffic": dashboard.top_airport_map_traffic,
-    "vw_top_revenue_airports_map": dashboard.top_revenue_airports_map,
+    "vw_top20_airport_map_traffic": dashboard.top_airport_map_traffic,
+    "vw_top20_revenue_airports_map": dashboard.top_revenue_airports_map,
     "vw_top_countries_by_revenue": dashboard.top_countries_by_revenue,
     "vw_top_airlines_by_revenue": dashboard.top_airlines_by_revenue,
     "vw_monthly_revenue_trend": dashboard.monthly_revenue_trend,
@@ -22,23 +30,38 @@ VIEWS = {
 
 
 def publish_views(warehouse: Warehouse, database: str | None = None) -> None:
-    """Publish the views now, and again after each later run on this warehouse handle.
+    """Publish the reports, now and after every run. In a database they read stored results and scan no fact."""
+    name_views(warehouse, database)
+    keep_current(warehouse, "views", database)
+
+
+def publish_tables(warehouse: Warehouse, database: str | None = None) -> None:
+    """Publish the tables, now and after every run. No row is copied."""
+    name_tables(warehouse, database)
+    keep_current(warehouse, "tables", database)
+
 
-    While a run is under way the views go on showing the previous one, never a half-loaded day.
+def keep_current(warehouse: Warehouse, kind: str, database: str | None) -> None:
+    """Have every later run publish the ``"views"`` or the ``"tables"`` in ``database``."""
+    published = warehouse.notes.read().get("published", [])
+    if [kind, database] not in published:
+        warehouse.notes.update(published=[*published, [kind, database]])
 
-    Without ``database`` they are temporary views of the session. With it they are catalog views over
-    stored results, which any client of the catalog can query without scanning a fact.
-    """
-    keep_views_current(warehouse, database)
-    _replace_views(warehouse, database)
 
+def stop_publishing(warehouse: Warehouse, database: str | None) -> None:
+    """Leave the names in ``database`` as they are from now on."""
+    published = warehouse.notes.read().get("published", [])
+    warehouse.notes.update(published=[target for target in published if target[1] != database])
 
-def keep_views_current(warehouse: Warehouse, database: str | None = None) -> None:
-    """Like :func:`publish_views`, but starting with the next run."""
-    warehouse.subscribe(f"views in {database}", partial(_replace_views, warehouse, database))
 
+def republish(warehouse: Warehouse) -> None:
+    for kind, database in warehouse.notes.read().get("published", []):
+        {"views": name_views, "tables": name_tables}[kind](warehouse, database)
+
+
+def name_views(warehouse: Warehouse, database: str | None = None) -> None:
+    """Point the reports' names at the present rows, this once."""
 
-def _replace_views(warehouse: Warehouse, database: str | None) -> None:
     def replace_view(name: str) -> None:
         rows = VIEWS[name](warehouse)
         if database:
@@ -47,10 +70,18 @@ def _replace_views(warehouse: Warehouse, database: str | None) -> None:
             rows.createOrReplaceTempView(name)
 
     if database:
-        warehouse.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+        create_database(warehouse.spark, database)
     concurrently(warehouse.spark, *(partial(replace_view, name) for name in VIEWS))
 
 
+def name_tables(warehouse: Warehouse, database: str | None = None) -> None:
+    """Point the tables' names at the present rows, this once."""
+    if database:
+        create_database(warehouse.spark, database)
+    for schema in WAREHOUSE_TABLES:
+        name_table(warehouse.table(schema), database)
+
+
 def _replace_catalog_view(rows: DataFrame, folder: str, view: str) -> None:
     rows.write.parquet(folder)
     rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")

@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.days import SAFETY_DELAY_HOURS
+from aeromart.days import SAFETY_DELAY_HOURS, Days
 from aeromart.functions.dates import received_late
+from aeromart.operators.joins import narrowed_to
 from aeromart.operators.merge import absent_from, last_per_key, replace_by_key
-from aeromart.sources.readers import DATED_BY, Source
+from aeromart.schema import TableSchema
+from aeromart.sources.readers import DATED_BY, Source, on_days
 from aeromart.sources.tables import (
     AIRPORT,
     AIRPORT_GEO,
@@ -57,13 +59,15 @@ def after_airport_revisions(source: Source) -> Source:
     return source.adjusting({AIRPORT: revise, AIRPORT_GEO: revise})
 
 
-def after_flight_revisions(source: Source) -> Source:
-    revise = partial(replace_by_key, rows=latest_flight_revisions(source.read(FLIGHT_REVISION)), key=FLIGHT.key)
-    return source.adjusting({FLIGHT: revise})
+def after_flight_revisions(source: Source, revisions: DataFrame | None = None) -> Source:
+    """The source after ``revisions``, by default those of its own feed."""
+    return _RevisedSource(source, source.read(FLIGHT_REVISION) if revisions is None else revisions)
 
 
-def after_booking_corrections(source: Source) -> Source:
-    return source.adjusting({BOOKING: partial(corrected_bookings, corrections=source.read(BOOKING_CORRECTION))})
+def after_booking_corrections(source: Source, corrections: DataFrame | None = None) -> Source:
+    """The source after ``corrections``, by default those of its own feed."""
+    corrections = source.read(BOOKING_CORRECTION) if corrections is None else corrections
+    return source.adjusting({BOOKING: partial(corrected_bookings, corrections=corrections)})
 
 
 def without_late_rows(source: Source, delay_hours: int = SAFETY_DELAY_HOURS) -> Source:
@@ -73,3 +77,24 @@ def without_late_rows(source: Source, delay_hours: int = SAFETY_DELAY_HOURS) ->
         return rows.where(~received_late(dated_by, delay_hours))
 
     return source.adjusting({table: partial(on_time, dated_by=column) for table, column in DATED_BY.items()})
+
+
+class _RevisedSource(Source):
+    def __init__(self, base: Source, revisions: DataFrame):
+        super().__init__(base.spark)
+        self.base = base
+        self.revised = latest_flight_revisions(revisions)
+
+    def read(self, table: TableSchema, days: Days | None = None) -> DataFrame:
+        rows = self.base.read(table, days)
+        if table == FLIGHT:
+            return on_days(replace_by_key(rows, self.revised, FLIGHT.key), FLIGHT, days)
+        if table != BOOKING or days is None or rows.sameSemantics(everything := self.base.read(BOOKING)):
+            return rows
+        # A source that keeps bookings by day has those of a moved flight under its former day.
+        moved = on_days(self.revised, FLIGHT, days).select("flight_id")
+        fetched = narrowed_to(everything, moved, "flight_id").join(moved, "flight_id", "left_semi")
+        return absent_from(rows, moved, FLIGHT.key).unionByName(fetched)
+
+    def verify_table(self, table: TableSchema) -> None:
+        self.base.verify_table(table)

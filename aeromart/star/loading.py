@@ -7,14 +7,16 @@ completes the table. ``days=None`` means all days.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.days import Days
-from aeromart.functions.dates import date_of_key
+from aeromart.days import Days, key_of
+from aeromart.functions.dates import day_of
 from aeromart.operators.joins import narrowed_to
+from aeromart.operators.keys import ForeignKey, any_flag, flag_missing_parents
 from aeromart.operators.merge import absent_from, changed_keys
 from aeromart.session import concurrently
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import AIRLINE, AIRPLANE, BOOKING, FLIGHT, WEATHER
 from aeromart.star import dimensions, facts
+from aeromart.star.flight_ranges import days_overlapping
 from aeromart.star.model import DerivedStar
 from aeromart.star.tables import (
     BOOKING_MEASURES,
@@ -28,8 +30,10 @@ from aeromart.star.tables import (
     FACT_TRAFFIC,
     FACT_WEATHER,
     ROUTE,
+    WAITING_ROUTE,
 )
 from aeromart.star.warehouse import KEY_OF_ID, Warehouse
+from aeromart.storage.scratch import materialize_measuring
 from aeromart.storage.table import Changes
 
 
@@ -44,7 +48,8 @@ def load_dimensions(source: Source, warehouse: Warehouse, days: Days | None = No
     def load_airports_then_dependents() -> None:
         load_airports(source, warehouse)
         flights = source.read(FLIGHT, days)
-        concurrently(source.spark, lambda: load_airlines(source, warehouse), lambda: load_routes(flights, warehouse))
+        steps = lambda: load_airlines(source, warehouse), lambda: load_routes(flights, warehouse, days)
+        concurrently(source.spark, *steps)
 
     concurrently(source.spark, load_airports_then_dependents, lambda: load_airplanes(source, warehouse))
 
@@ -68,12 +73,27 @@ def load_airplanes(source: Source, warehouse: Warehouse) -> int:
     return table.put(airplanes.join(changed, "airplane_id", "left_semi")).row_count
 
 
-def load_routes(flights: DataFrame, warehouse: Warehouse) -> int:
-    """Add the unseen routes of source flights. Stored routes keep their keys and labels."""
-    stored = warehouse.read(DIM_ROUTE)
-    last_key = stored.agg(F.max("route_key")).first()[0] or 0
-    unseen = absent_from(dimensions.flown_pairs(flights), stored, ROUTE)
-    return warehouse.table(DIM_ROUTE).append(dimensions.route_dimension(unseen, warehouse.airports(), last_key))
+def load_routes(flights: DataFrame, warehouse: Warehouse, days: Days | None = None) -> int:
+    """Add the unseen routes of source flights. Stored routes keep their keys and labels.
+
+    A pair with an unknown airport waits in a small table. It becomes a route in the first load that knows both
+    airports and whose ``days`` reach its first flight, without any older flight being read again.
+    """
+    stored, waiting = warehouse.read(DIM_ROUTE), warehouse.table(WAITING_ROUTE)
+    flown = flights.select("from_airport", "to_airport", day_of("departure")).toDF(*WAITING_ROUTE.columns)
+    pairs = flown.unionByName(waiting.read()).groupBy(*ROUTE).agg(F.min("first_flown").alias("first_flown"))
+    ends = [ForeignKey(end, warehouse.airports().select("airport_id"), f"unknown_{end}") for end in ROUTE]
+    waits = any_flag(ends) if days is None else any_flag(ends) | (F.col("first_flown") > days.last)
+    unseen = flag_missing_parents(absent_from(pairs, stored, ROUTE), ends)
+    unseen, found = materialize_measuring(unseen, ready=F.count_if(~waits), waiting=F.count_if(waits))
+    added = 0
+    if found["ready"]:
+        last_key = stored.agg(F.max("route_key")).first()[0] or 0
+        routes = dimensions.route_dimension(unseen.where(~waits).select(*ROUTE), warehouse.airports(), last_key)
+        added = warehouse.table(DIM_ROUTE).append(routes)
+    if found["waiting"] or waiting.folders():
+        waiting.replace(unseen.where(waits))
+    return added
 
 
 def load_flights(source: Source, warehouse: Warehouse, days: Days | None = None) -> int:
@@ -87,22 +107,36 @@ def loadable_flights(flights: DataFrame, source: Source, warehouse: Warehouse, *
     A valid flight has a stored airline, two stored airports and an airplane in the source.
     """
     if warehouse.table(FACT_FLIGHT).folders():
-        flights = absent_from(flights, narrowed_to(warehouse.flights(), flights, "flight_id"), FACT_FLIGHT.key)
+        lowest, highest = flights.agg(F.min("flight_id"), F.max("flight_id")).first()
+        if lowest is not None and (nearby := days_overlapping(warehouse, "flight_id", lowest, highest)):
+            stored = narrowed_to(warehouse.flights(nearby), flights, "flight_id")
+            flights = absent_from(flights, stored, FACT_FLIGHT.key)
     return facts.flight_facts(flights, warehouse.airlines(), source.read(AIRPLANE), warehouse.airports(), *carried)
 
 
 def store_flights(warehouse: Warehouse, flights: DataFrame) -> int:
     """Append rows from :func:`loadable_flights`, whose routes must be stored already."""
+    return warehouse.table(FACT_FLIGHT).append(with_keys(warehouse, flights))
+
+
+def with_keys(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     routed = flights.join(warehouse.read(DIM_ROUTE).select(*ROUTE, "route_key"), ROUTE)
-    return warehouse.table(FACT_FLIGHT).append(routed.withColumnsRenamed(KEY_OF_ID))
+    return routed.withColumnsRenamed(KEY_OF_ID)
 
 
 def load_bookings(source: Source, warehouse: Warehouse, days: Days | None = None) -> int:
-    """Recompute the booking measures of the stored flights of ``days``; returns how many rows changed."""
+    """Recompute the booking measures of the stored flights of ``days``; returns how many rows were written.
+
+    A flight whose bookings have all vanished from the source keeps its measures. Once changes have been applied
+    to the warehouse, bookings vanish on purpose, so there the days are replaced instead.
+    """
     bookings = source.read(BOOKING, days)
     if days is not None:
         bookings = narrowed_to(bookings, warehouse.flights(days), "flight_id")
-    return store_booking_measures(warehouse, facts.booking_measures(bookings), days).row_count
+    measures = facts.booking_measures(bookings)
+    if warehouse.is_amended():
+        return warehouse.table(FACT_BOOKING).replace(warehouse.read(FACT_FLIGHT, days).join(measures, "flight_id"), days)
+    return store_booking_measures(warehouse, measures, days).row_count
 
 
 def store_booking_measures(warehouse: Warehouse, measures: DataFrame, days: Days | None = None) -> Changes:
@@ -134,12 +168,5 @@ def load_weather(source: Source, warehouse: Warehouse, days: Days) -> int:
 
 
 def _days_with_flights_touching(warehouse: Warehouse, days: Days) -> Days:
-    """The stored departure days from which a flight leaves or arrives on one of ``days``."""
-    stored = warehouse.table(FACT_FLIGHT).stored_days()
-    others = {day for day in stored if day not in days}
-    if not others:
-        return Days.of(stored)
-    # Parquet's statistics on the arrival key let this skip nearly all of the history.
-    inbound = warehouse.flights(others).where(days.covers_key("arrival_date_key"))
-    departures = inbound.select(date_of_key("departure_date_key").alias("departure_date"))
-    return Days.of((stored - others).union(Days.occurring(departures, "departure_date")))
+    """The departure days from which a stored flight may leave or arrive on one of ``days``."""
+    return Days.of([*days, *days_overlapping(warehouse, "arrival_date_key", key_of(days.first), key_of(days.last))])

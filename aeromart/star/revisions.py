@@ -1,7 +1,7 @@
 """Merging a change feed into one stored table.
 
 Each step changes only the table it names. To carry changes through to every fact, replay their days with
-``aeromart.plans.repair``.
+``aeromart.plans.repair`` or ``aeromart.plans.restate``.
 """
 
 from pyspark.sql import DataFrame
@@ -11,16 +11,17 @@ from aeromart.days import Days
 from aeromart.operators.merge import absent_from, first_per_key
 from aeromart.schema import Field
 from aeromart.session import concurrently
-from aeromart.sources.changes import corrected_bookings, latest_airport_revisions
+from aeromart.sources.changes import corrected_bookings, latest_airport_revisions, latest_booking_corrections
 from aeromart.sources.readers import Source
 from aeromart.sources.tables import BOOKING
 from aeromart.star import dimensions, facts, loading
-from aeromart.star.tables import DIM_AIRPORT, FACT_FLIGHT
+from aeromart.star.tables import APPLIED_BOOKING_CORRECTION, DIM_AIRPORT, FACT_FLIGHT
 from aeromart.star.warehouse import Warehouse
 from aeromart.storage.scratch import materialize
 from aeromart.storage.table import Table
 
 CORRECTED_BOOKING = BOOKING.extended(Field("corrected", "boolean"), name="corrected_booking")
+DECIDING_CORRECTION = APPLIED_BOOKING_CORRECTION.extended(name="deciding_correction")
 
 
 def merge_airport_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
@@ -42,8 +43,14 @@ def add_unseen_flights(source: Source, warehouse: Warehouse, revisions: DataFram
 
 
 def merge_booking_corrections(table: Table, bookings: DataFrame, corrections: DataFrame) -> int:
-    """Apply the corrections to the stored booking table, which starts out as ``bookings``."""
-    return table.replace(corrected_bookings(table.read() if table.exists() else bookings, corrections))
+    """Apply the corrections to the stored booking table, which starts out as ``bookings``.
+
+    Each booking's deciding correction, deletions included, is kept in a table beside it. An older correction in a
+    later batch therefore neither wins nor revives a booking.
+    """
+    deciding = Table(table.spark, table.folder, DECIDING_CORRECTION)
+    deciding.replace(latest_booking_corrections(deciding.read().unionByName(corrections)))
+    return table.replace(corrected_bookings(table.read() if table.exists() else bookings, deciding.read()))
 
 
 def replay_booking_measures(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Schemas of the twelve warehouse tables.
+"""Schemas of the twelve warehouse tables, and of three in which loads leave things for later loads.
 
 An airport, airline or airplane uses its source id as its key, which is stable without any lookup. A route
 is a pair of ids and gets a generated key.
@@ -6,7 +6,7 @@ is a pair of ids and gets a generated key.
 
 from aeromart.functions.money import MONEY, PRICE
 from aeromart.schema import Field, TableSchema
-from aeromart.sources.tables import AIRPORT, AIRPORT_GEO
+from aeromart.sources.tables import AIRPORT, AIRPORT_GEO, BOOKING_CORRECTION, FLIGHT_REVISION
 
 DIM_DATE = TableSchema(
     "dim_date",
@@ -216,6 +216,18 @@ RUN_LOG = TableSchema(
     key=("run_id",),
 )
 
+# Flown pairs that could not become routes because an airport was unknown.
+WAITING_ROUTE = TableSchema(
+    "waiting_route",
+    (Field("from_airport_id", "bigint"), Field("to_airport_id", "bigint"), Field("first_flown", "date")),
+    key=DIM_ROUTE.key,
+)
+
+# Per record, the deciding change that has been carried into the facts.
+APPLIED_BOOKING_CORRECTION = BOOKING_CORRECTION.extended(name="applied_booking_correction", key=("booking_id",))
+APPLIED_FLIGHT_REVISION = FLIGHT_REVISION.extended(name="applied_flight_revision", key=("flight_id",))
+
+WORKING_TABLES = (WAITING_ROUTE, APPLIED_BOOKING_CORRECTION, APPLIED_FLIGHT_REVISION)
 DIMENSIONS = (DIM_DATE, DIM_AIRPORT, DIM_AIRLINE, DIM_AIRPLANE, DIM_ROUTE)
 FACTS = (FACT_FLIGHT, FACT_BOOKING, FACT_TRAFFIC, FACT_WEATHER)
 STAR_TABLES = DIMENSIONS + FACTS

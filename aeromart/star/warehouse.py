@@ -1,15 +1,17 @@
 """The stored warehouse: twelve tables under one folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
 from aeromart.operators.merge import union_all
 from aeromart.schema import TableSchema
+from aeromart.sources.changes import after_booking_corrections, after_flight_revisions
+from aeromart.sources.readers import Source
 from aeromart.star.model import Star
 from aeromart.star.tables import (
+    APPLIED_BOOKING_CORRECTION,
+    APPLIED_FLIGHT_REVISION,
     BOOKING_MEASURES,
     DIM_AIRLINE,
     DIM_AIRPLANE,
@@ -19,7 +21,9 @@ from aeromart.star.tables import (
     FACT_TRAFFIC,
     FACT_WEATHER,
     WAREHOUSE_TABLES,
+    WORKING_TABLES,
 )
+from aeromart.storage.journal import Journal
 from aeromart.storage.scratch import scratch_folder
 from aeromart.storage.table import SomeDays, Table
 
@@ -34,7 +38,7 @@ class Warehouse(Star):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._subscribers: dict[str, Callable[[], None]] = {}
+        self.notes = Journal(spark, f"{self.folder}/_notes")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -51,10 +55,13 @@ class Warehouse(Star):
         return any(self.table(schema).exists() for schema in WAREHOUSE_TABLES)
 
     def reset(self) -> None:
-        """Create the twelve tables, or empty them, run log included."""
+        """Create the twelve tables, or empty them, run log and applied changes included. Publishing goes on."""
         # The control row goes before the facts: if this stops halfway, no refresh will build on the rest.
         for schema in reversed(WAREHOUSE_TABLES):
             self.table(schema).clear()
+        for table in map(self.table, WORKING_TABLES):
+            if table.exists():
+                table.clear()
 
     def row_counts(self) -> DataFrame:
         return union_all(
@@ -62,13 +69,17 @@ class Warehouse(Star):
             for schema in WAREHOUSE_TABLES
         )
 
-    def subscribe(self, name: str, callback: Callable[[], None]) -> None:
-        """Call ``callback`` after every run that is completed through this handle, once per ``name``."""
-        self._subscribers[name] = callback
-
-    def announce_run(self) -> None:
-        for callback in self._subscribers.values():
-            callback()
+    def is_amended(self) -> bool:
+        """Whether booking corrections or flight revisions have been carried into the facts."""
+        return any(self.table(schema).folders() for schema in (APPLIED_BOOKING_CORRECTION, APPLIED_FLIGHT_REVISION))
+
+    def amend(self, source: Source) -> Source:
+        """The source with the changes that this warehouse has applied. Loads read it, so that they undo none."""
+        if self.table(APPLIED_FLIGHT_REVISION).folders():
+            source = after_flight_revisions(source, self.read(APPLIED_FLIGHT_REVISION))
+        if self.table(APPLIED_BOOKING_CORRECTION).folders():
+            source = after_booking_corrections(source, self.read(APPLIED_BOOKING_CORRECTION))
+        return source
 
     def departure_days(self) -> Days:
         return Days.of(self.table(FACT_FLIGHT).stored_days()).span

@@ -1,23 +1,31 @@
 """Jobs over the streams of bookings and of booking corrections."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.functions.dates import date_of_key
 from aeromart.functions.money import MONEY, PRICE, money_sum
 from aeromart.operators.joins import narrowed_to
+from aeromart.operators.merge import absent_from, replace_by_key
 from aeromart.schema import Field, TableSchema
 from aeromart.sources.changes import is_deletion, latest_booking_corrections
 from aeromart.sources.tables import BOOKING_CORRECTION
 from aeromart.star.facts import average_price, booking_measures, with_sales
 from aeromart.star.model import Star
 from aeromart.star.tables import BOOKING_MEASURE_FIELDS
-from aeromart.storage.scratch import materialize
+from aeromart.storage.scratch import materialize, materialize_measuring
 from aeromart.storage.table import Table
 from aeromart.streaming.inbox import receive
 
+# Runs of neighbouring ids share a bucket, so a delivery about recent bookings touches only a few buckets.
+BUCKETS, RUN_BITS = 1024, 16
+
+# Measures whose flight is not loaded yet wait under the null day.
 BOOKING_ROLLUP = TableSchema(
     "booking_rollup",
-    (Field("flight_id", "bigint"), Field("departure_date_key", "int"), *BOOKING_MEASURE_FIELDS),
+    (Field("flight_id", "bigint"), Field("departure_date_key", "int", nullable=True), *BOOKING_MEASURE_FIELDS),
     key=("flight_id",),
     day_column="departure_date_key",
 )
@@ -27,10 +35,13 @@ BOOKING_ROLLUP = TableSchema(
 CORRECTED_BOOKING_STATE = BOOKING_CORRECTION.extended(
     Field("original_flight_id", "bigint", nullable=True),
     Field("original_price", PRICE, nullable=True),
+    Field("bucket", "int"),
     name="corrected_booking_state",
     key=("booking_id",),
+    bucket_column="bucket",
 )
 
+# ``mentions`` counts the deciding corrections and original rows that name the flight.
 CORRECTED_FLIGHT_TOTALS = TableSchema(
     "corrected_flight_totals",
     (
@@ -39,22 +50,32 @@ CORRECTED_FLIGHT_TOTALS = TableSchema(
         Field("revenue", MONEY),
         Field("booking_change", "bigint"),
         Field("revenue_change", MONEY),
+        Field("mentions", "bigint"),
+        Field("bucket", "int"),
     ),
     key=("flight_id",),
+    bucket_column="bucket",
 )
 
 
 def update_booking_rollup(bookings: DataFrame, star: Star, folder: str) -> DataFrame:
     """Fold the new bookings of the star's flights into the stored measures per flight, and return those.
 
-    All six measures can be combined, so old bookings are never read again.
+    All six measures can be combined, so old bookings are never read again. Bookings usually come before
+    their flight is loaded; their totals wait, and count from the first start that finds the flight.
     """
     table = Table(star.spark, folder, BOOKING_ROLLUP)
     inbox = receive(bookings.select("flight_id", "seat", "price"), folder, table)
-    measures = booking_measures(inbox.pending)
-    dated = star.flights().select("flight_id", "departure_date_key").join(measures, "flight_id")
-    table.merge(dated, _combined_measures, inbox.last_delivery)
-    return table.read()
+    new = booking_measures(inbox.pending).withColumn("departure_date_key", F.lit(None).cast("int"))
+    undated = materialize(_combined_measures(table.read({None}), new).drop("departure_date_key"))
+    flights = narrowed_to(star.flights(), undated, "flight_id").select("flight_id", "departure_date_key")
+    dated, seen = materialize_measuring(
+        undated.join(flights, "flight_id", "left"), days=F.collect_set(date_of_key("departure_date_key"))
+    )
+    if seen["days"] or inbox.handled < inbox.last_delivery:
+        days = set(seen["days"])
+        table.replace(_combined_measures(table.read(days), dated), days | {None}, inbox.last_delivery)
+    return table.read(table.stored_days() - {None})
 
 
 def _combined_measures(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -75,36 +96,66 @@ def _combined_measures(stored: DataFrame, new: DataFrame) -> DataFrame:
 def apply_booking_corrections(corrections: DataFrame, bookings: DataFrame, folder: str) -> DataFrame:
     """Keep the corrected bookings, and the totals of the flights they were or are on; returns the totals.
 
-    ``bookings`` is the uncorrected table. It is only looked up, never copied or rewritten.
+    ``bookings`` is the uncorrected table. It is never copied or rewritten, and each booking or flight is looked up
+    in it only once. A delivery adds its differences to the totals, and rewrites only the buckets that it touches.
     """
     state = Table(bookings.sparkSession, folder, CORRECTED_BOOKING_STATE)
     totals = Table(bookings.sparkSession, folder, CORRECTED_FLIGHT_TOTALS)
     inbox = receive(corrections, folder, state)
-    if state.last_delivery() < inbox.last_delivery:
-        new = materialize(latest_booking_corrections(inbox.pending))
-        originals = narrowed_to(bookings, new, "booking_id").selectExpr(
-            "booking_id", "flight_id AS original_flight_id", "price AS original_price"
-        )
-        candidates = state.read().unionByName(new.join(originals, "booking_id", "left"))
-        state.replace(latest_booking_corrections(candidates), delivery=inbox.last_delivery)
-    if totals.last_delivery() < inbox.last_delivery:
-        totals.replace(_flight_totals(state.read(), bookings), delivery=inbox.last_delivery)
-    return totals.read()
-
-
-def _flight_totals(state: DataFrame, bookings: DataFrame) -> DataFrame:
-    exists = (~is_deletion()).cast("int")
-    added = state.select("flight_id", exists.alias("bookings"), (exists * F.col("price")).alias("price"))
-    removed = state.dropna(subset=["original_flight_id"]).selectExpr("original_flight_id", "-1", "-original_price")
-    changes = materialize(
-        added.union(removed)
-        .groupBy("flight_id")
-        .agg(F.sum("bookings").alias("booking_change"), money_sum("price").alias("revenue_change"))
-    )
-    before = with_sales(changes, booking_measures(narrowed_to(bookings, changes, "flight_id")))
-    return before.withColumns(
-        {
-            "bookings": F.col("bookings") + F.col("booking_change"),
-            "revenue": F.col("revenue") + F.col("revenue_change"),
-        }
+    # The totals are written first. After a stop between the two writes, the state first draws level with them.
+    for delivery in (totals.last_delivery(), inbox.last_delivery):
+        if state.last_delivery() < delivery:
+            before, after = _decide(inbox.deliveries(state.last_delivery(), delivery), state, bookings)
+            if totals.last_delivery() < delivery:
+                totals.merge(_differences(before, after, totals, bookings), _added_up, delivery)
+            state.merge(after, partial(replace_by_key, key=state.schema.key), delivery)
+    return totals.read().where("mentions > 0").drop("mentions", "bucket")
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.shiftright(key, RUN_BITS), F.lit(BUCKETS)).cast("int")
+
+
+def _stored_rows_of(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their buckets, and what the table holds under their keys."""
+    [key] = table.schema.key
+    rows, seen = materialize_measuring(rows.withColumn("bucket", _bucket(key)), buckets=F.collect_set("bucket"))
+    return rows, table.read(set(seen["buckets"])).join(rows, key, "left_semi")
+
+
+def _decide(corrections: DataFrame, state: Table, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The state of the corrected bookings before and after the corrections."""
+    new, before = _stored_rows_of(latest_booking_corrections(corrections), state)
+    unseen = absent_from(new, before, ["booking_id"]).select("booking_id")
+    looked_up = narrowed_to(bookings, unseen, "booking_id").join(unseen, "booking_id", "left_semi")
+    originals = before.select("booking_id", "original_flight_id", "original_price")
+    originals = originals.union(looked_up.select("booking_id", "flight_id", "price"))
+    return before, materialize(latest_booking_corrections(before.unionByName(new.join(originals, "booking_id", "left"))))
+
+
+def _differences(before: DataFrame, after: DataFrame, totals: Table, bookings: DataFrame) -> DataFrame:
+    """What to add to each flight's totals. A flight that has none yet also gets its uncorrected sales."""
+
+    def effects(state: DataFrame, sign: int) -> DataFrame:
+        added = state.select("flight_id", F.lit(sign), sign * (~is_deletion()).cast("int"), "price")
+        removed = state.select("original_flight_id", F.lit(sign), F.lit(-sign), "original_price")
+        return added.union(removed).toDF("flight_id", "mentions", "bookings", "price").dropna(subset=["flight_id"])
+
+    changes = effects(after, 1).union(effects(before, -1)).groupBy("flight_id")
+    changes, known = _stored_rows_of(
+        changes.agg(
+            F.sum("bookings").alias("booking_change"),
+            money_sum(F.col("bookings") * F.col("price")).alias("revenue_change"),
+            F.sum("mentions").alias("mentions"),
+        ),
+        totals,
     )
+    unseen = absent_from(changes, known, ["flight_id"]).select("flight_id")
+    uncorrected = booking_measures(narrowed_to(bookings, unseen, "flight_id")).join(unseen, "flight_id", "left_semi")
+    sales = {"bookings": F.expr("bookings + booking_change"), "revenue": F.expr("revenue + revenue_change")}
+    return totals.schema.conform(with_sales(changes, uncorrected).withColumns(sales))
+
+
+def _added_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in ("flight_id", "bucket")]
+    return stored.unionByName(differences).groupBy("flight_id", "bucket").agg(*sums)

@@ -31,12 +31,20 @@ def drain(
 
 
 class Inbox(NamedTuple):
-    """The rows received so far: those that the target table has taken in, and those it has not."""
+    """The ``rows`` received so far, each with its ``delivery``. The target table has taken in those up to ``handled``."""
 
-    handled: DataFrame
-    pending: DataFrame
+    rows: DataFrame
+    handled: int
     last_delivery: int
 
+    def deliveries(self, after: int, through: int) -> DataFrame:
+        """The rows of some deliveries. No file of another is opened."""
+        return self.rows.where(F.col("delivery").between(after + 1, through)).drop("delivery")
+
+    @property
+    def pending(self) -> DataFrame:
+        return self.deliveries(self.handled, self.last_delivery)
+
 
 def receive(stream: DataFrame, folder: str, target: Table) -> Inbox:
     """Add the stream's new rows to the inbox in ``folder`` as one more numbered delivery.
@@ -50,5 +58,4 @@ def receive(stream: DataFrame, folder: str, target: Table) -> Inbox:
         return max([handled, *(int(name.partition("=")[2]) for name in names if name.startswith("delivery="))])
 
     rows = drain(stream.withColumn("delivery", F.lit(last_delivery() + 1)), folder, ["delivery"])
-    is_pending = F.col("delivery") > handled
-    return Inbox(rows.where(~is_pending).drop("delivery"), rows.where(is_pending).drop("delivery"), last_delivery())
+    return Inbox(rows, handled, last_delivery())

@@ -8,17 +8,85 @@ from pyspark.sql import functions as F
 from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, last_closed_day
 from aeromart.functions.dates import day_of
 from aeromart.plans.control import Control, NotInitialized, Run, read_control, write_control
-from aeromart.plans.refresh import backfill, refresh
-from aeromart.sources.readers import Source
+from aeromart.plans.refresh import backfill, refreshes
+from aeromart.schema import Field, TableSchema
+from aeromart.sources.readers import Source, on_days, require_columns
 from aeromart.sources.tables import FLIGHT
 from aeromart.star.facts import weather_facts
 from aeromart.star.loading import load_calendar
 from aeromart.star.tables import FACT_FLIGHT, FACT_WEATHER
 from aeromart.star.warehouse import Warehouse
+from aeromart.storage.table import Table
 from aeromart.streaming.inbox import Inbox, receive
 
 BACKLOG_BATCH_DAYS = 366
 
+RECEIVED_DAYS = TableSchema(
+    "received_days",
+    (
+        Field("delivery", "int"),
+        Field("business_date", "date"),
+        Field("count", "bigint"),
+        Field("latest_departure", "timestamp_ntz"),
+    ),
+    key=("delivery", "business_date"),
+)
+
+
+class ReceivedFlights(Source):
+    """A source whose flights are those in an inbox.
+
+    Each delivery is summarized by day once. The clock and the day counts come from those summaries, which also
+    tell which deliveries to open for a day.
+    """
+
+    def __init__(self, base: Source, inbox: Inbox, folder: str):
+        super().__init__(base.spark)
+        self.base, self.inbox = base, inbox
+        table = Table(self.spark, folder, RECEIVED_DAYS)
+        if table.last_delivery() < inbox.last_delivery:
+            new = inbox.rows.where(F.col("delivery") > table.last_delivery()).groupBy(*RECEIVED_DAYS.key)
+            table.replace(table.read().union(new.agg(F.count("*"), F.max("departure"))), delivery=inbox.last_delivery)
+        self.summaries = table.read()
+
+    def read(self, table: TableSchema, days: Days | None = None) -> DataFrame:
+        if table != FLIGHT:
+            return self.base.read(table, days)
+        rows = self.inbox.rows
+        if days is not None:
+            holding = self.summaries.where(days.covers("business_date")).agg(F.collect_set("delivery")).first()[0]
+            rows = rows.where(F.col("delivery").isin(holding))
+        return on_days(rows, table, days)
+
+    def verify_table(self, table: TableSchema) -> None:
+        if table == FLIGHT:
+            require_columns(self.inbox.rows, table)
+        else:
+            self.base.verify_table(table)
+
+    def rows_per_day(self, table: TableSchema) -> DataFrame:
+        if table != FLIGHT:
+            return self.base.rows_per_day(table)
+        return self.summaries.groupBy("business_date").agg(F.sum("count").alias("count"))
+
+    def departure_days(self) -> Days:
+        return Days.spanning(self.summaries, "business_date")
+
+    def latest_departure(self) -> datetime | None:
+        return self.summaries.agg(F.max("latest_departure")).first()[0]
+
+    def reopened_days(self, mark: date) -> Days:
+        """The days through the mark that the pending flights add to.
+
+        Those are their own days and, if they reach back before all earlier flights, the days between.
+        """
+        is_pending = F.col("delivery") > self.inbox.handled
+        days = Days.occurring(self.summaries.where(is_pending & (F.col("business_date") <= mark)), "business_date")
+        if not days:
+            return days
+        known = Days.spanning(self.summaries.where(~is_pending), "business_date")
+        return days.including(Days(days.first, min(known.first - ONE_DAY, mark))) if known else days
+
 
 def refresh_from_stream(
     flights: DataFrame,
@@ -37,18 +105,19 @@ def refresh_from_stream(
     fact_flight = warehouse.table(FACT_FLIGHT)
     # Parquet's statistics on a date column let each load skip the files of other days.
     inbox = receive(flights.withColumn("business_date", day_of("departure")), folder, fact_flight)
-    source = source.replacing({FLIGHT: inbox.handled.unionByName(inbox.pending)})
+    source = ReceivedFlights(source, inbox, folder)
     clock = source.latest_departure()
     if clock is None:
         return []
     control = _control_row(source, warehouse, clock, batch_days, delay_hours)
-    reopened = _reopened_days(inbox, control.last_loaded_date)
+    reopened = source.reopened_days(control.last_loaded_date)
     runs = [backfill(source, warehouse, reopened)] if reopened else []
     fact_flight.record_delivery(inbox.last_delivery)
-    while True:
-        runs.append(refresh(source, warehouse, clock))
-        if len(runs[-1].loaded) == len(runs[-1].requested):
-            return runs
+    for run in refreshes(source, warehouse, clock):
+        runs.append(run)
+        if len(run.loaded) == len(run.requested):
+            break
+    return runs
 
 
 def _control_row(source: Source, warehouse: Warehouse, clock: datetime, batch_days: int, delay_hours: int) -> Control:
@@ -63,18 +132,6 @@ def _control_row(source: Source, warehouse: Warehouse, clock: datetime, batch_da
         return control
 
 
-def _reopened_days(inbox: Inbox, mark: date) -> Days:
-    """The days through the mark that the pending flights add to.
-
-    Those are their own days and, if they reach back before all earlier flights, the days between.
-    """
-    days = Days.occurring(inbox.pending.where(F.col("business_date") <= mark), "business_date")
-    if not days:
-        return days
-    known = Days.spanning(inbox.handled, "business_date")
-    return days.including(Days(days.first, min(known.first - ONE_DAY, mark))) if known else days
-
-
 def load_streamed_weather(readings: DataFrame, warehouse: Warehouse, folder: str) -> int:
     """Add the new readings to the weather fact once per key; returns how many were added.
 

@@ -31,6 +31,8 @@ _ARROW_TYPES = {
     "timestamp_ntz": (pa.timestamp("us"), datetime.fromisoformat),
 }
 
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+
 
 def start_session(folder):
     """A local session that retries a failed task once. Its zone has daylight saving, which no result may show."""
@@ -88,13 +90,13 @@ def write_tables(folder, rows_by_table):
 
 
 def run_sql(source_dir, sql):
-    """The column names and rows that DuckDB gives for a statement over a source folder."""
+    """The columns, with the Spark names of their types, and the rows that DuckDB gives over a source folder."""
     with duckdb.connect() as connection:
-        for schema in SOURCE_TABLES:
-            path = Path(source_dir) / f"{schema.name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(schema.name)
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        columns = [(name, str(kind).lower()) for name, kind, *_ in result.description]
+        return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in columns], result.fetchall()
 
 
 def sql_rows(source_dir, query):
@@ -123,10 +125,10 @@ def texts_of(frame, *columns):
 
 
 def assert_matches_sql(frame, source_dir, sql, unstated=()):
-    """The frame has the statement's columns and rows; ``unstated`` columns are not compared."""
-    names, expected = run_sql(source_dir, sql)
+    """The frame has the statement's columns, exact types and rows; ``unstated`` columns are not compared."""
+    columns, expected = run_sql(source_dir, sql)
     frame = frame.drop(*unstated)
-    assert frame.columns == names
+    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     actual = frame.collect()
     assert len(actual) == len(expected)
     for got, wanted in zip(in_order(actual), in_order(expected)):

@@ -72,6 +72,7 @@ def test_side_jobs_report_what_they_did(aeromart, source_dir, tmp_path):
     streamed = aeromart(f"stream --source {source_dir} --warehouse {tmp_path}/warehouse --state {tmp_path}/state")
     assert "Loaded through 2015-07-02" in streamed
     assert "no correction" in aeromart(f"correct --source {source_dir} --warehouse {tmp_path}/warehouse")
+    assert "no revision" in aeromart(f"restate --source {source_dir} --warehouse {tmp_path}/warehouse")
     assert "etl_control/write=v1-" in aeromart(f"unused --warehouse {tmp_path}/warehouse")
 
 

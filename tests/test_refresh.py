@@ -9,16 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeromart.days import Days
-from aeromart.plans import refresh, repair
-from aeromart.plans.business_days import day_status
+from aeromart.plans import refresh, repair, restate
+from aeromart.plans.business_days import day_status, source_volumes
 from aeromart.plans.control import NotInitialized, new_run, read_control, record_run
 from aeromart.quality import rules, validation
 from aeromart.reports import dashboard, health
-from aeromart.reports.views import VIEWS, publish_views
+from aeromart.reports.export import export_flight_performance
+from aeromart.reports.views import VIEWS, publish_tables, publish_views, stop_publishing
+from aeromart.sources.landing import LandingZone, land_events, land_master_data
 from aeromart.sources.readers import FileSource
-from aeromart.sources.tables import BOOKING, FLIGHT, WEATHER
-from aeromart.star import loading, tables
+from aeromart.sources.tables import BOOKING, BOOKING_CORRECTION, FLIGHT, FLIGHT_REVISION, WEATHER
+from aeromart.star import loading, revisions, tables
 from aeromart.star.warehouse import Warehouse
+from aeromart.storage.table import Table
 from tests.datasets import five_flights, flight, reading
 from tests.support import rows_of, texts_of, write_tables
 
@@ -92,7 +95,8 @@ def test_day_status_lists_later_days_but_no_weather_only_day(initialized, loaded
 
 
 def test_day_status_uses_the_given_delay(source):
-    assert "2015-07-01 CLOSED" in texts_of(day_status(source, july(2, 1), delay_hours=1), "business_date", "status")
+    status = day_status(source_volumes(source), july(2, 1), delay_hours=1)
+    assert "2015-07-01 CLOSED" in texts_of(status, "business_date", "status")
 
 
 def test_traffic_keeps_overnight_arrivals_of_an_earlier_batch(loaded):
@@ -229,13 +233,103 @@ def test_corrections_replay_every_day_that_their_booking_was_ever_on(source_of,
     assert repair.replay_corrected_days(both, loaded, since=july(7, 1)) is None
 
 
-@pytest.mark.parametrize("step", ["load_routes", "load_bookings", "load_traffic", "load_weather"])
+def revenue_by_flight(warehouse):
+    departures = warehouse.traffic().agg(F.sum("departure_revenue")).first()[0]
+    assert departures == validation.booking_totals(warehouse).first().dw_total_revenue
+    return texts_of(warehouse.booking_measures(), "flight_id", "total_revenue")
+
+
+def test_corrections_empty_flights_and_outlast_later_loads(source, source_of, loaded):
+    changes = [
+        (1, 4, "UPDATE", 102, None, None, "100.00", "2015-07-06"),
+        (2, 3, "DELETE", 101, None, None, "24.99", "2015-07-06"),
+    ]
+    repair.replay_corrected_days(source_of({**five_flights(), "booking_correction": changes}), loaded)
+    assert revenue_by_flight(loaded) == ["100 49.99", "102 100.00"]
+    late, reopened = five_flights(), Warehouse(loaded.spark, loaded.folder)
+    late["weatherdata"].append(reading("2015-07-03"))
+    assert list(repair.repair_late_rows(source_of(late), reopened).loaded) == [date(2015, 7, 3)]
+    refresh.backfill(source, reopened, july(1))
+    assert revenue_by_flight(loaded) == ["100 49.99", "102 100.00"]
+
+
+def test_an_older_correction_in_a_later_batch_neither_wins_nor_revives(spark, source_of, tmp_path):
+    table = Table(spark, str(tmp_path), revisions.CORRECTED_BOOKING)
+    newer = [(1, 1, "UPDATE", 100, None, None, "2.00", "2015-07-07"), (2, 2, "DELETE", 100, None, None, "0", "2015-07-07")]
+    older = [(3, 1, "UPDATE", 100, None, None, "1.00", "2015-07-06"), (4, 2, "UPDATE", 100, None, None, "9", "2015-07-06")]
+    for batch in (newer, older):
+        source = source_of({**five_flights(), "booking_correction": batch})
+        revisions.merge_booking_corrections(table, source.read(BOOKING), source.read(BOOKING_CORRECTION))
+        assert texts_of(table.read().where("flight_id = 100"), "booking_id", "price") == ["1 2.00"]
+
+
+REVISED_FLIGHTS = [
+    flight(101, 2, 1, "2015-06-20 23:00", "2015-06-21 01:00"),
+    flight(102, 3, 1, "2015-07-09 10:00", "2015-07-09 11:00"),
+    flight(103, 1, 2, "2015-07-03 06:00", "2015-07-03 07:00", airplane=99),
+    flight(104, 1, 3, "2015-07-03 09:00", "2015-07-03 10:00"),
+]
+
+
+@pytest.mark.parametrize("landed", [False, True])
+def test_restated_facts_equal_a_fresh_load_also_after_a_stop_and_later_loads(
+    spark, source_of, loaded, warehouse, tmp_path, monkeypatch, landed
+):
+    source = feed = source_of({**five_flights(), "flight_revision": [(row[0], *row) for row in REVISED_FLIGHTS]})
+    if landed:
+        source = LandingZone(spark, f"{tmp_path}/landed")
+        land_events(feed, source)
+        land_master_data(feed, source)
+        feed = source.replacing({FLIGHT_REVISION: feed.read(FLIGHT_REVISION)})
+    fresh = source_of({**five_flights(), "flight": [five_flights()["flight"][0], *REVISED_FLIGHTS]})
+    refresh.full_rebuild(fresh, warehouse, window=Days(date(2015, 6, 2), date(2015, 7, 3)))
+    expected = {name: rows for name, rows in contents(warehouse).items() if name != "dim_route"}
+    untouched, control = loaded.table(tables.FACT_FLIGHT).folders({date(2015, 6, 2)}), read_control(loaded)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loading, "load_bookings", lambda *_: 1 / 0)
+        restate.restate_flights(feed, loaded)
+    assert restate.restate_flights(feed, loaded).status == "SUCCESS"
+    assert revenue_by_flight(loaded) == ["100 49.99", "101 24.99", "104 70.00"]
+    assert contents(loaded).items() >= expected.items()
+    assert (loaded.table(tables.FACT_FLIGHT).folders({date(2015, 6, 2)}), read_control(loaded)) == (untouched, control)
+    assert restate.restate_flights(feed, loaded) is None and repair.repair_late_rows(source, loaded) is None
+    refresh.backfill(source, loaded, Days.of([date(2015, 6, 20), date(2015, 7, 2), date(2015, 7, 3)]))
+    assert contents(loaded).items() >= expected.items()
+
+
+def test_a_late_airport_gets_its_older_routes_from_the_next_refresh(source, source_of, warehouse):
+    without_bravo = {**five_flights(), "airport": five_flights()["airport"][::2]}
+    refresh.full_rebuild(source_of(without_bravo), warehouse, window=Days(date(2015, 6, 2), date(2015, 7, 2)))
+    [stored] = rows_of(warehouse.read(tables.DIM_ROUTE))
+    refresh.refresh(source_of({**five_flights(), "flight": five_flights()["flight"][4:]}), warehouse, july(4, 3))
+    assert rows_of(warehouse.read(tables.DIM_ROUTE), *tables.ROUTE) == [(1, 2), (1, 3), (2, 3), (3, 1)]
+    assert stored in rows_of(warehouse.read(tables.DIM_ROUTE)) and rows_of(warehouse.flights(), "flight_id") == [(102,)]
+    assert warehouse.read(tables.WAITING_ROUTE).isEmpty()
+
+
+def test_a_catch_up_opens_no_unrelated_day_and_does_shared_work_once(source, initialized, monkeypatch):
+    opened, calls, read = set(), [], Table.read
+
+    def noting_folders(table, days=None):
+        if table.schema == tables.FACT_FLIGHT:
+            opened.update(map(table.partition_of, table.folders(days)))
+        return read(table, days)
+
+    monkeypatch.setattr(Table, "read", noting_folders)
+    for module, name in ((refresh, "source_volumes"), (loading, "load_airplanes")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given, step=step: calls.append(step.__name__) or step(*given))
+    assert len(refresh.catch_up(source, initialized, july(4, 3))) == 3
+    assert opened == set(Days(date(2015, 7, 1), date(2015, 7, 3))) and calls == ["source_volumes", "load_airplanes"]
+
+
+@pytest.mark.parametrize("step", ["load_routes", "load_bookings", "load_traffic", "load_weather", "store_day_status"])
 def test_a_failed_run_leaves_the_mark_and_its_retry_converges(source, initialized, loaded, monkeypatch, step):
     def fail(*_):
         raise OSError("disk full " * 100)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(loading, step, fail)
+        patch.setattr(loading if hasattr(loading, step) else refresh, step, fail)
         refresh.refresh(source, initialized, july(3, 3))
     control = read_control(initialized)
     assert (control.last_loaded_date, control.last_status) == (date(2015, 7, 1), "FAILED")
@@ -293,11 +387,31 @@ def test_published_views_follow_later_refreshes(spark, source, initialized, data
     publish_views(initialized, database)
     publish_views(initialized, database)
     assert [spark.table(prefix + name).count() for name in VIEWS] == [2, 2, 1, 2, 2, 2, 1, 1]
-    refresh.backfill(source, initialized, july(3))
+    refresh.backfill(source, Warehouse(spark, initialized.folder), july(3))
     trend = spark.sql(f"SELECT month, revenue FROM {prefix}vw_monthly_revenue_trend")
     assert texts_of(trend) == ["6 49.99", "7 124.99"]
 
 
+def test_published_tables_serve_other_sessions_and_never_show_replaced_rows(spark, source, initialized):
+    publish_tables(initialized, "tables")
+    publish_tables(initialized, "tables")
+    client = spark.newSession()
+    assert client.table("tables.fact_daily_airport_traffic").count() == 4
+    refresh.catch_up(source, Warehouse(spark, initialized.folder), july(4, 3))
+    for schema in tables.WAREHOUSE_TABLES:
+        named, stored = client.table(f"tables.{schema.name}"), initialized.read(schema)
+        assert named.dtypes == stored.dtypes and rows_of(named) == rows_of(stored)
+    assert client.table("tables.fact_daily_airport_traffic").count() == 7
+    stop_publishing(initialized, "tables")
+    assert refresh.refresh(source, initialized, july(4, 3)).run_id > client.table("tables.etl_run_log").count()
+
+
+def test_the_exports_name_shows_only_the_latest_export(spark, initialized, loaded, tmp_path):
+    for star, flights in ((initialized, [100, 101]), (loaded, [100, 101, 102, 103])):
+        export_flight_performance(star, f"{tmp_path}/export", "exports")
+        assert rows_of(spark.table("exports.flight_performance"), "flight_id") == [(flight,) for flight in flights]
+
+
 def test_audits_pass_a_right_load_and_find_planted_faults(loaded):
     assert rules.audit_warehouse(loaded).where("violations > 0").isEmpty()
     faulty = loaded.read(tables.FACT_FLIGHT).where("flight_id = 100")

@@ -1,18 +1,25 @@
 """Streams fed in several starts and batches, with a stop in between, end like a single pass."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
+from aeromart.days import Days
 from aeromart.plain_sql import statement
+from aeromart.plans import refresh
 from aeromart.plans.control import read_control
 from aeromart.quality.validation import daily_volumes
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import BOOKING, BOOKING_CORRECTION, FLIGHT, WEATHER
 from aeromart.star.model import DerivedStar
 from aeromart.storage.table import Table
-from aeromart.streaming.bookings import apply_booking_corrections, update_booking_rollup
+from aeromart.streaming.bookings import (
+    CORRECTED_BOOKING_STATE,
+    CORRECTED_FLIGHT_TOTALS,
+    apply_booking_corrections,
+    update_booking_rollup,
+)
 from aeromart.streaming.flights import count_closed_days, route_late_flights, update_hourly_traffic
 from aeromart.streaming.warehouse import load_streamed_weather, refresh_from_stream
 from tests import datasets
@@ -114,6 +121,42 @@ def test_the_latest_correction_wins_in_any_order(feed, stop_at):
     assert_matches_sql(totals, source.folder, statement("streaming", "stream_booking_corrections"))
 
 
+def test_a_booking_that_precedes_its_flight_counts_once_the_flight_is_loaded(source_of, warehouse, tmp_path):
+    source = source_of(datasets.five_flights())
+    for day, expected in ((date(2015, 6, 2), ["100 2 49.99"]), (date(2015, 7, 3), ["100 2 49.99", "103 1 100.00"])):
+        refresh.backfill(source, warehouse, Days(day, day))
+        rollup = update_booking_rollup(source.stream(BOOKING), warehouse, f"{tmp_path}/job")
+        assert texts_of(rollup, "flight_id", "booking_count", "total_revenue") == expected
+
+
+def test_a_small_delivery_rewrites_only_its_own_buckets(spark, source_of, tmp_path):
+    far = 1_000_000
+    source = source_of({"booking": [(1, 1, None, None, "10.00"), (far, far, None, None, "20.00")]})
+    stored = [Table(spark, str(tmp_path), schema) for schema in (CORRECTED_BOOKING_STATE, CORRECTED_FLIGHT_TOTALS)]
+
+    def totals_after(*moves):
+        rows = [(number, booking, "UPDATE", to, None, None, "5.00", "2015-07-06") for number, booking, to in moves]
+        add_file(source.folder, BOOKING_CORRECTION, rows)
+        return texts_of(apply_booking_corrections(source.stream(BOOKING_CORRECTION), source.read(BOOKING), str(tmp_path)))
+
+    assert totals_after((1, 1, 2), (2, far, far)) == ["1 0 0.00 -1 -10.00", "2 1 5.00 1 5.00", f"{far} 1 5.00 0 -15.00"]
+    before = [set(table.folders()) for table in stored]
+    assert totals_after((3, 1, 3)) == ["1 0 0.00 -1 -10.00", "3 1 5.00 1 5.00", f"{far} 1 5.00 0 -15.00"]
+    assert [len(folders & set(table.folders())) for folders, table in zip(before, stored)] == [1, 1]
+
+
+def test_a_start_opens_no_delivery_whose_days_are_loaded(source_of, warehouse, tmp_path):
+    source = source_of({**datasets.five_flights(), "flight": []})
+    for day in (1, 2, 3):
+        if day == 3:
+            # Deliberately corrupted for the test: any read of the first delivery now fails.
+            [first] = tmp_path.glob("job/rows/delivery=1/*.parquet")
+            first.write_bytes(bytes(first.stat().st_size))
+        add_file(source.folder, FLIGHT, [flight(day, 1, 2, f"2015-07-0{day} 12:00", f"2015-07-0{day} 13:00")])
+        refresh_from_stream(source.stream(FLIGHT), source, warehouse, f"{tmp_path}/job")
+    assert rows_of(warehouse.flights(), "flight_id") == [(1,), (2,)]
+
+
 def test_the_first_reading_received_wins(feed, warehouse):
     def job(readings, _, folder):
         return load_streamed_weather(readings, warehouse, folder)
