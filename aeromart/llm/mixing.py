@@ -38,8 +38,8 @@ def mix_sources(
     weights: Mapping[str | None, float],
     scale: float = 1.0,
     max_epochs: int = 1,
-    block_words: int = 64,
-    shard_blocks: int = 1 << 14,
+    block_words: int = 16,
+    shard_blocks: int = 1 << 16,
     seed: int = 0,
 ) -> Mix:
     """Take ``scale`` times the corpus's words from its sources by weight, and no word over ``max_epochs`` times.

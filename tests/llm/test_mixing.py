@@ -89,7 +89,7 @@ def test_the_sample_is_mixed_to_one_and_a_half_times_its_size(spark, sample_dir)
     result = queries.source_mix(spark, sample_dir)
     sources = result.groupBy("source", "source_size", "target").sum("size", "taken").orderBy("source").collect()
     assert result.count() == 1000 and result.where("taken > 2 * size").isEmpty()
-    assert all(row[3] == row.source_size and row[4] == pytest.approx(row.target, abs=128) for row in sources)
+    assert all(row[3] == row.source_size and row[4] == pytest.approx(row.target, abs=32) for row in sources)
     assert sum(row.target for row in sources) == pytest.approx(1.5 * sum(row.source_size for row in sources))
     per_weight = max(row.target / (3, 1, 2)[n % 3] for n, row in enumerate(sources))
     expected = [min(per_weight * (3, 1, 2)[n % 3], 2 * row.source_size) for n, row in enumerate(sources)]
@@ -101,7 +101,7 @@ def test_odd_and_repeated_rows(spark):
     found = by_id(mix.documents)
     assert {i: row["size"] for i, row in found.items()} == {row[0]: len(words_of(row[1])) for row in odd_rows()}
     assert all(row.taken <= 2 * row["size"] for row in found.values())
-    assert mix.documents.groupBy("source", "target").agg(F.sum("taken").alias("taken")).where("abs(taken - target) > 128").isEmpty()
+    assert mix.documents.groupBy("source", "target").agg(F.sum("taken").alias("taken")).where("abs(taken - target) > 32").isEmpty()
 
 
 def test_no_documents_give_no_rows(spark):

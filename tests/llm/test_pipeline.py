@@ -30,7 +30,7 @@ def test_every_stages_decisions_take_effect(spark):
     assert {row.doc_id for row in unique} == {*{row.text.encode().lower(): row.doc_id for row in sorted(good)}.values()}
     assert {row.doc_id for row in distinct} == {group for _, _, group in by_brute_force(unique)}
     words_before, words_after = (sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed))
-    assert words_after == pytest.approx(1.5 * words_before, abs=64)
+    assert words_after == pytest.approx(1.5 * words_before, abs=16)
     assert all(row.n_chars == len(row.text) for row in mixed) and all(row.round_trip for row in encoded)
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
 
