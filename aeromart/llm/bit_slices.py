@@ -55,7 +55,7 @@ def _within_radius(
     digits = [np.full(len(probes), _ALL if head_start >> k & 1 else 0, np.uint64) for k in range(width)]
     survivors = np.arange(len(probes))
     for plane in range(0, 64, 2):
-        first, second = (planes[p][blocks] ^ ((probes >> np.uint64(p)) & np.uint64(1)) * _ALL for p in (plane, plane + 1))
+        first, second = (planes[p][blocks] ^ ((probes >> p) & 1) * _ALL for p in (plane, plane + 1))
         # A carry-save adder takes in two planes at once and passes on a single carry.
         either = first ^ second
         digits[0], carry = digits[0] ^ either, (first & second) | (digits[0] & either)

@@ -41,9 +41,12 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_unans
     are left out, and no turns give no rows. A conversation is gathered because its last example contains it,
     so it must fit in a row.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
+
+    def reply_length(turn: Column) -> Column:
+        return F.when(turn["role"] == trained_role, F.length(escape(turn["text"])))
+
+    content = [or_empty(name).alias(name) for name in ("role", "text")]
+    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *content)
     conversations = (
         turns.where(F.col("conv_id").isNotNull())
         .groupBy("conv_id")
@@ -51,7 +54,7 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_unans
         .select(
             "conv_id",
             F.transform("turns", _formatted).alias("formatted"),
-            F.transform("turns", lambda t: F.when(t["role"] == trained_role, F.length(escape(t["text"])))).alias("replies"),
+            F.transform("turns", reply_length).alias("replies"),
         )
     )
     n_turns = F.col("position") + 1
@@ -94,7 +97,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     in_order = F.sort_array(F.collect_list(F.struct("n_turns", "trained")))
     return (
-        examples.select("conv_id", "n_turns", turns.alias("turns"), trained.alias("trained"), F.length("text").alias("chars"))
+        examples.withColumns({"turns": turns, "trained": trained, "chars": F.length("text")})
         .groupBy("conv_id")
         .agg(
             F.max(F.array_size("turns")).cast("long").alias("n_turns"),

@@ -21,7 +21,7 @@ _SPAN = max(WIDTHS)
 _VISIBLE = (np.arange(_SPAN) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
 _ASCII_MARKS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # Latin-1, general and CJK punctuation.
-_OTHER_MARKS = re.compile(r"[ -¿ -⁯　-〿]")
+_OTHER_MARKS = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 
 def hashed_words(text: bytes) -> np.ndarray:

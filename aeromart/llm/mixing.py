@@ -98,10 +98,14 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
     The selection from a source begins and ends at a block's edge, so up to two of its texts are cut there.
     """
-    laps = mix.excerpts.groupBy("doc_id", "lap").agg(F.min("first_word").alias("first"), F.sum("n_words").alias("words"))
-    laps = laps.join(mix.documents.select("doc_id", "size"), "doc_id")
-    is_part = F.col("words") < F.col("size")
-    takes = laps.groupBy("doc_id").agg(F.collect_list(F.struct(F.when(is_part, F.array("first", "words")))).alias("takes"))
+    part = F.when(F.col("words") < F.col("size"), F.array("first", "words"))
+    takes = (
+        mix.excerpts.groupBy("doc_id", "lap")
+        .agg(F.min("first_word").alias("first"), F.sum("n_words").alias("words"))
+        .join(mix.documents.select("doc_id", "size"), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(part)).alias("takes"))
+    )
     rows = attach(docs.select("doc_id", F.struct("*").alias("row")), takes, "doc_id")
     words = F.regexp_extract_all("row.text", F.lit(f"[^{BLANKS}]+[{BLANKS}]*"), 0)
     part = F.col("part").cast("array<int>")
@@ -141,7 +145,12 @@ def sainte_lague(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarra
 
 
 def _shard_quotas(
-    batches: Iterable[pa.RecordBatch], names: pa.Array, votes: np.ndarray, limits: np.ndarray, blocks: int, shard_blocks: int
+    batches: Iterable[pa.RecordBatch],
+    names: pa.Array,
+    votes: np.ndarray,
+    limits: np.ndarray,
+    blocks: int,
+    shard_blocks: int,
 ) -> Iterator[pa.RecordBatch]:
     """A shard gets the seats that the house gains by growing through it, so rounding errors never add up."""
     for batch in batches:
@@ -182,11 +191,12 @@ def _select_blocks(placed: DataFrame, quotas: DataFrame, max_epochs: int, block_
     laps = _by_cell(laps.select("source", "doc_id", "lap", "quota_words", _span(offset, F.col("size"))))
     start = F.greatest("doc.span.start", "run.span.start")
     stop = F.least("doc.span.stop", "run.span.stop")
+    first_word = start - F.col("doc.span.start")
     meet = F.expr("doc.source <=> run.source AND doc.cell = run.cell")
     return (
         laps.alias("doc")
         .join(selected.alias("run"), meet & (start < stop) & (_cell(start, "doc.quota_words") == F.col("doc.cell")))
-        .select("shard", "doc_id", "lap", (start - F.col("doc.span.start")).alias("first_word"), (stop - start).alias("n_words"))
+        .select("shard", "doc_id", "lap", first_word.alias("first_word"), (stop - start).alias("n_words"))
     )
 
 

@@ -30,7 +30,8 @@ class ByteGru:
         inputs = normal(0.1, 2, 3, 256, hidden)
         # Padding shuts the update gate for good: it leaves the state alone and no gradient reaches it.
         inputs[:, 0, PADDING] = -1e4
-        return cls(inputs, normal(hidden**-0.5, 2, 3, hidden, hidden), normal(0.3, 2, classes, hidden), normal(0, classes, 1))
+        recurrent, output = normal(hidden**-0.5, 2, 3, hidden, hidden), normal(0.3, 2, classes, hidden)
+        return cls(inputs, recurrent, output, np.zeros((classes, 1), np.float32))
 
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.recurrent, self.output, self.bias]

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from itertools import cycle
 from pathlib import Path
 
 import duckdb
@@ -37,7 +38,7 @@ def odd_rows():
         "Élan vital",
         "élan Vital",
         "élan vital",
-        "no break space \x1c \x00 🙂 ▁mark </s>",
+        "no\u00a0break\u2003space \x1c \x00 🙂 ▁mark </s>",
         "12 345",
         "line one\nline one\n\n \n \nline one\r\n#1 | <b>",
         "again " * 80,
@@ -49,12 +50,12 @@ def odd_rows():
         "x" * 50_000,
     ]
     ids = [-(2**63), 2**63 - 1, *range(-3, len(texts))]
-    return [(i, text, [None, "aa", "bb"][n % 3], [None, "s", "t", "é"][n % 4]) for n, (i, text) in enumerate(zip(ids, texts))]
+    return list(zip(ids, texts, cycle([None, "aa", "bb"]), cycle([None, "s", "t", "é"])))
 
 
 def as_arrow(rows):
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
-    return table.append_column("n_chars", pa.array([row[1] and len(row[1]) or 0 for row in rows], pa.int64()))
+    return table.append_column("n_chars", pa.array([len(row[1] or "") for row in rows], pa.int64()))
 
 
 def documents(spark, rows):
@@ -72,7 +73,8 @@ def write_corpus(folder, rows, labels=()):
     """``labels`` are tuples of id, quality and toxic."""
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     pq.write_table(as_arrow(rows), Path(folder) / "documents.parquet")
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), Path(folder) / "labels.parquet")
+    labelled = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema)
+    pq.write_table(labelled, Path(folder) / "labels.parquet")
     return str(folder)
 
 

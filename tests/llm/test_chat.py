@@ -31,7 +31,7 @@ def test_hostile_content_poses_as_no_marker_and_comes_back_exactly(spark):
     def hostile():
         return "".join(draw.choices(parts, k=draw.randrange(8)))
 
-    said = {n: [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(draw.randint(1, 6))] for n in range(300)}
+    said = {n: [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(1 + n % 6)] for n in range(300)}
     turns = spark.createDataFrame([(n, at, *turn) for n in said for at, turn in enumerate(said[n])], COLUMNS)
     for (text,) in rows_of(turns.select(escape(F.col("text")))):
         assert not any(marker in text for marker in CONTROL_STRINGS)
@@ -46,7 +46,8 @@ def test_hostile_content_poses_as_no_marker_and_comes_back_exactly(spark):
 
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = "word " * 200_000
-    rows = [(1, None, "assistant", None), (1, 0, "user", long), (1, 0, None, "a"), (1, 0, None, "a"), (None, 0, "assistant", "b")]
+    rows = [(1, None, "assistant", None), (1, 0, "user", long), (1, 0, None, "a"), (1, 0, None, "a")]
+    rows.append((None, 0, "assistant", "in no conversation"))
     turns = spark.createDataFrame(rows, COLUMNS).selectExpr("*", "1 AS turns", "2 AS formatted", "3 AS position")
     [example] = expand_replies(turns).withColumn("parsed", parse_turns(F.col("text"))).collect()
     assert [tuple(turn) for turn in example.parsed] == [("", "a"), ("", "a"), ("user", long), ("assistant", "")]

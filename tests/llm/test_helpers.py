@@ -20,7 +20,8 @@ def test_runs_cover_every_item_and_respect_the_limit():
 
 def test_a_text_longer_than_a_slice_arrives_whole(spark):
     docs = documents(spark, [(1, "é" * 3_000_000), (2, None), (None, "abc")]).coalesce(1)
-    assert rows_of(map_texts(docs, lambda texts: [[*map(len, texts)]], "size long")) == [(None, 3), (1, 6_000_000), (2, 0)]
+    sizes = map_texts(docs, lambda texts: [[*map(len, texts)]], "size long")
+    assert rows_of(sizes) == [(None, 3), (1, 6_000_000), (2, 0)]
 
 
 def test_each_id_is_one_document(spark):

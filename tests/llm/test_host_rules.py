@@ -13,14 +13,15 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the
     rows = [(n, "too short" if bad else prose(n, 40), None, host) for n, (host, bad) in enumerate(pages)]
     judged = apply_host_rules(documents(spark, rows), F.col("source")).collect()
     assert {row.host for row in judged if row.host_rejected} == {"spam"}
-    assert {row.doc_id for row in judged if row.kept} == {n for n, (host, bad) in enumerate(pages) if not bad and host != "spam"}
+    assert [row.kept for row in sorted(judged)] == [not bad and host != "spam" for host, bad in pages]
 
 
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     generator = np.random.default_rng(0)
     failures = generator.binomial(40, generator.beta(2, 8, 3000)).tolist()
     hosts = spark.createDataFrame(list(enumerate(failures)), "host int, failures int")
-    pages = hosts.selectExpr("*", "explode(sequence(1, 40)) AS page").selectExpr("host", "page <= failures AS any_failed")
+    pages = hosts.selectExpr("*", "explode(sequence(1, 40)) AS page")
+    pages = pages.selectExpr("host", "page <= failures AS any_failed")
     rates = [rate for _, rate in rows_of(host_failure_rates(pages))]
     assert rates == pytest.approx([(count + 2) / (40 + 10) for count in failures], abs=0.01)
 

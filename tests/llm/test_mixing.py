@@ -73,7 +73,8 @@ def test_every_shard_is_full_follows_the_targets_and_gets_its_quota(mix):
 def test_the_texts_hold_exactly_the_words_taken(spark, rows, mix):
     texts = mixed_texts(documents(spark, rows), mix).collect()
     found = Counter(word for row in texts for word in words_of(row.text))
-    assert found == Counter(f"{e.doc_id}:{e.first_word + at}" for e in mix.excerpts.collect() for at in range(e.n_words))
+    excerpts = mix.excerpts.collect()
+    assert found == Counter(f"{row.doc_id}:{row.first_word + at}" for row in excerpts for at in range(row.n_words))
     assert max(found.values()) == 2 and sum(row.text != rows[row.doc_id][1] for row in texts) <= 2 * len(WEIGHTS)
     assert max(count for word, count in found.items() if int(word.partition(":")[0]) < 150) == 1
 
@@ -101,7 +102,8 @@ def test_odd_and_repeated_rows(spark):
     found = by_id(mix.documents)
     assert {i: row["size"] for i, row in found.items()} == {row[0]: len(words_of(row[1])) for row in odd_rows()}
     assert all(row.taken <= 2 * row["size"] for row in found.values())
-    assert mix.documents.groupBy("source", "target").agg(F.sum("taken").alias("taken")).where("abs(taken - target) > 32").isEmpty()
+    sources = mix.documents.groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    assert sources.where("abs(taken - target) > 32").isEmpty()
 
 
 def test_no_documents_give_no_rows(spark):

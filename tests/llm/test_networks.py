@@ -41,7 +41,8 @@ def assert_slopes(loss, parameters, gradients):
 @pytest.fixture(scope="module")
 def text_cnn():
     rows = invented_rows()
-    return TextCnn.fit([hashed_words(row[1].encode()) for row in rows], np.array([row[0] % 3 == 0 for row in rows], int), 1, 0)
+    labels = np.array([row[0] % 3 == 0 for row in rows], int)
+    return TextCnn.fit([hashed_words(row[1].encode()) for row in rows], labels, epochs=1, seed=0)
 
 
 def test_backpropagation_through_time_gives_the_true_gradient():
@@ -81,14 +82,16 @@ def test_one_insult_is_found_anywhere_in_a_long_text(text_cnn, monkeypatch):
 def test_thresholds_follow_each_languages_scores(spark):
     ranges = {"high": (0.705, 0.9), "low": (0.01, 0.125), None: (0.1, 0.9)}
     rows = [(lang, scores[toxic], toxic) for lang, scores in ranges.items() for toxic in (0, 1) for _ in range(10)]
-    labelled = spark.createDataFrame([*rows, ("rare", 0.9, 1), ("rare", 0.8, 0)], "lang string, score double, toxic int")
+    rows += [("rare", 0.9, 1), ("rare", 0.8, 0)]
+    labelled = spark.createDataFrame(rows, "lang string, score double, toxic int")
     assert rows_of(calibrate_thresholds(labelled, 0.3)) == [(None, 0.3), ("high", 0.71), ("low", 0.12)]
 
 
 def test_held_out_toxic_documents_are_found(spark):
     folder = sample_folder("sf0.1")
     scored = by_id(queries.toxicity_scores(spark, folder))
-    unseen = [(row["toxic"], scored[row["doc_id"]]) for row in query(folder, "FROM labels") if scored[row["doc_id"]].held_out]
+    labelled = [(row["toxic"], scored[row["doc_id"]]) for row in query(folder, "FROM labels")]
+    unseen = [(toxic, row) for toxic, row in labelled if row.held_out]
     found = sum(toxic and row.predicted for toxic, row in unseen)
     assert len(scored) == 10_000 and all(row.predicted == (row.score >= 0.3) for row in scored.values())
     assert found >= 0.85 * sum(toxic for toxic, _ in unseen) and found >= 0.8 * sum(row.predicted for _, row in unseen)

@@ -78,7 +78,8 @@ def test_each_language_has_its_own_quantile(spark):
 
 def test_good_documents_stay_and_garbled_ones_go(spark, sample_dir):
     verdicts = by_id(queries.perplexity_verdicts(spark, sample_dir))
-    rows = query(sample_dir, r"SELECT doc_id, regexp_matches(text, '(?s)(( \| |!!|[#$%&*]{3}).*){5}') AS garbled FROM documents")
+    five_marks = r"(?s)(( \| |!!|[#$%&*]{3}).*){5}"
+    rows = query(sample_dir, f"SELECT doc_id, regexp_matches(text, '{five_marks}') AS garbled FROM documents")
     assert len(verdicts) == len(rows)
     for garbled, lowest, highest in ((False, 0.98, 1), (True, 0, 0.1)):
         kept = [verdicts[row["doc_id"]].kept for row in rows if row["garbled"] == garbled]

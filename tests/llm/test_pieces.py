@@ -63,8 +63,9 @@ def test_ties_pieces_across_words_and_unknown_characters(spark):
 
 def test_decoding_copes_with_any_ids(spark, vocabulary):
     rows = [(1, None), (2, []), (3, [1, 2]), (4, [vocabulary.byte_ids[0xC3]]), (5, [-1, None, 10**6])]
-    decoded = pieces.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>").selectExpr("*", "0 AS text"), vocabulary)
-    assert [row.text for row in decoded.orderBy("doc_id").collect()] == [None, "", "", "�", "⁇  ⁇  ⁇ "]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").selectExpr("*", "0 AS text")
+    decoded = pieces.decode(encoded, vocabulary)
+    assert [row.text for row in decoded.orderBy("doc_id").collect()] == [None, "", "", "\ufffd", "⁇  ⁇  ⁇ "]
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):

@@ -8,7 +8,7 @@ from aeromart.storage.scratch import materialize
 from tests.llm.corpora import odd_rows, sample_folder, unruly, words_of, write_corpus
 from tests.llm.test_simhash import by_brute_force
 
-DOCUMENT_TYPES = [("doc_id", "bigint"), ("text", "string"), ("lang", "string"), ("source", "string"), ("n_chars", "bigint")]
+DOCUMENT_TYPES = list(zip("doc_id text lang source n_chars".split(), "bigint string string string bigint".split()))
 
 
 def rows_after_each_stage(spark, docs, folder):
@@ -23,8 +23,8 @@ def rows_after_each_stage(spark, docs, folder):
 def test_every_stages_decisions_take_effect(spark):
     folder = sample_folder("sf0.001")
     docs = read_table(spark, folder, "documents")
-    reworded = docs.where("n_chars > 3000").selectExpr("doc_id + 1000", "text || ' more'", "lang", "source", "n_chars + 5")
-    docs = docs.union(reworded)
+    long = docs.where("n_chars > 3000")
+    docs = docs.union(long.selectExpr("doc_id + 1000", "text || ' more'", "lang", "source", "n_chars + 5"))
     good, unique, distinct, mixed, encoded = rows_after_each_stage(spark, docs, folder)
     assert set(distinct) < set(unique) < set(good) < set(docs.collect())
     assert {row.doc_id for row in unique} == {*{row.text.encode().lower(): row.doc_id for row in sorted(good)}.values()}

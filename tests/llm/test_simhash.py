@@ -35,14 +35,16 @@ def smallest_reachable(nodes, links):
 
 def by_brute_force(rows):
     prints = {row[0]: simhash(row[1]) for row in rows}
-    smallest = smallest_reachable(prints, (pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 4))
+    links = [pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 4]
+    smallest = smallest_reachable(prints, links)
     return sorted((doc_id, value, smallest[doc_id]) for doc_id, value in prints.items())
 
 
 def clustered(seed, size, centres, flips):
     draw = random.Random(seed)
     middles = [draw.getrandbits(64) for _ in range(centres)]
-    return [draw.choice(middles) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, flips))) for _ in range(size)]
+    flipped = [draw.sample(range(64), draw.randint(0, flips)) for _ in range(size)]
+    return [draw.choice(middles) ^ sum(1 << bit for bit in bits) for bits in flipped]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 30])

@@ -13,7 +13,7 @@ from tests.support import rows_of, settings
 
 def by_brute_force(rows, window):
     texts = {row[0]: words_of(row[1]) for row in rows}
-    windows = {i: [tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for i, words in texts.items()}
+    windows = {i: [tuple(texts[i][at : at + window]) for at in range(len(texts[i]) - window + 1)] for i in texts}
     seen = Counter(passage for passages in windows.values() for passage in passages)
     for doc_id, words in sorted(texts.items()):
         gone = {at + step for at, passage in enumerate(windows[doc_id]) if seen[passage] > 1 for step in range(window)}
@@ -38,7 +38,8 @@ def test_odd_and_repeated_rows(spark):
 @pytest.mark.parametrize("window", [1, 6])
 def test_dense_overlapping_repeats_across_slices_and_tasks(spark, no_broadcast, window):
     draw = random.Random(window)
-    rows = [(n, " ".join(draw.choices("abcd", k=draw.randrange(30))) + f" w{n}" + " x y z" * 3 * (n % 2)) for n in range(200)]
+    letters = [" ".join(draw.choices("abcd", k=draw.randrange(30))) for _ in range(200)]
+    rows = [(n, f"{text} w{n}" + " x y z" * 3 * (n % 2)) for n, text in enumerate(letters)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         result = remove_repeats(documents(spark, rows).repartition(3), window)
         assert rows_of(result.drop("spans")) == list(by_brute_force(rows, window))
