@@ -52,13 +52,14 @@ def classify_conditions(star: Star, held_out: Days) -> DataFrame:
         .groupBy(*_RESOLUTION)
         .agg(_with_greatest("predicted", "sureness"))
     )
-    return later.join(predictions, list(_RESOLUTION), "left").fillna({"predicted": CLEAR}).select(*_REPORTED, "predicted")
+    predicted = later.join(predictions, list(_RESOLUTION), "left").fillna({"predicted": CLEAR})
+    return predicted.select(*_REPORTED, "predicted")
 
 
 def _in_every_grid(points: DataFrame) -> DataFrame:
-    coordinates = [F.floor(F.try_divide(name, F.col("steps")[axis])).alias(name) for axis, name in enumerate(_RESOLUTION)]
     grids = F.expr(f"array({', '.join(f'array{steps}' for steps in _GRIDS)})")
-    return points.select("*", F.posexplode(grids).alias("grid", "steps")).withColumn("cell", F.struct("grid", *coordinates))
+    place = [F.floor(F.try_divide(name, F.col("steps")[axis])).alias(name) for axis, name in enumerate(_RESOLUTION)]
+    return points.select("*", F.posexplode(grids).alias("grid", "steps")).withColumn("cell", F.struct("grid", *place))
 
 
 def _with_greatest(condition: str, measure: str) -> Column:

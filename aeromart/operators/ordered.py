@@ -51,7 +51,9 @@ def sum_ahead(column: str, window: WindowSpec, reach: int) -> Column:
     return through_end - F.coalesce(before_start, F.lit(0))
 
 
-def exact_median(rows: DataFrame, key: Sequence[str], value: str, block_width: int, weight: Column | int = 1) -> DataFrame:
+def exact_median(
+    rows: DataFrame, key: Sequence[str], value: str, block_width: int, weight: Column | int = 1
+) -> DataFrame:
     """The ``median`` of ``value`` per key; of an even count, the mean of the two middle values.
 
     A row stands for ``weight`` equal ones.

@@ -21,7 +21,16 @@ from aeromart.sources.tables import AIRPORT_REVISION, BOOKING, BOOKING_CORRECTIO
 from aeromart.star import loading, revisions
 from aeromart.star.model import DerivedStar
 from aeromart.star.queries import warehouse_with_flights
-from aeromart.star.tables import DAY_STATUS, DIM_AIRLINE, DIM_AIRPLANE, DIM_AIRPORT, DIM_ROUTE, FACT_BOOKING, ROUTE, RUN_LOG
+from aeromart.star.tables import (
+    DAY_STATUS,
+    DIM_AIRLINE,
+    DIM_AIRPLANE,
+    DIM_AIRPORT,
+    DIM_ROUTE,
+    FACT_BOOKING,
+    ROUTE,
+    RUN_LOG,
+)
 from aeromart.star.warehouse import Warehouse
 from aeromart.storage.scratch import scratch_folder
 from aeromart.storage.table import Table

@@ -46,7 +46,8 @@ def initial_load(
     """
     months = max(months, 1)
     volumes, days = _count_days(source)
-    return _start_over(source, warehouse, volumes, Days.months_from(days.first, months), months, batch_days, delay_hours)
+    window = Days.months_from(days.first, months)
+    return _start_over(source, warehouse, volumes, window, months, batch_days, delay_hours)
 
 
 def full_rebuild(

@@ -44,14 +44,17 @@ def load_calendar(warehouse: Warehouse, days: Days) -> int:
 
 def load_dimensions(source: Source, warehouse: Warehouse, days: Days | None = None) -> None:
     """Bring airports, airlines and airplanes up to date, and add the routes flown on ``days``."""
+    concurrently(
+        source.spark,
+        lambda: load_airports_then_dependents(source, warehouse, days),
+        lambda: load_airplanes(source, warehouse),
+    )
 
-    def load_airports_then_dependents() -> None:
-        load_airports(source, warehouse)
-        flights = source.read(FLIGHT, days)
-        steps = lambda: load_airlines(source, warehouse), lambda: load_routes(flights, warehouse, days)
-        concurrently(source.spark, *steps)
 
-    concurrently(source.spark, load_airports_then_dependents, lambda: load_airplanes(source, warehouse))
+def load_airports_then_dependents(source: Source, warehouse: Warehouse, days: Days | None = None) -> None:
+    load_airports(source, warehouse)
+    flights = source.read(FLIGHT, days)
+    concurrently(source.spark, lambda: load_airlines(source, warehouse), lambda: load_routes(flights, warehouse, days))
 
 
 def load_airports(source: Source, warehouse: Warehouse) -> int:
@@ -135,7 +138,8 @@ def load_bookings(source: Source, warehouse: Warehouse, days: Days | None = None
         bookings = narrowed_to(bookings, warehouse.flights(days), "flight_id")
     measures = facts.booking_measures(bookings)
     if warehouse.is_amended():
-        return warehouse.table(FACT_BOOKING).replace(warehouse.read(FACT_FLIGHT, days).join(measures, "flight_id"), days)
+        booked = warehouse.read(FACT_FLIGHT, days).join(measures, "flight_id")
+        return warehouse.table(FACT_BOOKING).replace(booked, days)
     return store_booking_measures(warehouse, measures, days).row_count
 
 

@@ -16,9 +16,9 @@ from aeromart.star.warehouse import Warehouse
 
 
 def warehouse_with_flights(source: Source) -> Warehouse:
-    """A scratch warehouse that holds the flight fact of all days and the dimensions it points at."""
+    """A scratch warehouse that holds the flight fact of all days and the dimensions that loading it reads."""
     warehouse = Warehouse.in_scratch(source.spark)
-    loading.load_dimensions(source, warehouse)
+    loading.load_airports_then_dependents(source, warehouse)
     loading.load_flights(source, warehouse)
     return warehouse
 

@@ -130,7 +130,8 @@ def _decide(corrections: DataFrame, state: Table, bookings: DataFrame) -> tuple[
     looked_up = narrowed_to(bookings, unseen, "booking_id").join(unseen, "booking_id", "left_semi")
     originals = before.select("booking_id", "original_flight_id", "original_price")
     originals = originals.union(looked_up.select("booking_id", "flight_id", "price"))
-    return before, materialize(latest_booking_corrections(before.unionByName(new.join(originals, "booking_id", "left"))))
+    candidates = before.unionByName(new.join(originals, "booking_id", "left"))
+    return before, materialize(latest_booking_corrections(candidates))
 
 
 def _differences(before: DataFrame, after: DataFrame, totals: Table, bookings: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def count_closed_days(flights: DataFrame, folder: str, delay_hours: int = SAFETY
     """Append each business day once, with its number of on-time flights; returns all days closed so far.
 
     The safety delay is the watermark: a day closes when a flight departs at or after its closing time. The
-    state is one counter per open day.
+    state is one counter per open day. Every shuffle partition gets a state store of its own, so read the stream
+    in a session that has few.
     """
     # A watermark needs a zoned timestamp. Counting ticks makes one without consulting the session's zone.
     event_time = F.timestamp_micros(ticks("departure", MICROSECOND))
@@ -50,8 +51,7 @@ def count_closed_days(flights: DataFrame, folder: str, delay_hours: int = SAFETY
         .groupBy(F.window("event_time", "1 day"), "business_date")
         .agg(closed_at("business_date", delay_hours).alias("closed_at"), F.count("*").alias("source_flights"))
     )
-    # Every shuffle partition gets a state store of its own, and a few counters do not need 200 of them.
-    return drain(counts.drop("window"), folder, settings={"spark.sql.shuffle.partitions": "4"})
+    return drain(counts.drop("window"), folder)
 
 
 def route_late_flights(

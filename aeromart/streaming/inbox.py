@@ -4,34 +4,28 @@ Totals that any old row may still change have no watermark, so as stream state t
 They live in a table instead: the stream appends new rows to an inbox, and a batch step merges them in.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.session import default_settings
 from aeromart.storage.files import list_folder
 from aeromart.storage.table import Table
 
 
-def drain(
-    stream: DataFrame, folder: str, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
-) -> DataFrame:
+def drain(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append all that the stream has to offer now to ``folder``; returns everything ever appended there.
 
     Spark's file sink logs the files of each finished batch, so those of a stopped one are never read.
-    ``settings`` apply to this stream alone, which copies the session's settings as it starts.
     """
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    with default_settings(stream.sparkSession, settings or {}):
-        query = writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{folder}/rows")
-    query.awaitTermination()
+    writer.partitionBy(*partition_by).trigger(availableNow=True).start(f"{folder}/rows").awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows").select(*stream.columns)
 
 
 class Inbox(NamedTuple):
-    """The ``rows`` received so far, each with its ``delivery``. The target table has taken in those up to ``handled``."""
+    """The ``rows`` received so far, each with its ``delivery``. The target table has those up to ``handled``."""
 
     rows: DataFrame
     handled: int

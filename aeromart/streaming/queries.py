@@ -24,7 +24,9 @@ def stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_closed_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The on-time flights of each business day, emitted once when the day closes."""
-    return count_closed_days(FileSource(spark, source_dir).stream(FLIGHT), scratch_folder(spark))
+    own_session = spark.newSession()
+    own_session.conf.set("spark.sql.shuffle.partitions", "4")
+    return count_closed_days(FileSource(own_session, source_dir).stream(FLIGHT), scratch_folder(spark))
 
 
 def stream_late_flights(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -255,9 +255,13 @@ def test_corrections_empty_flights_and_outlast_later_loads(source, source_of, lo
 
 def test_an_older_correction_in_a_later_batch_neither_wins_nor_revives(spark, source_of, tmp_path):
     table = Table(spark, str(tmp_path), revisions.CORRECTED_BOOKING)
-    newer = [(1, 1, "UPDATE", 100, None, None, "2.00", "2015-07-07"), (2, 2, "DELETE", 100, None, None, "0", "2015-07-07")]
-    older = [(3, 1, "UPDATE", 100, None, None, "1.00", "2015-07-06"), (4, 2, "UPDATE", 100, None, None, "9", "2015-07-06")]
-    for batch in (newer, older):
+    changes = [
+        (1, 1, "UPDATE", 100, None, None, "2.00", "2015-07-07"),
+        (2, 2, "DELETE", 100, None, None, "25.00", "2015-07-07"),
+        (3, 1, "UPDATE", 100, None, None, "1.00", "2015-07-06"),
+        (4, 2, "UPDATE", 100, None, None, "9.00", "2015-07-06"),
+    ]
+    for batch in (changes[:2], changes[2:]):
         source = source_of({**five_flights(), "booking_correction": batch})
         revisions.merge_booking_corrections(table, source.read(BOOKING), source.read(BOOKING_CORRECTION))
         assert texts_of(table.read().where("flight_id = 100"), "booking_id", "price") == ["1 2.00"]

@@ -92,7 +92,12 @@ def test_a_delivery_number_is_kept_until_the_table_is_cleared(spark, table):
 
 def test_the_latest_version_is_found_in_few_probes(spark, tmp_path, monkeypatch):
     probes = []
-    monkeypatch.setattr(journal, "file_finder", lambda *_: lambda name: probes.append(name) or (tmp_path / name).exists())
+
+    def exists(name):
+        probes.append(name)
+        return (tmp_path / name).exists()
+
+    monkeypatch.setattr(journal, "file_finder", lambda *_: exists)
     for number in range(1, 2001):
         (tmp_path / f"{number:010}.json").write_text(f'{{"number": {number}}}')
         if number in (1, 2, 3, 1023, 1024, 2000):

@@ -137,7 +137,8 @@ def test_a_small_delivery_rewrites_only_its_own_buckets(spark, source_of, tmp_pa
     def totals_after(*moves):
         rows = [(number, booking, "UPDATE", to, None, None, "5.00", "2015-07-06") for number, booking, to in moves]
         add_file(source.folder, BOOKING_CORRECTION, rows)
-        return texts_of(apply_booking_corrections(source.stream(BOOKING_CORRECTION), source.read(BOOKING), str(tmp_path)))
+        corrections = source.stream(BOOKING_CORRECTION)
+        return texts_of(apply_booking_corrections(corrections, source.read(BOOKING), str(tmp_path)))
 
     assert totals_after((1, 1, 2), (2, far, far)) == ["1 0 0.00 -1 -10.00", "2 1 5.00 1 5.00", f"{far} 1 5.00 0 -15.00"]
     before = [set(table.folders()) for table in stored]
