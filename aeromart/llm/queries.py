@@ -23,6 +23,7 @@ TOXICITY_THRESHOLD = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 REPEAT_WINDOW = 35
 SOURCE_WEIGHTS, MIX_SCALE, MAX_EPOCHS = (3, 1, 2), 1.5, 2
+MAX_SOURCES = 100_000
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -100,8 +101,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame) -> Mix:
-    """The sources, in the order of their names and the unnamed one last, take turns at ``SOURCE_WEIGHTS``."""
-    sources = [source for (source,) in docs.select("source").distinct().collect()]
+    """The sources, in the order of their names and the unnamed one last, take turns at ``SOURCE_WEIGHTS``.
+
+    Weights are a setting with one entry per source, so a corpus of more than ``MAX_SOURCES`` is refused.
+    """
+    sources = [source for (source,) in docs.select("source").distinct().take(MAX_SOURCES + 1)]
+    if len(sources) > MAX_SOURCES:
+        raise ValueError(f"a mix has at most {MAX_SOURCES} sources; merge small ones first")
     sources.sort(key=lambda source: (source is None, source))
     return mix_sources(docs, dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX_SCALE, MAX_EPOCHS)
 

@@ -106,6 +106,12 @@ def test_odd_and_repeated_rows(spark):
     assert sources.where("abs(taken - target) > 32").isEmpty()
 
 
+def test_too_many_sources_are_refused_rather_than_dropped(spark, rows, monkeypatch):
+    monkeypatch.setattr(queries, "MAX_SOURCES", 4)
+    with pytest.raises(ValueError, match="at most 4 sources"):
+        queries.plan_mix(documents(spark, rows))
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     mix = queries.plan_mix(docs)
