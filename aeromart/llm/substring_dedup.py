@@ -49,7 +49,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     Two different windows are confused only if they agree in both their 64-bit hash and their bucket.
     """
     buckets = shuffle_partitions(docs)
-    parcels = utf8_texts(docs, "doc_id").mapInArrow(
+    # Where a window goes depends on the texts before it, so a task that is run again must see the same order.
+    parcels = utf8_texts(docs.sortWithinPartitions("doc_id"), "doc_id").mapInArrow(
         partial(_window_parcels, window=window, buckets=buckets),
         "bucket int, hash array<long>, doc_id array<long>, start array<int>",
     )
