@@ -9,26 +9,49 @@ from aeromart.storage.scratch import materialize_measuring
 # Measured as JSON text. This is about a million ids, which make a hash table of a few tens of megabytes.
 MAX_BROADCAST_BYTES = 20_000_000
 
+# A bit filter of this size is at most two million 64-bit words, whatever the number of ids.
+FILTER_BITS = 1 << 27
+
 
 def attach(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join to a ``lookup`` with one row per ``key``. Null keys match each other.
+    """An inner, left, semi or anti join to a ``lookup`` with one row per ``key``.
 
-    The lookup is written to scratch space and measured. A small one is broadcast, so that ``rows`` stay where
-    they are. Otherwise rows are salted, unless the key is their own id, and each lookup row is repeated for
-    the salts that its key occurs with. Either way a hot key is spread over all tasks.
+    The lookup is written to scratch space and measured, which decides the plan but never the result. A small one
+    is broadcast, so that ``rows`` stay where they are. With a large one a hot key is still spread over all tasks.
+    Null keys match each other, unless the key is ``doc_id``.
     """
     size = F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns))))
-    lookup, measured = materialize_measuring(lookup, size=size)
+    lookup, measured = materialize_measuring(lookup, size=size, keys=F.count("*"))
     if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), key, how)
-    if key == ("doc_id",):
-        return _join(rows, lookup, key, how)
+    if key != ("doc_id",):
+        return _salted_join(rows, lookup, key, how)
+    return _filtered_join(rows, lookup, how) if measured["keys"] < FILTER_BITS / 2 else _join(rows, lookup, key, how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
+    """Every row is salted, and a lookup row is repeated for just the salts that its key occurs with."""
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(4 * shuffle_partitions(rows))))
     repeated = _join(salted.select(*key, "salt").distinct(), lookup, key, "inner")
     return _join(salted, repeated, (*key, "salt"), how).drop("salt")
 
 
+def _filtered_join(docs: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Documents are heavy, so only those whose bit is set by some id of the lookup are shuffled."""
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    words = lookup.groupBy(word.alias("filter_word")).agg(bits.alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (F.bit_get("filter_bits", bit) == 1)
+    joined = docs.join(F.broadcast(words), is_set, "left_semi").join(lookup, "doc_id", how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(docs.join(F.broadcast(words), is_set, "left_anti"), allowMissingColumns=True)
+
+
 def _join(rows: DataFrame, lookup: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
+    if key == ("doc_id",):
+        return rows.join(lookup, "doc_id", how)
     renamed = {name: f"lookup_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

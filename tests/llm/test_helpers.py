@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aeromart.llm import lookup as lookups
 from aeromart.llm.batches import map_texts, runs
 from aeromart.llm.corpus import identified
 from aeromart.llm.lookup import attach
@@ -40,6 +41,22 @@ def test_a_large_lookup_gives_the_same_rows_without_a_broadcast(spark, request,
     assert "Broadcast" not in final_plan(salted) and rows_of(salted) == rows_of(broadcast)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_bit_filter_with_false_positives_changes_no_row(spark, no_broadcast, monkeypatch, how):
+    monkeypatch.setattr(lookups, "FILTER_BITS", 512)
+    docs = spark.range(1000).selectExpr("int(nullif(id, 0)) AS doc_id", "'text' AS text")
+    lookup = spark.range(0, 1400, 7).selectExpr("id AS doc_id", "-id AS value")
+    assert rows_of(attach(docs, lookup, "doc_id", how=how)) == rows_of(docs.join(lookup, "doc_id", how))
+
+
+def test_documents_bucketed_by_id_are_never_shuffled(spark, no_broadcast, monkeypatch, tmp_path):
+    monkeypatch.setattr(lookups, "FILTER_BITS", 64)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'text' AS text")
+    docs.write.bucketBy(8, "doc_id").saveAsTable("bucketed_documents", path=str(tmp_path))
+    joined = attach(spark.table("bucketed_documents"), docs.select("doc_id").limit(100), "doc_id")
+    assert final_plan(joined).count("Exchange") == 1
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast):
     rows = spark.range(8000).selectExpr("id AS doc_id", "id div 7999 AS k")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
