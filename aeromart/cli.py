@@ -22,6 +22,7 @@ from aeromart.sources.dump import DumpImport
 from aeromart.sources.landing import LandingZone, land_events, land_master_data
 from aeromart.sources.readers import CatalogSource, FileSource, SchemaMismatch, Source
 from aeromart.sources.tables import DUMP_LINE, FLIGHT, OPERATIONAL_TABLES
+from aeromart.star.tables import WAREHOUSE_TABLES, WORKING_TABLES
 from aeromart.star.warehouse import Warehouse
 from aeromart.streaming.warehouse import refresh_from_stream
 
@@ -246,7 +247,7 @@ def _export(call: Invocation) -> None:
 def _unused(call: Invocation) -> None:
     """List the folders that later writes have superseded. They can go once no job or reader is running."""
     warehouse = call.loaded_warehouse()
-    for schema in WAREHOUSE_TABLES:
+    for schema in WAREHOUSE_TABLES + WORKING_TABLES:
         for folder in warehouse.table(schema).unused_folders():
             print(folder)
 

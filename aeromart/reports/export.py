@@ -49,14 +49,16 @@ def flight_performance(star: Star) -> DataFrame:
     )
 
 
-def export_flight_performance(star: Star, folder: str, database: str = "default") -> Table:
+def export_flight_performance(star: Star, folder: str, database: str | None = None) -> Table:
     """Write the export into ``folder`` in the place of any earlier one.
 
     Dashboards bind to ``flight_performance`` in the catalog ``database``, which always shows the latest export.
-    For a tool without the catalog, the returned table's ``folders()`` names the one plain Parquet folder.
+    Without a database the name is a temporary view. For a tool without the catalog, the returned table's
+    ``folders()`` names the one plain Parquet folder.
     """
     table = Table(star.spark, folder, FLIGHT_PERFORMANCE)
     table.replace(flight_performance(star))
-    create_database(star.spark, database)
+    if database:
+        create_database(star.spark, database)
     name_table(table, database)
     return table

@@ -41,17 +41,15 @@ def is_deletion() -> Column:
     return F.col("change_type") == "DELETE"
 
 
-def corrected_bookings(bookings: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The bookings that exist after the corrections, with ``corrected`` true where one supplied the values.
+def corrected_bookings(bookings: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The bookings after one ``deciding`` correction each, with ``corrected`` true where it supplied the values.
 
     A deletion removes the booking; any other change replaces or adds it.
     """
     if "corrected" not in bookings.columns:
         bookings = bookings.withColumn("corrected", F.lit(False))
-    deciding = latest_booking_corrections(corrections).where(~is_deletion())
-    replacements = deciding.select(*BOOKING.columns, F.lit(True).alias("corrected"))
-    untouched = absent_from(bookings, corrections.select("booking_id").distinct(), BOOKING.key)
-    return untouched.unionByName(replacements)
+    replacements = deciding.where(~is_deletion()).select(*BOOKING.columns, F.lit(True).alias("corrected"))
+    return absent_from(bookings, deciding, BOOKING.key).unionByName(replacements)
 
 
 def after_airport_revisions(source: Source) -> Source:
@@ -59,15 +57,18 @@ def after_airport_revisions(source: Source) -> Source:
     return source.adjusting({AIRPORT: revise, AIRPORT_GEO: revise})
 
 
-def after_flight_revisions(source: Source, revisions: DataFrame | None = None) -> Source:
-    """The source after ``revisions``, by default those of its own feed."""
-    return _RevisedSource(source, source.read(FLIGHT_REVISION) if revisions is None else revisions)
+def after_flight_revisions(source: Source, deciding: DataFrame | None = None) -> Source:
+    """The source after one ``deciding`` revision per flight, by default the latest in its own feed."""
+    if deciding is None:
+        deciding = latest_flight_revisions(source.read(FLIGHT_REVISION))
+    return _RevisedSource(source, deciding)
 
 
-def after_booking_corrections(source: Source, corrections: DataFrame | None = None) -> Source:
-    """The source after ``corrections``, by default those of its own feed."""
-    corrections = source.read(BOOKING_CORRECTION) if corrections is None else corrections
-    return source.adjusting({BOOKING: partial(corrected_bookings, corrections=corrections)})
+def after_booking_corrections(source: Source, deciding: DataFrame | None = None) -> Source:
+    """The source after one ``deciding`` correction per booking, by default the latest in its own feed."""
+    if deciding is None:
+        deciding = latest_booking_corrections(source.read(BOOKING_CORRECTION))
+    return source.adjusting({BOOKING: partial(corrected_bookings, deciding=deciding)})
 
 
 def without_late_rows(source: Source, delay_hours: int = SAFETY_DELAY_HOURS) -> Source:
@@ -80,10 +81,10 @@ def without_late_rows(source: Source, delay_hours: int = SAFETY_DELAY_HOURS) ->
 
 
 class _RevisedSource(Source):
-    def __init__(self, base: Source, revisions: DataFrame):
+    def __init__(self, base: Source, revised: DataFrame):
         super().__init__(base.spark)
         self.base = base
-        self.revised = latest_flight_revisions(revisions)
+        self.revised = revised
 
     def read(self, table: TableSchema, days: Days | None = None) -> DataFrame:
         rows = self.base.read(table, days)

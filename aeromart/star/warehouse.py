@@ -38,6 +38,7 @@ class Warehouse(Star):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        # Where the warehouse is published, and which days a stopped correction or restatement still owes.
         self.notes = Journal(spark, f"{self.folder}/_notes")
 
     @classmethod
@@ -62,6 +63,8 @@ class Warehouse(Star):
         for table in map(self.table, WORKING_TABLES):
             if table.exists():
                 table.clear()
+        if (notes := self.notes.read())["number"]:
+            self.notes.write({"number": notes["number"] + 1, "published": notes.get("published", [])})
 
     def row_counts(self) -> DataFrame:
         return union_all(
