@@ -42,6 +42,7 @@ def constraint_summary(warehouse: Warehouse) -> DataFrame:
     """Per dimension and fact, the rows that break at least one rule of each kind."""
     read = {table: warehouse.read(table) for table in STAR_TABLES}.get
     counted_as = {"required": "null_rows", "unsigned": "negative_capacity", "length": "overlong_rows"}
+    with_parents = F.coalesce(F.sum("count"), F.lit(0)).alias("with_parents")
     parts = []
     for table in STAR_TABLES:
         table_name = F.lit(table.name).alias("table_name")
@@ -52,7 +53,7 @@ def constraint_summary(warehouse: Warehouse) -> DataFrame:
         parts.append(read(table).agg(table_name, *bad_rows))
         parts.append(_repeated_keys(read, table).select(table_name, "rows_checked", "violations"))
         if _foreign_keys(table):
-            parts.append(_with_all_parents(read, table).agg(table_name, F.count("*").alias("with_parents")))
+            parts.append(_with_all_parents(read, table).agg(table_name, with_parents))
     return side_by_side(parts, ["table_name"]).select(
         "table_name",
         "rows_checked",
@@ -115,7 +116,8 @@ def _repeated_keys(read: Reader, table: TableSchema) -> DataFrame:
 
 
 def _with_all_parents(read: Reader, table: TableSchema) -> DataFrame:
-    rows = read(table)
+    """Counts rows per combination of parents first, so that a very common parent crowds no join."""
+    rows = read(table).groupBy(*(field.name for field in _foreign_keys(table))).count()
     for field in _foreign_keys(table):
         rows = rows.join(_parent_keys(read, field), field.name, "left_semi")
     return rows
