@@ -25,8 +25,9 @@ _REPORTED = ["log_date", "log_time", "station", "observed"]
 def classify_conditions(star: Star, held_out: Days) -> DataFrame:
     """The readings of ``held_out`` with the condition observed and the one learned from earlier readings.
 
-    Earlier readings are counted in the cells of many grids, fine and coarse. A reading gets the most frequent
-    condition of whichever of its cells is surest of it. Observers type free text, and all of it counts.
+    Earlier readings are counted in the cells of many grids, fine and coarse. A grid is the better the more often a
+    reading agrees with another in its cell. A later reading gets the most frequent condition of its cell, in the
+    best grid in which that cell is not empty. Observers type free text, and all of it counts.
     """
     readings = materialize(
         star.weather().select(
@@ -38,19 +39,23 @@ def classify_conditions(star: Star, held_out: Days) -> DataFrame:
         )
     )
     earlier = readings.where(F.col("log_date") < held_out.first).groupBy("observed", *_RESOLUTION).count()
-    verdicts = (
+    count = F.col("count")
+    agreeing = F.sum(count * (count - 1.0)) / F.greatest(F.sum(count) - 1, F.lit(1))
+    cells = materialize(
         _in_every_grid(earlier)
-        .groupBy("cell", "observed")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("cell")
-        .agg(_with_greatest("observed", "count"), _sure_share(F.max("count"), F.sum("count")).alias("sureness"))
+        .groupBy("grid", "cell", "observed")
+        .agg(F.sum(count).alias("count"))
+        .groupBy("grid", "cell")
+        .agg(_with_greatest("observed", "count"), agreeing.cast("decimal(20,2)").alias("agreeing"))
     )
+    grids = cells.groupBy("grid").agg(F.sum("agreeing").alias("agreement"))
     later = readings.where(held_out.covers("log_date"))
     predictions = (
         _in_every_grid(later.select(*_RESOLUTION).distinct())
-        .join(verdicts, "cell")
+        .join(cells, ["grid", "cell"])
+        .join(grids, "grid")
         .groupBy(*_RESOLUTION)
-        .agg(_with_greatest("predicted", "sureness"))
+        .agg(_with_greatest("predicted", "agreement"))
     )
     predicted = later.join(predictions, list(_RESOLUTION), "left").fillna({"predicted": CLEAR})
     return predicted.select(*_REPORTED, "predicted")
@@ -59,13 +64,8 @@ def classify_conditions(star: Star, held_out: Days) -> DataFrame:
 def _in_every_grid(points: DataFrame) -> DataFrame:
     grids = F.expr(f"array({', '.join(f'array{steps}' for steps in _GRIDS)})")
     place = [F.floor(F.try_divide(name, F.col("steps")[axis])).alias(name) for axis, name in enumerate(_RESOLUTION)]
-    return points.select("*", F.posexplode(grids).alias("grid", "steps")).withColumn("cell", F.struct("grid", *place))
+    return points.select("*", F.posexplode(grids).alias("grid", "steps")).withColumn("cell", F.struct(*place))
 
 
 def _with_greatest(condition: str, measure: str) -> Column:
     return F.min_by(condition, F.struct(-F.col(measure), condition)).alias("predicted")
-
-
-def _sure_share(agreeing: Column, readings: Column) -> Column:
-    """The lower end of Wilson's interval, one standard error wide, so that a cell of few readings is trusted less."""
-    return (agreeing + 0.5 - F.sqrt(agreeing * (1 - agreeing / readings) + 0.25)) / (readings + 1)

@@ -5,7 +5,7 @@ import pytest
 
 from aeromart.days import Days
 from aeromart.plain_sql import statement
-from aeromart.plans.business_days import day_status
+from aeromart.plans.business_days import day_status, source_volumes
 from aeromart.plans.refresh import backfill, initial_load, refresh
 from aeromart.sources import database
 from aeromart.sources.dump import DumpImport
@@ -71,7 +71,8 @@ def test_a_warehouse_loaded_from_the_landing_zone_has_the_same_traffic(spark, aw
     initial_load(landing, warehouse, months=2, batch_days=90)
     refresh(landing, warehouse, datetime(2025, 1, 1))
     assert_matches_sql(warehouse.traffic(), awkward_dir, statement("star", "fact_daily_airport_traffic"))
-    assert rows_of(warehouse.read(DAY_STATUS).drop("updated_at")) == rows_of(day_status(source, datetime(2025, 1, 1)))
+    expected = day_status(source_volumes(source), datetime(2025, 1, 1))
+    assert rows_of(warehouse.read(DAY_STATUS).drop("updated_at")) == rows_of(expected)
 
 
 def test_landing_a_day_again_replaces_it(source, source_of, landing):
