@@ -107,12 +107,18 @@ def _window_parcels(batches: Iterable[pa.RecordBatch], window: int, buckets: int
         routes[known] = pd.util.hash_array(doc_ids[known])
 
         bucket = ((routes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        used, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
+        sent = np.flatnonzero(~_covered_by_neighbours(known, starts, window))
+        order = sent[np.argsort(bucket[sent], kind="stable")]
+        used, sizes = np.unique(bucket[sent].astype(np.int32), return_counts=True)
         packed = [lists(values[order], sizes) for values in (hashes, doc_ids, starts.astype(np.int32))]
         yield pa.record_batch([pa.array(used), *packed], names=["bucket", "hash", "doc_id", "start"])
 
 
+def _covered_by_neighbours(known: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """In a run of known repeats, the first, the last and one in every ``window`` cover all the words."""
+    return known & np.roll(known, 1) & np.roll(known & (starts > 0), -1) & (starts % window > 0)
+
+
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
         n_words, n_removed, left = [], [], []
