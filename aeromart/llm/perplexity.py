@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm.batches import lists, text_slices, utf8_texts
@@ -73,14 +73,11 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS)
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Each ``lang`` with the ``quantile`` of its perplexities, rounded up by at most 0.3%.
 
-    It comes from a histogram of all documents, so no language is ever sorted or gathered in one task.
+    Every task counts its documents in a few thousand steps of perplexity, and only those counts are merged.
     """
-    step = (F.floor(F.log2("perplexity") * STEPS_PER_BIT) + 1).alias("step")
-    histogram = scored.where(F.col("perplexity").isNotNull()).groupBy("lang", step).count()
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("step")) >= quantile * F.sum("count").over(language)
-    lowest = F.pow(2.0, F.min("step") / STEPS_PER_BIT)
-    return histogram.withColumn("reached", reached).where("reached").groupBy("lang").agg(lowest.alias("quantile"))
+    stepped = scored.withColumn("step", F.floor(F.log2("perplexity") * STEPS_PER_BIT) + 1)
+    step = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
+    return stepped.groupBy("lang").agg(F.pow(2.0, step / STEPS_PER_BIT).alias("quantile"))
 
 
 def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
