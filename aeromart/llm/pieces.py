@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding. An Aho-Corasick automaton over the pieces drives a one-pass Viterbi search."""
 
+import heapq
 import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -24,6 +26,11 @@ CACHED_WORDS = 400_000
 MAX_CACHED_LENGTH = 32
 IDS_AT_ONCE = 1 << 20
 
+# Words end before a space, at a line feed, and between a letter and a comma or full stop. Unless a piece reaches
+# across such a place, every split of a text passes through all of them, so each word can be searched alone.
+_WORD = r" *+[^ \n,.]++(?<=[a-zA-Z])| *+[^ \n]+| +|\n"
+_ACROSS_WORDS = re.compile(r"(?s)[^ ] |[a-zA-Z][,.]|.\n|\n.")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -111,10 +118,9 @@ class _Segmenter(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.characters = {piece for piece in vocabulary.pieces if len(piece) == 1}
         self.unknown_score = min(score for _, score in vocabulary.pieces.values()) - UNKNOWN_PENALTY
-        # Unless a piece reaches from one word into the next, every split passes between them.
-        spans_words = any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
-        self.unit = re.compile("(?s).+" if spans_words else " +[^ ]*")
+        self.unit = re.compile("(?s).+" if any(map(_ACROSS_WORDS.search, vocabulary.pieces)) else _WORD)
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -137,22 +143,25 @@ class _Segmenter(dict):
 
     def _viterbi(self, word: str) -> bytes:
         """At each position the automaton follows its output links to all pieces that end there."""
-        best, last_piece = [0.0], [None] * (len(word) + 1)
-        for position, piece in self.automaton.iter(word):
-            end = position + 1
-            while len(best) <= end:
-                best.append(best[-1] + self.unknown_score)
+        matches = self.automaton.iter(word)
+        if not self.characters.issuperset(word):
+            unknown = [(end, self._spelled_out(sign)) for end, sign in enumerate(word) if sign not in self.characters]
+            matches = heapq.merge(matches, unknown, key=itemgetter(0))
+        # Position -1 is the one before the word.
+        best, last_piece = [-math.inf] * len(word) + [0.0], [None] * len(word)
+        for end, piece in matches:
             score = best[end - piece[0]] + piece[1]
             if score > best[end]:
-                best[end], last_piece[end] = score, piece
-        backwards, end = [], len(word)
-        while end:
-            length, _, ids = last_piece[end] or (1, None, self._spelled_out(word[end - 1]))
+                best[end] = score
+                last_piece[end] = piece
+        backwards, end = [], len(word) - 1
+        while end >= 0:
+            length, _, ids = last_piece[end]
             backwards.append(ids)
             end -= length
-        return b"".join(reversed(backwards))
+        return b"".join(backwards[::-1])
 
-    def _spelled_out(self, character: str) -> bytes:
+    def _spelled_out(self, character: str) -> tuple[int, float, bytes]:
         byte_ids = self.vocabulary.byte_ids
         ids = [byte_ids[byte] for byte in character.encode()] if byte_ids else [self.vocabulary.unknown_id]
-        return array("i", ids).tobytes()
+        return 1, self.unknown_score, array("i", ids).tobytes()

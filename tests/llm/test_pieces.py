@@ -27,6 +27,7 @@ def small_vocabulary(scores):
 
 def test_no_split_is_likelier_than_the_one_found(spark, vocabulary):
     texts = ["Tokenization   isn't étonnamment straightforward.", " überraschend", "1234 añadiría  "]
+    texts += ["f(a,b)., e.g... é.\" x ,y"]
     score_of = dict(vocabulary.pieces.values())
     for doc_id, row in by_id(pieces.encode(documents(spark, list(enumerate(texts))), vocabulary)).items():
         text, best = " " + texts[doc_id], [0.0]
