@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from operator import itemgetter
+from operator import eq, itemgetter
 
 import ahocorasick
 import numpy as np
@@ -70,22 +70,28 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(pieces, spellings, byte_ids, model.unk_id())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, carried: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
     """For every row, the ``carried`` columns and the ``ids`` of the likeliest split of its text into pieces.
 
     A space is put before the text, and nothing is normalized. A character without a piece is spelled in bytes,
-    so decoding restores every text exactly; only a vocabulary without byte pieces uses its unknown id.
+    so decoding restores every text exactly; only a vocabulary without byte pieces uses its unknown id. With
+    ``verify``, the same task decodes the ids again and says in ``round_trip`` whether that gave the text.
 
     A null or empty text has no ids, and long ones are encoded whole. Of equally likely splits, the one with the
     longer last piece wins. Repeated rows and rows without an id are encoded like any other.
     """
-    segmenter = _Segmenter(vocabulary)
+    segmenter, spellings = _Segmenter(vocabulary), pa.array(vocabulary.spellings, pa.binary())
 
-    def compute(texts: list[bytes]) -> list[pa.Array]:
+    def compute(texts: list[bytes]) -> Iterator[Sequence]:
         packed = [segmenter.encode(text.decode(errors="replace")) for text in texts]
-        return [lists(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])]
+        ids = lists(np.frombuffer(b"".join(packed), np.int32), [len(some) // 4 for some in packed])
+        yield ids
+        if verify:
+            yield [*map(eq, _spell(ids, spellings, vocabulary.unknown_id), texts)]
 
-    return map_texts(docs, compute, "ids array<int>", carried)
+    return map_texts(docs, compute, "ids array<int>, round_trip boolean" if verify else "ids array<int>", carried)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -98,18 +104,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            for start, stop in runs(sizes, IDS_AT_ONCE):
+            for start, stop in runs(batch["ids"].value_lengths().fill_null(0).to_numpy(), IDS_AT_ONCE):
                 rows = batch.slice(start, stop - start)
-                ids = rows["ids"].flatten().fill_null(unknown_id).to_numpy()
-                pieces = spellings.take(np.where((ids >= 0) & (ids < len(spellings)), ids, unknown_id))
-                yield rows.append_column("text", pc.binary_join(lists(pieces, sizes[start:stop]), b""))
+                yield rows.append_column("text", pa.array(_spell(rows["ids"], spellings, unknown_id), pa.binary()))
 
     encoded = encoded.drop("text")
     spelled = encoded.mapInArrow(task, encoded.withColumn("text", F.lit(None).cast("binary")).schema)
-    text = F.col("text").cast("string")
-    text = F.make_valid_utf8(F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text))
-    return spelled.withColumn("text", F.when(F.col("ids").isNotNull(), text))
+    return spelled.withColumn("text", F.when(F.col("ids").isNotNull(), F.make_valid_utf8(F.col("text").cast("string"))))
+
+
+def _spell(ids: pa.ListArray, spellings: pa.BinaryArray, unknown_id: int) -> list[bytes]:
+    flat = ids.flatten().fill_null(unknown_id).to_numpy()
+    pieces = spellings.take(np.where((flat >= 0) & (flat < len(spellings)), flat, unknown_id))
+    texts = pc.binary_join(lists(pieces, ids.value_lengths().fill_null(0).to_numpy()), b"")
+    return [text.removeprefix(b" ") for text in texts.to_pylist()]
 
 
 class _Segmenter(dict):

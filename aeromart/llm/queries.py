@@ -63,7 +63,11 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    return encode_and_verify(read_table(spark, source_dir, "documents"))
+    vocabulary = piece_vocabulary()
+    docs = read_table(spark, source_dir, "documents").withColumn("text_sha256", F.sha2(or_empty("text"), 256))
+    decoded = pieces.decode(pieces.encode(docs, vocabulary, carried=("doc_id", "text_sha256")), vocabulary)
+    round_trip = F.sha2("text", 256) == F.col("text_sha256")
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,10 +116,6 @@ def plan_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX_SCALE, MAX_EPOCHS)
 
 
-def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode with the model in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names, and decode."""
-    vocabulary = pieces.load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    docs = docs.select("doc_id", "text", F.sha2(or_empty("text"), 256).alias("text_sha256"))
-    decoded = pieces.decode(pieces.encode(docs, vocabulary, carried=("doc_id", "text_sha256")), vocabulary)
-    round_trip = F.sha2("text", 256) == F.col("text_sha256")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
+    """The production vocabulary from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return pieces.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))

@@ -8,7 +8,7 @@ length. No documents in give no rows out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.llm import queries
+from aeromart.llm import pieces, queries
 from aeromart.llm.corpus import DOCUMENT_COLUMNS, identified, read_table
 from aeromart.llm.lookup import attach
 from aeromart.llm.mixing import mixed_texts
@@ -44,7 +44,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``, repeats included. A null text has no ids."""
-    return queries.encode_and_verify(docs)
+    encoded = pieces.encode(docs, queries.piece_vocabulary(), verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 STAGES = [

@@ -58,6 +58,7 @@ def test_ties_pieces_across_words_and_unknown_characters(spark):
     vocabulary = small_vocabulary({" ": -1.0, "a": -1.0, "b": -1.0, "ab": -2.0, "b a": -1.5})
     docs = documents(spark, [(1, "ab"), (2, "b a"), (3, "aéb")])
     assert rows_of(pieces.encode(docs, vocabulary)) == [(1, [1, 4]), (2, [1, 5]), (3, [1, 2, 0, 3])]
+    assert rows_of(pieces.encode(docs, vocabulary, verify=True).drop("ids")) == [(1, True), (2, True), (3, False)]
     with_bytes = replace(vocabulary, byte_ids={0xC3: 7, 0xA9: 8})
     assert by_id(pieces.encode(docs, with_bytes))[3].ids == [1, 2, 7, 8, 3]
 
