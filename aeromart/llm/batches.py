@@ -14,6 +14,8 @@ from aeromart.llm.corpus import or_empty
 
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items. The sizes in a range, leaving out its last item, add up to under ``limit``."""
@@ -31,14 +33,22 @@ def lists(values: np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
 
 
 def utf8_texts(docs: DataFrame, *carried: str) -> DataFrame:
-    """The ``carried`` columns and ``text`` as bytes, a null text being empty."""
+    """The ``carried`` columns and ``text`` as bytes, a null text being empty.
+
+    Spark's default batch of texts is dozens of megabytes, of which a task holds several copies outside the heap.
+    Unless the session sets that size itself, it is lowered to one slice, for good: plans read it when they run.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
     return docs.select(*carried, or_empty("text").cast("binary").alias("text"))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """The rows of :func:`utf8_texts` and their texts, about ``SLICE_BYTES`` at a time. No text is cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The rows of :func:`utf8_texts` and their texts, about ``limit`` bytes at a time. No text is cut."""
     for batch in batches:
-        for start, stop in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for start, stop in runs(pc.binary_length(batch["text"]).to_numpy(), limit):
             rows = batch.slice(start, stop - start)
             yield rows, rows["text"].to_pylist()
 

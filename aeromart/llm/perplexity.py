@@ -23,6 +23,7 @@ HOT_GRAMS = 500_000
 UNITS_PER_BIT = 1 << 24
 
 STEPS_PER_BIT = 256
+GRAMS_AT_ONCE = 1 << 18
 
 
 def classify_quality(docs: DataFrame, model: KneserNey, quantile: float = 0.75, tolerance: float = 2.0) -> DataFrame:
@@ -92,7 +93,7 @@ def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
 
 def _score_hot_grams(batches: Iterable[pa.RecordBatch], order: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
     hot_grams, hot_costs = pd.Index(hot.value[0]), np.append(hot.value[1], 0)
-    for rows, texts in text_slices(batches):
+    for rows, texts in text_slices(batches, GRAMS_AT_ONCE):
         grams = grams_of(texts, order)
         sizes = np.array([len(text) + 1 for text in texts])
         starts = np.cumsum(sizes) - sizes

@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aeromart.llm import lookup as lookups
-from aeromart.llm.batches import map_texts, runs
+from aeromart.llm.batches import SLICE_BYTES, map_texts, runs, utf8_texts
 from aeromart.llm.corpus import identified
 from aeromart.llm.lookup import attach
 from aeromart.llm.training import training_sample
@@ -25,6 +26,12 @@ def test_a_text_longer_than_a_slice_arrives_whole(spark):
     assert rows_of(sizes) == [(None, 3), (1, 6_000_000), (2, 0)]
 
 
+def test_tasks_receive_texts_in_small_batches(spark):
+    texts = utf8_texts(spark.range(0, 100, numPartitions=1).selectExpr("repeat('x', 100000 + int(id)) AS text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(size for (size,) in sizes.collect()) < 2 * SLICE_BYTES
+
+
 def test_each_id_is_one_document(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (2, "b"), (None, "c"), (3, None)])
     assert rows_of(identified(docs, "text")) == [(1, "a"), (2, "b"), (3, None)]
