@@ -33,13 +33,20 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
     return [row[key] for row in common.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size, which takes no job, lets it broadcast ``rows`` in a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(rows: DataFrame, parents: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
     """An inner or left join to one parent per key that spreads the rows of hot keys over all tasks.
 
     Rows of a hot key are salted by a hash of ``row_id`` and its parent is repeated once per salt. Which
-    keys count as hot decides only where rows are joined, never the result.
+    keys count as hot decides only where rows are joined, never the result. None are looked for in a stream,
+    which cannot be sampled ahead, or if the parents are broadcast, which leaves all rows where they are.
     """
-    hot = hot_keys(rows, key)
+    hot = [] if rows.isStreaming or fits_broadcast(parents) else hot_keys(rows, key)
     if not hot:
         return rows.join(parents, key, how)
     is_hot = F.col(key).isin(hot)

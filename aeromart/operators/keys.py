@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromart.operators.joins import salted_join
+
 KEY_BUCKETS = 4096
 
 
@@ -30,12 +32,19 @@ class ForeignKey(NamedTuple):
     flag: str
 
 
-def flag_missing_parents(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """``rows`` with one more column per foreign key, true where the parent does not exist."""
+def flag_missing_parents(rows: DataFrame, foreign_keys: Sequence[ForeignKey], row_id: str | None = None) -> DataFrame:
+    """``rows`` with one more column per foreign key, true where the parent does not exist.
+
+    Where many rows may name one parent, be it known or not, give a ``row_id`` by which to spread them.
+    """
     flagged = rows
     for column, parent_keys, flag in foreign_keys:
         parents = parent_keys.toDF(column).withColumn(flag, F.lit(False))
-        flagged = flagged.join(parents, column, "left").withColumn(flag, F.col(flag).isNull())
+        if row_id:
+            flagged = salted_join(flagged, parents, column, row_id, "left")
+        else:
+            flagged = flagged.join(parents, column, "left")
+        flagged = flagged.withColumn(flag, F.col(flag).isNull())
     return flagged.select(*rows.columns, *(key.flag for key in foreign_keys))
 
 
@@ -44,8 +53,10 @@ def any_flag(foreign_keys: Sequence[ForeignKey]) -> Column:
     return reduce(or_, (F.col(key.flag) for key in foreign_keys))
 
 
-def split_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> tuple[DataFrame, DataFrame]:
+def split_orphans(
+    rows: DataFrame, foreign_keys: Sequence[ForeignKey], row_id: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that have all their parents, and the others with a flag per foreign key."""
-    flagged = flag_missing_parents(rows, foreign_keys)
+    flagged = flag_missing_parents(rows, foreign_keys, row_id)
     orphaned = any_flag(foreign_keys)
     return flagged.where(~orphaned).select(*rows.columns), flagged.where(orphaned)

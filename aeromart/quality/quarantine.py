@@ -37,7 +37,7 @@ class Quarantine:
 
     def screen_flights(self, source: Source) -> None:
         """Store each flight as kept, or as rejected with a flag for every lookup that failed."""
-        kept, rejected = split_orphans(source.read(FLIGHT), _flight_lookups(source))
+        kept, rejected = split_orphans(source.read(FLIGHT), _flight_lookups(source), "flight_id")
         concurrently(
             source.spark, partial(self.kept_flights.replace, kept), partial(self.rejected_flights.replace, rejected)
         )
@@ -45,7 +45,7 @@ class Quarantine:
     def screen_bookings(self, source: Source) -> None:
         """Store the bookings of an ``unknown_flight`` or a ``rejected_flight``."""
         lookups = _flight_lookups(source)
-        flights = flag_missing_parents(source.read(FLIGHT), lookups)
+        flights = flag_missing_parents(source.read(FLIGHT), lookups, "flight_id")
         verdicts = flights.select("flight_id", any_flag(lookups).alias("rejected"))
         reason = F.when(F.col("rejected").isNull(), "unknown_flight").when(F.col("rejected"), "rejected_flight")
         bookings = salted_join(source.read(BOOKING), verdicts, "flight_id", "booking_id", "left")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from aeromart.functions.dates import day_of
 from aeromart.functions.money import MONEY, ratio
 from aeromart.functions.text import route_label
+from aeromart.operators.joins import salted_join
 from aeromart.schema import Field, TableSchema
 from aeromart.star.dimensions import with_distance
+from aeromart.star.facts import with_sales
 from aeromart.star.model import Star
 from aeromart.storage.names import create_database, name_table
 from aeromart.storage.table import Table
@@ -34,11 +36,9 @@ FLIGHT_PERFORMANCE = TableSchema(
 def flight_performance(star: Star) -> DataFrame:
     """Every flight with its airline, route, airplane type, sales, load factor and distance."""
     # The large joins come first, while the rows are still narrow.
-    flights = (
-        star.flight_sales()
-        .join(star.airplanes().select("airplane_id", "type_identifier"), "airplane_id")
-        .join(star.airlines().select("airline_id", "airline_name"), "airline_id")
-    )
+    types = star.airplanes().select("airplane_id", "type_identifier")
+    sales = with_sales(salted_join(star.flights(), types, "airplane_id", "flight_id"), star.booking_measures())
+    flights = sales.join(star.airlines().select("airline_id", "airline_name"), "airline_id")
     capacity = F.col("capacity")
     return (
         with_distance(flights, star.airports(), "airport_label")

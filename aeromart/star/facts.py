@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.dates import MINUTE, date_key, elapsed
 from aeromart.functions.money import mean_price, money_sum, price_sum
+from aeromart.operators.joins import salted_join
 from aeromart.operators.merge import first_per_key
 from aeromart.star.tables import BOOKING_MEASURES, FACT_WEATHER
 
@@ -14,12 +15,15 @@ SIDES = ("departure", "arrival")
 def flight_facts(
     flights: DataFrame, airlines: DataFrame, airplanes: DataFrame, airports: DataFrame, *carried: str
 ) -> DataFrame:
-    """The flights whose airline, airplane and both airports exist, with any ``carried`` columns kept."""
+    """The flights whose airline, airplane and both airports exist, with any ``carried`` columns kept.
+
+    Airplanes are the one dimension that can outgrow a broadcast, so the flights of a very busy one are salted.
+    """
     known = (
-        flights.join(airlines.select("airline_id"), "airline_id", "left_semi")
+        salted_join(flights, airplanes.select("airplane_id", "capacity"), "airplane_id", "flight_id")
+        .join(airlines.select("airline_id"), "airline_id", "left_semi")
         .join(airports.selectExpr("airport_id AS from_airport"), "from_airport", "left_semi")
         .join(airports.selectExpr("airport_id AS to_airport"), "to_airport", "left_semi")
-        .join(airplanes.select("airplane_id", "capacity"), "airplane_id")
     )
     return known.select(
         "flight_id",

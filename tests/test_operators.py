@@ -85,6 +85,20 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
             assert max(task_sizes) < 2 * statistics.mean(task_sizes)
 
 
+def test_rows_are_not_sampled_for_a_join_that_broadcasts(spark):
+    unreadable = spark.range(10).selectExpr("id", "bigint(raise_error('read')) AS k")
+    assert joins.salted_join(unreadable, spark.range(5).toDF("k"), "k", "id").columns == ["k", "id"]
+    assert not joins.fits_broadcast(spark.range(10**9))
+
+
+def test_rows_that_name_one_missing_parent_are_spread_over_the_tasks(spark):
+    rows = spark.range(450_000).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS k")
+    with settings(spark, NO_BROADCAST):
+        kept, rejected = keys.split_orphans(rows, [keys.ForeignKey("k", spark.range(5000), "missing")], "id")
+        task_sizes = [size for _, size in rejected.groupBy(F.spark_partition_id()).count().collect()]
+        assert (kept.count(), sum(task_sizes)) == (300_000, 150_000) and max(task_sizes) < 50_000
+
+
 def test_top_rows_break_ties_by_code_point_with_nulls_last(spark):
     rows = spark.createDataFrame([(None, 5), ("a", 5), ("B", 5), ("z", 9), ("0", 1)], "name string, n int")
     assert rows_of(ranking.top_rows(rows, 4, "n", ["name"])) == [(1, "z", 9), (2, "B", 5), (3, "a", 5), (4, None, 5)]

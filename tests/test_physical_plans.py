@@ -13,6 +13,7 @@ from aeromart.reports import dashboard, fleet, revenue, tickets, traffic
 from aeromart.sources.readers import FileSource
 from aeromart.sources.tables import AIRPLANE, BOOKING, FLIGHT, WEATHER
 from aeromart.star import loading
+from aeromart.star.facts import flight_facts
 from aeromart.star.model import DerivedStar
 from aeromart.storage.table import Table
 from tests.datasets import five_flights
@@ -122,6 +123,21 @@ def test_type_descriptions_are_not_shuffled_to_find_changed_airplanes(star, ware
     assert outermost_join == "BroadcastHashJoin [type_id"
 
 
+def test_the_flights_of_a_busy_airplane_are_spread_without_adaptive_execution(spark):
+    flights = spark.range(450_000).selectExpr(
+        "id AS flight_id",
+        "'F1' AS flightno",
+        *(f"0L AS {name}" for name in ("from_airport", "to_airport", "airline_id")),
+        *(f"TIMESTAMP_NTZ '2024-01-01' AS {name}" for name in ("departure", "arrival")),
+        "if(id % 3 = 0, 7, id) AS airplane_id",
+    )
+    airplanes = spark.range(450_000).selectExpr("id AS airplane_id", "50 AS capacity")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.adaptive.enabled": "false"}):
+        loaded = flight_facts(flights, spark.range(1).toDF("airline_id"), airplanes, spark.range(1).toDF("airport_id"))
+        task_sizes = [size for _, size in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 450_000 and max(task_sizes) < 100_000
+
+
 @pytest.mark.parametrize("departure", ["departure", "TIMESTAMP_NTZ '2024-01-01'"], ids=["in turn", "all at once"])
 def test_one_airplanes_turnarounds_are_spread_over_the_tasks(one_busy_airplane, departure):
     source = one_busy_airplane.source.adjusting({FLIGHT: lambda rows: rows.withColumn("departure", F.expr(departure))})
