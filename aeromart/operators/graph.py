@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.joins import salted_join
 from aeromart.storage.scratch import materialize, materialize_measuring
 
 STEPS_PER_PASS = 8
@@ -42,27 +43,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
     lowest lot. The graph shrinks by a constant factor per pass, even along chains and around hubs.
+
+    Labels are then handed down from the last pass to the first. Each of those joins is only as large as its
+    pass, and its keys are that pass's leaders, so a giant component never becomes one hot key.
     """
     ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     edges = edges.select(F.inline(ends))
-    labels = nodes.select("node", F.col("node").alias("component"))
+    passes = [nodes.select(F.col("node").alias("src"), F.col("node").alias("leader"))]
     for draw in count():
         edges, measured = materialize_measuring(edges.where("src != dst").distinct(), remaining=F.count("*"))
         if not measured["remaining"]:
             break
         lowest = F.min(F.least(_lot("src", draw), _lot("dst", draw)))
         leaders = materialize(edges.groupBy("src").agg(lowest["node"].alias("leader")))
-        labels = _merged_into(leaders, labels, "component")
-        edges = _merged_into(leaders, _merged_into(leaders, edges, "src"), "dst")
-    return materialize(labels)
+        passes.append(leaders)
+        edges = _merged_into(leaders, _merged_into(leaders, edges, "src", "dst"), "dst", "src")
+    labels = passes.pop()
+    for leaders in reversed(passes):
+        labels = materialize(_merged_into(labels, leaders.toDF("node", "component"), "component", "node"))
+    return labels.toDF("node", "component")
 
 
 def _lot(node: str, draw: int) -> Column:
     return F.struct(F.xxhash64(F.lit(draw), node).alias("lot"), F.col(node).alias("node"))
 
 
-def _merged_into(leaders: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    followed = rows.join(leaders.toDF(column, "leader"), column, "left")
+def _merged_into(leaders: DataFrame, rows: DataFrame, column: str, other: str) -> DataFrame:
+    """Replace each node in ``column`` by its leader. The rows of a hub are spread by their ``other`` column."""
+    followed = salted_join(rows, leaders.toDF(column, "leader"), column, other, "left")
     return followed.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 
 

@@ -3,10 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aeromart.network import queries
 from aeromart.operators.graph import connected_components, least_costs, pagerank
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, settings, sql_rows
 
 
 def solved_pagerank(edges, damping=0.85):
@@ -64,6 +65,15 @@ def test_components_follow_long_chains_in_either_direction(spark):
     assert sorted(Counter(labels.values()).values()) == [1, 100, 150, 251]
 
 
+def test_a_giant_hub_and_many_pairs_are_labelled_without_a_broadcast(spark):
+    spokes = spark.range(1, 100_000).selectExpr("0L AS src", "id AS dst")
+    pairs = spark.range(100_000, 102_000, 2).selectExpr("id AS src", "id + 1 AS dst")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        labels = connected_components(spark.range(102_003).toDF("node"), spokes.union(pairs))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    assert rows_of(sizes.groupBy("size").count()) == [(1, 3), (2, 1000), (100_000, 1)]
+
+
 def test_least_costs_prefer_a_cheap_detour_and_stop_on_cycles(spark):
     tolls = [(0, 3, 10), (0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 0), (4, 0, 0), (8, 9, 1)]
     edges = spark.createDataFrame(tolls, "node int, to int, toll int")
