@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.storage.scratch import materialize
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Words are the runs between these characters, which are also the ones at which ``bytes.split`` cuts.
@@ -17,12 +19,15 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id`` and ``columns``, once per id, for operators whose results refer to documents by id.
 
     A row without an id is left out. Of rows that share an id, the one that sorts last stays, so a text wins
-    over a null. Only the ids are shuffled unless some are repeated.
+    over a null. Only those rows are regrouped, so a few repeated ids do not move all texts.
     """
     docs = docs.select("doc_id", *columns).where(F.col("doc_id").isNotNull())
-    if not docs.groupBy("doc_id").count().where("count > 1").count():
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.count():
         return docs
-    return docs.groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("row")).select("doc_id", "row.*")
+    repeated = materialize(repeated)
+    last = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").union(materialize(last.select("doc_id", "row.*")))
 
 
 def or_empty(column: str) -> Column:

@@ -1,7 +1,5 @@
 """What the small NumPy networks share: a bounded training sample and an optimizer."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +24,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
         .groupBy("label", "lot", "size")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    frequencies = candidates.groupBy("label").count().collect()
-    if not frequencies:
+    # A turn is about a document's rank within its label. Those far too late to be drawn never leave their tasks.
+    turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+    early = attach(candidates, candidates.groupBy("label").count(), "label").where(turn <= 2 * max_documents + 100)
+    drawn = early.orderBy(turn, "lot", "label").limit(max_documents).drop("count").toArrow()
+    if not len(drawn):
         return pa.table({"text": pa.array([], pa.binary()), "label": pa.nulls(0)})
-    frequency = F.create_map(*map(F.lit, chain.from_iterable(frequencies)))[F.col("label")]
-    turn = (F.col("lot") / 2.0**64 + 0.5) * frequency
-    drawn = candidates.orderBy(turn, "lot", "label").limit(max_documents).toArrow()
     fitting = []
     for position, size in enumerate(drawn["size"].to_pylist()):
         if size <= max_bytes:

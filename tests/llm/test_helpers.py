@@ -37,6 +37,11 @@ def test_each_id_is_one_document(spark):
     assert rows_of(identified(docs, "text")) == [(1, "a"), (2, "b"), (3, None)]
 
 
+def test_one_repeated_id_does_not_shuffle_the_other_texts(spark):
+    docs = documents(spark, [(max(n, 1), prose(n, 5)) for n in range(100)])
+    assert "Exchange hashpartitioning" not in final_plan(identified(docs, "text"))
+
+
 @pytest.mark.parametrize(("how", "count"), [("inner", 2000), ("left", 3000), ("left_semi", 2000), ("left_anti", 1000)])
 def test_a_large_lookup_gives_the_same_rows_without_a_broadcast(spark, request, how, count):
     rows = spark.range(3000).selectExpr("id AS doc_id", "nullif(id % 3, 0) AS k")
@@ -78,3 +83,10 @@ def test_a_training_sample_is_bounded_balanced_and_free_of_copies(spark):
     assert len(sample) == 60 and 15 <= sum(sample["label"].to_pylist()) <= 21
     assert sample == training_sample(docs.orderBy(F.desc("doc_id")).repartition(3), labels, 60, 10**6, seed=0)
     assert 800 < sum(map(len, training_sample(docs, labels, 60, 1000, seed=0)["text"].to_pylist())) <= 1000
+
+
+def test_a_training_sample_takes_the_lowest_lots_of_a_large_label(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text")
+    sample = training_sample(docs, docs.selectExpr("doc_id", "1 AS label"), 20, 10**6, seed=0)
+    lowest = docs.orderBy(F.xxhash64(F.lit(0), "text")).take(20)
+    assert sample["text"].to_pylist() == [row.text.encode() for row in lowest]
