@@ -7,7 +7,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -21,6 +21,16 @@ NAME_BASE, BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 # Stands for the hash of a window that is already known to repeat.
 _REPEATS = 0
 
+# Within a parcel, ids and starts differ mostly in their low bits. Sent apart from those, the rest compresses away.
+_LOW_BITS = {"doc_id": 8, "start": 16}
+_PARCEL = {
+    "hash": "long",
+    "doc_id_high": "long",
+    "doc_id_low": "byte",
+    "start_high": "int",
+    "start_low": "short",
+}
+
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Each ``doc_id`` with ``n_words``, ``n_removed``, its removed ``spans`` and the ``text`` that is left.
@@ -45,18 +55,19 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """The maximal intervals of words, from ``start`` to before ``stop``, that repeated windows cover in a ``doc_id``.
 
-    Windows cross the network once, as about twelve bytes each, in one parcel per bucket and slice of text.
+    Windows cross the network once, as about eleven bytes each, in one parcel per bucket and slice of text.
     Two different windows are confused only if they agree in both their 64-bit hash and their bucket.
     """
     buckets = shuffle_partitions(docs)
     # Where a window goes depends on the texts before it, so a task that is run again must see the same order.
     parcels = utf8_texts(docs.sortWithinPartitions("doc_id"), "doc_id").mapInArrow(
         partial(_window_parcels, window=window, buckets=buckets),
-        "bucket int, hash array<long>, doc_id array<long>, start array<int>",
+        ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in _PARCEL.items())]),
     )
     repeated = (
         parcels.repartitionById(buckets, "bucket")
-        .select("bucket", F.inline(F.arrays_zip("hash", "doc_id", "start")))
+        .select("bucket", F.inline(F.arrays_zip(*_PARCEL)))
+        .select("bucket", "hash", _rejoined("doc_id"), _rejoined("start"))
         .withColumn("occurrences", F.count("*").over(Window.partitionBy("hash", "bucket")))
         .where((F.col("occurrences") > 1) | (F.col("hash") == _REPEATS))
         .select("doc_id", "start")
@@ -110,8 +121,17 @@ def _window_parcels(batches: Iterable[pa.RecordBatch], window: int, buckets: int
         sent = np.flatnonzero(~_covered_by_neighbours(known, starts, window))
         order = sent[np.argsort(bucket[sent], kind="stable")]
         used, sizes = np.unique(bucket[sent].astype(np.int32), return_counts=True)
-        packed = [lists(values[order], sizes) for values in (hashes, doc_ids, starts.astype(np.int32))]
-        yield pa.record_batch([pa.array(used), *packed], names=["bucket", "hash", "doc_id", "start"])
+        packed = [hashes[order], *_split(doc_ids[order], "doc_id"), *_split(starts[order].astype(np.int32), "start")]
+        yield pa.record_batch([used, *(lists(values, sizes) for values in packed)], names=["bucket", *_PARCEL])
+
+
+def _split(values: np.ndarray, name: str) -> tuple[np.ndarray, np.ndarray]:
+    return values >> _LOW_BITS[name], values.astype(f"int{_LOW_BITS[name]}")
+
+
+def _rejoined(name: str) -> Column:
+    low = F.col(f"{name}_low").bitwiseAND((1 << _LOW_BITS[name]) - 1)
+    return F.shiftleft(f"{name}_high", _LOW_BITS[name]).bitwiseOR(low).alias(name)
 
 
 def _covered_by_neighbours(known: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:

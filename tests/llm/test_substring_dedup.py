@@ -50,6 +50,13 @@ def test_touching_windows_merge_into_one_span(spark):
     assert [tuple(span) for span in found[1].spans] == [(0, 6), (7, 10)] and found[1].text == "x"
 
 
+def test_extreme_ids_and_far_starts_arrive_unchanged(spark):
+    starts = {-(2**63): 0, -129: 32_767, -1: 32_768, 128: 65_535, 255: 65_536, 2**63 - 1: 100_000}
+    rows = [(i, " ".join([*(f"{i}:{at}" for at in range(start)), "a b c"])) for i, start in starts.items()]
+    spans = substring_dedup.repeated_spans(documents(spark, rows), 3)
+    assert rows_of(spans) == [(doc_id, start, start + 3) for doc_id, start in starts.items()]
+
+
 def test_a_task_sends_a_common_window_only_twice():
     batch = pa.record_batch({"doc_id": range(50), "text": [prose(0, 5).encode()] * 50})
     parcels = pa.Table.from_batches(substring_dedup._window_parcels([batch] * 4, window=5, buckets=8))
