@@ -21,7 +21,7 @@ from aeromart.storage.scratch import materialize, materialize_measuring
 
 
 class Mix(NamedTuple):
-    """What a mix takes, in three degrees of detail.
+    """What a mix takes, in three degrees of detail, and the ``seed`` that ordered its documents.
 
     ``quotas`` has the number of ``blocks`` per ``shard`` and ``source``. ``documents`` has each ``doc_id`` with
     its ``source``, ``size``, ``source_size``, its source's ``target`` and the words ``taken``, repeats counted.
@@ -31,6 +31,7 @@ class Mix(NamedTuple):
     quotas: DataFrame
     documents: DataFrame
     excerpts: DataFrame
+    seed: int
 
 
 def mix_sources(
@@ -90,27 +91,33 @@ def mix_sources(
         quotas.select("shard", "source", "blocks"),
         documents.select("doc_id", "source", "size", "source_size", "target", "taken"),
         excerpts,
+        seed,
     )
 
 
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, which has one per id, as often as the mix takes them.
+    """The rows of ``docs``, which has one per document of the mix, as often as the mix takes them.
 
     The selection from a source begins and ends at a block's edge, so up to two of its texts are cut there.
+    A lap takes an unbroken stretch of the seeded order. So a few bounds per source tell every document whether
+    it is taken, and no text is shuffled to look up its id.
     """
-    part = F.when(F.col("words") < F.col("size"), F.array("first", "words"))
+    place = F.struct(_lot(mix.seed).alias("lot"), "doc_id")
     takes = (
         mix.excerpts.groupBy("doc_id", "lap")
         .agg(F.min("first_word").alias("first"), F.sum("n_words").alias("words"))
-        .join(mix.documents.select("doc_id", "size"), "doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(part)).alias("takes"))
+        .join(mix.documents.select("doc_id", "source", "size"), "doc_id")
+        .groupBy("source", "lap", F.when(F.col("words") < F.col("size"), F.array("first", "words")).alias("part"))
+        .agg(F.min(place).alias("lowest"), F.max(place).alias("highest"))
+        .groupBy("source")
+        .agg(F.collect_list(F.struct("part", "lowest", "highest")).alias("takes"))
     )
-    rows = attach(docs.select("doc_id", F.struct("*").alias("row")), takes, "doc_id")
+    with_words = docs.where(F.col("text").rlike(f"[^{BLANKS}]"))
+    rows = attach(with_words.select("source", place.alias("place"), F.struct("*").alias("row")), takes, "source")
     words = F.regexp_extract_all("row.text", F.lit(f"[^{BLANKS}]+[{BLANKS}]*"), 0)
     part = F.col("part").cast("array<int>")
     text = F.when(part.isNull(), F.col("row.text")).otherwise(F.concat_ws("", F.slice(words, part[0] + 1, part[1])))
-    copies = rows.select("row", F.inline("takes").alias("part"))
+    copies = rows.select("row", "place", F.inline("takes")).where("place >= lowest AND place <= highest")
     return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -160,12 +167,16 @@ def _shard_quotas(
             yield pa.record_batch(quotas).filter(after > before)
 
 
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id")
+
+
 def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
     """Add the ``source_size`` and each document's ``offset`` in words, in the seeded order of its source.
 
     The order is cut into stripes that are summed separately, so a large source is never sorted in one task.
     """
-    lot = F.xxhash64(F.lit(seed), "doc_id")
+    lot = _lot(seed)
     striped = sized.withColumn("stripe", F.shiftright(lot, 64 - shuffle_partitions(sized).bit_length()))
     source = Window.partitionBy("source")
     stripes = striped.groupBy("source", "stripe").agg(F.sum("size").alias("words"))

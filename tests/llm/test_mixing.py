@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aeromart.llm import queries
+from aeromart.llm import lookup, queries
 from aeromart.llm.mixing import capped_shares, mix_sources, mixed_texts, sainte_lague
 from tests import support
 from tests.llm.corpora import by_id, documents, odd_rows, unruly, words_of
@@ -79,6 +79,22 @@ def test_the_texts_hold_exactly_the_words_taken(spark, rows, mix):
     assert max(count for word, count in found.items() if int(word.partition(":")[0]) < 150) == 1
 
 
+def test_texts_are_selected_by_a_lookup_of_sources_and_never_shuffled(spark, rows, mix, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 700 * len(WEIGHTS))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange hashpartitioning" not in support.final_plan(mixed_texts(documents(spark, rows), mix))
+
+
+@pytest.mark.parametrize(("scale", "seed"), [(0.01, 1), (0.7, 2), (2.9, 3)])
+def test_odd_texts_are_copied_as_often_as_they_are_taken(spark, scale, seed):
+    docs = documents(spark, odd_rows())
+    mix = mix_sources(docs, {None: 1, "s": 2, "t": 1, "é": 3}, scale, max_epochs=3, seed=seed)
+    found = Counter()
+    for row in mixed_texts(docs, mix).collect():
+        found[row.doc_id] += len(words_of(row.text))
+    assert dict(found) == dict(rows_of(mix.documents.where("taken > 0"), "doc_id", "taken"))
+
+
 def test_only_the_seed_changes_the_mix(spark, rows, mix, no_broadcast):
     shuffled = documents(spark, rows[::-1]).repartition(5)
     with support.settings(spark, {"spark.sql.shuffle.partitions": "3"}):
