@@ -1,13 +1,16 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) whose counts are a sharded Spark table.
 
 Its tokens are the bytes of UTF-8, so it needs no vocabulary and no word boundaries in any language. An n-gram
-is one integer: a leading 1, then a byte per token. Its context and its shorter forms are therefore a shift
+is one integer: a leading byte, then a byte per token. Its context and its shorter forms are therefore a shift
 and a mask away, and no join between orders has more than 256 rows on one key.
+
+The leading byte is the text's fold, counted from 1, so the models of all folds share one table and its joins.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from aeromart.storage.scratch import materialize, materialize_measuring
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = b"\xfe", b"\xff"
 MAX_ORDER = 7
+MAX_FOLDS = 127
 
 # What is taken from counts of one, two and more where there is too little text to estimate it.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -27,38 +31,50 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``counts`` has an ``order``, a ``gram`` and its ``count``: below the top order, of the tokens it follows."""
+    """``counts`` has an ``order``, a ``gram`` and its ``count``: below the top order, of the tokens it follows.
+
+    ``discounts`` has an entry per order, fold after fold.
+    """
 
     order: int
     counts: DataFrame
     discounts: list[list[float]]
+    folds: int = 1
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 5) -> "KneserNey":
-        """Count every n-gram in every ``text`` of ``trusted``. Without any text, all bytes are equally likely."""
+    def fit(cls, trusted: DataFrame, order: int = 5, folds: int = 1) -> "KneserNey":
+        """Count every n-gram in every ``text`` of ``trusted``. Without any text, all bytes are equally likely.
+
+        With several ``folds``, a text is scored by the counts of all folds but its own. Its bytes decide its fold,
+        so neither the text nor a copy of it is among those counts.
+        """
         if not 2 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 2 and {MAX_ORDER}")
-        longest = materialize(count_grams(trusted, order))
+        if not 1 <= folds <= MAX_FOLDS:
+            raise ValueError(f"the number of folds must be between 1 and {MAX_FOLDS}")
+        longest = count_grams(trusted, order, folds)
+        longest = materialize(_from_other_folds(longest, order, folds) if folds > 1 else longest)
         shorter = F.col("order") - 1
         continuations = (
             _suffixes(longest, order)
             .where("order > 1")
-            .groupBy(shorter.alias("order"), _suffix(shorter).alias("gram"))
+            .groupBy(shorter.alias("order"), _suffix(shorter, F.col("order")).alias("gram"))
             .count()
         )
+        entry = _discount_entry(order)
         tallies = [
-            F.array(*(F.count_if((F.col("order") == n) & (F.col("count") == count)) for count in range(1, 5)))
-            for n in range(1, order + 1)
+            F.array(*(F.count_if((F.col("count") == count) & (entry == n)) for count in range(1, 5)))
+            for n in range(folds * order)
         ]
         counts, measured = materialize_measuring(
             continuations.unionByName(longest.withColumn("order", F.lit(order))), tallies=F.array(*tallies)
         )
-        return cls(order, counts, [_discounts(tally) for tally in measured["tallies"]])
+        return cls(order, counts, [_discounts(tally) for tally in measured["tallies"]], folds)
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
         """Each distinct full-length ``gram`` with the ``probability`` of its last token after the others."""
         count = F.col("count")
-        discount = F.lit(self.discounts)[F.col("order") - 1][F.least(count, F.lit(3)).cast("int") - 1]
+        discount = F.lit(self.discounts)[_discount_entry(self.order)][F.least(count, F.lit(3)).cast("int") - 1]
         context = F.shiftright("gram", 8).alias("context")
         contexts = self.counts.groupBy(context).agg(F.sum(count).alias("total"), F.sum(discount).alias("freed"))
         terms = materialize(
@@ -76,22 +92,23 @@ class KneserNey:
         interpolated = (F.col("own") + F.col("backoff") * F.col("lower")).alias("probability")
         known = terms.where("order = 1").withColumn("lower", F.lit(1 / 256)).select("gram", interpolated)
         for order in range(2, self.order + 1):
-            longer = terms.where(F.col("order") == order).withColumn("suffix", _suffix(F.lit(order - 1)))
+            longer = terms.where(F.col("order") == order).withColumn("suffix", _suffix(F.lit(order - 1), F.lit(order)))
             known = longer.join(known.toDF("suffix", "lower"), "suffix").select("gram", interpolated)
         return known
 
 
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
+def count_grams(docs: DataFrame, order: int, folds: int = 1) -> DataFrame:
     """Each ``gram`` of ``order`` tokens in the texts, with its ``count``."""
-    counted = utf8_texts(docs).mapInArrow(partial(_count_slices, order=order), "gram long, count long")
+    counted = utf8_texts(docs).mapInArrow(partial(_count_slices, order=order, folds=folds), "gram long, count long")
     return counted.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def grams_of(texts: list[bytes], order: int) -> np.ndarray:
+def grams_of(texts: list[bytes], order: int, folds: int = 1) -> np.ndarray:
     """The n-grams that end in each byte of each text and in its end mark."""
     padding = START * (order - 1)
     tokens = np.frombuffer(b"".join(padding + text + END for text in texts), np.uint8)
-    grams = np.ones(len(tokens) - order + 1, np.int64)
+    leading = np.array([1 + crc32(text) % folds for text in texts], np.int64)
+    grams = np.repeat(leading, [len(text) + order for text in texts])[: len(tokens) - order + 1]
     for offset in range(order):
         grams <<= 8
         grams |= tokens[offset : offset + len(grams)]
@@ -99,20 +116,41 @@ def grams_of(texts: list[bytes], order: int) -> np.ndarray:
     return np.delete(grams, (next_text[:, None] - np.arange(1, order)).ravel())
 
 
-def _count_slices(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _count_slices(batches: Iterable[pa.RecordBatch], order: int, folds: int) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches):
-        grams, counts = np.unique(grams_of(texts, order), return_counts=True)
+        grams, counts = np.unique(grams_of(texts, order, folds), return_counts=True)
         yield pa.record_batch({"gram": grams, "count": counts})
 
 
-def _suffix(order: Column) -> Column:
+def _from_other_folds(counts: DataFrame, order: int, folds: int) -> DataFrame:
+    """For each fold, the summed counts of all the others."""
+    length = F.lit(order)
+    shared = counts.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+    others = shared.where(F.col("fold") != _fold(length))
+    return others.groupBy(_in_fold(F.col("fold"), length).alias("gram")).agg(F.sum("count").alias("count"))
+
+
+def _fold(length: Column) -> Column:
+    return F.call_function("shiftright", F.col("gram"), 8 * length)
+
+
+def _in_fold(fold: Column, order: Column) -> Column:
+    """The last ``order`` tokens of a gram, as a gram of ``fold``."""
     leading_one = F.call_function("shiftleft", F.lit(1).cast("long"), 8 * order)
-    return F.col("gram") % leading_one + leading_one
+    return F.col("gram") % leading_one + fold * leading_one
+
+
+def _suffix(order: Column, length: Column) -> Column:
+    return _in_fold(_fold(length), order)
 
 
 def _suffixes(grams: DataFrame, order: int) -> DataFrame:
     orders = grams.select("gram", F.explode(F.sequence(F.lit(1), F.lit(order))).alias("order"))
-    return orders.select("order", _suffix(F.col("order")).alias("gram")).distinct()
+    return orders.select("order", _suffix(F.col("order"), F.lit(order)).alias("gram")).distinct()
+
+
+def _discount_entry(top_order: int) -> Column:
+    return ((_fold(F.col("order")) - 1) * top_order + F.col("order") - 1).cast("int")
 
 
 def _discounts(tally: list[int]) -> list[float]:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm.batches import lists, text_slices, utf8_texts
@@ -25,22 +25,46 @@ UNITS_PER_BIT = 1 << 24
 STEPS_PER_BIT = 256
 GRAMS_AT_ONCE = 1 << 18
 
+# More folds bring their models closer to that of all trusted text, and each adds a copy of the counts.
+FOLDS = 3
 
-def classify_quality(docs: DataFrame, model: KneserNey, quantile: float = 0.75, tolerance: float = 2.0) -> DataFrame:
+
+def classify_quality(
+    docs: DataFrame, model: KneserNey, quantile: float = 0.75, tolerance: float = 2.0, trusted: DataFrame | None = None
+) -> DataFrame:
     """Each ``doc_id`` with its ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and whether it is ``kept``.
 
-    A language's threshold is ``tolerance`` times the ``quantile`` of the perplexities of all its documents. With
-    a tolerance of one, a fixed share goes; above one, only outliers go, and a clean corpus stays whole.
-    A perplexity that ties with the threshold is kept.
+    A language's threshold is ``tolerance`` times the ``quantile`` of the out-of-fold perplexities of its distinct
+    texts in ``trusted``, the documents that ``model`` was fitted on. No amount of other junk or copies moves it.
+    A language without trusted text takes the quantile of all trusted texts together. With a tolerance above one
+    only outliers go, and a clean corpus stays whole. A perplexity that ties with the threshold is kept.
+
+    If no trusted text is given at all, the quantiles are those of ``docs``, which suits only a mostly clean corpus.
 
     A null or empty text has no perplexity and is rejected; long ones are scored whole. A null language is a
     language of its own. Rows without an id are left out, rows that share one count once, and no documents
     give no rows.
     """
     scored = materialize(perplexities(identified(docs, "text", "lang"), model))
-    thresholds = language_quantiles(scored, quantile).select("lang", (tolerance * F.col("quantile")).alias("threshold"))
+    baseline = None if trusted is None else materialize(out_of_fold_perplexities(trusted, model.order))
+    if baseline is None or baseline.isEmpty():
+        baseline = scored
+    pooled = F.lit(baseline.agg(_quantile(quantile)).first()[0]).cast("double")
+    judged = attach(scored, language_quantiles(baseline, quantile), "lang", how="left")
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
-    return attach(scored, thresholds, "lang", how="left").withColumn("kept", kept)
+    threshold = tolerance * F.coalesce("quantile", pooled)
+    return judged.withColumn("threshold", threshold).drop("quantile").withColumn("kept", kept)
+
+
+def out_of_fold_perplexities(trusted: DataFrame, order: int, folds: int = FOLDS) -> DataFrame:
+    """The :func:`perplexities` of each language's distinct, non-empty texts, each under a model that never saw it.
+
+    A model finds the texts it was fitted on less surprising than equally good new ones.
+    """
+    model = KneserNey.fit(trusted, order, folds)
+    texts = identified(trusted, "text", "lang").where(F.col("text") != "")
+    distinct = texts.groupBy("lang", F.unhex(F.sha2("text", 256))).agg(F.min("doc_id").alias("doc_id"))
+    return perplexities(texts, model).join(distinct.select("doc_id"), "doc_id", "left_semi")
 
 
 def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS) -> DataFrame:
@@ -50,7 +74,7 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS)
     costs to the documents is as skewed as language is, so that join is split: the ``hot_grams`` most frequent
     go to the documents, and all others are joined by key. The result is the same wherever the split lies.
     """
-    grams = materialize(count_grams(docs, model.order))
+    grams = materialize(count_grams(docs, model.order, model.folds))
     cost = F.round(-F.log2("probability") * UNITS_PER_BIT).cast("long")
     costs = materialize(model.probabilities(grams).select("gram", cost.alias("cost")))
     hot = costs.join(_most_frequent(grams, hot_grams), "gram", "left_semi").toArrow()
@@ -58,7 +82,7 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS)
     texts = utf8_texts(docs, "doc_id", "lang")
     partly_scored = materialize(
         texts.mapInArrow(
-            partial(_score_hot_grams, order=model.order, hot=hot),
+            partial(_score_hot_grams, order=model.order, folds=model.folds, hot=hot),
             f"{texts.drop('text').schema.toDDL()}, n_tokens long, hot_cost long, rare array<long>",
         )
     )
@@ -76,9 +100,13 @@ def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
 
     Every task counts its documents in a few thousand steps of perplexity, and only those counts are merged.
     """
-    stepped = scored.withColumn("step", F.floor(F.log2("perplexity") * STEPS_PER_BIT) + 1)
-    step = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
-    return stepped.groupBy("lang").agg(F.pow(2.0, step / STEPS_PER_BIT).alias("quantile"))
+    return scored.groupBy("lang").agg(_quantile(quantile).alias("quantile"))
+
+
+def _quantile(quantile: float) -> Column:
+    steps = f"floor(log2(perplexity) * {STEPS_PER_BIT}) + 1"
+    step = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY {steps})")
+    return F.pow(2.0, step / STEPS_PER_BIT)
 
 
 def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
@@ -91,10 +119,12 @@ def _most_frequent(grams: DataFrame, limit: int) -> DataFrame:
     return grams
 
 
-def _score_hot_grams(batches: Iterable[pa.RecordBatch], order: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score_hot_grams(
+    batches: Iterable[pa.RecordBatch], order: int, folds: int, hot: Broadcast
+) -> Iterator[pa.RecordBatch]:
     hot_grams, hot_costs = pd.Index(hot.value[0]), np.append(hot.value[1], 0)
     for rows, texts in text_slices(batches, GRAMS_AT_ONCE):
-        grams = grams_of(texts, order)
+        grams = grams_of(texts, order, folds)
         sizes = np.array([len(text) + 1 for text in texts])
         starts = np.cumsum(sizes) - sizes
         found = hot_grams.get_indexer(grams)

@@ -95,9 +95,10 @@ def held_out() -> Column:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Verdicts on ``docs`` by a model of all those among them whose ``quality`` label is 1."""
+    """Verdicts on ``docs`` by a model of, and thresholds from, all those among them whose ``quality`` label is 1."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    return classify_quality(docs, KneserNey.fit(attach(docs.select("doc_id", "text"), good, "doc_id", how="left_semi")))
+    trusted = attach(docs.select("doc_id", "text", "lang"), good, "doc_id", how="left_semi")
+    return classify_quality(docs, KneserNey.fit(trusted), trusted=trusted)
 
 
 def find_copies(docs: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 import math
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import pytest
 
 from aeromart.llm import queries
+from aeromart.llm.corpus import read_table
 from aeromart.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey
-from aeromart.llm.perplexity import classify_quality, language_quantiles, perplexities
+from aeromart.llm.perplexity import FOLDS, classify_quality, language_quantiles, perplexities
 from tests.llm.corpora import by_id, documents, odd_rows, prose, query, sample_folder, unruly
 from tests.support import rows_of
 
@@ -86,6 +88,42 @@ def test_good_documents_stay_and_garbled_ones_go(spark, sample_dir):
         assert lowest <= sum(kept) / len(kept) <= highest
 
 
+@pytest.mark.parametrize("copies", [False, True], ids=["junk source", "junk copy group"])
+def test_garbled_documents_go_when_a_third_of_the_rows_is_junk(spark, sample_dir, copies):
+    five_marks = r"(?s)(( \| |!!|[#$%&*]{3}).*){5}"
+    rows = query(sample_dir, f"SELECT *, regexp_matches(text, '{five_marks}') AS garbled FROM documents ORDER BY 1")
+    rows = [(row["doc_id"], row["text"], row["lang"], "garbled" if row["garbled"] else "ordinary") for row in rows]
+    garbled = [text for _, text, _, source in rows if source == "garbled"]
+    # The added junk is made up for the test from the sample's garbled texts.
+    junk = [garbled[0] if copies else f"{garbled[n % len(garbled)]} {n}" for n in range(len(rows) // 2)]
+    rows += [(-1 - n, text, "en", "junk") for n, text in enumerate(junk)]
+    verdicts = by_id(queries.judge_quality(documents(spark, rows).coalesce(2), read_table(spark, sample_dir, "labels")))
+    for source, lowest, highest in (("ordinary", 0.98, 1), ("garbled", 0, 0), ("junk", 0, 0)):
+        kept = [verdicts[row[0]].kept for row in rows if row[3] == source]
+        assert lowest <= sum(kept) / len(kept) <= highest
+
+
+def test_thresholds_come_from_distinct_trusted_texts_scored_out_of_fold(spark, texts):
+    distinct = [(text, "aa" if n % 2 else None) for n, text in enumerate(dict.fromkeys(texts[:30]))]
+    rows = [(n, *row) for n, row in enumerate([*distinct, *distinct[:1] * 60, ("", "empty")])]
+    textbooks = [
+        TextbookModel([text for _, text, _ in rows if crc32(text.encode()) % FOLDS != fold]) for fold in range(FOLDS)
+    ]
+    scores = [(lang, textbooks[crc32(text.encode()) % FOLDS].perplexity(text)) for text, lang in distinct]
+
+    def threshold(*langs):
+        ranked = sorted(score for lang, score in scores if lang in langs)
+        return 2 * ranked[math.ceil(0.75 * len(ranked)) - 1]
+
+    trusted = documents(spark, rows).coalesce(2)
+    docs = documents(spark, [*rows, (-1, texts[50], "unlabelled")]).coalesce(2)
+    verdicts = classify_quality(docs, KneserNey.fit(trusted, ORDER), trusted=trusted)
+    pooled = threshold("aa", None)
+    assert {row.lang: row.threshold for row in verdicts.collect()} == pytest.approx(
+        {"aa": threshold("aa"), None: threshold(None), "empty": pooled, "unlabelled": pooled}, rel=0.003
+    )
+
+
 def test_odd_and_repeated_rows(spark, model):
     verdicts = by_id(classify_quality(unruly(spark, odd_rows()), model, quantile=1, tolerance=1))
     assert {i: (row.perplexity is not None, row.kept) for i, row in verdicts.items()} == {
