@@ -1,9 +1,13 @@
 """Loaded data that is allowed but implausible."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.text import tidied
+from aeromart.operators.joins import hot_keys
+from aeromart.operators.merge import union_all
 from aeromart.reports.traffic import daily_departures
 from aeromart.star.model import Star
 
@@ -11,12 +15,39 @@ from aeromart.star.model import Star
 MAD_TO_Z = 0.6745
 ANOMALY_SCORE = 3.5
 
+# Half a million seats make a hash table of a few tens of megabytes.
+BOOKINGS_PER_TASK = 500_000
+
 
 def overbooked_flights(star: Star, bookings: DataFrame) -> DataFrame:
     """Flights with more bookings than capacity or a seat sold twice. A blank seat is unassigned."""
+    flights = star.flights()
+    return (
+        union_all(flights.join(_seating(seats), "flight_id") for seats in _spread_seats(bookings))
+        .withColumn("excess_bookings", F.greatest(F.col("bookings") - F.col("capacity"), F.lit(0)))
+        .where((F.col("excess_bookings") > 0) | (F.col("double_sold_seats") > 0))
+        .select("flight_id", "capacity", "bookings", "excess_bookings", "unassigned", "double_sold_seats")
+    )
+
+
+def _spread_seats(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The booked seats of ordinary flights and those of hot ones, laid out so that no task counts too many.
+
+    On an ordinary flight nearly every booking has its own seat, so counting before the shuffle saves nothing.
+    Such flights are dealt whole to as many tasks as the bookings need. A hot flight repeats its seats, so its
+    rows stay where they are read and shrink there. Which flights count as hot never changes the result.
+    """
+    seats = bookings.where(F.col("flight_id").isNotNull()).select("flight_id", tidied("seat").alias("seat"))
+    is_hot = F.col("flight_id").isin(hot_keys(seats, "flight_id"))
+    usual_tasks = int(bookings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, math.ceil(bookings.count() / BOOKINGS_PER_TASK))
+    return seats.where(~is_hot).repartition(tasks, "flight_id"), seats.where(is_hot)
+
+
+def _seating(seats: DataFrame) -> DataFrame:
     assigned = F.col("seat").isNotNull()
-    seating = (
-        bookings.groupBy("flight_id", tidied("seat").alias("seat"))
+    return (
+        seats.groupBy("flight_id", "seat")
         .count()
         .groupBy("flight_id")
         .agg(
@@ -25,13 +56,6 @@ def overbooked_flights(star: Star, bookings: DataFrame) -> DataFrame:
             F.count_if(assigned & (F.col("count") > 1)).alias("double_sold_seats"),
         )
     )
-    return (
-        star.flights()
-        .join(seating, "flight_id")
-        .withColumn("excess_bookings", F.greatest(F.col("bookings") - F.col("capacity"), F.lit(0)))
-        .where((F.col("excess_bookings") > 0) | (F.col("double_sold_seats") > 0))
-        .select("flight_id", "capacity", "bookings", "excess_bookings", "unassigned", "double_sold_seats")
-    )
 
 
 def traffic_anomalies(star: Star) -> DataFrame:
