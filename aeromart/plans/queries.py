@@ -1,5 +1,6 @@
 """The load plans as self-contained runs: each works on a scratch warehouse and reports what it stored."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from aeromart.days import ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
 from aeromart.operators.merge import union_all
 from aeromart.plans import business_days, refresh, repair, restate
+from aeromart.plans.backlog import Backlog
 from aeromart.plans.control import Run, read_control
 from aeromart.quality.validation import booking_totals, daily_volumes
 from aeromart.sources.changes import (
@@ -46,9 +48,12 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_closed_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The run log after an initial load and a refresh at the close of each of the next four days."""
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
-    window = refresh.initial_load(source, warehouse).loaded
-    for day in Days(window.last + ONE_DAY, window.last + 4 * ONE_DAY):
-        refresh.refresh(source, warehouse, closing_time(day, SAFETY_DELAY_HOURS))
+    totals = refresh.count_days(source)
+    last_day = Days.months_from(totals.days.first, refresh.INITIAL_MONTHS).last + 4 * ONE_DAY
+    totals = replace(totals, backlog=Backlog(source, warehouse, Days(totals.days.first, last_day)))
+    window = refresh.initial_load(source, warehouse, totals=totals).loaded
+    for day in Days(window.last + ONE_DAY, last_day):
+        refresh.refresh(source, warehouse, closing_time(day, SAFETY_DELAY_HOURS), totals)
     return warehouse.read(RUN_LOG).drop("load_name", "started_at", "finished_at", "message").orderBy("run_id")
 
 

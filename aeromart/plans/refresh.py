@@ -5,7 +5,7 @@ repeated. So whatever stops a run, starting it again ends in the same warehouse
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 from textwrap import shorten
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aeromart.days import NO_DAYS, ONE_DAY, SAFETY_DELAY_HOURS, Days, closing_time
 from aeromart.functions.dates import day_of
+from aeromart.plans.backlog import Backlog
 from aeromart.plans.business_days import pending_days, source_volumes, store_day_status
 from aeromart.plans.control import Control, RowCounts, Run, Status, new_run, read_control, record_run, write_control
 from aeromart.reports.views import republish
@@ -33,21 +34,46 @@ NOTHING_DUE = "No newly closed business days available"
 LOADED_THROUGH = "Loaded through {day}"
 
 
+@dataclass(frozen=True)
+class SourceTotals:
+    """What loads in a row can share: the source's rows per day, the span of those days and any backlog.
+
+    It shows the source as it was when first read, so take new totals whenever rows may have been added.
+    """
+
+    volumes: DataFrame
+    days: Days
+    backlog: Backlog | None = None
+
+
+def count_days(source: Source) -> SourceTotals:
+    """The source's rows per day and the span of those days, after making sure that it is fit to load from."""
+
+    def count() -> tuple[DataFrame, dict]:
+        return materialize_measuring(source_volumes(source), first=F.min("business_date"), last=F.max("business_date"))
+
+    _, (volumes, span) = concurrently(source.spark, source.verify, count)
+    if span["first"] is None:
+        raise ValueError("the source has no flights")
+    return SourceTotals(volumes, Days(**span))
+
+
 def initial_load(
     source: Source,
     warehouse: Warehouse,
     months: int = INITIAL_MONTHS,
     batch_days: int = 1,
     delay_hours: int = SAFETY_DELAY_HOURS,
+    totals: SourceTotals | None = None,
 ) -> Run:
     """Empty the warehouse and load its first ``months`` months, at least one, from the first departure.
 
     ``batch_days`` and ``delay_hours`` are stored for the refreshes that follow.
     """
     months = max(months, 1)
-    volumes, days = _count_days(source)
-    window = Days.months_from(days.first, months)
-    return _start_over(source, warehouse, volumes, window, months, batch_days, delay_hours)
+    totals = totals or count_days(source)
+    window = Days.months_from(totals.days.first, months)
+    return _start_over(source, warehouse, totals.volumes, window, months, batch_days, delay_hours, totals.backlog)
 
 
 def full_rebuild(
@@ -59,7 +85,8 @@ def full_rebuild(
 ) -> Run:
     """Empty the warehouse and load every source day, or just ``window``, in one run."""
     if window is None:
-        volumes, window = _count_days(source)
+        totals = count_days(source)
+        volumes, window = totals.volumes, totals.days
     else:
         source.verify()
         volumes = source_volumes(source)
@@ -67,24 +94,27 @@ def full_rebuild(
     return _start_over(source, warehouse, volumes, window, months, batch_days, delay_hours)
 
 
-def refresh(source: Source, warehouse: Warehouse, as_of: datetime) -> Run:
+def refresh(source: Source, warehouse: Warehouse, as_of: datetime, totals: SourceTotals | None = None) -> Run:
     """Load the next batch of days that are closed at ``as_of``, or log that none is due."""
-    return next(refreshes(source, warehouse, as_of))
+    return next(refreshes(source, warehouse, as_of, totals))
 
 
-def refreshes(source: Source, warehouse: Warehouse, as_of: datetime) -> Iterator[Run]:
+def refreshes(
+    source: Source, warehouse: Warehouse, as_of: datetime, totals: SourceTotals | None = None
+) -> Iterator[Run]:
     """One refresh after another, for as long as the caller asks.
 
     What does not depend on the batch is done by the first alone: counting the source's days, storing their
-    status and bringing the master data up to date.
+    status and bringing the master data up to date. Given ``totals``, the days are not counted again.
     """
     control = read_control(warehouse)
-    volumes, source_days = _count_days(source)
+    totals = totals or count_days(source)
+    volumes = totals.volumes
     while True:
-        pending = pending_days(source_days, control.last_loaded_date, as_of, control.safety_delay_hours)
+        pending = pending_days(totals.days, control.last_loaded_date, as_of, control.safety_delay_hours)
         control = replace(control, as_of=as_of, closed_until_date=pending.last)
         batch = pending.head(control.batch_days) if pending else None
-        yield _advance(source, warehouse, control, volumes, pending, batch)
+        yield _advance(source, warehouse, control, volumes, pending, batch, totals.backlog)
         control, volumes = read_control(warehouse), None
 
 
@@ -112,11 +142,15 @@ def backfill(source: Source, warehouse: Warehouse, days: Days) -> Run:
     return run
 
 
-def load_days(source: Source, warehouse: Warehouse, days: Days, master_data: bool = True) -> RowCounts:
+def load_days(
+    source: Source, warehouse: Warehouse, days: Days, master_data: bool = True, backlog: Backlog | None = None
+) -> RowCounts:
     """Write the five dimensions, or without ``master_data`` just calendar and routes, and then the four facts."""
     if not days:
         return RowCounts()
-    spark, source = warehouse.spark, warehouse.amend(source)
+    spark, source, measures = warehouse.spark, warehouse.amend(source), None
+    if backlog and backlog.serves(days):
+        source, measures = source.replacing({FLIGHT: backlog.flights}), backlog.measures
     # Several steps need these flights. Copying them out once means one scan and the same rows for all.
     flights, seen = materialize_measuring(source.read(FLIGHT, days), arrivals=F.collect_set(day_of("arrival")))
     source = source.replacing({FLIGHT: flights})
@@ -136,7 +170,7 @@ def load_days(source: Source, warehouse: Warehouse, days: Days, master_data: boo
 
     def load_flight_facts() -> tuple[int, int, int]:
         added = loading.load_flights(source, warehouse, days)
-        booked = loading.load_bookings(source, warehouse, days)
+        booked = loading.load_bookings(source, warehouse, days, measures)
         traffic = loading.load_traffic(warehouse, touched)
         if touched.first < days.first:
             # An arrival dated before its departure amends an earlier day, which is not this run's volume.
@@ -163,18 +197,6 @@ def logged_run(warehouse: Warehouse, requested: Days, days: Days | None, work: C
     return record_run(warehouse, replace(run, counts=counts).ended(*outcome))
 
 
-def _count_days(source: Source) -> tuple[DataFrame, Days]:
-    """The source's rows per day and the span of those days, after making sure that it is fit to load from."""
-
-    def count() -> tuple[DataFrame, dict]:
-        return materialize_measuring(source_volumes(source), first=F.min("business_date"), last=F.max("business_date"))
-
-    _, (volumes, span) = concurrently(source.spark, source.verify, count)
-    if span["first"] is None:
-        raise ValueError("the source has no flights")
-    return volumes, Days(**span)
-
-
 def _stored_arrival_days(warehouse: Warehouse, days: Days) -> Days:
     """Where the stored flights of ``days`` land. The source may have moved or dropped them since."""
     if not warehouse.table(FACT_FLIGHT).folders(days):
@@ -190,6 +212,7 @@ def _start_over(
     months: int,
     batch_days: int,
     delay_hours: int,
+    backlog: Backlog | None = None,
 ) -> Run:
     control = Control(
         as_of=closing_time(window.last, delay_hours),
@@ -201,7 +224,7 @@ def _start_over(
     )
     warehouse.reset()
     write_control(warehouse, control)
-    return _advance(source, warehouse, control, volumes, window, window)
+    return _advance(source, warehouse, control, volumes, window, window, backlog)
 
 
 def _advance(
@@ -211,6 +234,7 @@ def _advance(
     volumes: DataFrame | None,
     requested: Days,
     batch: Days | None,
+    backlog: Backlog | None,
 ) -> Run:
     """Load ``batch`` if there is one, and store the outcome in the log and the control row alike.
 
@@ -222,7 +246,7 @@ def _advance(
             store_day_status(volumes, warehouse, control.as_of, control.safety_delay_hours)
 
     def load_batch() -> RowCounts:
-        return load_days(source, warehouse, batch or NO_DAYS, master_data=volumes is not None)
+        return load_days(source, warehouse, batch or NO_DAYS, master_data=volumes is not None, backlog=backlog)
 
     run = None
     try:

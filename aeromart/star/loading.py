@@ -127,16 +127,21 @@ def with_keys(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     return routed.withColumnsRenamed(KEY_OF_ID)
 
 
-def load_bookings(source: Source, warehouse: Warehouse, days: Days | None = None) -> int:
+def load_bookings(
+    source: Source, warehouse: Warehouse, days: Days | None = None, summed: DataFrame | None = None
+) -> int:
     """Recompute the booking measures of the stored flights of ``days``; returns how many rows were written.
 
     A flight whose bookings have all vanished from the source keeps its measures. Once changes have been applied
     to the warehouse, bookings vanish on purpose, so there the days are replaced instead.
+
+    Given ``summed``, the measures of these flights and maybe of others, no booking is read.
     """
-    bookings = source.read(BOOKING, days)
-    if days is not None:
-        bookings = narrowed_to(bookings, warehouse.flights(days), "flight_id")
-    measures = facts.booking_measures(bookings)
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows if days is None else narrowed_to(rows, warehouse.flights(days), "flight_id")
+
+    measures = facts.booking_measures(narrowed(source.read(BOOKING, days))) if summed is None else narrowed(summed)
     if warehouse.is_amended():
         booked = warehouse.read(FACT_FLIGHT, days).join(measures, "flight_id")
         return warehouse.table(FACT_BOOKING).replace(booked, days)
