catch_up_backlog: sum the bookings once for all batches

Symptom: Every batch scanned all bookings and flights again, and the source's days were counted twice.
Evidence: Spark's event log at sf0.1 shows 4 booking scans, making 2,800,000 of 4,688,613 rows read.
Fix: The first load and all batches share one day count and one backlog of flights and booking measures; a backlog of every day broadcasts no flight ids to sum them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1202 -> 964 s, shuffle 2.34 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.72 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4221 -> 3021 s, shuffle 18.33 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 18.05 -> 9.76 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1159 -> 960 s, shuffle 2.11 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -18,12 +18,14 @@ class Backlog:
     """The flights of ``days`` and their booking measures, written to scratch space by the first load that asks.
 
     Both are kept, so that no batch stores a flight which reached the source after the bookings were summed.
+    ``source_days``, if known, is the span of all the source's departures.
     """
 
-    def __init__(self, source: Source, warehouse: Warehouse, days: Days):
+    def __init__(self, source: Source, warehouse: Warehouse, days: Days, source_days: Days | None = None):
         self.source = source
         self.warehouse = warehouse
         self.days = days
+        self.source_days = source_days
 
     def serves(self, batch: Days) -> bool:
         """Whether a load of ``batch`` should take its flights and measures from here.
@@ -40,9 +42,17 @@ class Backlog:
 
     @cached_property
     def measures(self) -> DataFrame:
-        # A stored flight keeps its day, even if the source has moved or dropped it since.
-        wanted = self.flights.select("flight_id").union(self.warehouse.flights(self.days).select("flight_id"))
-        return materialize(booking_measures(narrowed_to(self.source.read(BOOKING, self.days), wanted, "flight_id")))
+        bookings = self.source.read(BOOKING, self.days)
+        if not self._holds_every_flight:
+            # A stored flight keeps its day, even if the source has moved or dropped it since.
+            wanted = self.flights.select("flight_id").union(self.warehouse.flights(self.days).select("flight_id"))
+            bookings = narrowed_to(bookings, wanted, "flight_id")
+        return materialize(booking_measures(bookings))
+
+    @property
+    def _holds_every_flight(self) -> bool:
+        """If so, filtering the bookings would broadcast all flight ids only to discard the few orphans."""
+        return self.source_days is not None and all(day in self.days for day in self.source_days)
 
     @cached_property
     def _bookings_are_undated(self) -> bool:

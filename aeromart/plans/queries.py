@@ -89,8 +89,11 @@ def catch_up_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         states.append(state.fillna(0))
 
-    note_state(refresh.initial_load(source, warehouse, months=1, batch_days=30))
-    refresh.catch_up(source, warehouse, closing_time(source.departure_days().last, SAFETY_DELAY_HOURS), note_state)
+    totals = refresh.count_days(source)
+    totals = replace(totals, backlog=Backlog(source, warehouse, totals.days, source_days=totals.days))
+    note_state(refresh.initial_load(source, warehouse, months=1, batch_days=30, totals=totals))
+    as_of = closing_time(source.departure_days().last, SAFETY_DELAY_HOURS)
+    refresh.catch_up(source, warehouse, as_of, note_state, totals)
     return (
         warehouse.read(RUN_LOG)
         .join(union_all(states), "run_id")

@@ -119,11 +119,18 @@ def refreshes(
 
 
 def catch_up(
-    source: Source, warehouse: Warehouse, as_of: datetime, after_run: Callable[[Run], None] | None = None
+    source: Source,
+    warehouse: Warehouse,
+    as_of: datetime,
+    after_run: Callable[[Run], None] | None = None,
+    totals: SourceTotals | None = None,
 ) -> list[Run]:
-    """Refresh batch after batch until a run finds no closed day waiting."""
+    """Refresh batch after batch until a run finds no closed day waiting.
+
+    Given ``totals``, the days are not counted again and the batches share any backlog in them.
+    """
     runs: list[Run] = []
-    for run in refreshes(source, warehouse, as_of):
+    for run in refreshes(source, warehouse, as_of, totals):
         runs.append(run)
         if after_run:
             after_run(run)
