refresh_closed_days: read the daily runs' weather in one pass

Symptom: Each one-day refresh scanned the source weather again for its own day.
Evidence: Spark's event log at sf0.1 shows 5 weather scans, making 778,445 of 2,428,270 rows read.
Fix: The backlog keeps the readings of the days that are loaded singly, and skips the flight id filter on bookings when it spans every source day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1069 -> 898 s, shuffle 1.87 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.58 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3099 -> 2774 s, shuffle 11.77 -> 12.40 GB, spill 0.00 -> 0.00 GB, read 17.87 -> 8.94 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 932 -> 888 s, shuffle 1.69 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,11 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from aeromart.days import Days
+from aeromart.days import NO_DAYS, Days
 from aeromart.functions.dates import day_of
 from aeromart.operators.joins import narrowed_to
+from aeromart.schema import TableSchema
 from aeromart.sources.readers import Source
-from aeromart.sources.tables import BOOKING, FLIGHT
+from aeromart.sources.tables import BOOKING, FLIGHT, WEATHER
 from aeromart.star.facts import booking_measures
 from aeromart.star.warehouse import Warehouse
 from aeromart.storage.scratch import materialize
@@ -18,14 +19,23 @@ class Backlog:
     """The flights of ``days`` and their booking measures, written to scratch space by the first load that asks.
 
     Both are kept, so that no batch stores a flight which reached the source after the bookings were summed.
-    ``source_days``, if known, is the span of all the source's departures.
+    ``source_days``, if known, is the span of all the source's departures. ``single_days`` are the few days that
+    will be loaded one at a time; their weather readings are kept as well.
     """
 
-    def __init__(self, source: Source, warehouse: Warehouse, days: Days, source_days: Days | None = None):
+    def __init__(
+        self,
+        source: Source,
+        warehouse: Warehouse,
+        days: Days,
+        source_days: Days | None = None,
+        single_days: Days = NO_DAYS,
+    ):
         self.source = source
         self.warehouse = warehouse
         self.days = days
         self.source_days = source_days
+        self.single_days = single_days
 
     def serves(self, batch: Days) -> bool:
         """Whether a load of ``batch`` should take its flights and measures from here.
@@ -35,6 +45,16 @@ class Backlog:
         """
         return set(batch) < set(self.days) and not self.warehouse.is_amended() and self._bookings_are_undated
 
+    def tables(self, batch: Days) -> dict[TableSchema, DataFrame]:
+        """The kept rows that a load of ``batch`` reads in the place of source tables."""
+        if set(batch) < set(self.single_days):
+            return {FLIGHT: self.flights, WEATHER: self.readings}
+        return {FLIGHT: self.flights}
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return materialize(self.source.read(WEATHER, self.single_days))
+
     @cached_property
     def flights(self) -> DataFrame:
         # A filter on a date column reaches the Parquet reader, which then skips the pages of other days.

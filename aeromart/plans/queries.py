@@ -49,10 +49,12 @@ def refresh_closed_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The run log after an initial load and a refresh at the close of each of the next four days."""
     source, warehouse = FileSource(spark, source_dir), Warehouse.in_scratch(spark)
     totals = refresh.count_days(source)
-    last_day = Days.months_from(totals.days.first, refresh.INITIAL_MONTHS).last + 4 * ONE_DAY
-    totals = replace(totals, backlog=Backlog(source, warehouse, Days(totals.days.first, last_day)))
-    window = refresh.initial_load(source, warehouse, totals=totals).loaded
-    for day in Days(window.last + ONE_DAY, last_day):
+    window = Days.months_from(totals.days.first, refresh.INITIAL_MONTHS)
+    next_days = Days(window.last + ONE_DAY, window.last + 4 * ONE_DAY)
+    backlog = Backlog(source, warehouse, window.including(next_days), source_days=totals.days, single_days=next_days)
+    totals = replace(totals, backlog=backlog)
+    refresh.initial_load(source, warehouse, totals=totals)
+    for day in next_days:
         refresh.refresh(source, warehouse, closing_time(day, SAFETY_DELAY_HOURS), totals)
     return warehouse.read(RUN_LOG).drop("load_name", "started_at", "finished_at", "message").orderBy("run_id")
 

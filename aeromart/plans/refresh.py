@@ -157,7 +157,7 @@ def load_days(
         return RowCounts()
     spark, source, measures = warehouse.spark, warehouse.amend(source), None
     if backlog and backlog.serves(days):
-        source, measures = source.replacing({FLIGHT: backlog.flights}), backlog.measures
+        source, measures = source.replacing(backlog.tables(days)), backlog.measures
     # Several steps need these flights. Copying them out once means one scan and the same rows for all.
     flights, seen = materialize_measuring(source.read(FLIGHT, days), arrivals=F.collect_set(day_of("arrival")))
     source = source.replacing({FLIGHT: flights})

@@ -42,3 +42,17 @@ def test_catching_up_reads_the_bookings_once(spark, odd_tables, tmp_path, scanne
         "3 SKIPPED None None 0 0 5 274.98",
     ]
     assert sum("/booking.parquet/" in name for name in scanned_files) == 1
+
+
+def test_daily_refreshes_share_one_pass_over_the_weather(spark, odd_tables, tmp_path, scanned_files):
+    odd_tables["flight"].append(flight(99, 1, 2, "2015-04-01 08:00", "2015-04-01 09:00"))
+    runs = queries.refresh_closed_days(spark, write_tables(tmp_path, odd_tables))
+    assert texts_of(runs.drop("requested_from_date", "requested_to_date")) == [
+        "1 SUCCESS 2015-04-01 2015-06-30 2 1 4 2",
+        "2 SUCCESS 2015-07-01 2015-07-01 1 1 2 0",
+        "3 SUCCESS 2015-07-02 2015-07-02 1 0 2 1",
+        "4 SUCCESS 2015-07-03 2015-07-03 1 1 2 1",
+        "5 SKIPPED None None 0 0 0 0",
+    ]
+    # Once for the day status, once for the initial load and once for all the refreshes.
+    assert sum("/weatherdata.parquet/" in name for name in scanned_files) == 3
