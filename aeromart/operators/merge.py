daily_weather_summary: shuffle the readings once

Symptom: Readings were shuffled three times: to drop repeats, per condition and per station and day.
Evidence: Spark's event log shows 103.2 MB of shuffle written for 1,556,406 readings.
Fix: Partition by station and day once for all three steps. If one station's day is too large for a task, its repeats are dropped first.
Effect: at 1 GB of input CPU 393 -> 337 s, shuffle 1.08 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.14 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1222 -> 944 s, shuffle 6.71 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.84 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 604 -> 520 MB; with hot keys, at 1 GB of input CPU 382 -> 331 s, shuffle 0.93 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.14 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.joins import hot_keys
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -29,6 +31,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
     return winners.selectExpr(*key, "winner.*").selectExpr(*rows.columns)
 
 
+def first_per_key_in_groups(
+    rows: DataFrame, key: Sequence[str], group: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`first_per_key`, partitioned by ``group``, a part of the key, so that grouping by it needs no shuffle.
+
+    One shuffle normally serves both. If a group is too large for one task, its repeats are dropped first.
+    """
+    if hot_keys(rows.select(F.xxhash64(*group).alias("group_hash")), "group_hash"):
+        return first_per_key(rows, key, order).repartition(*group)
+    return first_per_key(rows.repartition(*group), key, order)
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by ``order`` and then by its other columns."""
     winners = rows.groupBy(*key).agg(F.max(F.struct(*_ranked_by(rows, key, order))).alias("winner"))

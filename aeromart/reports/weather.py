@@ -12,6 +12,7 @@ from aeromart.operators.merge import side_by_side
 from aeromart.star.model import Star, sales_totals
 
 FAILED_SENSOR_TEMPERATURE = Decimal("-99.9")
+STATION_DAY = ("station", "date_key")
 
 
 def measured_temperature() -> Column:
@@ -23,8 +24,8 @@ def daily_weather_summary(star: Star) -> DataFrame:
     """Per station and day: temperatures, humidity, wind and the most often reported weather."""
     temperature = measured_temperature()
     per_condition = (
-        star.weather()
-        .groupBy("station", "date_key", tidied("weather").alias("condition"))
+        star.weather(grouped_by=STATION_DAY)
+        .groupBy(*STATION_DAY, tidied("weather").alias("condition"))
         .agg(
             F.count("*").alias("readings"),
             F.count(temperature).alias("temperatures"),
@@ -36,7 +37,8 @@ def daily_weather_summary(star: Star) -> DataFrame:
         )
     )
     rarity = F.when(F.col("condition").isNotNull(), F.struct(-F.col("readings"), "condition"))
-    return per_condition.groupBy("station", date_of_key("date_key").alias("log_date")).agg(
+    per_day = per_condition.groupBy(*STATION_DAY).agg(
+        date_of_key("date_key").alias("log_date"),
         F.sum("readings").alias("readings"),
         F.min("min_temp_c").alias("min_temp_c"),
         F.max("max_temp_c").alias("max_temp_c"),
@@ -45,6 +47,7 @@ def daily_weather_summary(star: Star) -> DataFrame:
         F.max("max_wind").alias("max_wind"),
         F.min_by("condition", rarity).alias("main_weather"),
     )
+    return per_day.drop("date_key")
 
 
 def daily_traffic_and_weather(star: Star) -> DataFrame:

@@ -1,12 +1,14 @@
 """The four facts as functions of source rows. They name airlines, airplanes and airports by id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import MINUTE, date_key, elapsed
 from aeromart.functions.money import mean_price, money_sum, price_sum
 from aeromart.operators.joins import salted_join
-from aeromart.operators.merge import first_per_key
+from aeromart.operators.merge import first_per_key, first_per_key_in_groups
 from aeromart.star.tables import BOOKING_MEASURES, FACT_WEATHER
 
 SIDES = ("departure", "arrival")
@@ -98,12 +100,17 @@ def traffic_facts(flight_sales: DataFrame) -> DataFrame:
     )
 
 
-def weather_facts(readings: DataFrame, first_received_wins: bool = False) -> DataFrame:
-    """One reading per day, time and station: the smallest by its values, or else the first received."""
+def weather_facts(readings: DataFrame, first_received_wins: bool = False, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """One reading per day, time and station: the smallest by its values, or else the first received.
+
+    Given ``grouped_by``, a part of that key, the result is partitioned by it.
+    """
     order = ["received_at"] if first_received_wins else []
     renamed = (
         readings.withColumn("date_key", date_key("log_date"))
         .withColumnsRenamed({"log_time": "weather_time", "temp_c": "temperature"})
         .select(*FACT_WEATHER.columns, *order)
     )
+    if grouped_by:
+        return first_per_key_in_groups(renamed, FACT_WEATHER.key, grouped_by, order).select(*FACT_WEATHER.columns)
     return first_per_key(renamed, FACT_WEATHER.key, order).select(*FACT_WEATHER.columns)

@@ -1,6 +1,7 @@
 """What reports read: the star schema, whether it is stored or derived from the source on demand."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ class Star(ABC):
     def traffic(self) -> DataFrame: ...
 
     @abstractmethod
-    def weather(self) -> DataFrame: ...
+    def weather(self, grouped_by: Sequence[str] = ()) -> DataFrame:
+        """The readings. Naming the key columns that they will be ``grouped_by`` can save shuffles."""
 
     def booked_flights(self) -> DataFrame:
         """The flights with a booking, each with its booking measures."""
@@ -102,8 +104,8 @@ class DerivedStar(Star):
     def traffic(self) -> DataFrame:
         return facts.traffic_facts(self.flight_sales())
 
-    def weather(self) -> DataFrame:
-        return facts.weather_facts(self.source.read(WEATHER))
+    def weather(self, grouped_by: Sequence[str] = ()) -> DataFrame:
+        return facts.weather_facts(self.source.read(WEATHER), grouped_by=grouped_by)
 
 
 def sales_totals() -> list[Column]:

@@ -1,5 +1,7 @@
 """The stored warehouse: twelve tables under one folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,5 +110,5 @@ class Warehouse(Star):
     def traffic(self) -> DataFrame:
         return self.read(FACT_TRAFFIC).withColumnsRenamed(_ID_OF_KEY)
 
-    def weather(self) -> DataFrame:
+    def weather(self, grouped_by: Sequence[str] = ()) -> DataFrame:
         return self.read(FACT_WEATHER)
